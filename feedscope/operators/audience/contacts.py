@@ -9,7 +9,8 @@ from feedscope.functions.measures import total
 from feedscope.operators.joins import lookup
 from feedscope.operators.loading.slices import delivered
 from feedscope.operators.reshape import each_row
-from feedscope.session import materialize
+from feedscope.session import materialize, new_work_folder
+from feedscope.sources.results import save_table
 
 
 def _pairs(messages: DataFrame) -> DataFrame:
@@ -63,11 +64,13 @@ def component_labels(links: DataFrame) -> DataFrame:
     hash, and the groups are the nodes of the next, smaller graph. Each pass is expected to remove a constant
     share of the nodes, so even a long chain takes a logarithmic number of passes. It runs until no link is left.
     """
+    folder = new_work_folder(links.sparkSession, "components")
     passes: list[tuple[DataFrame, int]] = []
     while not links.isEmpty():
         merges = materialize(_merges(links, seed=len(passes)))
         passes.append((merges, merges.count()))
-        links = materialize(_contract(links, *passes[-1]))
+        # A checkpoint would hand on the joins' size estimate, which is cubed by every pass until planning stalls.
+        links = save_table(_contract(links, *passes[-1]), folder, f"links_{len(passes)}")
     if not passes:
         return links.toDF("node", "label")
 

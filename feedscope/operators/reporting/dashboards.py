@@ -20,7 +20,8 @@ FILTERS = ("gender", "os", "source")
 def feed_dashboard(feed: DataFrame, filters: Sequence[str] = FILTERS) -> DataFrame:
     """Daily metrics under every subset of the filters, which `grouped_by` names; 'all' is the empty subset.
 
-    The log is reduced to its distinct users and posts per finest cell before it is copied for the subsets.
+    The log is reduced to its distinct users and posts per finest cell. Each one's cells are brought together
+    before they are copied for the subsets, so the copies are counted where they are made and never shuffled.
     """
     members = each_row(["is_user", "member"], [(True, F.col("user_id")), (False, F.col("post_id"))])
     finest = (
@@ -28,6 +29,7 @@ def feed_dashboard(feed: DataFrame, filters: Sequence[str] = FILTERS) -> DataFra
         .where(F.isnotnull("member"))
         .groupBy("dt", *filters, "is_user", "member")
         .agg(count_views(), count_likes())
+        .repartition("dt", "is_user", "member")
     )
     subsets = [subset for size in range(len(filters) + 1) for subset in combinations(filters, size)]
     cells = [(",".join(subset) or "all", *[F.col(f) if f in subset else None for f in filters]) for subset in subsets]

@@ -14,7 +14,7 @@ def stream_feed_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's closed quarter-hourly metrics per os and gender."""
     folder = new_work_folder(spark, "feed-slots")
     send_heartbeat(spark, folder)
-    return slots.stream_feed_slots(AppData(spark, data_dir), folder).wait().drop("dt")
+    return slots.stream_feed_slots(AppData(spark, data_dir), folder).wait().drop("dt", "batch")
 
 
 def stream_message_slots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,9 @@ from feedscope.sources import folders, schemas
 CATALOG_PREFIX = "table:"
 FEED_TABLE, MESSAGE_TABLE = "feed_actions", "message_actions"
 
+# The properties of `AppData` that are tables.
+TABLE_PROPERTIES = ("feed", "messages", "export_lines", "stored_slices", "experiments", "alert_rules", "campaigns")
+
 # The messenger writes its receiver column under this spelling.
 SOURCE_RECEIVER_COLUMN = "reciever_id"
 

@@ -91,7 +91,7 @@ class PartitionedTable:
         rows = rows.select(*[name for name in self.schema.names if name not in in_path])
         if self.summaries and partition_by:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *partition_by)
-        else:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        elif rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            # This gives a small partition one file. Only adaptive execution spreads a large one over many tasks.
             rows = rows.hint("rebalance", *partition_by)
         return rows.write.partitionBy(*partition_by)

@@ -18,9 +18,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from feedscope.functions.measures import count_likes, count_views, total
+from feedscope.functions.measures import total
 from feedscope.functions.times import DAY, SLOT, Period, slot_of_day, slot_start
 from feedscope.operators.anomalies.alerts import alert_message
 from feedscope.operators.anomalies.detector import IQR_FACTOR, judge, with_quartiles
@@ -30,15 +29,16 @@ from feedscope.operators.reshape import both_logs, stack
 from feedscope.session import cached
 from feedscope.sources.app_data import AppData
 from feedscope.sources.tables import PartitionedTable
-from feedscope.streaming.closing import with_closing_window
-from feedscope.streaming.live_table import LiveTable, start
+from feedscope.streaming.closing import closed_counts
+from feedscope.streaming.live_table import LiveTable, batch_table, filed_under, start
 
 _SLOT_KEYS = ["log_name", *SLICE, "ts"]
+_VISIT = ["log_name", "ts", "user_id"]
 _COUNTERS = ("users", "rows", "views", "likes")
-_PARTITIONS = ("dt", "batch")
+_VISITORS_PER_FILE = 5_000_000
 _ALERTS = (
     "ts timestamp_ntz, dimension string, slice_value string, metric string, "
-    "value double, median double, deviation double, message string, dt date, batch bigint"
+    "value double, median double, deviation double, message string"
 )
 
 
@@ -60,48 +60,51 @@ def stream_alerts(
         both_logs(*logs)
         .withColumn("ts", slot_start())
         .where(days_late <= HISTORY_DAYS)
-        .select("log_name", "ts", "user_id", "action", *dimensions, (F.col("ts") + days_late * F.lit(DAY)).alias("checked"))
+        .select(*_VISIT, *dimensions, "action", (F.col("ts") + days_late * F.lit(DAY)).alias("checked"))
     )
-    released = (
-        with_closing_window(in_slices(events, dimensions), "checked", closes_after, logs, folder)
-        .groupBy("window", "checked", *_SLOT_KEYS, "user_id")
-        .agg(F.count("*").alias("rows"), count_views(), count_likes())
-        .drop("window")
-    )
-    alerts = PartitionedTable(data.spark, f"{folder}/table", StructType.fromDDL(_ALERTS), _PARTITIONS, summaries=True)
-    writer = released.writeStream.foreachBatch(partial(_run_checks, folder=folder, alerts=alerts, factor=factor))
+    alerts = batch_table(data.spark, f"{folder}/table", _ALERTS)
+    run_checks = partial(_run_checks, folder=folder, alerts=alerts, dimensions=dimensions, factor=factor)
+    writer = closed_counts(events, "checked", closes_after, logs, folder).writeStream.foreachBatch(run_checks)
     return LiveTable(start(data.spark, writer, folder, every), alerts)
 
 
-def _run_checks(released: DataFrame, batch: int, folder: str, alerts: PartitionedTable, factor: float) -> None:
-    filing = {"dt": F.col("checked").cast("date"), "batch": F.lit(batch).cast("long"), "slot": slot_of_day("checked")}
+def _run_checks(
+    released: DataFrame, batch: int, folder: str, alerts: PartitionedTable, dimensions: Sequence[str], factor: float
+) -> None:
+    filing = {"slot": slot_of_day("checked"), **filed_under("checked", batch)}
     with cached(released.withColumns(filing)) as released:
-        first, last, slots = released.agg(F.min("dt"), F.max("dt"), F.collect_set("slot")).first()
-        if not slots:
+        size, first, last, slots = released.agg(F.count("*"), F.min("dt"), F.max("dt"), F.collect_set("slot")).first()
+        if not size:
             return
         dates = Period(first - HISTORY_DAYS * DAY, last).dates()
 
         def add_to(name: str, rows: DataFrame, summaries: bool) -> DataFrame:
-            """Store the rows, and return them with those of earlier batches that these checks can see."""
-            table = PartitionedTable.like(rows, f"{folder}/{name}", *_PARTITIONS, summaries=summaries)
+            """Store the rows, and return those of earlier batches that these checks can see."""
+            columns = rows.drop("dt", "batch").schema.toDDL()
+            table = batch_table(rows.sparkSession, f"{folder}/{name}", columns, summaries)
             earlier = table.read(dates).where((F.col("batch") < batch) & F.col("slot").isin(slots))
             table.overwrite(rows)
-            return earlier.unionByName(rows)
+            return earlier
 
-        visitors = add_to("visitors", released.select(*_SLOT_KEYS, "user_id", "checked", *filing), summaries=False)
-        with cached(_growth(released, visitors).withColumns(filing)) as growth:
-            history = add_to("history", growth, summaries=True)
+        shard = F.pmod(F.hash("user_id"), size // _VISITORS_PER_FILE + 1)
+        visitors = released.select(*_VISIT, *dimensions, "checked", *filing).repartition("dt", shard)
+        seen = add_to("visitors", visitors, summaries=False)
+        with cached(_growth(released, seen, batch, dimensions).withColumns(filing)) as growth:
+            history = add_to("history", growth, summaries=True).unionByName(growth)
             alerts.overwrite(_anomalies(history, batch, factor))
 
 
-def _growth(released: DataFrame, visitors: DataFrame) -> DataFrame:
-    """By how much each slot's counts grow at each check. A late user counts unless an earlier check saw them there."""
-    visit = [*_SLOT_KEYS, "user_id"]
-    late = released.where("checked > ts").select(*visit, "checked")
-    first_seen = visitors.join(late, visit, "left_semi").groupBy(*visit).agg(F.min("checked").alias("checked"))
-    late_users = late.join(first_seen, [*visit, "checked"], "left_semi").withColumn("users", F.lit(1))
-    counted = released.withColumn("users", (F.col("checked") == F.col("ts")).cast("int"))
-    return stack([counted, late_users]).groupBy(*_SLOT_KEYS, "checked").agg(*map(total, _COUNTERS))
+def _growth(released: DataFrame, seen: DataFrame, batch: int, dimensions: Sequence[str]) -> DataFrame:
+    """By how much each slot's counts grow at each check. A user counts at the first check that sees them there."""
+    returning = seen.join(released.where("checked > ts"), _VISIT, "left_semi")
+    arrivals = (
+        in_slices(stack([returning, released]), dimensions)
+        .groupBy(*_SLOT_KEYS, "user_id")
+        .agg(F.min("checked").alias("checked"), (F.min("batch") == batch).alias("is_new"))
+        .where("is_new")
+        .withColumn("users", F.lit(1))
+    )
+    return stack([in_slices(released, dimensions), arrivals]).groupBy(*_SLOT_KEYS, "checked").agg(*map(total, _COUNTERS))
 
 
 def _anomalies(history: DataFrame, batch: int, factor: float) -> DataFrame:
@@ -112,7 +115,7 @@ def _anomalies(history: DataFrame, batch: int, factor: float) -> DataFrame:
     versions = history.withColumns({"outdated": outdated, **{name: F.sum(name).over(revisions) for name in _COUNTERS}})
     recent = F.collect_list(F.struct("outdated", "value")).over(same_time_of_day([*SLICE, "metric"], "checked"))
     checks = (
-        metric_points(versions, [*SLICE, "ts", "checked", "outdated", *_PARTITIONS])
+        metric_points(versions, [*SLICE, "ts", "checked", "outdated", "dt", "batch"])
         .withColumn("recent", recent)
         .where((F.col("batch") == batch) & (F.col("checked") == F.col("ts")))
     )

@@ -13,6 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedscope.functions.measures import count_likes, count_views
 from feedscope.functions.times import EPOCH, SLOT, moment, slot_window
 from feedscope.operators.reshape import stack
 from feedscope.sources import folders
@@ -29,14 +30,14 @@ def send_heartbeat(spark: SparkSession, folder: str, complete_until: datetime =
     beat.write.mode("append").parquet(_heartbeat_path(folder))
 
 
-def with_closing_window(
+def closed_counts(
     rows: DataFrame, slot: str, closes_after: timedelta, logs: Sequence[DataFrame], folder: str
 ) -> DataFrame:
-    """Add `window`, the quarter hour that starts at `slot`, with a watermark that closes it on the arrival clock.
+    """Count `rows`, `views` and `likes` by all columns but `action`, and release each count when its slot closes.
 
-    Grouped by `window` in append mode, a slot comes out once, when all `logs` have moved more than `closes_after`
-    past its start, and leaves the state. Spark takes the lowest of a query's watermarks. So each log's
-    `loaded_at` goes in as one more of them, and a row dated in the future cannot close anything early.
+    That is when all `logs` have moved more than `closes_after` past the slot's start; the count then leaves
+    the state. Spark takes the lowest of a query's watermarks. So each log's `loaded_at` goes in as one more
+    of them, and a row that is dated in the future cannot close anything early.
     """
     spark = rows.sparkSession
     folders.make_folder(spark, _heartbeat_path(folder))
@@ -49,7 +50,12 @@ def with_closing_window(
         .withWatermark("_instant", "0 seconds")
         .where(F.when(F.isnotnull(slot), F.col("_instant")).isNotNull())
     )
-    return stack([timed, *clocks]).select(*rows.columns, slot_window("_instant"))
+    return (
+        stack([timed, *clocks])
+        .groupBy(slot_window("_instant"), *rows.drop("action").columns)
+        .agg(F.count("*").alias("rows"), count_views(), count_likes())
+        .drop("window")
+    )
 
 
 def _heartbeat_path(folder: str) -> str:

@@ -12,7 +12,7 @@ from feedscope.operators.loading.slices import DIMENSIONS, delivered, sum_by_dim
 from feedscope.operators.reporting.kpis import FEED_MESSAGE, ONLY_FEED, ONLY_MESSAGE
 from feedscope.operators.reshape import FEED, MESSAGE, both_logs, stack
 from feedscope.sources.app_data import AppData
-from feedscope.streaming.distinct import first_sightings
+from feedscope.streaming.distinct import first_sightings, thinned_out
 from feedscope.streaming.live_table import LiveTable, mirror
 
 
@@ -45,11 +45,12 @@ def stream_dau_by_product(data: AppData, folder: str, every: str | None = None,
     so nobody has to be taken out of a group.
     """
     either = "either"
-    events = both_logs(data.feed_stream(max_files), data.message_stream(max_files))
-    visits = events.select("dt", "user_id", F.explode(F.array("log_name", F.lit(either))).alias("scope"))
+    logs = (data.feed_stream(max_files), data.message_stream(max_files))
+    visits = both_logs(*[thinned_out(log.select("dt", "user_id")) for log in logs])
     readers, senders, users = (F.count_if(F.col("scope") == scope) for scope in (FEED, MESSAGE, either))
     audience = (
-        first_sightings(visits)
+        visits.select("dt", "user_id", F.explode(F.array("log_name", F.lit(either))).alias("scope"))
+        .dropDuplicates()
         .groupBy("dt")
         .agg(
             (users - senders).alias(ONLY_FEED),

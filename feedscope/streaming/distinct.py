@@ -8,16 +8,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def first_sightings(keys: DataFrame) -> DataFrame:
-    """Each distinct row of the stream once, when it first arrives, however late that is.
+def thinned_out(keys: DataFrame) -> DataFrame:
+    """The stream with most repeats of a row removed inside each task, without state or shuffle.
 
-    Spark's streaming deduplication shuffles every row to the task that owns its key. So each task thins out
-    its own rows first, and a very busy user reaches that owner once per Arrow batch instead of once per event.
+    Spark's streaming deduplication shuffles every row to the task that owns its key. After this step a very
+    busy user reaches that owner once per Arrow batch instead of once per event.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    return keys.mapInArrow(thin_out, keys.schema).dropDuplicates()
+    return keys.mapInArrow(distinct_per_batch, keys.schema)
+
+
+def first_sightings(keys: DataFrame) -> DataFrame:
+    """Each distinct row of the stream once, when it first arrives, however late that is."""
+    return thinned_out(keys).dropDuplicates()

@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from feedscope.operators.reshape import small_table, stack
 from feedscope.session import cached
@@ -54,6 +55,17 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str
             spark.conf.unset(name)
 
 
+def batch_table(spark: SparkSession, path: str, columns: str, summaries: bool = True) -> PartitionedTable:
+    """A table to which each batch adds rows, `filed_under` date and batch. A replay overwrites just what it wrote."""
+    schema = StructType.fromDDL(f"{columns}, dt date, batch bigint")
+    return PartitionedTable(spark, path, schema, ("dt", "batch"), summaries)
+
+
+def filed_under(time: str, batch: int) -> dict[str, Column]:
+    """The partition columns of a `batch_table`."""
+    return {"dt": F.col(time).cast("date"), "batch": F.lit(batch).cast("long")}
+
+
 def mirror(
     state: DataFrame,
     folder: str,
@@ -67,7 +79,7 @@ def mirror(
     is replayed, or was cut off in the middle of a write, leaves nothing doubled or lost.
     """
     spark = state.sparkSession
-    layout = summarize(small_table(spark, [], state.schema.toDDL().replace(" NOT NULL", "")))
+    layout = summarize(small_table(spark, [], state.schema.toNullable().toDDL()))
     table = PartitionedTable.like(layout, f"{folder}/table", part, summaries=True)
     table.create()
 

@@ -5,18 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.functions.measures import count_likes, count_views, ctr, total
+from feedscope.functions.measures import ctr, total
 from feedscope.functions.times import SLOT, slot_start
 from feedscope.operators.anomalies.slots import ALERT_DIMENSIONS, SLICE, in_slices
 from feedscope.operators.reporting.stickiness import user_sketch
 from feedscope.operators.reshape import both_logs, each_row, stack
 from feedscope.sources.app_data import AppData
-from feedscope.sources.tables import PartitionedTable
-from feedscope.streaming.closing import with_closing_window
+from feedscope.streaming.closing import closed_counts
 from feedscope.streaming.distinct import first_sightings
-from feedscope.streaming.live_table import LiveTable, mirror, start
+from feedscope.streaming.live_table import LiveTable, batch_table, filed_under, mirror, start
+
+_FEED_SLOTS = (
+    "ts timestamp_ntz, dimension string, slice_value string, feed_au bigint, views bigint, likes bigint, ctr double"
+)
 
 
 def stream_feed_slots(
@@ -30,20 +34,22 @@ def stream_feed_slots(
     """Publish each quarter hour of the feed once, `grace_minutes` after its end. Rows loaded later are dropped."""
     closes_after = SLOT + timedelta(minutes=grace_minutes)
     feed = data.feed_stream(max_files)
-    in_time = feed.withColumn("ts", slot_start()).where(F.col("loaded_at") <= F.col("ts") + F.lit(closes_after))
-    rows = in_slices(in_time.select("dt", "ts", "user_id", "action", *dimensions), dimensions)
-    keys = ["window", "dt", "ts", *SLICE]
-    slots = (
-        with_closing_window(rows, "ts", closes_after, [feed], folder)
-        .groupBy(*keys, "user_id")
-        .agg(count_views(), count_likes())
-        .groupBy(*keys)
-        .agg(F.count("*").alias("feed_au"), total("views"), total("likes"))
-        .select("*", ctr())
-        .drop("window")
+    in_time = (
+        feed.withColumn("ts", slot_start())
+        .where(F.col("loaded_at") <= F.col("ts") + F.lit(closes_after))
+        .select("ts", *dimensions, "user_id", "action")
     )
-    table = PartitionedTable.like(slots, f"{folder}/table", "dt")
-    writer = slots.repartition("dt").writeStream.format("parquet").partitionBy("dt").option("path", table.path)
+    table = batch_table(data.spark, f"{folder}/table", _FEED_SLOTS)
+
+    def publish(visits: DataFrame, batch: int) -> None:
+        table.overwrite(
+            in_slices(visits, dimensions)
+            .groupBy("ts", *SLICE)
+            .agg(F.count_distinct("user_id").alias("feed_au"), total("views"), total("likes"))
+            .withColumns({"ctr": ctr(), **filed_under("ts", batch)})
+        )
+
+    writer = closed_counts(in_time, "ts", closes_after, [feed], folder).writeStream.foreachBatch(publish)
     return LiveTable(start(data.spark, writer, folder, every), table)
 
 

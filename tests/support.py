@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from feedscope.plans.sql import statements
 from feedscope.sources import schemas
 from feedscope.sources.app_data import SOURCE_RECEIVER_COLUMN, as_feed, as_messages
 
@@ -113,6 +114,11 @@ def by_key(rows: DataFrame, *key: str) -> dict:
     return found
 
 
+def assert_matches_sql(result: DataFrame, name: str, folder: Path | str) -> None:
+    """The result is what the named DuckDB statement gives on the tables in the folder."""
+    assert_same_rows(result.toArrow(), duckdb_over(folder).sql(statements()[name]).to_arrow_table())
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both tables have the same columns and, in any order, the same rows. Doubles may differ by rounding."""
     assert actual.schema.names == expected.schema.names, f"columns {actual.schema.names}, not {expected.schema.names}"

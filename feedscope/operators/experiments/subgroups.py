@@ -38,7 +38,8 @@ class _Subgroup:
     def split(self, best: Row) -> list[_Subgroup]:
         if best.category is None:
             test = F.col(best.feature) <= best.number
-            wording = (f"{best.feature} <= {best.number:g}", f"{best.feature} > {best.number:g} or unknown")
+            or_unknown = "" if best.feature in EARLIER_COUNTS else " or unknown"
+            wording = (f"{best.feature} <= {best.number:g}", f"{best.feature} > {best.number:g}{or_unknown}")
         else:
             test = F.col(best.feature).cast("string") == best.category
             wording = (f"{best.feature} is {best.category!r}", f"{best.feature} is not {best.category!r}")

@@ -35,6 +35,8 @@ def as_messages(rows: DataFrame) -> DataFrame:
     """Like `as_feed` for the message log, whose receiver column may have either spelling."""
     if "receiver_id" not in rows.columns:
         rows = rows.withColumnRenamed(SOURCE_RECEIVER_COLUMN, "receiver_id")
+    elif SOURCE_RECEIVER_COLUMN in rows.columns:
+        rows = rows.withColumn("receiver_id", F.coalesce("receiver_id", SOURCE_RECEIVER_COLUMN))
     return _as_log(rows, schemas.MESSAGES, "The message log")
 
 
@@ -102,7 +104,8 @@ class AppData:
 
     def message_stream(self, max_files: int | None = None) -> DataFrame:
         """Like `feed_stream` for the message log."""
-        return as_messages(self._open_stream(MESSAGE_TABLE, schemas.MESSAGES, max_files))
+        either_spelling = StructType([*schemas.MESSAGES]).add(SOURCE_RECEIVER_COLUMN, schemas.LONG)
+        return as_messages(self._open_stream(MESSAGE_TABLE, either_spelling, max_files))
 
     def _locate(self, name: str) -> str:
         in_root = f"{self.root}.{name}" if self.root.startswith(CATALOG_PREFIX) else f"{self.root}/{name}.parquet"

@@ -26,7 +26,9 @@ def save_csv(rows: DataFrame, folder: str, name: str, order_by: Sequence[str] =
     """Export rows as CSV with a header line, and read them back with their types."""
     path = f"{folder}/{name}"
     (rows.orderBy(*order_by) if order_by else rows).write.mode("overwrite").options(**_CSV_FORMAT).csv(path)
-    return rows.sparkSession.read.schema(rows.schema).options(multiLine=True, mode="FAILFAST", **_CSV_FORMAT).csv(path)
+    # An empty field is null in any case. Naming another null value keeps a quoted empty text from becoming one.
+    reader = rows.sparkSession.read.options(multiLine=True, mode="FAILFAST", nullValue="\0", **_CSV_FORMAT)
+    return reader.schema(rows.schema).csv(path)
 
 
 def save_text(texts: DataFrame, folder: str, name: str) -> None:

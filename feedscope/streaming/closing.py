@@ -2,7 +2,8 @@
 
 A slot closes a fixed time after its start. What counts is the logs' own arrival clock, `loaded_at`, not the
 wall clock, so a replay gives what the live run gave. Logs must be delivered in `loaded_at` order. While a log
-is silent its clock stands still; a heartbeat moves it on.
+is silent its clock stands still, and after a restart no further slot closes until every log has been heard
+from again. A heartbeat speaks for all logs.
 """
 
 from __future__ import annotations

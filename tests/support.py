@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -70,7 +71,8 @@ def feed_of(spark: SparkSession, rows: Iterable[dict] = ()) -> DataFrame:
 
 
 def messages_of(spark: SparkSession, rows: Iterable[dict] = ()) -> DataFrame:
-    return as_messages(spark.createDataFrame(arrow_table("message_actions", rows), schemas.MESSAGES))
+    table = arrow_table("message_actions", rows).rename_columns(schemas.MESSAGES.names)
+    return as_messages(spark.createDataFrame(table, schemas.MESSAGES))
 
 
 def deliver(folder: Path, name: str, rows: Iterable[dict | tuple] | pa.Table) -> None:
@@ -78,7 +80,9 @@ def deliver(folder: Path, name: str, rows: Iterable[dict | tuple] | pa.Table) ->
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-    pq.write_table(content, table / f"{len(list(table.iterdir())):04}.parquet")
+    # Spark ignores hidden files, so a running stream never sees a half-written one.
+    pq.write_table(content, table / ".incoming")
+    (table / ".incoming").rename(table / f"{len(list(table.iterdir())):04}.parquet")
 
 
 def write_tables(folder: Path, **rows: Iterable[dict | tuple]) -> str:
@@ -93,6 +97,22 @@ def files_in(folder: Path | str) -> set[str]:
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
 
 
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+def stop_at(owner: type, method: str, after: bool = False):
+    """A context in which a job crashes when it reaches the method, or right `after` it."""
+    original = getattr(owner, method)
+
+    def crash(*arguments):
+        if after:
+            original(*arguments)
+        raise Stopped
+
+    return mock.patch.object(owner, method, crash)
+
+
 def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:

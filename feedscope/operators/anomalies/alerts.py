@@ -19,6 +19,7 @@ from feedscope.operators.anomalies.slots import (
     metric_points,
     slot_counts,
 )
+from feedscope.operators.joins import lookup
 from feedscope.operators.reshape import FEED, MESSAGE, both_logs
 
 # The log columns that an alert rule may slice by.
@@ -78,7 +79,7 @@ def rule_sweep(feed: DataFrame, messages: DataFrame, alert_rules: DataFrame, now
     )
     series = ["log_name", *form, *RULE_COLUMNS]
     points = metric_points(slot_counts(events, [*form, *RULE_COLUMNS]), [*series, "ts"])
-    newest = newest_points(points, [*series, "metric"]).join(rules, ["log_name", *form])
+    newest = lookup(newest_points(points, [*series, "metric"]), rules.drop("slice_columns"), ["log_name", *form])
     return judge(newest, F.col("iqr_factor")).select(
         "rule_id", *RULE_COLUMNS, "metric", "ts", "value", "q25", "q75", "is_anomaly"
     )

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions.measures import total
+from feedscope.operators.components import component_labels
 from feedscope.operators.joins import lookup
 from feedscope.operators.loading.slices import delivered
 from feedscope.operators.reshape import each_row
-from feedscope.session import materialize, new_work_folder
-from feedscope.sources.results import save_table
+from feedscope.session import materialize
 
 
 def _pairs(messages: DataFrame) -> DataFrame:
@@ -55,49 +55,3 @@ def contact_components(messages: DataFrame) -> DataFrame:
     )
     groups = members.groupBy("label").agg(F.min("user_id").alias("component_id"), F.count("*").alias("component_size"))
     return lookup(members, groups, ["label"]).drop("label")
-
-
-def component_labels(links: DataFrame) -> DataFrame:
-    """Give each `node` of the undirected links (a, b) a `label`: a node of its component, the same for all of it.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node joins its neighbour of lowest
-    hash, and the groups are the nodes of the next, smaller graph. Each pass is expected to remove a constant
-    share of the nodes, so even a long chain takes a logarithmic number of passes. It runs until no link is left.
-    """
-    folder = new_work_folder(links.sparkSession, "components")
-    passes: list[tuple[DataFrame, int]] = []
-    while not links.isEmpty():
-        merges = materialize(_merges(links, seed=len(passes)))
-        passes.append((merges, merges.count()))
-        # A checkpoint would hand on the joins' size estimate, which is cubed by every pass until planning stalls.
-        links = save_table(_contract(links, *passes[-1]), folder, f"links_{len(passes)}")
-    if not passes:
-        return links.toDF("node", "label")
-
-    labels, labelled = passes.pop()
-    for merges, nodes in reversed(passes):
-        later = labels.select(F.col("node").alias("label"), F.col("label").alias("final"))
-        resolved = lookup(merges, later, ["label"], how="left", table_rows=labelled)
-        labels, labelled = resolved.select("node", F.coalesce("final", "label").alias("label")), nodes
-    return labels.select("node", "label")
-
-
-def _merges(links: DataFrame, seed: int) -> DataFrame:
-    """Each node's `label` in the next graph, and the `count` of its links."""
-
-    def priority(node: Column | str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
-
-    a, b = F.col("a"), F.col("b")
-    neighbour = F.min_by("neighbour", priority("neighbour"))
-    label = F.when(priority(neighbour) < priority("node"), neighbour).otherwise(F.col("node"))
-    both_ways = links.select(each_row(["node", "neighbour"], [(a, b), (b, a)]))
-    return both_ways.groupBy("node").agg(label.alias("label"), F.count("*").alias("count"))
-
-
-def _contract(links: DataFrame, merges: DataFrame, nodes: int) -> DataFrame:
-    for end, other in (("a", "b"), ("b", "a")):
-        ends = links.select(F.col(end).alias("node"), other)
-        relabelled = lookup(ends, merges.drop("count"), ["node"], table_rows=nodes, key_counts=merges.drop("label"))
-        links = relabelled.select(F.col("label").alias(end), other)
-    return links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

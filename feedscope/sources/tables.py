@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedscope.session import cached
 from feedscope.sources import folders
 
 Part = date | int | str
@@ -71,17 +70,15 @@ class PartitionedTable:
     def replace(self, rows: DataFrame, parts: Collection[Part]) -> None:
         """Make the listed parts hold exactly their rows in `rows`. A listed part without any ends up empty."""
         (column,) = self.partition_by
-        rows = rows.where(F.col(column).isin(list(parts)))
-        stored = self.parts()
-        outdated = {part for part in parts if str(part) in stored}
-        if not outdated:
-            self.overwrite(rows)
-            return
-        with cached(rows):
-            refilled = rows.agg(F.collect_set(column)).first()[0]
-            self.overwrite(rows)
-        for part in outdated.difference(refilled):
-            self.replace_part(rows.limit(0), part)
+        before = {part: self._files_of(part) for part in self.parts().intersection(map(str, parts))}
+        self.overwrite(rows.where(F.col(column).isin(list(parts))))
+        # Spark names files after the job that wrote them, so a part whose files are unchanged received no rows.
+        for part, files in before.items():
+            if self._files_of(part) == files:
+                self.replace_part(rows.limit(0), part)
+
+    def _files_of(self, part: Part) -> set[str]:
+        return folders.names_in(self.spark, self._path_of(part))
 
     def _path_of(self, part: Part) -> str:
         return f"{self.path}/{self.partition_by[0]}={part}"

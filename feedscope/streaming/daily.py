@@ -1,4 +1,4 @@
-"""Live daily figures. Every row counts, however late, so the state remembers each date's users and conversations."""
+"""Live daily figures. Every row counts, however late, unless `max_days_late` is set to bound the state."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from feedscope.operators.loading.slices import DIMENSIONS, delivered, sum_by_dim
 from feedscope.operators.reporting.kpis import FEED_MESSAGE, ONLY_FEED, ONLY_MESSAGE
 from feedscope.operators.reshape import FEED, MESSAGE, both_logs, stack
 from feedscope.sources.app_data import AppData
-from feedscope.streaming.distinct import first_sightings, thinned_out
+from feedscope.streaming.distinct import first_sightings, thinned_out, timely
 from feedscope.streaming.live_table import LiveTable, mirror
 
 
@@ -20,17 +20,19 @@ def stream_daily_slices(
     data: AppData,
     folder: str,
     dimensions: Sequence[str] = DIMENSIONS,
+    max_days_late: int | None = None,
     every: str | None = None,
     max_files: int | None = None,
 ) -> LiveTable:
     """Keep the table of daily activity by gender, age and os current, instead of loading it nightly."""
-    messages = delivered(data.message_stream(max_files)).select("dt", *dimensions, "user_id", "receiver_id")
-    events = [
-        data.feed_stream(max_files).select("dt", *dimensions, "action"),
-        messages.withColumn("messages", F.lit(1)),
-        first_sightings(messages).withColumn("pairs", F.lit(1)),
-    ]
-    totals = stack(events).groupBy("dt", *dimensions).agg(count_views(), count_likes(), total("messages"), total("pairs"))
+    feed, messages = _timely_logs(data, max_days_late, max_files)
+    sent = delivered(messages).select("dt", *dimensions, "user_id", "receiver_id")
+    conversations = first_sightings(thinned_out(sent), max_days_late)
+    totals = (
+        stack([feed, sent.withColumn("messages", F.lit(1)), conversations.withColumn("pairs", F.lit(1))])
+        .groupBy("dt", *dimensions)
+        .agg(count_views(), count_likes(), total("messages"), total("pairs"))
+    )
 
     def as_slices(rows: DataFrame) -> DataFrame:
         return sum_by_dimension(with_message_counters(rows), dimensions)
@@ -38,19 +40,20 @@ def stream_daily_slices(
     return mirror(totals, folder, "event_date", every, as_slices)
 
 
-def stream_dau_by_product(data: AppData, folder: str, every: str | None = None, max_files: int | None = None) -> LiveTable:
+def stream_dau_by_product(
+    data: AppData, folder: str, max_days_late: int | None = None, every: str | None = None, max_files: int | None = None
+) -> LiveTable:
     """Follow each day's users of the feed only, the messenger only and both.
 
     The users of each log and of either only ever grow, and the three groups follow from them by subtraction,
     so nobody has to be taken out of a group.
     """
     either = "either"
-    logs = (data.feed_stream(max_files), data.message_stream(max_files))
-    visits = both_logs(*[thinned_out(log.select("dt", "user_id")) for log in logs])
+    logs = [thinned_out(log.select("dt", "user_id")) for log in _timely_logs(data, max_days_late, max_files)]
+    visits = both_logs(*logs).select("dt", "user_id", F.explode(F.array("log_name", F.lit(either))).alias("scope"))
     readers, senders, users = (F.count_if(F.col("scope") == scope) for scope in (FEED, MESSAGE, either))
     audience = (
-        visits.select("dt", "user_id", F.explode(F.array("log_name", F.lit(either))).alias("scope"))
-        .dropDuplicates()
+        first_sightings(visits, max_days_late)
         .groupBy("dt")
         .agg(
             (users - senders).alias(ONLY_FEED),
@@ -59,3 +62,7 @@ def stream_dau_by_product(data: AppData, folder: str, every: str | None = None,
         )
     )
     return mirror(audience, folder, "dt", every)
+
+
+def _timely_logs(data: AppData, max_days_late: int | None, max_files: int | None) -> list[DataFrame]:
+    return [timely(log, max_days_late) for log in (data.feed_stream(max_files), data.message_stream(max_files))]

@@ -1,4 +1,9 @@
-"""Exact distinct counts on a stream, where Spark has no `count_distinct`: count each key's first sighting."""
+"""Exact distinct counts on a stream, where Spark has no `count_distinct`: count each key's first sighting.
+
+To count every row however late, the state must remember every date's keys. A job that is given
+`max_days_late` instead ignores rows loaded later than that, and forgets a date's keys soon after. Its log must
+then be delivered in `loaded_at` order.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +11,19 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedscope.functions.times import DAY
+
+# Under a limit on lateness, rows dated further ahead than this are ignored too: they would age the state.
+_MAX_DAYS_EARLY = 1
+
+
+def timely(log: DataFrame, max_days_late: int | None) -> DataFrame:
+    """The rows that count under the limit; all of them without one."""
+    if max_days_late is None:
+        return log
+    return log.where(F.datediff("loaded_at", "dt").between(-_MAX_DAYS_EARLY, max_days_late))
 
 
 def thinned_out(keys: DataFrame) -> DataFrame:
@@ -23,6 +41,10 @@ def thinned_out(keys: DataFrame) -> DataFrame:
     return keys.mapInArrow(distinct_per_batch, keys.schema)
 
 
-def first_sightings(keys: DataFrame) -> DataFrame:
-    """Each distinct row of the stream once, when it first arrives, however late that is."""
-    return thinned_out(keys).dropDuplicates()
+def first_sightings(keys: DataFrame, max_days_late: int | None) -> DataFrame:
+    """Each distinct row of `timely` and `thinned_out` keys, which include `dt`, once: when it first arrives."""
+    if max_days_late is None:
+        return keys.dropDuplicates()
+    midnight = F.timestamp_seconds(F.unix_date("dt") * DAY.total_seconds())
+    kept_for = f"{max_days_late + _MAX_DAYS_EARLY + 1} days"
+    return keys.withColumn("_midnight", midnight).withWatermark("_midnight", kept_for).dropDuplicates().drop("_midnight")

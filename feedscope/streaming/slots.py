@@ -15,7 +15,7 @@ from feedscope.operators.reporting.stickiness import user_sketch
 from feedscope.operators.reshape import both_logs, each_row, stack
 from feedscope.sources.app_data import AppData
 from feedscope.streaming.closing import closed_counts
-from feedscope.streaming.distinct import first_sightings
+from feedscope.streaming.distinct import first_sightings, thinned_out, timely
 from feedscope.streaming.live_table import LiveTable, batch_table, filed_under, mirror, start
 
 _FEED_SLOTS = (
@@ -57,13 +57,17 @@ def stream_message_slots(
     data: AppData,
     folder: str,
     dimensions: Sequence[str] = ALERT_DIMENSIONS,
+    max_days_late: int | None = None,
     every: str | None = None,
     max_files: int | None = None,
 ) -> LiveTable:
     """Keep the messenger's quarter-hourly senders and messages current, correcting slots when late rows come."""
-    rows = in_slices(data.message_stream(max_files).select("dt", slot_start().alias("ts"), "user_id", *dimensions), dimensions)
+    messages = timely(data.message_stream(max_files), max_days_late)
+    sent = messages.select("dt", slot_start().alias("ts"), "user_id", *dimensions)
+    senders = first_sightings(in_slices(thinned_out(sent), dimensions), max_days_late)
+    counted = in_slices(sent, dimensions).withColumn("num_messages", F.lit(1))
     slots = (
-        stack([rows.withColumn("num_messages", F.lit(1)), first_sightings(rows).withColumn("message_au", F.lit(1))])
+        stack([counted, senders.withColumn("message_au", F.lit(1))])
         .groupBy("dt", "ts", *SLICE)
         .agg(total("message_au"), total("num_messages"))
     )

@@ -43,7 +43,9 @@ def test_a_regional_failure_is_found(spark):
     assert ranking == [(1, "Birch", 4), (2, "Alder", 0), (2, "Cedar", 0)]
 
 
-def test_components_of_a_long_chain_a_hub_and_random_links(spark):
+@pytest.mark.parametrize("links_per_batch", [3, 10_000])
+def test_components_of_a_long_chain_a_hub_and_random_links(spark, configure, links_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch})
     rng = random.Random(4)
     links = [(n, n + 1) for n in range(1000, 1600)] + [(-3, n) for n in range(2000, 2400)]
     links += [(rng.randrange(300), rng.randrange(300)) for _ in range(170)]

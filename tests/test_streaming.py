@@ -126,6 +126,20 @@ def test_a_late_row_withdraws_a_new_user_and_other_days_stay_untouched(tmp_path,
     assert files_in(tmp_path / "job/table/dt=2022-11-06") == untouched
 
 
+def test_a_limit_on_lateness_bounds_the_state(spark, tmp_path):
+    data = AppData(spark, write_tables(tmp_path))
+    on_time = [view(user, datetime(2022, 11, day)) for day in range(1, 21) for user in range(5)]
+    from_the_future = view(7, "2023-01-01", loaded_at="2022-11-20")
+    late = [view(user, datetime(2022, 11, day), loaded_at="2022-11-21") for day in (18, 19) for user in (0, 9)]
+    for rows in ([*on_time, from_the_future], late):
+        deliver(tmp_path, "feed_actions", rows)
+        live = stream_dau_by_product(data, str(tmp_path / "job"), max_days_late=2)
+        table = live.wait()
+    assert [users for _, users in tuples(table, "dt", "only_feed")] == [5] * 18 + [6, 5]
+    keys = spark.read.format("statestore").option("operatorId", 1).load(str(tmp_path / "job/checkpoint"))
+    assert min(tuples(keys, "key.dt")) == (at("2022-11-17").date(),)
+
+
 def test_a_running_job_moves_a_user_to_both_products(spark, tmp_path):
     data = AppData(spark, write_tables(tmp_path, feed_actions=[view(0, "2022-11-05")]))
     live = stream_dau_by_product(data, str(tmp_path / "job"), every="100 milliseconds", max_files=1)

@@ -18,7 +18,16 @@ from feedscope.jobs import experiments as experiment_jobs
 from feedscope.jobs import slices as slice_jobs
 from feedscope.operators.anomalies import alerts, forecast, history
 from feedscope.operators.audience import cohorts, contacts, drops, lifecycle
-from feedscope.operators.experiments import comparisons, regression, resampling, shapes, split_checks, subgroups, units
+from feedscope.operators.experiments import (
+    comparisons,
+    pooled,
+    regression,
+    resampling,
+    shapes,
+    split_checks,
+    subgroups,
+    units,
+)
 from feedscope.operators.loading import quality, slices
 from feedscope.operators.reporting import dashboards, kpis, posts, stickiness
 from feedscope.session import build_session
@@ -101,12 +110,15 @@ ANALYSES = (
     comparisons.adjusted_tests,
     comparisons.messenger_guardrail_tests,
     resampling.bootstrap_ctr_interval,
+    pooled.delta_method_tests,
+    pooled.detectable_effects,
     regression.effect_regression,
     subgroups.discover_subgroups,
     shapes.ctr_ranks,
     shapes.daily_ctr_quantiles,
     alerts.anomaly_sweep,
     alerts.rule_sweep,
+    alerts.slot_contributors,
     history.backtest,
     history.incidents,
     history.outages,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.text import decimal_text, signed_percent_text
@@ -13,6 +13,7 @@ from feedscope.functions.times import last_complete_slot, moment
 from feedscope.operators.anomalies.detector import IQR_FACTOR, judge, newest_points
 from feedscope.operators.anomalies.slots import (
     ALERT_DIMENSIONS,
+    HISTORY_DAYS,
     SLICE,
     in_history,
     in_slices,
@@ -20,7 +21,7 @@ from feedscope.operators.anomalies.slots import (
     slot_counts,
 )
 from feedscope.operators.joins import lookup
-from feedscope.operators.reshape import FEED, MESSAGE, both_logs
+from feedscope.operators.reshape import FEED, MESSAGE, both_logs, by_dimension
 
 # The log columns that an alert rule may slice by.
 RULE_COLUMNS = ("os", "gender", "source", "city")
@@ -83,3 +84,31 @@ def rule_sweep(feed: DataFrame, messages: DataFrame, alert_rules: DataFrame, now
     return judge(newest, F.col("iqr_factor")).select(
         "rule_id", *RULE_COLUMNS, "metric", "ts", "value", "q25", "q75", "is_anomaly"
     )
+
+
+def slot_contributors(
+    feed: DataFrame,
+    messages: DataFrame,
+    now: datetime,
+    dimensions: Sequence[str] = (*RULE_COLUMNS, "exp_group", "user_id"),
+    top: int = 5,
+) -> DataFrame:
+    """Where an alert comes from: per log and dimension, the values whose rows moved most in the last complete slot.
+
+    `usual_rows` is the mean over the same slot of the earlier dates, empty ones included, so a value that
+    vanished shows as a negative `extra_rows`. Null is a value of its own.
+    """
+    day = last_complete_slot(now).date()
+    earlier_days = HISTORY_DAYS - (now.date() - day).days
+    events = by_dimension(both_logs(feed, messages).where(in_history(now)), dimensions, ["log_name", "dt"])
+    # Times the number of earlier days, the changes are whole numbers and compare exactly.
+    change = F.col("slot_rows") * earlier_days - F.col("earlier_rows")
+    by_change = Window.partitionBy("log_name", "dimension").orderBy(F.abs(change).desc(), "dimension_value")
+    return (
+        events.groupBy("log_name", "dimension", "dimension_value")
+        .agg(F.count_if(F.col("dt") == day).alias("slot_rows"), F.count_if(F.col("dt") < day).alias("earlier_rows"))
+        .withColumns({"usual_rows": F.col("earlier_rows") / earlier_days, "extra_rows": change / earlier_days})
+        .withColumn("position", F.row_number().over(by_change))
+        .where(F.col("position") <= top)
+        .drop("earlier_rows")
+    )

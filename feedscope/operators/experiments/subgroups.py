@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from feedscope.functions.measures import is_like, is_view, total
+from feedscope.functions.measures import NOISE, count_likes, count_views, ctr, total
 from feedscope.functions.times import Period
 from feedscope.operators.experiments.two_sample import SIZES, welch_test
 from feedscope.operators.experiments.units import Pair, experiment_rows
+from feedscope.operators.joins import lookup
 from feedscope.operators.loading.slices import delivered
 from feedscope.operators.reshape import each_row, small_table, stack
 from feedscope.session import materialize
@@ -24,7 +25,11 @@ CATEGORIES = ("gender", "os", "source", "city")
 EARLIER_COUNTS = ("earlier_active_days", "earlier_views", "earlier_messages_sent", "earlier_messages_received")
 NUMBERS = ("age", "earlier_ctr", *EARLIER_COUNTS)
 
-_SUMS = [f"{figure}_{side}" for side in ("control", "treat") for figure in ("n", "sum", "squares")]
+_CONDITION = ("feature", "number", "category")
+
+# The sums of the rates' powers 0, 1 and 2 in each arm, which give means and variances and can be added up.
+_POWER_SUMS = ("n", "sum", "squares")
+_SUMS = [f"{figure}_{arm}" for arm in ("control", "treat") for figure in _POWER_SUMS]
 
 
 @dataclass(frozen=True)
@@ -59,11 +64,11 @@ def unit_profiles(feed: DataFrame, messages: DataFrame, period: Period, pair: Pa
     units = (
         experiment_rows(feed, period, pair.arms)
         .groupBy("exp_group", "user_id", *attributes)
-        .agg(F.min("time").alias("time"), F.count_if(is_like()).alias("likes"), F.count_if(is_view()).alias("views"))
+        .agg(F.min("time").alias("time"), count_likes(), count_views())
         .groupBy("exp_group", "user_id")
-        .agg(F.min(F.struct("time", *attributes)).alias("first"), F.expr("try_divide(sum(likes), sum(views))").alias("value"))
-        .where(F.isnotnull("value"))
-        .select("user_id", (F.col("exp_group") == pair.treat).alias("is_treat"), "value", "first.*")
+        .agg(F.min(F.struct("time", *attributes)).alias("first"), total("likes"), total("views"))
+        .where("views > 0")
+        .select("user_id", (F.col("exp_group") == pair.treat).alias("is_treat"), ctr().alias("value"), "first.*")
     )
     before = Period.before(period.first, earlier_days).holds()
     both_ends = each_row(["user_id", "is_sender"], [(F.col("user_id"), True), (F.col("receiver_id"), False)])
@@ -72,10 +77,10 @@ def unit_profiles(feed: DataFrame, messages: DataFrame, period: Period, pair: Pa
         .groupBy("user_id")
         .agg(
             F.count_distinct("dt").alias("earlier_active_days"),
-            F.count_if(is_view()).alias("earlier_views"),
+            count_views().alias("earlier_views"),
             F.count_if("is_sender").alias("earlier_messages_sent"),
             F.count_if(~F.col("is_sender")).alias("earlier_messages_received"),
-            F.try_divide(F.count_if(is_like()), F.count_if(is_view())).alias("earlier_ctr"),
+            F.try_divide(count_likes(), count_views()).alias("earlier_ctr"),
         )
     )
     coarse = {
@@ -111,7 +116,8 @@ def discover_subgroups(
 
     tree = level = [_Subgroup(1, F.lit(True))]
     for _ in range(depth):
-        splits = _best_splits(_members(profiles.where(searches), level), min_units, min_share)
+        candidates = _candidate_splits(_members(profiles.where(searches), level), len(level))
+        splits = _best_splits(candidates, min_units, min_share)
         chosen = {best.node: best for best in splits.where(F.col("z") >= min_z).collect()}
         level = [child for parent in level if parent.node in chosen for child in parent.split(chosen[parent.node])]
         tree = [*tree, *level]
@@ -144,41 +150,46 @@ def _members(profiles: DataFrame, subgroups: Sequence[_Subgroup]) -> DataFrame:
     return profiles.withColumn("node", F.explode(nodes)).where(F.isnotnull("node"))
 
 
-def _best_splits(members: DataFrame, min_units: int, min_share: float) -> DataFrame:
-    """Per node, the `feature` and `number` or `category` with the greatest `z` between the two sides' effects."""
+def _candidate_splits(members: DataFrame, nodes: int) -> DataFrame:
+    """Per node, feature and threshold `number` or `category`: the `_SUMS` of the units that pass, and of the rest."""
     observations = [(name, F.col(name).cast("double"), None) for name in NUMBERS]
     observations += [(name, None, F.col(name).cast("string")) for name in CATEGORIES]
-    treated = F.col("is_treat")
-    sums = [F.sum(F.when(side, F.pow("value", power)).otherwise(0)) for side in (~treated, treated) for power in range(3)]
-    candidate = ["node", "feature", "number", "category"]
+    arms = {"control": ~F.col("is_treat"), "treat": F.col("is_treat")}
+    sums = [
+        F.sum(F.when(in_arm, F.pow("value", power)).otherwise(0)).alias(f"{figure}_{arm}")
+        for arm, in_arm in arms.items()
+        for power, figure in enumerate(_POWER_SUMS)
+    ]
     cells = (
-        members.select("node", "is_treat", "value", each_row(candidate[1:], observations))
-        .groupBy(*candidate)
+        members.select("node", "is_treat", "value", each_row(_CONDITION, observations))
+        .where(F.isnotnull("number") | F.isnotnull("category"))
+        .groupBy("node", *_CONDITION)
         .agg(*sums)
-        .toDF(*candidate, *_SUMS)
     )
-
-    feature = Window.partitionBy("node", "feature")
-    up_to = feature.orderBy(F.asc_nulls_last("number"))
-    passing = {name: F.when(F.isnull("number"), F.col(name)).otherwise(F.sum(name).over(up_to)) for name in _SUMS}
-    sides = cells.select(
-        *candidate,
-        F.struct(*[passing[name].alias(name) for name in _SUMS]).alias("yes"),
-        F.struct(*[(F.sum(name).over(feature) - passing[name]).alias(name) for name in _SUMS]).alias("no"),
+    wholes = members.groupBy("node").agg(F.struct(*sums).alias("whole"))
+    up_to = Window.partitionBy("node", "feature", "category").orderBy("number")
+    return (
+        lookup(cells, wholes, ["node"], table_rows=nodes)
+        .withColumn("passing", F.struct(*[F.sum(name).over(up_to).alias(name) for name in _SUMS]))
+        .withColumn("rest", F.struct(*[F.expr(f"whole.{name} - passing.{name} AS {name}") for name in _SUMS]))
     )
-    quarters = [(side, arm) for side in ("yes", "no") for arm in ("control", "treat")]
-    sizes = [F.col(f"{side}.n_{arm}") for side, arm in quarters]
-    means = [F.expr(f"try_divide({side}.sum_{arm}, {side}.n_{arm})") for side, arm in quarters]
-    squares = sum(F.col(f"{side}.squares_{arm}") for side, arm in quarters)
-    variance = F.try_divide(squares - sum(n * mean**2 for n, mean in zip(sizes, means, strict=True)), sum(sizes) - 4)
+
+
+def _best_splits(candidates: DataFrame, min_units: int, min_share: float) -> DataFrame:
+    """Per node, the allowed split whose two sides' effects lie most standard errors, `z`, apart."""
+    quarters = [(side, arm) for side in ("passing", "rest") for arm in ("control", "treat")]
+    sizes, sums, squares = ([F.col(f"{side}.{figure}_{arm}") for side, arm in quarters] for figure in _POWER_SUMS)
+    means = [F.try_divide(summed, size) for summed, size in zip(sums, sizes, strict=True)]
+    explained = sum(summed * mean for summed, mean in zip(sums, means, strict=True))
+    variance = F.greatest(F.try_divide(sum(squares) - explained, sum(sizes) - len(quarters)), F.lit(NOISE))
+    error = F.sqrt(sum(F.try_divide(variance, size) for size in sizes))
     contrast = (means[1] - means[0]) - (means[3] - means[2])
-    error = F.sqrt(F.greatest(variance, F.lit(1e-12)) * sum(F.try_divide(F.lit(1), n) for n in sizes))
     smaller_side = F.least(sizes[0] + sizes[1], sizes[2] + sizes[3])
     return (
-        sides.where(F.isnotnull("number") | F.isnotnull("category"))
-        .where((F.least(*sizes) >= max(min_units, 2)) & (smaller_side >= min_share * sum(sizes)))
+        candidates.where((F.least(*sizes) >= max(min_units, 2)) & (smaller_side >= min_share * sum(sizes)))
+        # Rounded, so that the order of summation cannot decide between equally good splits.
         .withColumn("z", F.round(F.abs(contrast) / error, 6))
         .groupBy("node")
-        .agg(F.max(F.struct("z", *candidate[1:])).alias("best"))
+        .agg(F.max(F.struct("z", *_CONDITION)).alias("best"))
         .select("node", "best.*")
     )

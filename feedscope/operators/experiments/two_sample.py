@@ -16,8 +16,9 @@ from feedscope.functions.distributions import kolmogorov_tail, normal_two_sided,
 from feedscope.functions.measures import snap_to_zero
 from feedscope.operators.experiments.units import PAIR, Pair, in_pairs, is_treat, pair_table
 from feedscope.operators.joins import complete
-from feedscope.operators.ranking import running_totals
+from feedscope.operators.ranking import numbered, running_totals
 from feedscope.operators.reshape import by_metric, each
+from feedscope.session import materialize
 
 TwoSampleTest = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -130,6 +131,17 @@ def _sizes() -> list[Column]:
     return [F.zeroifnull(F.sum(side)).alias(f"n_{side}") for side in ("control", "treat")]
 
 
+def control_false_discoveries(results: DataFrame, by: Sequence[str], rate: float = 0.05) -> DataFrame:
+    """Mark which of many comparisons stand, if at most `rate` of those marked may be chance findings.
+
+    This is the procedure of Benjamini and Hochberg (1995). Results without a p-value are left out.
+    """
+    ranked = numbered(materialize(results).where(F.isnotnull("p_value")), [], ["p_value", *by])
+    passing = ranked.where(F.col("p_value") <= rate * F.col("position") / F.col("group_size"))
+    is_discovery = F.col("position") <= F.zeroifnull(passing.agg(F.max("position")).scalar())
+    return ranked.select(*results.columns, is_discovery.alias("is_discovery"))
+
+
 def for_every_metric(result: DataFrame, comparisons: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """A test's result with a row for each comparison and metric, even if it had no values."""
     return complete(result, comparisons.withColumn("metric", each(metrics)), zeros=SIZES)

@@ -35,6 +35,12 @@ def alert_rule_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.rule_sweep(data.feed, data.messages, data.alert_rules, study.EVENING_CHECK)
 
 
+def slot_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments and accounts behind the change that the evening run alerts on."""
+    data = AppData(spark, data_dir)
+    return alerts.slot_contributors(data.feed, data.messages, study.EVENING_CHECK)
+
+
 def custom_metric_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector on metrics of the caller's own: three daily engagement figures per city."""
     day = study.AUDIENCE_DROP_DATE

@@ -8,8 +8,9 @@ samples(comparison, is_treat, value) AS (
     UNION ALL
     SELECT unnest(['user', 'bucket']), NULL, NULL
 ),
-$welch, $t_tails, $mann_whitney
+$welch, $t_tails, $mann_whitney,
+rank_tests AS (SELECT *, $normal_tails FROM rank_statistics WHERE least(n_control, n_treat) > 1 AND z IS NOT NULL)
 SELECT comparison AS level, 'welch' AS test, n_control, n_treat, statistic, p_value FROM t_tests
 UNION ALL
 SELECT t.comparison, 'mann_whitney', t.n_control, t.n_treat, r.statistic, r.p_value
-FROM t_tests t LEFT JOIN rank_tests r ON r.comparison = t.comparison AND least(r.n_control, r.n_treat) > 1 AND z IS NOT NULL
+FROM t_tests t LEFT JOIN rank_tests r USING (comparison)

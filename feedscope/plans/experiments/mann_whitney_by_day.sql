@@ -4,4 +4,5 @@ samples AS (
     FROM feed WHERE exp_group IN (1, 2) GROUP BY dt, exp_group, user_id
 ),
 $mann_whitney
-SELECT comparison AS dt, n_control, n_treat, statistic, z, p_value FROM rank_tests WHERE n_control > 0 AND n_treat > 0
+SELECT comparison AS dt, n_control, n_treat, statistic, z, $normal_tails
+FROM rank_statistics WHERE n_control > 0 AND n_treat > 0

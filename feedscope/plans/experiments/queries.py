@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedscope.jobs import experiments as jobs
+from feedscope.jobs.ad_hoc import run_sql
 from feedscope.operators.experiments import (
     comparisons,
+    pooled,
     regression,
     resampling,
     shapes,
@@ -115,6 +119,13 @@ def welch_ttest_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.segment_tests(AppData(spark, data_dir).feed, EXPERIMENT_WEEK, NEW_RANKING)
 
 
+def segment_discoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the many per-segment results stand at a false discovery rate of 5%."""
+    segment = ["dimension", "dimension_value"]
+    results = welch_ttest_by_segment(spark, data_dir).select(*segment, "statistic", "p_value")
+    return two_sample.control_false_discoveries(results, segment)
+
+
 def mann_whitney_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank test between control and treatment on each date of the history."""
     return comparisons.daily_rank_tests(AppData(spark, data_dir).feed, NEW_RANKING)
@@ -148,6 +159,28 @@ def bootstrap_ctr_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return resampling.bootstrap_ctr_interval(AppData(spark, data_dir).feed, EXPERIMENT_WEEK, BOTH_RANKINGS)
 
 
+def delta_method_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ranking's change in pooled click-through rate, with an interval and p-value from one pass."""
+    return pooled.delta_method_tests(AppData(spark, data_dir).feed, EXPERIMENT_WEEK, BOTH_RANKINGS)
+
+
+def experiment_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest change that a week's experiment can reveal, and the users that a 5% lift needs."""
+    return pooled.detectable_effects(AppData(spark, data_dir).feed, WEEK_BEFORE)
+
+
+def parameterized_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A question in plain SQL, with dates and arms bound as values: each arm's daily audience and pooled rate."""
+    statement = """
+        SELECT dt, exp_group, count(DISTINCT user_id) AS users,
+               try_divide(count_if(action = 'like'), count_if(action = 'view')) AS ctr
+        FROM {feed}
+        WHERE dt BETWEEN :first AND :last AND exp_group IN (:control, :treat)
+        GROUP BY dt, exp_group
+    """
+    return run_sql(AppData(spark, data_dir), statement, asdict(EXPERIMENT_WEEK) | asdict(NEW_RANKING))
+
+
 def treatment_ctr_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two subgroups into which the new ranking split its users, beside the same fit for control."""
     output = new_work_folder(spark, "mixture")

@@ -1,20 +1,13 @@
--- The rank test of samples(comparison, is_treat, value). The normal tail is integrated by the exp-sinh rule.
-rank_tests AS (
-    WITH ranked AS (
+-- The rank statistic of samples(comparison, is_treat, value).
+rank_statistics AS (
+    SELECT comparison, count(*) FILTER (NOT is_treat) AS n_control, count(*) FILTER (is_treat) AS n_treat,
+           sum(mean_rank) FILTER (NOT is_treat) - n_control * (n_control + 1) / 2 AS statistic,
+           count(*) + 1 - sum(tied * tied - 1) / nullif(count(*) * (count(*) - 1), 0) AS spread,
+           (abs(statistic - n_control * n_treat / 2) - 0.5) / nullif(sqrt(n_control * n_treat / 12 * spread), 0) AS z
+    FROM (
         SELECT *, count(*) OVER (PARTITION BY comparison, value) AS tied,
                rank() OVER (PARTITION BY comparison ORDER BY value) + (tied - 1) / 2 AS mean_rank
         FROM samples WHERE value IS NOT NULL
-    ),
-    summed AS (
-        SELECT comparison, count(*) FILTER (NOT is_treat) AS n_control, count(*) FILTER (is_treat) AS n_treat,
-               sum(mean_rank) FILTER (NOT is_treat) - n_control * (n_control + 1) / 2 AS statistic,
-               count(*) + 1 - sum(tied * tied - 1) / nullif(count(*) * (count(*) - 1), 0) AS spread,
-               (abs(statistic - n_control * n_treat / 2) - 0.5) / nullif(sqrt(n_control * n_treat / 12 * spread), 0) AS z
-        FROM ranked GROUP BY comparison
     )
-    SELECT *, if(z <= 0, 1, sqrt(2 / pi()) * list_sum([
-                  exp(-((z + exp(sinh(k / 32))) ** 2) / 2) * exp(sinh(k / 32)) * cosh(k / 32) / 32
-                  FOR k IN range(-144, 81)
-              ])) AS p_value
-    FROM summed
+    GROUP BY comparison
 )

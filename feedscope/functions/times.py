@@ -12,6 +12,7 @@ SLOT_MINUTES = 15
 SLOT = timedelta(minutes=SLOT_MINUTES)
 SLOTS_PER_DAY = 24 * 60 // SLOT_MINUTES
 DAY = timedelta(days=1)
+WEEK_DAYS = 7
 EPOCH = datetime(1970, 1, 1)
 
 
@@ -93,4 +94,4 @@ def period_start(grain: str, day: str = "dt") -> Column:
 
 def next_period(grain: str, start: Column) -> Column:
     """The first date of the day, week or month after the one that begins on `start`."""
-    return F.add_months(start, 1) if grain == "month" else F.date_add(start, 7 if grain == "week" else 1)
+    return F.add_months(start, 1) if grain == "month" else F.date_add(start, WEEK_DAYS if grain == "week" else 1)

@@ -95,7 +95,8 @@ def store_experiment_users(
 ) -> DataFrame:
     """Replace one experiment's per-user likes, views and click-through rate, for the given dates, arms and log."""
     counts = units.experiment_units(data.feed_log(log_table), period, arms)
-    return _store_by_experiment(counts.select(F.lit(experiment_id).cast("long").alias("experiment_id"), "*"), target, [experiment_id])
+    labelled = counts.select(F.lit(experiment_id).cast("long").alias("experiment_id"), "*")
+    return _store_by_experiment(labelled, target, [experiment_id])
 
 
 def store_registered_users(

@@ -1,4 +1,4 @@
-"""Morning reports and dashboard tables. A report lies in `<output>/<report date>`, ready for a bot or mailer to send."""
+"""Morning reports and dashboard tables. A report lies in `<output>/<report date>`, ready to be sent."""
 
 from __future__ import annotations
 
@@ -37,7 +37,8 @@ def export_top_posts(
     data: AppData, output: str, report_date: date, days: int = kpis.REPORT_DAYS, top: int = posts.TOP_POSTS
 ) -> DataFrame:
     """Write the most viewed posts of the last days as a CSV file."""
-    return save_csv(posts.top_posts(data.feed, report_date, days, top), f"{output}/{report_date}", "top_posts", ["position"])
+    leaders = posts.top_posts(data.feed, report_date, days, top)
+    return save_csv(leaders, f"{output}/{report_date}", "top_posts", order_by=["position"])
 
 
 def store_feed_dashboard(
@@ -47,7 +48,9 @@ def store_feed_dashboard(
     return store_by_date(dashboards.feed_dashboard(within(data.feed, period), filters), target, period, summaries=True)
 
 
-def estimate_audience(data: AppData, target: str, period: Period | None = None, by: Sequence[str] = ("os",)) -> DataFrame:
+def estimate_audience(
+    data: AppData, target: str, period: Period | None = None, by: Sequence[str] = ("os",)
+) -> DataFrame:
     """Store a sketch of each date's users, then estimate trailing audiences from all stored sketches alone."""
     sketches = stickiness.daily_user_sketches(within(data.feed, period), by)
     return stickiness.audience_from_sketches(store_by_date(sketches, target, period, summaries=True))

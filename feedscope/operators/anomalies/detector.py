@@ -32,7 +32,7 @@ def with_quartiles(rows: DataFrame, values: Column) -> DataFrame:
 
 
 def outside_fences(factor: Column | float = IQR_FACTOR) -> tuple[Column, Column]:
-    """Whether `value` is below the lower fence, and whether it is above the upper one. Neither without finite fences."""
+    """Whether `value` is below the lower fence, and whether above the upper one. Neither without finite fences."""
     value, q25, q75 = F.col("value"), F.col("q25"), F.col("q75")
     width = (q75 - q25) * factor
     is_finite = F.abs(width) < float("inf")

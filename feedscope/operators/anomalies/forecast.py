@@ -11,13 +11,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedscope.functions.times import SLOTS_PER_DAY, Period, slot_at, slot_of_day
+from feedscope.functions.times import SLOTS_PER_DAY, WEEK_DAYS, Period, slot_at, slot_of_day
 from feedscope.operators.anomalies.detector import IQR_FACTOR, with_quartiles
 from feedscope.operators.anomalies.slots import HISTORY_DAYS
+from feedscope.operators.reshape import each_number
 from feedscope.session import materialize
 
 # Growth is measured between equal weekdays this far apart.
-_GROWTH_SPAN_DAYS = 14
+_GROWTH_SPAN_DAYS = 2 * WEEK_DAYS
 
 # At this daily volume, the few equal weekdays in the history weigh as much as all dates together.
 _WEEKDAY_HALF_WEIGHT = 75
@@ -53,12 +54,16 @@ def _slot_histories(past: DataFrame, day: date, dimension: str) -> DataFrame:
         .groupBy(dimension, "slot")
         .agg(F.map_from_entries(F.collect_list(F.struct("days_ago", "users"))).alias("seen"))
     )
-    grid = past.select(dimension).distinct().withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1))))
-    values = F.transform(F.sequence(F.lit(1), F.lit(HISTORY_DAYS)), lambda ago: F.coalesce(F.col("seen")[ago], F.lit(0.0)))
+    grid = past.select(dimension).distinct().withColumn("slot", each_number(0, SLOTS_PER_DAY - 1))
+    ages = F.sequence(F.lit(1), F.lit(HISTORY_DAYS))
+    values = F.transform(ages, lambda age: F.coalesce(F.col("seen")[age], F.lit(0.0)))
+    histories = with_quartiles(grid.join(observed, [dimension, "slot"], "left"), values)
+
+    # One more user of room keeps the rare visits of a nearly empty slot, whose quartiles are both 0.
     width = IQR_FACTOR * (F.col("q75") - F.col("q25")) + 1
-    clipped = F.transform("values", lambda users: F.greatest(F.col("q25") - width, F.least(users, F.col("q75") + width)))
-    histories = grid.join(observed, [dimension, "slot"], "left").withColumn("values", values)
-    return with_quartiles(histories, F.col("values")).select(dimension, "slot", "median", clipped.alias("clipped"))
+    low, high = F.col("q25") - width, F.col("q75") + width
+    clipped = F.transform(values, lambda users: F.greatest(low, F.least(users, high)))
+    return histories.select(dimension, "slot", "median", clipped.alias("clipped"))
 
 
 def _expected_volume(slots: DataFrame, dimension: str) -> DataFrame:
@@ -67,7 +72,7 @@ def _expected_volume(slots: DataFrame, dimension: str) -> DataFrame:
     step = (F.col("volume") - F.lead("volume", _GROWTH_SPAN_DAYS).over(by_age)) / _GROWTH_SPAN_DAYS
     growth = F.median("step").over(Window.partitionBy(dimension))
     any_day = F.median("carried")
-    same_weekday = F.median(F.when(F.col("days_ago") % 7 == 0, F.col("carried")))
+    same_weekday = F.median(F.when(F.col("days_ago") % WEEK_DAYS == 0, F.col("carried")))
     trust = any_day / (any_day + _WEEKDAY_HALF_WEIGHT)
     return (
         slots.select(dimension, F.posexplode("clipped").alias("index", "users"))

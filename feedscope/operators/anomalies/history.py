@@ -86,7 +86,9 @@ def outages(
     `whole_log` says whether the entire log was silent. Slots after a log's newest row are not outages.
     """
     counts = materialize(
-        both_logs(feed, messages).groupBy("log_name", dimension, slot_start().alias("ts")).agg(F.count("*").alias("rows"))
+        both_logs(feed, messages)
+        .groupBy("log_name", dimension, slot_start().alias("ts"))
+        .agg(F.count("*").alias("rows"))
     )
     silent = (
         counts.where(F.isnotnull(dimension))
@@ -113,7 +115,7 @@ def outages(
 
 
 def activity_outliers(feed: DataFrame, factor: float = IQR_FACTOR) -> DataFrame:
-    """Users whose feed rows on a date lie above the upper fence of all that date's users, such as automated accounts."""
+    """Users, such as automated accounts, whose feed rows on a date lie above the upper fence of that date's users."""
     users = materialize(feed.groupBy("dt", "user_id").agg(F.count("*").alias("actions")))
     fences = (
         count_distribution(users, ["dt"], "actions")

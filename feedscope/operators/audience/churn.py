@@ -14,38 +14,38 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.functions.measures import channel
-from feedscope.functions.times import Period
+from feedscope.functions.attendance import attendance, days_from_first_visit, days_since_last_visit, last_days
+from feedscope.functions.measures import channel, total
+from feedscope.functions.times import WEEK_DAYS, Period
 from feedscope.operators.reshape import each_row, small_table
 from feedscope.session import materialize
 
 MODEL_SCHEMA = "term string, weight double"
 INTERCEPT = "intercept"
 
-_LOOKBACK_DAYS = 28
+_LOOKBACK_DAYS = 4 * WEEK_DAYS
 
 # The weights get a normal prior of this precision, which keeps them finite when there are few users.
 _PRIOR_PRECISION = 20.0
 
+# A user's rate of visits is taken over this many extra days, so that one visit does not make a daily habit.
+_HABIT_DAYS = 3
+
 
 def fit_churn_model(feed: DataFrame, as_of: date, training_weeks: int = 2) -> DataFrame:
-    """Learn the model's weights from who left in each of the `training_weeks` weeks before `as_of`."""
-    if not 1 <= training_weeks <= 5:
-        raise ValueError("Train on 1 to 5 weeks.")
+    """Learn the model's weights from who left in each of the `training_weeks` weeks before `as_of`.
+
+    If everyone or no one left, the model gives all users the same probability.
+    """
     features = _features()
-    earlier_views = [
-        (_bits("days", 7 * week, _LOOKBACK_DAYS), _bits("ads_days", 7 * week, _LOOKBACK_DAYS), _bits("days", 7 * week - 7, 7))
-        for week in range(1, training_weeks + 1)
-    ]
     # Users with equal features are one weighted example, so each pass of the fit reads a fraction of the users.
     examples = materialize(
-        _attendance(feed, as_of, _LOOKBACK_DAYS + 7 * training_weeks)
-        .select(each_row(["days", "ads_days", "next_week"], earlier_views))
-        .where(_bits("days", 0, 7) != 0)
-        .groupBy(*[value.alias(name) for name, value in features.items()], (F.col("next_week") == 0).cast("double").alias("gone"))
+        _past_weeks(feed, as_of, training_weeks)
+        .withColumns(features)
+        .groupBy(*features, "gone")
         .agg(F.count("*").alias("users"))
     )
-    users, gone = (count or 0 for count in examples.agg(F.sum("users"), F.sum(F.col("users") * F.col("gone"))).first())
+    users, gone = examples.agg(total("users"), total("users", where=F.col("gone") == 1)).first()
     if gone in (0, users):
         return small_table(feed.sparkSession, [(INTERCEPT, math.log((gone + 1) / (users - gone + 1)))], MODEL_SCHEMA)
 
@@ -60,41 +60,53 @@ def fit_churn_model(feed: DataFrame, as_of: date, training_weeks: int = 2) -> Da
 def churn_scores(feed: DataFrame, as_of: date, model: DataFrame) -> DataFrame:
     """For each user of the seven dates before `as_of`, the probability of no visit in the seven from it."""
     terms = {INTERCEPT: F.lit(1.0), **_features()}
-    log_odds = sum(terms[term] * weight for term, weight in sorted(model.select("term", "weight").take(len(terms))))
+    log_odds = sum(terms[term] * weight for term, weight in sorted(model.select("term", "weight").collect()))
     return (
-        _attendance(feed, as_of, _LOOKBACK_DAYS)
-        .select("user_id", F.bit_count(_bits("days", 0, 7)).alias("active_days"), (1 / (1 + F.exp(-log_odds))).alias("gone_probability"))
+        _attendance(feed, Period.before(as_of, _LOOKBACK_DAYS))
+        .withColumn("active_days", F.bit_count(last_days("days", WEEK_DAYS)))
         .where("active_days > 0")
+        .select("user_id", "active_days", (1 / (1 + F.exp(-log_odds))).alias("gone_probability"))
     )
 
 
-def _attendance(feed: DataFrame, as_of: date, days: int) -> DataFrame:
-    """Per user, the dates with any row and with an advertising row, as bits: bit 0 is the day before `as_of`."""
-    period = Period.before(as_of, days)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.datediff(F.lit(period.last), "dt"))
+def _attendance(feed: DataFrame, period: Period) -> DataFrame:
+    """Per user, the `days` with any row and the `ads_days` with a row of the advertising channel."""
     return (
         feed.where(period.holds())
         .groupBy("user_id")
-        .agg(F.bit_or(bit).alias("days"), F.bit_or(F.when(channel() == "ads", bit).otherwise(0)).alias("ads_days"))
+        .agg(attendance(period).alias("days"), attendance(period, where=channel() == "ads").alias("ads_days"))
     )
 
 
-def _bits(column: str, skip: int, count: int) -> Column:
-    return F.shiftright(column, skip).bitwiseAND(2**count - 1)
+def _past_weeks(feed: DataFrame, as_of: date, weeks: int) -> DataFrame:
+    """The `_attendance` of those who would have been scored 1 to `weeks` weeks ago, and whether they were `gone`."""
+    if weeks < 1:
+        raise ValueError("Train on at least one week.")
+    snapshots = [
+        (
+            last_days("days", _LOOKBACK_DAYS, skip=days_ago),
+            last_days("ads_days", _LOOKBACK_DAYS, skip=days_ago),
+            (last_days("days", WEEK_DAYS, skip=days_ago - WEEK_DAYS) == 0).cast("double"),
+        )
+        for days_ago in range(WEEK_DAYS, weeks * WEEK_DAYS + 1, WEEK_DAYS)
+    ]
+    return (
+        _attendance(feed, Period.before(as_of, _LOOKBACK_DAYS + weeks * WEEK_DAYS))
+        .select(each_row(["days", "ads_days", "gone"], snapshots))
+        .where(last_days("days", WEEK_DAYS) != 0)
+    )
 
 
 def _features() -> dict[str, Column]:
     days = F.col("days")
-    visits = F.bit_count(days)
-    tenure = F.length(F.bin(days))
-    days_away = F.bit_count(days.bitwiseAND(-days) - 1)
+    visits, tenure, days_away = F.bit_count(days), days_from_first_visit(days), days_since_last_visit(days)
     from_ads = (F.col("ads_days") != 0).cast("double")
     return {
-        "log_recent_visits": F.log(F.bit_count(_bits("days", 0, 7))),
+        "log_recent_visits": F.log(F.bit_count(last_days(days, WEEK_DAYS))),
         "log_visits": F.log(visits),
         "log_tenure": F.log(tenure),
         "days_away": days_away.cast("double"),
-        "visits_missed": days_away * visits / (tenure - days_away + 3),
+        "visits_missed": days_away * visits / (tenure - days_away + _HABIT_DAYS),
         "from_ads": from_ads,
         "from_ads_log_tenure": from_ads * F.log(tenure),
     }

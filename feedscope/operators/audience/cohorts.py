@@ -44,7 +44,8 @@ def retention_by_source(feed: DataFrame) -> DataFrame:
         .select("dt", "visit.channel", F.col("visit.time").cast("date").alias("cohort_date"))
         .groupBy("channel", "cohort_date", F.datediff("dt", "cohort_date").alias("day_n"))
         .agg(F.count("*").alias("active_users"))
-        .select("channel", "cohort_date", "day_n", F.max("active_users").over(cohort).alias("cohort_users"), "active_users")
+        .withColumn("cohort_users", F.max("active_users").over(cohort))
+        .select("channel", "cohort_date", "day_n", "cohort_users", "active_users")
         .withColumn("retention", F.col("active_users") / F.col("cohort_users"))
     )
 

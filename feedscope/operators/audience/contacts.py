@@ -28,7 +28,8 @@ def _is_mutual() -> Column:
 def message_degrees(messages: DataFrame) -> DataFrame:
     """Per user: messages sent and received, distinct receivers and senders, and contacts who are both."""
     a, b, from_a, from_b = map(F.col, ("a", "b", "from_a", "from_b"))
-    ends = each_row(["user_id", "messages_sent", "messages_received"], [(a, from_a, from_b), (F.nullif(b, a), from_b, from_a)])
+    as_seen_by_a, as_seen_by_b = (a, from_a, from_b), (F.nullif(b, a), from_b, from_a)
+    ends = each_row(["user_id", "messages_sent", "messages_received"], [as_seen_by_a, as_seen_by_b])
     return (
         _pairs(delivered(messages))
         .select(_is_mutual().alias("is_mutual"), ends)

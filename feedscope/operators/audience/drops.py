@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedscope.functions.attendance import attendance
 from feedscope.functions.measures import total
 from feedscope.functions.times import Period
 from feedscope.operators.joins import lookup
@@ -17,7 +18,9 @@ from feedscope.session import materialize
 
 BASELINE_DAYS = 7
 
-_STEPS = "step int, dimension string, dimension_value string, day_users bigint, baseline_mean double, excess_loss double"
+_STEPS = (
+    "step int, dimension string, dimension_value string, day_users bigint, baseline_mean double, excess_loss double"
+)
 
 
 def audience_drop(
@@ -80,12 +83,9 @@ def drop_drilldown(
 
 
 def _attendance(feed: DataFrame, day: date, dimensions: Sequence[str], baseline_days: int) -> DataFrame:
-    """Per user and combination of attributes, `days`: bit n is set if it was seen n days before `day`."""
-    if not 1 <= baseline_days <= 62:
-        raise ValueError("The baseline must have 1 to 62 days.")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.datediff(F.lit(day), "dt"))
-    rows = feed.where(Period.ending(day, baseline_days + 1).holds())
-    return rows.groupBy("user_id", *dimensions).agg(F.bit_or(bit).alias("days"))
+    """Per user and combination of attributes, the `days` on which it was seen: bit 0 is `day` itself."""
+    period = Period(Period.before(day, baseline_days).first, day)
+    return feed.where(period.holds()).groupBy("user_id", *dimensions).agg(attendance(period).alias("days"))
 
 
 def _segment_users(attendance: DataFrame, dimensions: Sequence[str]) -> DataFrame:

@@ -62,7 +62,8 @@ def rank_and_mean_tests(rates: DataFrame, pair: Pair) -> DataFrame:
     defined = F.expr("n_control > 1 AND n_treat > 1 AND p_value IS NOT NULL")
     verdict = [F.when(defined, F.col(name)).alias(name) for name in _VERDICT]
     results = stack(
-        test(samples, ["level"]).select("level", F.lit(name).alias("test"), *SIZES, *verdict) for name, test in tests.items()
+        test(samples, ["level"]).select("level", F.lit(name).alias("test"), *SIZES, *verdict)
+        for name, test in tests.items()
     )
     rows = [(level, name) for level in ("user", "bucket") for name in tests]
     return complete(results, small_table(rates.sparkSession, rows, "level string, test string"), zeros=SIZES)

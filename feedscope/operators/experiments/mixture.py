@@ -68,7 +68,7 @@ def _with_posterior(trials: DataFrame) -> DataFrame:
 
 
 def _em_step(cells: DataFrame) -> DataFrame:
-    """One row per arm: the likelihood of the parameters on its cells, and the better parameters that follow from them."""
+    """One row per arm: the likelihood of the parameters on its cells, and the better ones that follow from them."""
     pooled_rate = F.expr("sum(users * likes) / sum(users * views)")
     in_high = F.col("users") * F.col("high_probability")
     rate_low, rate_high = (

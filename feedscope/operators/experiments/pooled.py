@@ -54,7 +54,10 @@ def detectable_effects(
     `users_needed` the size of arm that reveals a relative `lift`.
     """
     errors_apart = NormalDist().inv_cdf(1 - alpha / 2) + NormalDist().inv_cdf(power)
-    metrics = [(f"{kind}_ctr", F.col("users"), F.col(f"{kind}_ctr"), F.col(f"{kind}_variance")) for kind in ("mean", "pooled")]
+    metrics = [
+        ("mean_ctr", F.col("users"), F.col("mean_ctr"), F.col("mean_variance")),
+        ("pooled_ctr", F.col("users"), F.col("pooled_ctr"), F.col("pooled_variance")),
+    ]
     spread = errors_apart * F.sqrt(2 * F.nullifzero("variance"))
     return (
         _arm_rates(feed, period, arms=None)

@@ -25,7 +25,9 @@ def default_traits() -> dict[str, Column]:
     }
 
 
-def effect_regression(feed: DataFrame, period: Period, pair: Pair, traits: Mapping[str, Column] | None = None) -> DataFrame:
+def effect_regression(
+    feed: DataFrame, period: Period, pair: Pair, traits: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Least squares of unit click-through rate on the treatment, the traits and their products, with standard errors.
 
     A unit has a trait if any of its rows meets the condition. As all features are 0 or 1, Spark reduces the

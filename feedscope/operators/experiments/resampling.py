@@ -30,7 +30,7 @@ from feedscope.operators.experiments.units import (
 )
 from feedscope.operators.joins import complete, lookup
 from feedscope.operators.ranking import numbered
-from feedscope.operators.reshape import each_row
+from feedscope.operators.reshape import each_number, each_row, stack
 from feedscope.session import materialize
 
 SAMPLE_SIZE = 500
@@ -66,16 +66,20 @@ class UnitPool:
             self.units.sparkSession.range(trials)
             .select(F.col("id").alias("trial"), each_row(["arm", "first", "size"], spans))
             .where("size > 0")
-            .withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(sample_size - 1))))
+            .withColumn("draw", each_number(0, sample_size - 1))
             .select("trial", "draw", (F.col("first") + F.pmod(random, "size")).alias("position"))
         )
         return lookup(picks, self.units, ["position"], table_rows=numbered_so_far).drop("position")
 
     def draw_counts(self, draws: DataFrame) -> DataFrame:
         """How often each unit was drawn, and in how many trials."""
-        unit, counters = ["exp_group", "user_id"], ["times_drawn", "trials_drawn"]
-        drawn = draws.groupBy("trial", *unit).count().groupBy(*unit).agg(F.sum("count"), F.count("*")).toDF(*unit, *counters)
-        return self.units.drop("position").join(drawn, unit, "left").fillna(0, subset=counters)
+        unit = ["exp_group", "user_id"]
+        per_trial = draws.groupBy("trial", *unit).agg(F.count("*").alias("times_drawn"))
+        return (
+            stack([self.units, per_trial])
+            .groupBy(*unit)
+            .agg(F.max("ctr").alias("ctr"), total("times_drawn"), F.count("trial").alias("trials_drawn"))
+        )
 
 
 def trial_tests(draws: DataFrame, pair: Pair) -> DataFrame:
@@ -98,7 +102,8 @@ def aa_summary(pool: UnitPool, tests: DataFrame, pair: Pair, trials: int, alpha:
         mean = F.try_divide(F.sum(rate.cast("decimal(38, 20)")).cast("double"), F.count(rate))
         figures += [F.count(rate).alias(f"n_{side}"), mean.alias(f"mean_{side}")]
     significant = tests.agg(F.count_if(F.col("p_value") <= alpha)).scalar()
-    return pool.units.agg(*figures).withColumns({"trials": F.lit(trials), "significant_pct": significant * 100 / trials})
+    outcome = {"trials": F.lit(trials), "significant_pct": significant * 100 / trials}
+    return pool.units.agg(*figures).withColumns(outcome)
 
 
 def bootstrap_ctr_interval(
@@ -153,8 +158,8 @@ def _replicate_totals(cells: DataFrame, replicates: int, seed: int) -> DataFrame
                 random = np.random.default_rng([seed % 2**64, arm % 2**32, likes, views])
                 totals[arm] = totals.get(arm, 0) + np.outer([likes, views], random.poisson(users, replicates))
         for arm, (likes, views) in totals.items():
-            arms = np.full(replicates, arm, dtype=np.int32)
-            yield pa.record_batch({"exp_group": arms, "replicate": np.arange(replicates), "likes": likes, "views": views})
+            keys = {"exp_group": np.full(replicates, arm, dtype=np.int32), "replicate": np.arange(replicates)}
+            yield pa.record_batch({**keys, "likes": likes, "views": views})
 
     ordered = cells.select("exp_group", "likes", "views", "users")
     return ordered.mapInArrow(redraw, "exp_group int, replicate bigint, likes bigint, views bigint")

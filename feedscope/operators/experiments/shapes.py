@@ -12,7 +12,7 @@ from feedscope.functions.measures import NOISE, count_likes, count_views, ctr, s
 from feedscope.operators.experiments.units import experiment_rows, unit_counts
 from feedscope.operators.joins import lookup
 from feedscope.operators.ranking import numbered
-from feedscope.operators.reshape import each_row
+from feedscope.operators.reshape import each_number, each_row
 from feedscope.session import materialize
 
 BINS = 30
@@ -51,7 +51,7 @@ def histogram(
         .count()
         .groupBy(*keys)
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("_counts"))
-        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+        .withColumn("bin", each_number(0, bins - 1))
         .select(
             *by,
             *series,

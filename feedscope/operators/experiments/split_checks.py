@@ -22,12 +22,12 @@ def pairwise_arm_tests(feed: DataFrame, period: Period) -> DataFrame:
     rates = experiment_units(feed, period).where(F.isnotnull("ctr"))
     arms = materialize(numbered(rates.groupBy("exp_group").agg(*moments(F.col("ctr"), "arm")), [], ["exp_group"]))
 
-    def as_side(side: str) -> list:
-        return [F.col(f"{figure}_arm").alias(f"{figure}_{side}") for figure in ("n", "mean", "var")]
+    def as_side(group: str, side: str) -> list[str]:
+        return [f"exp_group AS {group}", *(f"{figure}_arm AS {figure}_{side}" for figure in ("n", "mean", "var"))]
 
-    later_arms = F.explode(F.sequence(F.col("position") + 1, "group_size")).alias("position")
-    first = arms.where("position < group_size").select(F.col("exp_group").alias("group_a"), *as_side("control"), later_arms)
-    second = arms.select(F.col("exp_group").alias("group_b"), *as_side("treat"), "position")
+    later_arms = "explode(sequence(position + 1, group_size)) AS position"
+    first = arms.where("position < group_size").selectExpr(*as_side("group_a", "control"), later_arms)
+    second = arms.selectExpr(*as_side("group_b", "treat"), "position")
     return student_test_of_moments(first.join(second, "position")).selectExpr(
         "group_a",
         "group_b",
@@ -47,11 +47,12 @@ def split_balance(
     """The chi-square test that the arms have equal numbers of users, in each segment and over 'all' users."""
     if len(set(arms)) != len(arms) or len(arms) < 2:
         raise ValueError("Name two or more different arms.")
-    profiles = experiment_rows(feed, period, arms).select("exp_group", "user_id", *dimensions).distinct()
+    unit = ["exp_group", "user_id"]
+    profiles = experiment_rows(feed, period, arms).select(*unit, *dimensions).distinct().withColumn("all", F.lit("all"))
     counts = [F.col("arm_users")[index] for index in range(len(arms))]
     expected = sum(counts) / len(arms)
     return (
-        by_dimension(profiles.withColumn("all", F.lit("all")), [*dimensions, "all"], ["exp_group", "user_id"], keep_nulls=False)
+        by_dimension(profiles, [*dimensions, "all"], unit, keep_nulls=False)
         .distinct()
         .groupBy("dimension", "dimension_value")
         .agg(F.array(*[F.count_if(F.col("exp_group") == arm) for arm in arms]).alias("arm_users"))

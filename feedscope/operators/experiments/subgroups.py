@@ -12,19 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from feedscope.functions.measures import NOISE, count_likes, count_views, ctr, total
+from feedscope.functions.measures import NOISE
 from feedscope.functions.times import Period
+from feedscope.operators.experiments.profiles import CATEGORIES, EARLIER_COUNTS, NUMBERS, unit_profiles
 from feedscope.operators.experiments.two_sample import SIZES, welch_test
-from feedscope.operators.experiments.units import Pair, experiment_rows
+from feedscope.operators.experiments.units import Pair
 from feedscope.operators.joins import lookup
-from feedscope.operators.loading.slices import delivered
-from feedscope.operators.reshape import each_row, small_table, stack
+from feedscope.operators.reshape import each_row, small_table
 from feedscope.session import materialize
 
-CATEGORIES = ("gender", "os", "source", "city")
-EARLIER_COUNTS = ("earlier_active_days", "earlier_views", "earlier_messages_sent", "earlier_messages_received")
-NUMBERS = ("age", "earlier_ctr", *EARLIER_COUNTS)
-
 _CONDITION = ("feature", "number", "category")
 
 # The sums of the rates' powers 0, 1 and 2 in each arm, which give means and variances and can be added up.
@@ -55,42 +51,6 @@ class _Subgroup:
         ]
 
 
-def unit_profiles(feed: DataFrame, messages: DataFrame, period: Period, pair: Pair, earlier_days: int = 14) -> DataFrame:
-    """Per unit with views: its rate as `value`, the attributes of its first row, and what the user did before.
-
-    Numbers are coarsened to a few hundred values at most, which are the thresholds that the search tries.
-    """
-    attributes = ("age", *CATEGORIES)
-    units = (
-        experiment_rows(feed, period, pair.arms)
-        .groupBy("exp_group", "user_id", *attributes)
-        .agg(F.min("time").alias("time"), count_likes(), count_views())
-        .groupBy("exp_group", "user_id")
-        .agg(F.min(F.struct("time", *attributes)).alias("first"), total("likes"), total("views"))
-        .where("views > 0")
-        .select("user_id", (F.col("exp_group") == pair.treat).alias("is_treat"), ctr().alias("value"), "first.*")
-    )
-    before = Period.before(period.first, earlier_days).holds()
-    both_ends = each_row(["user_id", "is_sender"], [(F.col("user_id"), True), (F.col("receiver_id"), False)])
-    earlier = (
-        stack([feed.where(before).select("user_id", "dt", "action"), delivered(messages).where(before).select(both_ends)])
-        .groupBy("user_id")
-        .agg(
-            F.count_distinct("dt").alias("earlier_active_days"),
-            count_views().alias("earlier_views"),
-            F.count_if("is_sender").alias("earlier_messages_sent"),
-            F.count_if(~F.col("is_sender")).alias("earlier_messages_received"),
-            F.try_divide(count_likes(), count_views()).alias("earlier_ctr"),
-        )
-    )
-    coarse = {
-        "age": F.when(F.col("age").between(1, 110), F.col("age")),
-        "earlier_ctr": F.when(F.col("earlier_ctr") <= 1, F.ceil(F.col("earlier_ctr") * 20) / 20),
-        **{name: _rounded_up_to_one_digit(F.zeroifnull(name)) for name in EARLIER_COUNTS},
-    }
-    return units.drop("time").join(earlier, "user_id", "left").withColumns(coarse)
-
-
 def discover_subgroups(
     feed: DataFrame,
     messages: DataFrame,
@@ -140,11 +100,6 @@ def discover_subgroups(
     )
 
 
-def _rounded_up_to_one_digit(count: Column) -> Column:
-    unit = F.pow(10, F.length(count.cast("string")) - 1)
-    return F.ceil(count / unit) * unit
-
-
 def _members(profiles: DataFrame, subgroups: Sequence[_Subgroup]) -> DataFrame:
     nodes = F.array(*[F.when(subgroup.holds, subgroup.node) for subgroup in subgroups])
     return profiles.withColumn("node", F.explode(nodes)).where(F.isnotnull("node"))

@@ -42,8 +42,8 @@ def moments(value: Column, side: str) -> list[Column]:
 
 def arm_moments(samples: DataFrame, by: Sequence[str]) -> DataFrame:
     """Both arms' `moments` and `effect`, the treatment's mean less the control's."""
-    value, treated = F.col("value"), F.col("is_treat")
-    arms = samples.groupBy(*by).agg(*moments(F.when(~treated, value), "control"), *moments(F.when(treated, value), "treat"))
+    control, treat = (F.when(side, F.col("value")) for side in (~F.col("is_treat"), F.col("is_treat")))
+    arms = samples.groupBy(*by).agg(*moments(control, "control"), *moments(treat, "treat"))
     return arms.withColumn("effect", F.expr("mean_treat - mean_control"))
 
 
@@ -76,7 +76,7 @@ def _t_test(arms: DataFrame, defined: Column, squared_error: Column, df: Column)
 
 
 def mann_whitney(samples: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The Mann-Whitney rank test: control's U, and `z` of the normal approximation with tie and continuity corrections."""
+    """The Mann-Whitney test: control's U, and `z` of the normal approximation with tie and continuity corrections."""
     # Products of counts are taken as doubles: the cube of two million tied users overflows a long.
     ranked = (
         _cumulative_counts(samples, by)
@@ -90,7 +90,8 @@ def mann_whitney(samples: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     pairs, size = F.expr("double(n_control) * n_treat"), F.expr("double(n_control) + n_treat")
     variance = pairs / 12 * (size + 1 - F.col("ties") / (size * (size - 1)))
-    z = F.when((pairs > 0) & (F.col("distinct_values") > 1), (F.abs(F.col("statistic") - pairs / 2) - 0.5) / F.sqrt(variance))
+    distance = F.abs(F.col("statistic") - pairs / 2) - 0.5
+    z = F.when((pairs > 0) & (F.col("distinct_values") > 1), distance / F.sqrt(variance))
     tested = ranked.select(*by, *SIZES, F.when(pairs > 0, F.col("statistic")).alias("statistic"), z.alias("z"))
     return tested.withColumn("p_value", normal_two_sided(F.col("z")))
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedscope.operators.reshape import each_number
 from feedscope.session import materialize
 
 # The session setting for the most rows that a lookup table may have to be broadcast.
@@ -18,7 +19,7 @@ _MAX_BROADCAST_ROWS = 500_000
 _PARTS = 10_000
 
 
-def can_broadcast(table: DataFrame, table_rows: int) -> bool:
+def _can_broadcast(table: DataFrame, table_rows: int) -> bool:
     """Whether a table of narrow rows, whose number is known, is small enough to send to every executor."""
     return table_rows <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_MAX_BROADCAST_ROWS)))
 
@@ -44,15 +45,13 @@ def lookup(
     if table_rows is None:
         table = materialize(table)
         table_rows = table.count()
-    if can_broadcast(table, table_rows):
+    if _can_broadcast(table, table_rows):
         return _join(rows, F.broadcast(table), keys, how, match_nulls)
 
     hot = F.broadcast(_hot_keys(rows.groupBy(*keys).count() if key_counts is None else key_counts, keys))
     salts = F.coalesce("_salts", F.lit(1))
     salted = _join(rows, hot, keys, "left", match_nulls).withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copied = _join(table, hot, keys, "left", match_nulls).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
+    copied = _join(table, hot, keys, "left", match_nulls).withColumn("_salt", each_number(0, salts - 1))
     return _join(salted.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how, match_nulls).drop("_salt")
 
 

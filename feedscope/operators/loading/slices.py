@@ -61,7 +61,8 @@ def daily_slices(feed: DataFrame, messages: DataFrame, dimensions: Sequence[str]
     """
     keys = ["dt", *dimensions]
     events = stack([feed.select(*keys, "action"), _conversations(messages, dimensions)])
-    totals = events.groupBy(*keys).agg(count_views(), count_likes(), total("messages"), F.count("messages").alias("pairs"))
+    pairs = F.count("messages").alias("pairs")
+    totals = events.groupBy(*keys).agg(count_views(), count_likes(), total("messages"), pairs)
     return sum_by_dimension(with_message_counters(totals), dimensions)
 
 

@@ -19,7 +19,8 @@ def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFr
     """Add `position`, from 1 within each group, and `group_size`. `order` must leave no ties in a group."""
     groups, ranges = _in_ranges(rows, by, order)
     keys = [*groups, "_range"]
-    ranges = materialize(ranges.sortWithinPartitions(*groups, *order).withColumn("_id", F.monotonically_increasing_id()))
+    in_order = ranges.sortWithinPartitions(*groups, *order)
+    ranges = materialize(in_order.withColumn("_id", F.monotonically_increasing_id()))
     sizes = ranges.groupBy(*keys).agg(F.count("*").alias("_rows"), F.min("_id").alias("_first_id"))
     return lookup(ranges, _offsets(sizes, groups, ["_rows"]), keys, match_nulls=True).select(
         *rows.columns,
@@ -74,7 +75,7 @@ def quantile(value: str, share: float) -> Column:
 
 
 def _in_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[list[str], DataFrame]:
-    """The grouping columns and the rows tagged with their range. Ranges come from a sample, so freeze them before use."""
+    """The grouping columns, and the rows tagged with their range. Ranges come from a sample, so materialize them."""
     if not by:
         rows, by = rows.withColumn("_group", F.lit(0)), ["_group"]
     return list(by), rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())

@@ -42,7 +42,8 @@ def user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def product_group() -> Column:
     """Which of `PRODUCT_GROUPS` an active user is in, from their `feed_rows` and `message_rows`."""
-    return F.when(F.col("message_rows") == 0, ONLY_FEED).when(F.col("feed_rows") == 0, ONLY_MESSAGE).otherwise(FEED_MESSAGE)
+    reads, sends = F.col("feed_rows") > 0, F.col("message_rows") > 0
+    return F.when(reads & sends, FEED_MESSAGE).when(reads, ONLY_FEED).otherwise(ONLY_MESSAGE)
 
 
 def active_users_by_product(
@@ -110,7 +111,8 @@ def app_kpis(feed: DataFrame, messages: DataFrame, report_date: date, days: int
         .groupBy("dt")
         .agg(
             *[F.count_if(is_in[group]).alias(group) for group in PRODUCT_GROUPS],
-            *[total(name, is_in[group]).alias(f"{name}_{group}") for name in ("likes", "views") for group in feed_groups],
+            *[total("likes", where=is_in[group]).alias(f"likes_{group}") for group in feed_groups],
+            *[total("views", where=is_in[group]).alias(f"views_{group}") for group in feed_groups],
             total("feed_rows"),
             total("delivered"),
         )

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.measures import total
+from feedscope.operators.reshape import each_number
 
 # The trailing audiences and their lengths in calendar dates.
 WINDOWS = {"dau": 1, "wau": 7, "mau": 31}
+_LONGEST = max(WINDOWS.values())
 
 # HyperLogLog with 2^14 registers takes at most 16 KB and has a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -22,17 +24,16 @@ def rolling_stickiness(feed: DataFrame) -> DataFrame:
     In a window, a user is counted through their last visit in it. So a visit counts until the user's next
     one, and only the number of visits per date and gap is spread over the calendar, not the visits themselves.
     """
-    longest = max(WINDOWS.values())
     next_visit = F.lead("dt").over(Window.partitionBy("user_id").orderBy("dt"))
     visits = (
         feed.select("user_id", "dt")
         .distinct()
-        .withColumn("lasts", F.least(F.datediff(next_visit, "dt"), F.lit(longest)))
+        .withColumn("lasts", F.least(F.datediff(next_visit, "dt"), F.lit(_LONGEST)))
         .groupBy("dt", "lasts")
         .agg(F.count("*").alias("users"))
     )
     return (
-        visits.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("lasts") - 1)))
+        visits.withColumn("age", each_number(0, F.col("lasts") - 1))
         .groupBy(F.date_add("dt", "age").alias("dt"))
         .agg(*[total("users", where=F.col("age") < days).alias(name) for name, days in WINDOWS.items()])
         .where("dau > 0")
@@ -58,7 +59,7 @@ def audience_from_sketches(sketches: DataFrame) -> DataFrame:
         for name, days in WINDOWS.items()
     ]
     return (
-        sketches.withColumn("_age", F.explode(F.sequence(F.lit(0), F.lit(max(WINDOWS.values()) - 1))))
+        sketches.withColumn("_age", each_number(0, _LONGEST - 1))
         .groupBy(F.date_add("dt", "_age").alias("dt"), *by)
         .agg(F.min("_age").alias("_age"), *estimates)
         .where("_age = 0")

@@ -59,6 +59,11 @@ def each(values: Iterable) -> Column:
     return F.explode(F.lit(list(values)))
 
 
+def each_number(first: Column | int, last: Column | int) -> Column:
+    """Repeat the row once for each whole number from `first` to `last`, which must not be less."""
+    return F.explode(F.sequence(F.lit(first), F.lit(last)))
+
+
 def each_row(names: Sequence[str], rows: Iterable[Sequence]) -> Column:
     """Repeat the row once for each tuple of literals or columns, which become the named columns."""
     structs = [F.struct(*[F.lit(value).alias(name) for name, value in zip(names, row, strict=True)]) for row in rows]

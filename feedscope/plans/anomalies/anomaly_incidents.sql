@@ -5,7 +5,8 @@ judged AS (
            CASE WHEN s.users < q[1] - 1.5 * (q[2] - q[1]) THEN 'low'
                 WHEN s.users > q[2] + 1.5 * (q[2] - q[1]) THEN 'high' END AS direction
     FROM slots s JOIN slots h
-        ON h.log_name = s.log_name AND h.os = s.os AND h.ts::TIME = s.ts::TIME AND s.ts::DATE - h.ts::DATE BETWEEN 0 AND 30
+        ON h.log_name = s.log_name AND h.os = s.os
+        AND h.ts::TIME = s.ts::TIME AND s.ts::DATE - h.ts::DATE BETWEEN 0 AND 30
     GROUP BY s.log_name, s.os, s.ts, s.users
 ),
 marked AS (

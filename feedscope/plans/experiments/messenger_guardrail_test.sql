@@ -1,6 +1,7 @@
 WITH $logs, $experiment_week,
 writing AS (
-    SELECT control_group, treat_group, is_treat, user_id, count(receiver_id) AS sent, count(DISTINCT receiver_id) AS people
+    SELECT control_group, treat_group, is_treat, user_id,
+           count(receiver_id) AS sent, count(DISTINCT receiver_id) AS people
     FROM units LEFT JOIN (FROM messages WHERE dt BETWEEN '2022-11-02' AND '2022-11-08') USING (user_id) GROUP BY ALL
 ),
 samples AS (

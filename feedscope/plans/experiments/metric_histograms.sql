@@ -13,5 +13,6 @@ bins AS (
            count(*) FILTER (own_bin = bin) AS users
     FROM (SELECT *, unnest(range(30))::INT AS bin FROM binned) GROUP BY ALL
 )
-SELECT metric, exp_group, bin, if(abs(low) <= 1e-9, 0, low) AS bin_low, if(abs(high) <= 1e-9, 0, high) AS bin_high, users
+SELECT metric, exp_group, bin,
+       if(abs(low) <= 1e-9, 0, low) AS bin_low, if(abs(high) <= 1e-9, 0, high) AS bin_high, users
 FROM bins

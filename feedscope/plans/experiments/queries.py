@@ -32,7 +32,8 @@ def aa_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aa_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each user of the untreated arms is in 10,000 stored samples."""
-    return jobs.resample_users(AppData(spark, data_dir), new_work_folder(spark, "samples"), WEEK_BEFORE, SPLIT_CHECK.arms)
+    output = new_work_folder(spark, "samples")
+    return jobs.resample_users(AppData(spark, data_dir), output, WEEK_BEFORE, SPLIT_CHECK.arms)
 
 
 def aa_pvalue_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +133,7 @@ def mann_whitney_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_distribution_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A test of the caller's choice on metrics of the caller's choice: Kolmogorov-Smirnov on likes, views and their rate."""
+    """A test and metrics of the caller's choice: here Kolmogorov-Smirnov on likes, views and their rate."""
     counts = units.experiment_units(AppData(spark, data_dir).feed, EXPERIMENT_WEEK, NEW_RANKING.arms)
     tests = two_sample.compare_arms(counts, ["likes", "views", "ctr"], [NEW_RANKING], two_sample.kolmogorov_smirnov)
     return tests.drop(*units.PAIR)

@@ -1,2 +1,3 @@
 WITH $logs, $slots
-SELECT ts, dimension, slice_value, users AS message_au, n_rows AS num_messages FROM slot_counts WHERE log_name = 'message'
+SELECT ts, dimension, slice_value, users AS message_au, n_rows AS num_messages
+FROM slot_counts WHERE log_name = 'message'

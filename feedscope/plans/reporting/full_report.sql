@@ -1,5 +1,7 @@
 WITH $logs,
-readers AS (SELECT dt, user_id, count(*) AS actions, sum(is_like) AS likes, sum(is_view) AS views FROM feed GROUP BY ALL),
+readers AS (
+    SELECT dt, user_id, count(*) AS actions, sum(is_like) AS likes, sum(is_view) AS views FROM feed GROUP BY ALL
+),
 senders AS (SELECT dt, user_id, count(receiver_id) AS sent FROM messages GROUP BY ALL),
 audience AS (FROM readers FULL JOIN senders USING (dt, user_id)),
 fractions(metric, dt, above, below) AS (

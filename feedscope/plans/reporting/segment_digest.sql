@@ -1,7 +1,8 @@
 WITH $logs,
 series AS (
     SELECT city, dt, unnest(['dau', 'views', 'likes', 'ctr']) AS metric,
-           unnest([count(DISTINCT user_id), sum(is_view), sum(is_like), sum(is_like) / nullif(sum(is_view), 0)]) AS value
+           unnest([count(DISTINCT user_id), sum(is_view), sum(is_like), sum(is_like) / nullif(sum(is_view), 0)])
+               AS value
     FROM feed WHERE city IS NOT NULL AND dt < '2022-11-21' GROUP BY city, dt
 ),
 newest AS (FROM series QUALIFY dt = max(dt) OVER (PARTITION BY city))

@@ -104,7 +104,8 @@ def _growth(released: DataFrame, seen: DataFrame, batch: int, dimensions: Sequen
         .where("is_new")
         .withColumn("users", F.lit(1))
     )
-    return stack([in_slices(released, dimensions), arrivals]).groupBy(*_SLOT_KEYS, "checked").agg(*map(total, _COUNTERS))
+    additions = stack([in_slices(released, dimensions), arrivals])
+    return additions.groupBy(*_SLOT_KEYS, "checked").agg(*map(total, _COUNTERS))
 
 
 def _anomalies(history: DataFrame, batch: int, factor: float) -> DataFrame:

@@ -23,7 +23,7 @@ END_OF_LOGS = datetime(9999, 12, 31)
 
 
 def send_heartbeat(spark: SparkSession, folder: str, complete_until: datetime = END_OF_LOGS) -> None:
-    """Tell the job in `folder` that every row loaded up to that moment has been delivered; by default, all there will be.
+    """Tell the job in `folder` that all rows loaded up to a moment have been delivered, or that the logs have ended.
 
     A job that limits its files per batch must have caught up first, or it would close slots ahead of its backlog.
     """

@@ -47,4 +47,5 @@ def first_sightings(keys: DataFrame, max_days_late: int | None) -> DataFrame:
         return keys.dropDuplicates()
     midnight = F.timestamp_seconds(F.unix_date("dt") * DAY.total_seconds())
     kept_for = f"{max_days_late + _MAX_DAYS_EARLY + 1} days"
-    return keys.withColumn("_midnight", midnight).withWatermark("_midnight", kept_for).dropDuplicates().drop("_midnight")
+    expiring = keys.withColumn("_midnight", midnight).withWatermark("_midnight", kept_for)
+    return expiring.dropDuplicates().drop("_midnight")

@@ -36,13 +36,13 @@ class LiveTable:
     table: PartitionedTable
 
     def wait(self) -> DataFrame:
-        """Wait until the query ends, which one started without an interval does once it has caught up. Returns the table."""
+        """Wait until the query ends, and return the table. Without an interval, it ends when it has caught up."""
         self.query.awaitTermination()
         return self.table.read()
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
-    """Start a query that looks for new rows `every` interval, such as '1 minute', or else stops when it has caught up."""
+    """Start a query that looks for new rows `every` interval, such as '1 minute', or else only catches up."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     # A query copies the session's settings when it starts, so the session itself can be left as it was.
     unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]

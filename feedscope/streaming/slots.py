@@ -74,7 +74,9 @@ def stream_message_slots(
     return mirror(slots, folder, "dt", every)
 
 
-def stream_approx_users(data: AppData, folder: str, every: str | None = None, max_files: int | None = None) -> LiveTable:
+def stream_approx_users(
+    data: AppData, folder: str, every: str | None = None, max_files: int | None = None
+) -> LiveTable:
     """Estimate both logs' active users per quarter hour and per day, keeping one bounded sketch for each."""
     periods = each_row(["grain", "ts"], [("slot", F.col("slot")), ("day", F.col("dt").cast("timestamp_ntz"))])
     estimates = (

@@ -30,8 +30,8 @@ def stream_experiment_monitor(
 
 
 def _hourly_new_users(visits: DataFrame) -> DataFrame:
-    hour_start = F.window("time", "1 hour")["start"].alias("hour_start")
-    return visits.groupBy(F.col("time").cast("date").alias("dt"), hour_start, "channel").agg(F.count("*").alias("new_users"))
+    day, hour_start = F.col("time").cast("date").alias("dt"), F.window("time", "1 hour")["start"].alias("hour_start")
+    return visits.groupBy(day, hour_start, "channel").agg(F.count("*").alias("new_users"))
 
 
 def _arm_figures(units: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ BUSY_USER = 7
 USERS = [0, -5, 2**40, 2**63 - 1, -(2**63), *range(1, 40)]
 
 # Few dates, with gaps and an empty week. Two are days on which clocks change in many zones.
-DATES = [date(2022, 10, day) for day in (3, 20, 21, 22, 26, 30)] + [date(2022, 11, day) for day in range(1, 23) if day != 17]
+DATES = [date(2022, 10, day) for day in (3, 20, 21, 22, 26, 30)]
+DATES += [date(2022, 11, day) for day in range(1, 23) if day != 17]
 
 # Times of day on and just beside the edges of days and slots, and delays on and just beside the deadlines.
 TICK = timedelta(microseconds=1)

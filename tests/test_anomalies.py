@@ -54,7 +54,8 @@ def test_a_silent_slice_is_judged_by_an_older_day_and_says_so(spark):
 
 
 def test_a_retried_alert_run_doubles_nothing_and_keeps_other_runs(spark, tmp_path):
-    rows = [row for day, count in enumerate([4, 4, 4, 4, 10, 1], 1) for row in visitors(datetime(2022, 11, day, 12), count)]
+    users_by_day = enumerate([4, 4, 4, 4, 10, 1], start=1)
+    rows = [row for day, count in users_by_day for row in visitors(datetime(2022, 11, day, 12), count)]
     data, target = AppData(spark, write_tables(tmp_path, feed_actions=rows)), str(tmp_path / "alerts")
     for now in ("2022-11-05 12:15", "2022-11-06 12:16", "2022-11-06 12:29"):
         raise_alerts(data, target, at(now), ["os"])

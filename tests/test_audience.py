@@ -9,13 +9,13 @@ from feedscope.jobs.churn import score_churn, train_churn_model
 from feedscope.operators.audience import churn, cohorts, contacts, drops, lifecycle
 from feedscope.plans.audience.queries import churn_scores
 from feedscope.sources.app_data import AppData
-from tests.support import by_key, feed_of, message, messages_of, tuples, view, write_tables
+from tests.support import feed_of, message, messages_of, tuples, view, write_tables
 
 WEEK_START = date(2022, 11, 14)
 
 
 def test_a_tie_between_first_rows_goes_to_the_first_channel(spark):
-    rows = [view(1, "2022-11-01", source=source) for source in (None, "organic")] + [view(1, "2022-11-04", source="ads")]
+    rows = [view(1, "2022-11-01", source=None), view(1, "2022-11-01"), view(1, "2022-11-04", source="ads")]
     found = cohorts.retention_by_source(feed_of(spark, rows))
     assert tuples(found, "channel", "day_n", "retention") == [("organic", 0, 1), ("organic", 3, 1)]
 
@@ -82,7 +82,8 @@ def test_a_stored_churn_model_scores_later_weeks_and_never_sees_the_future(spark
     days = [datetime(2022, 10, 3) + timedelta(n) for n in range(49)]
     rows = [view(user, day, source=None) for user in range(200) for day in days if rng.random() < (0.05, 0.7)[user % 2]]
     whole = AppData(spark, write_tables(tmp_path / "whole", feed_actions=rows + rows[:50]))
-    past = AppData(spark, write_tables(tmp_path / "past", feed_actions=[r for r in rows if r["time"].date() < WEEK_START]))
+    earlier_rows = [row for row in rows if row["time"].date() < WEEK_START]
+    past = AppData(spark, write_tables(tmp_path / "past", feed_actions=earlier_rows))
 
     scores = []
     for data in (past, whole):

@@ -22,7 +22,8 @@ PAIR = Pair(1, 2)
 def mean_log_likelihood(counts: np.ndarray, low, high, weight) -> np.ndarray:
     likes, views = np.minimum(*counts.T), counts[:, 1]
     low, high, weight = (np.asarray(parameter)[..., None] for parameter in (low, high, weight))
-    parts = [np.log(w) + likes * np.log(p) + (views - likes) * np.log1p(-p) for p, w in ((low, 1 - weight), (high, weight))]
+    components = ((low, 1 - weight), (high, weight))
+    parts = [np.log(share) + likes * np.log(rate) + (views - likes) * np.log1p(-rate) for rate, share in components]
     return np.logaddexp(*parts).mean(axis=-1)
 
 
@@ -75,7 +76,7 @@ def test_the_regression_equals_least_squares_on_every_unit(spark):
     rows = [*unit(1, 900, 2, 0), *unit(3, 901, 1, 1)]
     for user, (treated, young, ios, gender, ads) in enumerate(flags.tolist()):
         rows += unit(1 + treated, user, likes[user], 8, age=None, os="ios", gender=None, source=None)
-        traits = {"age": (-1, 24)[young], "os": ("Android", "iOS")[ios], "gender": gender, "source": ("Ads", "ads")[ads]}
+        traits = dict(age=(-1, 24)[young], os=("Android", "iOS")[ios], gender=gender, source=("Ads", "ads")[ads])
         rows += [view(user, "2022-11-08", exp_group=1 + treated, action=None, **traits)]
         rows += [view(user, "2022-11-09", exp_group=1 + treated, age=20, source="ads")]
 

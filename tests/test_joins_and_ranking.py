@@ -67,7 +67,8 @@ def test_positions_within_groups(table, rows, either_size):
 def test_running_totals_over_a_whole_table(table, rows, either_size):
     sums = list(accumulate([value for _, value, _ in rows] + [5]))
     found = running_totals(table, [], ["id"], ["value"])
-    assert tuples(found, "id", "value_so_far", "value_total") == [(n, so_far, sums[-1]) for n, so_far in enumerate(sums)]
+    assert tuples(found, "id", "value_so_far") == list(enumerate(sums))
+    assert set(tuples(found, "value_total")) == {(sums[-1],)}
 
 
 @pytest.mark.parametrize("summarize", [distribution, count_distribution])

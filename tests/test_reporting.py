@@ -26,11 +26,13 @@ def test_the_feed_report_is_written_to_its_dates_folder_and_replaced_by_a_rerun(
         data = AppData(spark, write_tables(tmp_path / name, feed_actions=rows))
         series = reports.feed_report(data, str(tmp_path), REPORT_DATE)
     assert tuples(series, "dt", "ctr") == [(date(2022, 11, 19), 0.125)]
-    assert text_in(tmp_path / "2022-11-21/feed_digest") == "Feed report 2022-11-19\nDAU: 1\nLikes: 1\nViews: 8\nCTR: 0,12\n"
+    digest = text_in(tmp_path / "2022-11-21/feed_digest")
+    assert digest == "Feed report 2022-11-19\nDAU: 1\nLikes: 1\nViews: 8\nCTR: 0,12\n"
 
 
 def test_the_app_report_dates_each_value_and_attaches_the_top_posts(spark, tmp_path):
-    feed = [*unit(1, 0, 1, 3, "2022-11-19", post_id=8), view(1, "2022-11-18", post_id=9), like(1, "2022-11-18", post_id=2)]
+    feed = unit(1, 0, 1, 3, "2022-11-19", post_id=8)
+    feed += [view(1, "2022-11-18", post_id=9), like(1, "2022-11-18", post_id=2)]
     data = AppData(spark, write_tables(tmp_path, feed_actions=feed, message_actions=[message(5, 1, "2022-11-12")]))
     reports.full_report(data, str(tmp_path), REPORT_DATE)
     assert text_in(tmp_path / "2022-11-21/app_digest").splitlines() == [
@@ -53,7 +55,7 @@ def test_the_app_report_dates_each_value_and_attaches_the_top_posts(spark, tmp_p
 
 
 def test_top_posts_end_at_the_first_instant_of_yesterday_unless_widened(spark):
-    feed = feed_of(spark, [view(1, "2022-11-20 00:00:00"), view(1, "2022-11-20 00:00:00.000001"), view(1, "2022-11-21")])
+    feed = feed_of(spark, [view(1, time) for time in ("2022-11-20", "2022-11-20 00:00:00.000001", "2022-11-21")])
     assert tuples(posts.top_posts(feed, REPORT_DATE), "views") == [(1,)]
     assert tuples(posts.top_posts(feed, REPORT_DATE, whole_last_day=True), "views") == [(2,)]
 

@@ -50,7 +50,8 @@ def test_draws_depend_on_the_seed_alone(spark, request):
     pool = UnitPool.of(feed_of(spark, rows), WEEK, PAIR.arms)
     draws, other_seed = (tuples(pool.draw(5, 20, seed)) for seed in (0, 1))
     request.getfixturevalue("as_if_large")
-    assert tuples(UnitPool.of(feed_of(spark, rows[::-1]).repartition(7), WEEK, PAIR.arms).draw(5, 20)) == draws != other_seed
+    reshuffled = UnitPool.of(feed_of(spark, rows[::-1]).repartition(7), WEEK, PAIR.arms)
+    assert tuples(reshuffled.draw(5, 20)) == draws != other_seed
 
 
 def test_each_trial_is_students_test_of_its_draws(spark):
@@ -65,7 +66,8 @@ def test_each_trial_is_students_test_of_its_draws(spark):
 def test_the_aa_test_passes_equal_arms_and_fails_unequal_ones(spark, tmp_path, extra_likes, low, high):
     counts = random_counts(1, 60)
     rows = [*arm(2, counts), *arm(3, [(likes + extra_likes, views) for likes, views in counts]), *NOT_UNITS]
-    summary = aa_test(AppData(spark, write_tables(tmp_path, feed_actions=rows)), str(tmp_path), WEEK, PAIR, 100, 3000).first()
+    data = AppData(spark, write_tables(tmp_path, feed_actions=rows))
+    summary = aa_test(data, str(tmp_path), WEEK, PAIR, sample_size=100, trials=3000).first()
     assert (summary.n_a, summary.n_b, summary.trials) == (60, 60, 3000)
     assert summary.mean_a == pytest.approx(np.mean([likes / views for likes, views in counts]))
     assert low <= summary.significant_pct <= high
@@ -74,7 +76,8 @@ def test_the_aa_test_passes_equal_arms_and_fails_unequal_ones(spark, tmp_path, e
     bins = [count for _, count in tuples(spark.read.parquet(str(tmp_path / "p_value_histogram")), "bin", "trials")]
     assert bins == np.histogram(p_values, 10, (0, 1))[0].tolist()
     assert (max(bins) < 370) == (extra_likes == 0)
-    assert tuples(spark.read.parquet(str(tmp_path / "ctr_histogram")).groupBy("exp_group").sum("users")) == [(2, 60), (3, 60)]
+    rates = spark.read.parquet(str(tmp_path / "ctr_histogram"))
+    assert tuples(rates.groupBy("exp_group").sum("users")) == [(2, 60), (3, 60)]
 
 
 def test_the_bootstrap_matches_redrawing_users_even_with_a_dominant_one(spark):

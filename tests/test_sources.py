@@ -87,9 +87,10 @@ def test_dates_and_arms_reach_the_scan_and_prune_a_log_stored_by_date(spark, tmp
 
 def test_sql_values_are_bound_not_pasted(spark, tmp_path):
     odd_city = "x' OR '1' = '1"
-    data = AppData(spark, write_tables(tmp_path, feed_actions=[view(1, "2022-11-07", city=odd_city), view(2, "2022-11-07")]))
-    found = run_sql(data, "SELECT user_id FROM {feed} WHERE dt = :day AND city = :city", {"day": MONDAY, "city": odd_city})
-    assert tuples(found) == [(1,)]
+    rows = [view(1, "2022-11-07", city=odd_city), view(2, "2022-11-07")]
+    data = AppData(spark, write_tables(tmp_path, feed_actions=rows))
+    statement = "SELECT user_id FROM {feed} WHERE dt = :day AND city = :city"
+    assert tuples(run_sql(data, statement, {"day": MONDAY, "city": odd_city})) == [(1,)]
     with pytest.raises(ValueError, match="Unknown tables"):
         run_sql(data, "SELECT * FROM {spark}")
 

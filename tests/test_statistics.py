@@ -112,7 +112,10 @@ def test_qq_points_against_brute_force(spark, tmp_path, as_if_large):
     points, users = queries.qq_normal(spark, folder).collect(), queries.linearized_likes(spark, folder).collect()
     for arm in range(4):
         own = [user for user in users if user.exp_group == arm]
-        metrics = {"ctr": [u.likes / u.views for u in own if u.views], "linearize_likes": [u.linearize_likes for u in own]}
+        metrics = {
+            "ctr": [user.likes / user.views for user in own if user.views],
+            "linearize_likes": [user.linearize_likes for user in own],
+        }
         for metric, values in metrics.items():
             values, n = sorted(values), len(values)
             shares = [1 - 0.5 ** (1 / n), *((i - 0.3175) / (n + 0.365) for i in range(2, n)), 0.5 ** (1 / n)]

@@ -46,7 +46,8 @@ def run_in_three_deliveries(spark, tmp_path, catch_up, job):
             arrived = (pc.field("loaded_at") > since) & (pc.field("loaded_at") <= until)
             deliver(tmp_path, log, pq.read_table(f"{whole}/{log}.parquet").filter(arrived))
         if part == 1:
-            with stop_at(PartitionedTable, "overwrite", after=True), pytest.raises(StreamingQueryException, match="Stopped"):
+            crash = stop_at(PartitionedTable, "overwrite", after=True)
+            with crash, pytest.raises(StreamingQueryException, match="Stopped"):
                 catch_up(job)
             continue
         if part == 2:

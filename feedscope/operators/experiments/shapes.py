@@ -90,7 +90,7 @@ def qq_normal(values: DataFrame, by: Sequence[str], unit: str = "user_id") -> Da
 def ctr_ranks(feed: DataFrame) -> DataFrame:
     """Every viewer's exact position by click-through rate, and the size, mean rank and percentile of their tie."""
     rates = feed.groupBy("user_id").agg(count_likes(), count_views()).where("views > 0").select("user_id", ctr())
-    users = numbered(rates, [], ["ctr", "user_id"])
+    users = materialize(numbered(rates, [], ["ctr", "user_id"]))
     ties = users.groupBy("ctr").agg(
         F.count("*").alias("tied_users"),
         ((F.min("position") + F.max("position")) / 2).alias("avg_rank"),

@@ -11,41 +11,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedscope.functions.measures import total
 from feedscope.operators.joins import lookup
 from feedscope.session import materialize
 
 
-def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `position`, from 1 within each group, and `group_size`. `order` must leave no ties in a group."""
-    groups, ranges = _in_ranges(rows, by, order)
-    keys = [*groups, "_range"]
-    in_order = ranges.sortWithinPartitions(*groups, *order)
-    ranges = materialize(in_order.withColumn("_id", F.monotonically_increasing_id()))
-    sizes = ranges.groupBy(*keys).agg(F.count("*").alias("_rows"), F.min("_id").alias("_first_id"))
-    return lookup(ranges, _offsets(sizes, groups, ["_rows"]), keys, match_nulls=True).select(
-        *rows.columns,
-        (F.col("_rows_before") + F.col("_id") - F.col("_first_id") + 1).alias("position"),
-        F.col("_rows_total").alias("group_size"),
-    )
-
-
 def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], counters: Sequence[str]) -> DataFrame:
     """Add `<counter>_so_far`, which includes the row itself, and `<counter>_total` within each group.
 
-    `order` must leave no ties in a group.
+    `order` must leave no ties in a group. Without `by`, all rows are one group.
     """
-    groups, ranges = _in_ranges(rows, by, order)
-    keys = [*groups, "_range"]
-    ranges = materialize(ranges)
-    sums = ranges.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counters])
-    in_range = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return lookup(ranges, _offsets(sums, groups, counters), keys, match_nulls=True).select(
+    groups, grouped = (list(by), rows) if by else (["_group"], rows.withColumn("_group", F.lit(0)))
+    # The ranges come from a sample, so they are fixed before two steps rely on them.
+    ranges = materialize(grouped.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
+    in_range = Window.partitionBy(*groups, "_range")
+    up_to_row = in_range.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _with_other_ranges(ranges, groups, counters).select(
         *rows.columns,
-        *[(F.col(f"{name}_before") + F.sum(name).over(in_range)).alias(f"{name}_so_far") for name in counters],
-        *[f"{name}_total" for name in counters],
+        *[(F.col(f"{name}_before") + F.sum(name).over(up_to_row)).alias(f"{name}_so_far") for name in counters],
+        *[(F.col(f"{name}_elsewhere") + F.sum(name).over(in_range)).alias(f"{name}_total") for name in counters],
     )
 
 
+def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `position`, from 1 within each group, and `group_size`. `order` must leave no ties in a group."""
+    counted = running_totals(rows.withColumn("_rows", F.lit(1)), by, order, ["_rows"]).drop("_rows")
+    return counted.withColumnsRenamed({"_rows_so_far": "position", "_rows_total": "group_size"})
+
+
 def distribution(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct non-null value, with its number of rows `n`, `n_so_far` and `n_total`."""
     return running_totals(_frequencies(rows, by, value), by, [value], ["n"])
@@ -74,20 +67,19 @@ def quantile(value: str, share: float) -> Column:
     return F.when(lower == upper, lower).otherwise((1 - weight) * lower + weight * upper)
 
 
-def _in_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[list[str], DataFrame]:
-    """The grouping columns, and the rows tagged with their range. Ranges come from a sample, so materialize them."""
-    if not by:
-        rows, by = rows.withColumn("_group", F.lit(0)), ["_group"]
-    return list(by), rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-
-
-def _offsets(sums: DataFrame, groups: Sequence[str], counters: Sequence[str]) -> DataFrame:
-    """From one row per group and range: each counter's sum over the group's earlier ranges and over all of them."""
+def _with_other_ranges(ranges: DataFrame, groups: Sequence[str], counters: Sequence[str]) -> DataFrame:
+    """Add each counter's sum over the group's ranges `before` the row's own, and over all those `elsewhere`."""
+    if ranges.rdd.getNumPartitions() <= 1:
+        return ranges.withColumns({f"{name}_{part}": F.lit(0) for name in counters for part in ("before", "elsewhere")})
+    keys = [*groups, "_range"]
     group = Window.partitionBy(*groups)
-    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    before = {f"{name}_before": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in counters}
-    totals = {f"{name}_total": F.sum(name).over(group) for name in counters}
-    return sums.withColumns(before | totals).drop(*counters)
+    sums = ranges.groupBy(*keys).agg(*map(total, counters))
+    offsets = sums.select(
+        *keys,
+        *[(F.sum(name).over(group.orderBy("_range")) - F.col(name)).alias(f"{name}_before") for name in counters],
+        *[(F.sum(name).over(group) - F.col(name)).alias(f"{name}_elsewhere") for name in counters],
+    )
+    return lookup(ranges, offsets, keys, match_nulls=True)
 
 
 def _frequencies(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:

@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from feedscope.operators.joins import BROADCAST_SETTING
 from feedscope.session import CHECKPOINT_SETTING, build_session
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -16,10 +16,11 @@ def event_log(tmp_path_factory) -> Path:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory, event_log):
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.sql.shuffle.partitions": "4",
-            "spark.driver.memory": "4g",
+            "spark.default.parallelism": "4",
+            "spark.driver.memory": "6g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
             "spark.eventLog.enabled": "true",
@@ -60,11 +61,4 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Send small inputs down the paths of large ones: no table fits a broadcast, and groups span several tasks."""
-    configure(
-        {
-            BROADCAST_SETTING: "0",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(AS_IF_LARGE)

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from feedscope.operators.joins import BROADCAST_SETTING
 from feedscope.plans.sql import statements
 from feedscope.sources import schemas
 from feedscope.sources.app_data import SOURCE_RECEIVER_COLUMN, as_feed, as_messages
@@ -28,6 +29,13 @@ TABLES = {
     "campaigns": schemas.CAMPAIGNS,
 }
 
+# These send small inputs down the paths of large ones: no table fits a broadcast, and groups span several tasks.
+AS_IF_LARGE = {
+    BROADCAST_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 USUAL_ATTRIBUTES = {"gender": 1, "age": 30, "os": "iOS", "exp_group": 1, "source": "organic", "city": "Alder"}
 
 

@@ -3,14 +3,17 @@
 import inspect
 import json
 import re
-import time
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from importlib import import_module
+from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
+from feedscope.plans.live import queries as live
 from feedscope.plans.sql import statements
 from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_matches_sql, write_tables
+from tests.support import AS_IF_LARGE, assert_matches_sql, write_tables
 
 AREAS = [
     import_module(f"feedscope.plans.{area}.queries")
@@ -28,43 +31,56 @@ STATED = statements()
 UNSCALABLE_STEPS = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 
 
-@pytest.fixture(scope="module")
-def awkward_tables(tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
-
-
-@pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture
-def plans_run(spark, event_log):
-    """A function that returns the physical plans which the session has started since the test began."""
-    (path,) = event_log.glob("local-*")
-    start = path.stat().st_size
-
-    def read() -> list[dict]:
-        marker = f"end_of_plans_{start}"
-        spark.range(1).toDF(marker).collect()
-        with path.open() as log:
-            log.seek(start)
-            text = log.read()
-            while marker not in text:
-                time.sleep(0.05)
-                text += log.read()
-        starts = re.findall(r'^\{"Event":"[\w.]+SQLExecutionStart".*\n', text, re.MULTILINE)
-        return [json.loads(line)["sparkPlanInfo"] for line in starts]
-
-    return read
-
-
-def check(spark, name: str, folder) -> None:
-    result = QUERIES[name](spark, str(folder))
-    if name in STATED:
-        assert_matches_sql(result, name, folder)
+class Checker:
+    """Checks named queries on one set of tables.
+
+    Small queries spend most of their time being planned on one core, so several run at once.
+    """
+
+    def __init__(self, session: SparkSession, folder: str, log: Path) -> None:
+        self.session, self.folder = session, folder
+        self.log, self.log_start = log, log.stat().st_size
+        self.batches, self.streams = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
+        self.outcomes: dict[str, Future] = {}
+
+    def start(self, name: str) -> Future:
+        if name not in self.outcomes:
+            self.outcomes[name] = (self.streams if hasattr(live, name) else self.batches).submit(self._check, name)
+        return self.outcomes[name]
+
+    def plans(self) -> list[dict]:
+        """The physical plans that have been started so far."""
+        with self.log.open() as events:
+            events.seek(self.log_start)
+            starts = (event for event in events if re.match(r'\{"Event":"[\w.]+SQLExecutionStart".*\n', event))
+            return [json.loads(start)["sparkPlanInfo"] for start in starts]
+
+    def _check(self, name: str) -> None:
+        result = QUERIES[name](self.session, self.folder)
+        if name in STATED:
+            assert_matches_sql(result, name, self.folder)
+        else:
+            result.collect()
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def checker(request, spark, sample_data, event_log, tmp_path_factory):
+    session = spark.newSession()
+    if request.param == "sample":
+        folder = str(sample_data / "sf0.01")
+    elif request.param == "empty":
+        folder = write_tables(tmp_path_factory.mktemp("empty"))
     else:
-        result.collect()
+        folder = write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+        for setting in {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/St_Johns"}.items():
+            session.conf.set(*setting)
+
+    running = Checker(session, folder, *event_log.glob("local-*"))
+    with running.batches, running.streams:
+        for selected in request.session.items:
+            if selected.originalname == test_query.__name__:
+                running.start(selected.callspec.params["name"])
+        yield running
 
 
 def steps(plan: dict) -> list[dict]:
@@ -76,24 +92,16 @@ def test_every_statement_belongs_to_a_query():
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_tables_with_scalable_plans(spark, sample_data, plans_run, name):
-    check(spark, name, sample_data / "sf0.01")
+def test_query(checker, name):
+    checker.start(name).result()
+
 
-    executed = [step for plan in plans_run() for step in steps(plan)]
-    assert any(step["nodeName"].startswith("Scan parquet") for step in executed)
-    assert not UNSCALABLE_STEPS.intersection(step["nodeName"] for step in executed)
-    for step in executed:
+def test_no_plan_pairs_all_rows_or_gathers_them_in_one_task(checker):
+    wait([checker.start(name) for name in QUERIES])
+    plans = checker.plans()
+    assert len(plans) > len(QUERIES)
+    for step in (step for plan in plans for step in steps(plan)):
+        assert step["nodeName"] not in UNSCALABLE_STEPS
         if step["simpleString"].startswith("Exchange SinglePartition"):
             below = next(s for s in steps(step)[1:] if not s["nodeName"].startswith("WholeStageCodegen"))
-            assert "Aggregate(keys=[]" in below["simpleString"], "only partial totals may be sent to a single task"
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_tables_without_broadcasts_in_another_time_zone(spark, awkward_tables, as_if_large, configure, name):
-    configure({"spark.sql.session.timeZone": "America/St_Johns"})
-    check(spark, name, awkward_tables)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_tables, name):
-    check(spark, name, empty_tables)
+            assert "Aggregate(keys=[]" in below["simpleString"], "only partial totals may go to a single task"

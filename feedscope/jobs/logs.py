@@ -13,7 +13,7 @@ from feedscope.operators.loading.export_lines import FIELDS, LAYOUTS, OK, parse_
 from feedscope.operators.loading.quality import feed_control_totals
 from feedscope.operators.loading.users import latest_user_attributes
 from feedscope.operators.reshape import stack
-from feedscope.session import cached
+from feedscope.session import materialize
 from feedscope.sources.app_data import AppData
 from feedscope.sources.results import save_table
 from feedscope.sources.run_log import Run, RunLog
@@ -70,15 +70,16 @@ def ingest_exports(data: AppData, folder: str) -> DataFrame:
     Lines that are stored already are passed over, so a rerun adds nothing twice and a later export adds to
     the same dates. Returns every stored line with its status and fields.
     """
-    stored = []
-    with cached(parse_export_lines(data.export_lines)) as lines:
-        for log_name, fields in LAYOUTS.items():
-            good = lines.where((F.col("status") == OK) & (F.col("log_name") == log_name))
-            rows = good.select("line_id", *fields, F.col("time").cast("date").alias("dt"))
-            table = _add_new_lines(rows, f"{folder}/{log_name}", "dt")
-            stored.append(table.withColumns({"log_name": F.lit(log_name), "status": F.lit(OK)}))
-        rejected = lines.where(F.col("status") != OK).select(*data.export_lines.columns, "status")
-        stored.append(_add_new_lines(rejected, f"{folder}/quarantine", "status"))
+    is_good = F.col("status") == OK
+    parsed = parse_export_lines(data.export_lines)
+    lines = materialize(parsed.withColumn("raw_line", F.when(~is_good, F.col("raw_line"))))
+    rejected = lines.where(~is_good).select(*data.export_lines.columns, "status")
+    stored = [_add_new_lines(rejected, f"{folder}/quarantine", "status")]
+    for log_name, fields in LAYOUTS.items():
+        own = lines.where(is_good & (F.col("log_name") == log_name))
+        rows = own.select("line_id", *fields, F.col("time").cast("date").alias("dt"))
+        table = _add_new_lines(rows, f"{folder}/{log_name}", "dt")
+        stored.append(table.withColumns({"log_name": F.lit(log_name), "status": F.lit(OK)}))
     return stack(stored).select("line_id", "log_name", "status", *FIELDS)
 
 

@@ -18,7 +18,6 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Applied only where the cluster has not made its own choice.
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -29,12 +28,34 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session with the library's defaults. Under spark-submit, leave `master` unset."""
     builder = SparkSession.builder.appName("feedscope").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in _SQL_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    for name, value in undecided(spark, _SQL_DEFAULTS).items():
+        spark.conf.set(name, value)
     return spark
 
 
+def undecided(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """The defaults on which the session has not made its own choice; on one machine, one partition per core too."""
+    if _is_local(spark):
+        defaults = {**defaults, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
+@contextmanager
+def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: the one named in `spark.checkpoint.dir`.
 
@@ -44,7 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if folder is None:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="feedscope-")
     if in_use is None:
@@ -73,3 +94,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -35,7 +35,6 @@ from feedscope.streaming.live_table import LiveTable, batch_table, filed_under,
 _SLOT_KEYS = ["log_name", *SLICE, "ts"]
 _VISIT = ["log_name", "ts", "user_id"]
 _COUNTERS = ("users", "rows", "views", "likes")
-_VISITORS_PER_FILE = 5_000_000
 _ALERTS = (
     "ts timestamp_ntz, dimension string, slice_value string, metric string, "
     "value double, median double, deviation double, message string"
@@ -64,8 +63,8 @@ def stream_alerts(
     )
     alerts = batch_table(data.spark, f"{folder}/table", _ALERTS)
     run_checks = partial(_run_checks, folder=folder, alerts=alerts, dimensions=dimensions, factor=factor)
-    writer = closed_counts(events, "checked", closes_after, logs, folder).writeStream.foreachBatch(run_checks)
-    return LiveTable(start(data.spark, writer, folder, every), alerts)
+    released = closed_counts(events, "checked", closes_after, logs, folder)
+    return LiveTable(start(released, run_checks, folder, every), alerts)
 
 
 def _run_checks(
@@ -73,8 +72,8 @@ def _run_checks(
 ) -> None:
     filing = {"slot": slot_of_day("checked"), **filed_under("checked", batch)}
     with cached(released.withColumns(filing)) as released:
-        size, first, last, slots = released.agg(F.count("*"), F.min("dt"), F.max("dt"), F.collect_set("slot")).first()
-        if not size:
+        first, last, slots = released.agg(F.min("dt"), F.max("dt"), F.collect_set("slot")).first()
+        if not slots:
             return
         dates = Period(first - HISTORY_DAYS * DAY, last).dates()
 
@@ -86,9 +85,7 @@ def _run_checks(
             table.overwrite(rows)
             return earlier
 
-        shard = F.pmod(F.hash("user_id"), size // _VISITORS_PER_FILE + 1)
-        visitors = released.select(*_VISIT, *dimensions, "checked", *filing).repartition("dt", shard)
-        seen = add_to("visitors", visitors, summaries=False)
+        seen = add_to("visitors", released.select(*_VISIT, *dimensions, "checked", *filing), summaries=False)
         with cached(_growth(released, seen, batch, dimensions).withColumns(filing)) as growth:
             history = add_to("history", growth, summaries=True).unionByName(growth)
             alerts.overwrite(_anomalies(history, batch, factor))

@@ -7,18 +7,18 @@ on where it stopped.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedscope.operators.reshape import small_table, stack
-from feedscope.session import cached
+from feedscope.session import cached, settings_applied, undecided
 from feedscope.sources.tables import PartitionedTable
 
-# Applied only where the session has not made its own choice. State has a key per user, so it belongs on disk.
+# State has a key per user, so it belongs on disk.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,18 +41,21 @@ class LiveTable:
         return self.table.read()
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
-    """Start a query that looks for new rows `every` interval, such as '1 minute', or else only catches up."""
+def start(
+    stream: DataFrame, publish: Callable[[DataFrame, int], None], folder: str, every: str | None, mode: str = "append"
+) -> StreamingQuery:
+    """Hand each batch and its number to `publish`, `every` interval such as '1 minute', or else until caught up."""
+
+    def publish_adaptively(rows: DataFrame, batch: int) -> None:
+        # Spark turns adaptive execution off for the sake of the state, which has been planned by now.
+        with settings_applied(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            publish(rows, batch)
+
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(publish_adaptively).trigger(**trigger)
     # A query copies the session's settings when it starts, so the session itself can be left as it was.
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, _STATE_DEFAULTS[name])
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    with settings_applied(stream.sparkSession, undecided(stream.sparkSession, _STATE_DEFAULTS)):
+        return writer.start(checkpointLocation=f"{folder}/checkpoint")
 
 
 def batch_table(spark: SparkSession, path: str, columns: str, summaries: bool = True) -> PartitionedTable:
@@ -78,15 +81,11 @@ def mirror(
     The table is derived from the checkpointed state and never from its own earlier content. So a batch that
     is replayed, or was cut off in the middle of a write, leaves nothing doubled or lost.
     """
-    spark = state.sparkSession
-    layout = summarize(small_table(spark, [], state.schema.toNullable().toDDL()))
+    layout = summarize(small_table(state.sparkSession, [], state.schema.toNullable().toDDL()))
     table = PartitionedTable.like(layout, f"{folder}/table", part, summaries=True)
     table.create()
-
-    def publish(rows: DataFrame, batch: int) -> None:
-        _synchronize(replace(table, spark=rows.sparkSession), summarize(rows), part)
-
-    return LiveTable(start(spark, state.writeStream.outputMode("complete").foreachBatch(publish), folder, every), table)
+    query = start(state, lambda rows, _: _synchronize(table, summarize(rows), part), folder, every, "complete")
+    return LiveTable(query, table)
 
 
 def _synchronize(table: PartitionedTable, rows: DataFrame, part: str) -> None:

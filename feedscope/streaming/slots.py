@@ -49,8 +49,8 @@ def stream_feed_slots(
             .withColumns({"ctr": ctr(), **filed_under("ts", batch)})
         )
 
-    writer = closed_counts(in_time, "ts", closes_after, [feed], folder).writeStream.foreachBatch(publish)
-    return LiveTable(start(data.spark, writer, folder, every), table)
+    closed = closed_counts(in_time, "ts", closes_after, [feed], folder)
+    return LiveTable(start(closed, publish, folder, every), table)
 
 
 def stream_message_slots(

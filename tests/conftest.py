@@ -1,9 +1,10 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from feedscope.session import CHECKPOINT_SETTING, build_session
+from feedscope.session import CHECKPOINT_SETTING, build_session, settings_applied
 from tests.support import AS_IF_LARGE
 
 
@@ -44,19 +45,8 @@ def sample_data() -> Path:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def apply(settings: dict) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as applied:
+        yield lambda settings: applied.enter_context(settings_applied(spark, settings))
 
 
 @pytest.fixture

@@ -206,6 +206,8 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> Non
 
 def _reading(kind: type) -> dict | None:
     """The settings of an option of this type, or None if the type cannot be written on a command line."""
+    if kind is bool:
+        return {"action": "store_true"}
     if kind == Mapping[str, object]:
         return {"type": assignment, "metavar": "NAME=VALUE", "nargs": "+"}
     if get_origin(kind) is Sequence:

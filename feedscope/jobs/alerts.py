@@ -18,14 +18,19 @@ from feedscope.sources.tables import PartitionedTable
 
 
 def raise_alerts(
-    data: AppData, target: str, now: datetime, dimensions: Sequence[str] = ALERT_DIMENSIONS, factor: float = IQR_FACTOR
+    data: AppData,
+    target: str,
+    now: datetime,
+    dimensions: Sequence[str] = ALERT_DIMENSIONS,
+    factor: float = IQR_FACTOR,
+    same_weekday: bool = False,
 ) -> DataFrame:
     """Check the last complete quarter hour, add its anomalies to the alert table and return them.
 
     The table has one part per checked slot, so a retry replaces its own alerts and no others.
     """
     run = f"{last_complete_slot(now):%Y-%m-%d_%H%M}"
-    alerts = alert_records(anomaly_sweep(data.feed, data.messages, now, dimensions, factor))
+    alerts = alert_records(anomaly_sweep(data.feed, data.messages, now, dimensions, factor, same_weekday))
     table = PartitionedTable.like(alerts.withColumn("run", F.lit(run)), target, "run")
     table.replace_part(alerts, run)
     return table.read([run]).drop("run")

@@ -15,7 +15,7 @@ from feedscope.operators.experiments.units import NUM_BUCKETS, PAIR, Pair
 from feedscope.operators.reshape import by_metric
 from feedscope.session import materialize
 from feedscope.sources.app_data import FEED_TABLE, AppData
-from feedscope.sources.results import save_table
+from feedscope.sources.results import save_table, save_tables
 from feedscope.sources.tables import PartitionedTable
 
 
@@ -32,9 +32,14 @@ def aa_test(
     """Validate a split: how often do samples from two untreated arms differ significantly in click-through rate?"""
     pool = UnitPool.of(data.feed, period, pair.arms)
     tests = save_table(resampling.trial_tests(pool.draw(sample_size, trials, seed), pair), output, "trials")
-    save_table(histogram(pool.units.withColumnRenamed("ctr", "value"), series=["exp_group"]), output, "ctr_histogram")
-    save_table(resampling.p_value_histogram(tests), output, "p_value_histogram")
-    return save_table(resampling.aa_summary(pool, tests, pair, trials, alpha), output, "summary")
+    rates = pool.units.withColumnRenamed("ctr", "value")
+    return save_tables(
+        data.spark,
+        output,
+        summary=lambda: resampling.aa_summary(pool, tests, pair, trials, alpha),
+        ctr_histogram=lambda: histogram(rates, series=["exp_group"]),
+        p_value_histogram=lambda: resampling.p_value_histogram(tests),
+    )["summary"]
 
 
 def resample_users(
@@ -68,18 +73,25 @@ def ab_test(
     """
     both_periods = materialize(units.units_with_pre_period(data.feed, period, period.earlier(days_earlier), pair.arms))
     rates = materialize(comparisons.user_and_bucket_rates(both_periods, num_buckets, ["period"]))
-    save_table(histogram(rates, ["period", "level"], ["exp_group"], count_name="units"), output, "histograms")
-    tests = comparisons.rank_and_mean_tests(rates.where(F.col("period") == units.EXPERIMENT), pair)
-    return save_table(tests, output, "tests")
+    return save_tables(
+        data.spark,
+        output,
+        tests=lambda: comparisons.rank_and_mean_tests(rates.where(F.col("period") == units.EXPERIMENT), pair),
+        histograms=lambda: histogram(rates, ["period", "level"], ["exp_group"], count_name="units"),
+    )["tests"]
 
 
 def linearization_test(data: AppData, output: str, period: Period, pairs: Sequence[Pair]) -> DataFrame:
     """Compare Welch's test on user click-through rate with that on linearized likes, the more sensitive metric."""
-    linearized = units.linearized_units(data.feed, period, pairs)
-    values = materialize(by_metric(linearized, [*PAIR, "exp_group", "user_id"], comparisons.RATE_METRICS))
-    save_table(histogram(values, [*PAIR, "metric"], ["exp_group"]), output, "histograms")
-    save_table(qq_normal(values, [*PAIR, "metric", "exp_group"]), output, "qq_points")
-    return save_table(comparisons.linearization_tests(linearized, pairs), output, "tests")
+    linearized = materialize(units.linearized_units(data.feed, period, pairs))
+    values = by_metric(linearized, [*PAIR, "exp_group", "user_id"], comparisons.RATE_METRICS)
+    return save_tables(
+        data.spark,
+        output,
+        tests=lambda: comparisons.linearization_tests(linearized, pairs),
+        histograms=lambda: histogram(values, [*PAIR, "metric"], ["exp_group"]),
+        qq_points=lambda: qq_normal(values, [*PAIR, "metric", "exp_group"]),
+    )["tests"]
 
 
 def fit_ctr_mixture(data: AppData, output: str, period: Period, arms: Sequence[int]) -> DataFrame:

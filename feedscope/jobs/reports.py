@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from feedscope.functions.times import Period
 from feedscope.jobs.by_date import store_by_date, within
 from feedscope.operators.reporting import dashboards, digests, kpis, posts, stickiness
-from feedscope.session import materialize
+from feedscope.session import materialize, side_by_side
 from feedscope.sources.app_data import AppData
 from feedscope.sources.results import save_csv, save_table, save_text
 
@@ -27,10 +27,15 @@ def feed_report(data: AppData, output: str, report_date: date, days: int = 7) ->
 def full_report(data: AppData, output: str, report_date: date, days: int = kpis.REPORT_DAYS) -> DataFrame:
     """Write the whole app's key figures of the last full days, a digest of the newest, and the top posts."""
     folder = f"{output}/{report_date}"
-    shown = materialize(digests.with_shown_values(kpis.app_kpis(data.feed, data.messages, report_date, days)))
-    save_text(digests.app_digest(shown, report_date), folder, "app_digest")
-    export_top_posts(data, output, report_date, days)
-    return save_table(shown.select("metric", "dt", "value", "shown"), folder, "app_series")
+    figures = digests.with_shown_values(kpis.app_kpis(data.feed, data.messages, report_date, days))
+
+    def write_figures() -> DataFrame:
+        shown = materialize(figures)
+        save_text(digests.app_digest(shown, report_date), folder, "app_digest")
+        return save_table(shown.select("metric", "dt", "value", "shown"), folder, "app_series")
+
+    series, _ = side_by_side(data.spark, write_figures, lambda: export_top_posts(data, output, report_date, days))
+    return series
 
 
 def export_top_posts(

@@ -33,12 +33,13 @@ def anomaly_sweep(
     now: datetime,
     dimensions: Sequence[str] = ALERT_DIMENSIONS,
     factor: float = IQR_FACTOR,
+    same_weekday: bool = False,
 ) -> DataFrame:
-    """Judge every slice and metric of both logs, each dimension on its own.
+    """Judge every slice and metric of both logs, each dimension on its own, if asked against the same weekday only.
 
     An empty slot gives no point, so a silent slice is judged by an older day; `is_current` shows that.
     """
-    events = in_slices(both_logs(feed, messages).where(in_history(now)), dimensions)
+    events = in_slices(both_logs(feed, messages).where(in_history(now, same_weekday)), dimensions)
     points = metric_points(slot_counts(events, SLICE), [*SLICE, "ts"])
     judged = judge(newest_points(points, [*SLICE, "metric"]), factor)
     return judged.withColumn("is_current", F.col("ts") == moment(last_complete_slot(now)))

@@ -1,12 +1,14 @@
-"""Session defaults, and the shared folder in which jobs keep intermediate results."""
+"""Session settings, and the shared folder in which jobs keep intermediate results."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -17,7 +19,6 @@ _STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -28,15 +29,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session with the library's defaults. Under spark-submit, leave `master` unset."""
     builder = SparkSession.builder.appName("feedscope").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in undecided(spark, _SQL_DEFAULTS).items():
+    for name, value in undecided(spark, _SQL_DEFAULTS | single_machine_defaults(spark)).items():
         spark.conf.set(name, value)
     return spark
 
 
+def single_machine_defaults(spark: SparkSession) -> dict[str, str]:
+    """What suits a local session better than Spark's defaults for clusters; nothing on a cluster."""
+    if not _is_local(spark):
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    }
+
+
 def undecided(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
-    """The defaults on which the session has not made its own choice; on one machine, one partition per core too."""
-    if _is_local(spark):
-        defaults = {**defaults, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    """The defaults on which the session has not made its own choice."""
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
@@ -96,5 +105,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run a job's independent steps at once, as each alone would leave most cores idle. Returns their results."""
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from feedscope.session import side_by_side
 
 _CSV_FORMAT = {
     "header": True,
@@ -22,6 +25,15 @@ def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def save_tables(spark: SparkSession, folder: str, **results: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    """Compute several independent results at once, `save_table` each under its name, and return them by name."""
+
+    def save(name: str) -> DataFrame:
+        return save_table(results[name](), folder, name)
+
+    return dict(zip(results, side_by_side(spark, *[partial(save, name) for name in results]), strict=True))
+
+
 def save_csv(rows: DataFrame, folder: str, name: str, order_by: Sequence[str] = ()) -> DataFrame:
     """Export rows as CSV with a header line, and read them back with their types."""
     path = f"{folder}/{name}"

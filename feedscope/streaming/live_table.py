@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedscope.operators.reshape import small_table, stack
-from feedscope.session import cached, settings_applied, undecided
+from feedscope.session import cached, settings_applied, single_machine_defaults, undecided
 from feedscope.sources.tables import PartitionedTable
 
 # State has a key per user, so it belongs on disk.
@@ -51,10 +51,11 @@ def start(
         with settings_applied(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             publish(rows, batch)
 
+    spark = stream.sparkSession
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = stream.writeStream.outputMode(mode).foreachBatch(publish_adaptively).trigger(**trigger)
     # A query copies the session's settings when it starts, so the session itself can be left as it was.
-    with settings_applied(stream.sparkSession, undecided(stream.sparkSession, _STATE_DEFAULTS)):
+    with settings_applied(spark, undecided(spark, _STATE_DEFAULTS | single_machine_defaults(spark))):
         return writer.start(checkpointLocation=f"{folder}/checkpoint")
 
 

@@ -53,6 +53,13 @@ def test_a_silent_slice_is_judged_by_an_older_day_and_says_so(spark):
     assert tuples(sweep, "slice_value", "is_current") == [("Android", True), ("iOS", False)]
 
 
+def test_history_can_be_limited_to_the_same_weekday(spark):
+    feed = feed_of(spark, [view(1, datetime(2022, 11, 21, 19) - timedelta(age)) for age in range(-2, 40)])
+    for same_weekday, points in ((False, 31), (True, 5)):
+        sweep = anomaly_sweep(feed, messages_of(spark), at("2022-11-21 19:20"), same_weekday=same_weekday)
+        assert set(tuples(sweep, "n_points", "is_current")) == {(points, True)}
+
+
 def test_a_retried_alert_run_doubles_nothing_and_keeps_other_runs(spark, tmp_path):
     users_by_day = enumerate([4, 4, 4, 4, 10, 1], start=1)
     rows = [row for day, count in users_by_day for row in visitors(datetime(2022, 11, day, 12), count)]

@@ -10,7 +10,7 @@ from feedscope.jobs.ad_hoc import run_sql
 from feedscope.jobs.logs import load_feed_log
 from feedscope.operators.experiments.units import experiment_units
 from feedscope.operators.reshape import small_table
-from feedscope.session import CHECKPOINT_SETTING, new_work_folder, shared_folder
+from feedscope.session import CHECKPOINT_SETTING, new_work_folder, shared_folder, side_by_side
 from feedscope.sources.app_data import AppData, as_feed, as_messages
 from feedscope.sources.results import save_csv
 from feedscope.sources.schemas import SchemaError
@@ -42,6 +42,17 @@ def test_only_a_local_session_may_do_without_a_shared_folder():
     assert [shared_folder(session_on("local[2]", chosen))] == chosen
 
 
+def test_steps_side_by_side_keep_the_job_group_and_pass_on_failures(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "nightly")
+    try:
+        assert side_by_side(spark, lambda: context.getLocalProperty("spark.jobGroup.id"), lambda: 2) == ["nightly", 2]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1, lambda: 1 / 0)
+
+
 def test_every_schema_problem_is_named(spark):
     broken = feed_of(spark).drop("city").withColumn("age", F.col("age").cast("string"))
     with pytest.raises(SchemaError, match="age is string, not int; city is missing"):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -103,9 +104,11 @@ def _user_copy(run: Run) -> str:
 
 
 def _add_new_lines(rows: DataFrame, path: str, part: str) -> DataFrame:
-    table = PartitionedTable.like(rows, path, part)
+    """Add the lines that the table lacks, under a `load` of their own within each part. Returns the whole table."""
+    rows = rows.withColumn("load", F.lit(uuid.uuid4().hex))
+    table = PartitionedTable.like(rows, path, part, "load")
     if table.parts():
         touched = rows.agg(F.collect_set(part)).first()[0]
         rows = rows.join(table.read(touched), "line_id", "left_anti")
-    table.append(rows)
+    table.overwrite(rows)
     return table.read()

@@ -88,15 +88,15 @@ def _attendance(feed: DataFrame, day: date, dimensions: Sequence[str], baseline_
     return feed.where(period.holds()).groupBy("user_id", *dimensions).agg(attendance(period).alias("days"))
 
 
-def _segment_users(attendance: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    return _count_users(by_dimension(attendance, dimensions, ["user_id", "days"]), ["dimension", "dimension_value"])
+def _segment_users(visitors: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    return _count_users(by_dimension(visitors, dimensions, ["user_id", "days"]), ["dimension", "dimension_value"])
 
 
-def _count_users(attendance: DataFrame, by: Sequence[str]) -> DataFrame:
+def _count_users(visitors: DataFrame, by: Sequence[str]) -> DataFrame:
     """Distinct users on the day, and `baseline_visits`, the sum of the distinct users of each day before."""
     days = F.bit_or("days")
     return (
-        attendance.groupBy(*by, "user_id")
+        visitors.groupBy(*by, "user_id")
         .agg(days.bitwiseAND(1).alias("day_users"), F.bit_count(F.shiftright(days, 1)).alias("baseline_visits"))
         .groupBy(*by)
         .agg(total("day_users"), total("baseline_visits"))

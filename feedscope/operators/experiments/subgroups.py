@@ -36,6 +36,14 @@ class _Subgroup:
     holds: Column
     conditions: tuple[str, ...] = ()
 
+    @property
+    def parent(self) -> int | None:
+        return self.node // 2 or None
+
+    @property
+    def rule(self) -> str:
+        return "; ".join(self.conditions) or "all users"
+
     def split(self, best: Row) -> list[_Subgroup]:
         if best.category is None:
             test = F.col(best.feature) <= best.number
@@ -83,17 +91,21 @@ def discover_subgroups(
         tree = [*tree, *level]
         if not level:
             break
+    return _measure(tree, profiles, ~searches, alpha)
+
 
-    parents = {subgroup.node // 2 for subgroup in tree}
+def _measure(tree: Sequence[_Subgroup], profiles: DataFrame, held_out: Column, alpha: float) -> DataFrame:
+    """Each subgroup's rule, its size among all units, and its effect among those held out."""
+    parents = {subgroup.parent for subgroup in tree}
     rules = small_table(
-        feed.sparkSession,
-        [(s.node, s.node // 2 or None, s.node not in parents, "; ".join(s.conditions) or "all users") for s in tree],
+        profiles.sparkSession,
+        [(subgroup.node, subgroup.parent, subgroup.node not in parents, subgroup.rule) for subgroup in tree],
         "node int, parent_node int, is_leaf boolean, rule string",
     )
     verdict = F.when(F.col("p_value") < alpha / len(tree), F.when(F.col("effect") > 0, "helped").otherwise("hurt"))
     return (
         rules.join(_members(profiles, tree).groupBy("node").agg(F.count("*").alias("units")), "node")
-        .join(welch_test(_members(profiles.where(~searches), tree), ["node"]), "node", "left")
+        .join(welch_test(_members(profiles.where(held_out), tree), ["node"]), "node", "left")
         .fillna(0, subset=SIZES)
         .select(*rules.columns, "units", *SIZES, "mean_control", "mean_treat", "effect", "std_error", "p_value")
         .withColumn("verdict", verdict.otherwise("unclear"))

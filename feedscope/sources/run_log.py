@@ -7,9 +7,12 @@ from datetime import datetime
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedscope.functions.times import moment
-from feedscope.sources import folders
+from feedscope.sources.tables import PartitionedTable
+
+_COLUMNS = "run_no int, loaded_until timestamp_ntz"
 
 
 @dataclass(frozen=True)
@@ -31,22 +34,18 @@ class Run:
         return Run(self.run_no + 1, loaded_until)
 
 
-@dataclass(frozen=True)
 class RunLog:
     """One row per finished run. A job records its run last, so a run that stopped halfway is simply redone."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = PartitionedTable(spark, path, StructType.fromDDL(_COLUMNS), ["run_no"])
 
     def last(self) -> Run:
-        if not folders.exists(self.spark, self.path):
-            return Run()
-        runs = self.spark.read.schema("run_no int, loaded_until timestamp_ntz").parquet(self.path)
-        newest = runs.orderBy(F.desc("run_no")).first()
+        # The newest part is empty if its run stopped while it was being recorded.
+        recent = sorted(map(int, self._table.parts()))[-2:]
+        newest = self._table.read(recent).orderBy(F.desc("run_no")).first() if recent else None
         return Run(*newest) if newest else Run()
 
     def record(self, run: Run) -> None:
-        entry = self.spark.range(1, numPartitions=1).select(
-            F.lit(run.run_no).alias("run_no"), moment(run.loaded_until).alias("loaded_until")
-        )
-        entry.write.mode("append").parquet(self.path)
+        entry = self._table.spark.range(1, numPartitions=1).select(moment(run.loaded_until).alias("loaded_until"))
+        self._table.replace_part(entry, run.run_no)

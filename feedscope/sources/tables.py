@@ -1,4 +1,8 @@
-"""Output tables. Every way of writing them, except `append`, can be repeated without doubling a row."""
+"""Output tables. Every way of writing them can be repeated without doubling a row.
+
+Rows are added as new partitions. Spark's append mode is avoided, because it also commits the files that an
+earlier, killed job left behind in the table.
+"""
 
 from __future__ import annotations
 
@@ -53,10 +57,6 @@ class PartitionedTable:
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
         return rows.select(*self.schema.names)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, leaving the stored ones untouched."""
-        self._writer(rows, self.partition_by).mode("append").parquet(self.path)
-
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` has rows for. Nothing changes until all new files are written."""
         writer = self._writer(rows, self.partition_by).option("partitionOverwriteMode", "dynamic")

@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 
 import pytest
@@ -167,3 +168,12 @@ def test_exports_add_up_and_no_line_is_stored_twice(spark, tmp_path, target):
     assert tuples(logs.ingest_exports(first, target), "line_id", "status") == [(1, "ok"), (2, "bad_shape"), (3, "ok")]
     assert tuples(spark.read.parquet(f"{target}/quarantine"), "raw_line") == [(cut,)]
     assert tuples(spark.read.parquet(f"{target}/feed/dt={MONDAY}"), "post_id", "exp_group") == [(2, None)] * 2
+
+
+def test_files_that_a_killed_ingest_left_uncommitted_are_never_picked_up(spark, tmp_path, target):
+    line = "1\t2\tview\t2022-11-07 10:00:00\t1\t30\tiOS\t2"
+    data = AppData(spark, write_tables(tmp_path, export_lines=[(1, "feed", line)]))
+    logs.ingest_exports(data, str(tmp_path / "killed"))
+    # This is where a finished task's files wait for their job to commit.
+    shutil.copytree(tmp_path / "killed/feed", f"{target}/feed/_temporary/0/task_0_0000_m_000000")
+    assert tuples(logs.ingest_exports(data, target), "line_id") == [(1,)]

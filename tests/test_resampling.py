@@ -7,6 +7,7 @@ import pytest
 
 from feedscope.functions.times import Period
 from feedscope.jobs.experiments import aa_test, resample_users
+from feedscope.operators.experiments.pooled import delta_method_tests
 from feedscope.operators.experiments.resampling import UnitPool, bootstrap_ctr_interval, trial_tests
 from feedscope.operators.experiments.units import Pair
 from feedscope.sources.app_data import AppData
@@ -94,3 +95,11 @@ def test_the_bootstrap_matches_redrawing_users_even_with_a_dominant_one(spark):
     assert found[0][5:] == pytest.approx(ends, abs=0.04 * (ends[1] - ends[0]))
     assert found[1] == (2, 9, 60, 0, None, None, None)
     assert tuples(bootstrap_ctr_interval(feed_of(spark, rows[::-1]).repartition(5), WEEK, pairs)) == found
+
+
+def test_the_delta_method_agrees_with_the_bootstrap(spark):
+    feed = feed_of(spark, [*arm(2, random_counts(5, 300)), *arm(3, random_counts(6, 200)), *NOT_UNITS])
+    analytic, redrawn = (method(feed, WEEK, [PAIR]).first() for method in (delta_method_tests, bootstrap_ctr_interval))
+    assert analytic.effect == pytest.approx(redrawn.effect)
+    tolerance = 0.15 * analytic.std_error
+    assert (analytic.ci_low, analytic.ci_high) == pytest.approx((redrawn.ci_low, redrawn.ci_high), abs=tolerance)

@@ -94,6 +94,12 @@ def test_callers_bring_their_own_test_and_the_default_is_mann_whitney(spark):
     assert tuples(own) == [(5, 6, "score", 4, 5, 0.6), (8, 9, "score", 0, 0, None)]
 
 
+def test_false_discovery_control_keeps_all_results_up_to_the_last_that_passes(spark):
+    results = small_table(spark, list(enumerate([0.012, 0.025, 0.029, 0.045, 0.9, None])), "id int, p_value double")
+    marked = two_sample.control_false_discoveries(results, ["id"])
+    assert tuples(marked, "id", "is_discovery") == list(enumerate([True, True, True, False, False]))
+
+
 def test_linearizing_uses_the_pooled_control_rate(spark):
     feed = feed_of(spark, [*unit(1, 1, 1, 2), *unit(1, 2, 1, 8), *unit(2, 3, 3, 5), *unit(2, 4, 2, 0)])
     found = tuples(units.linearized_units(feed, WEEK, [Pair(1, 2)]), "user_id", "ctr", "control_ctr", "linearize_likes")

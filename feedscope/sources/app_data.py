@@ -6,7 +6,7 @@ stored by date that prunes partitions, and on a raw log Spark turns it into a ra
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -100,12 +100,12 @@ class AppData:
 
     def feed_stream(self, max_files: int | None = None) -> DataFrame:
         """The feed log as a stream that takes at most `max_files` new files per batch, oldest first."""
-        return as_feed(self._open_stream(FEED_TABLE, schemas.FEED, max_files))
+        return self._open_stream(FEED_TABLE, schemas.FEED, as_feed, max_files)
 
     def message_stream(self, max_files: int | None = None) -> DataFrame:
         """Like `feed_stream` for the message log."""
         either_spelling = StructType([*schemas.MESSAGES]).add(SOURCE_RECEIVER_COLUMN, schemas.LONG)
-        return as_messages(self._open_stream(MESSAGE_TABLE, either_spelling, max_files))
+        return self._open_stream(MESSAGE_TABLE, either_spelling, as_messages, max_files)
 
     def _locate(self, name: str) -> str:
         in_root = f"{self.root}.{name}" if self.root.startswith(CATALOG_PREFIX) else f"{self.root}/{name}.parquet"
@@ -122,18 +122,19 @@ class AppData:
         schemas.check_schema(rows, schema, f"The table {name}")
         return rows.select(*schema.names)
 
-    def _open_stream(self, name: str, schema: StructType, max_files: int | None) -> DataFrame:
+    def _open_stream(
+        self, name: str, schema: StructType, as_log: Callable[[DataFrame], DataFrame], max_files: int | None
+    ) -> DataFrame:
         location = self._locate(name)
         reader = self.spark.readStream
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         if location.startswith(CATALOG_PREFIX):
-            return reader.table(location.removeprefix(CATALOG_PREFIX))
-        # A stream reads a column that its files lack as null. Once there are files, their own schema
-        # is used, so that the check against the declared one can fail.
+            return as_log(reader.table(location.removeprefix(CATALOG_PREFIX)))
+        # Under a declared schema a missing column is read as null, so the files that are there are checked first.
         if any(not child.startswith(("_", ".")) for child in folders.names_in(self.spark, location)):
-            schema = self._open(name).schema
+            as_log(self._open(name))
         # File streams take folders and patterns, so a single file is given as a pattern that matches only it.
         if folders.is_file(self.spark, location):
             location = f"{location[:-1]}[{location[-1]}]"
-        return reader.schema(schema).parquet(location)
+        return as_log(reader.schema(schema).parquet(location))

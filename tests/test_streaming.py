@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedscope.jobs.logs import load_feed_log
 from feedscope.sources.app_data import AppData
 from feedscope.sources.tables import PartitionedTable
 from feedscope.streaming.alerts import stream_alerts
@@ -141,6 +142,15 @@ def test_a_limit_on_lateness_bounds_the_state(spark, tmp_path):
     assert min(tuples(keys, "key.dt")) == (at("2022-11-17").date(),)
 
 
+def test_a_log_stored_by_date_streams_one_file_at_a_time(spark, tmp_path):
+    rows = [view(user, datetime(2022, 11, day)) for day in (1, 2, 3) for user in range(day)]
+    load_feed_log(AppData(spark, write_tables(tmp_path, feed_actions=rows)), str(tmp_path / "by_date"))
+    data = AppData(spark, str(tmp_path), {"feed_actions": str(tmp_path / "by_date")})
+    live = stream_dau_by_product(data, str(tmp_path / "job"), max_files=1)
+    assert tuples(live.wait(), "only_feed") == [(1,), (2,), (3,)]
+    assert live.query.lastProgress.batchId == 2
+
+
 def test_a_running_job_moves_a_user_to_both_products(spark, tmp_path):
     data = AppData(spark, write_tables(tmp_path, feed_actions=[view(0, "2022-11-05")]))
     live = stream_dau_by_product(data, str(tmp_path / "job"), every="100 milliseconds", max_files=1)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from feedscope.functions.distributions import normal_two_sided
 from feedscope.functions.measures import NOISE
 from feedscope.functions.times import Period
 from feedscope.operators.experiments.profiles import CATEGORIES, EARLIER_COUNTS, NUMBERS, unit_profiles
@@ -64,10 +65,10 @@ def discover_subgroups(
     messages: DataFrame,
     period: Period,
     pair: Pair,
-    depth: int = 3,
-    min_units: int = 10,
+    depth: int = 2,
+    min_units: int = 5,
     min_share: float = 0.05,
-    min_z: float = 2.5,
+    min_z: float = 2.0,
     alpha: float = 0.05,
     seed: int = 0,
 ) -> DataFrame:
@@ -76,6 +77,7 @@ def discover_subgroups(
     A subgroup is split where the effects on the two sides differ most clearly, if by `min_z` standard errors
     or more, and if each side keeps `min_units` per arm and `min_share` of the subgroup. `verdict` is 'helped'
     or 'hurt' if the held-out p-value is below `alpha`, divided by the number of subgroups, and else 'unclear'.
+    `split_p_value` tests, on the held-out users too, that a subgroup and its sibling respond alike.
     """
     if not 0 <= depth <= 6:
         raise ValueError("A readable tree has at most 6 levels.")
@@ -103,12 +105,17 @@ def _measure(tree: Sequence[_Subgroup], profiles: DataFrame, held_out: Column, a
         "node int, parent_node int, is_leaf boolean, rule string",
     )
     verdict = F.when(F.col("p_value") < alpha / len(tree), F.when(F.col("effect") > 0, "helped").otherwise("hurt"))
+    siblings = Window.partitionBy("parent_node")
+    gap = F.max("effect").over(siblings) - F.min("effect").over(siblings)
+    gap_error = F.when(F.count("std_error").over(siblings) == 2, F.sqrt(F.sum(F.col("std_error") ** 2).over(siblings)))
     return (
         rules.join(_members(profiles, tree).groupBy("node").agg(F.count("*").alias("units")), "node")
         .join(welch_test(_members(profiles.where(held_out), tree), ["node"]), "node", "left")
         .fillna(0, subset=SIZES)
         .select(*rules.columns, "units", *SIZES, "mean_control", "mean_treat", "effect", "std_error", "p_value")
-        .withColumn("verdict", verdict.otherwise("unclear"))
+        .withColumns({"verdict": verdict.otherwise("unclear"), "split_z": gap / gap_error})
+        .withColumn("split_p_value", normal_two_sided(F.col("split_z")))
+        .drop("split_z")
     )
 
 

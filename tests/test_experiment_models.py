@@ -118,6 +118,7 @@ def test_subgroups_recover_a_planted_rule(spark):
         "age <= 30; earlier_messages_sent > 0": "helped",
     }
     assert tree["age > 30 or unknown"].effect == pytest.approx(-0.15, abs=0.03)
+    assert all(row.split_p_value < 1e-6 for row in tree.values() if row.parent_node)
     assert sum(row.units for row in tree.values() if row.is_leaf) == tree["all users"].units == 1600
 
 

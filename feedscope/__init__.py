@@ -1,3 +1,10 @@
 """Product analytics, experiment analysis and anomaly alerts over feed and messenger logs, on Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the little of this package that they run, so executors need no installed copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

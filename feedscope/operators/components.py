@@ -35,6 +35,18 @@ def component_labels(links: DataFrame) -> DataFrame:
         links = _contract(links, *passes[-1])
 
 
+def lowest_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within one task: for each of the nodes 0, 1, ..., the lowest that the links (a, b) connect it with."""
+    lowest = np.arange(nodes)
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+        a, b = lowest[a], lowest[b]
+    return lowest
+
+
 def _priority(node: Column | str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), node)
 
@@ -49,13 +61,8 @@ def _with_shortcuts(links: DataFrame, seed: int) -> DataFrame:
         for batch in batches:
             ends = np.column_stack([column.to_numpy() for column in batch.columns]).reshape(-1, 2)
             by_priority, numbers = np.unique(ends, axis=0, return_inverse=True)
-            nodes, pairs = by_priority[:, 1], numbers.reshape(-1, 2)
-            centre = np.arange(len(nodes))
-            while len(pairs := pairs[pairs[:, 0] != pairs[:, 1]]):
-                np.minimum.at(centre, pairs.max(axis=1), pairs.min(axis=1))
-                while (centre != centre[centre]).any():
-                    centre = centre[centre]
-                pairs = centre[pairs]
+            nodes = by_priority[:, 1]
+            centre = lowest_connected(len(nodes), *numbers.reshape(-1, 2).T)
             outer = nodes != nodes[centre]
             yield pa.record_batch({"a": nodes[centre][outer], "b": nodes[outer]})
 

@@ -50,7 +50,7 @@ def lookup(
 
     hot = F.broadcast(_hot_keys(rows.groupBy(*keys).count() if key_counts is None else key_counts, keys))
     salts = F.coalesce("_salts", F.lit(1))
-    salted = _join(rows, hot, keys, "left", match_nulls).withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    salted = _join(rows, hot, keys, "left", match_nulls).withColumn("_salt", F.pmod(_scatter(rows), salts))
     copied = _join(table, hot, keys, "left", match_nulls).withColumn("_salt", each_number(0, salts - 1))
     return _join(salted.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how, match_nulls).drop("_salt")
 
@@ -60,6 +60,11 @@ def complete(result: DataFrame, keys: DataFrame, zeros: Sequence[str] = ()) -> D
     return _join(keys, result, keys.columns, "left", match_nulls=True).fillna(0, subset=list(zeros))
 
 
+def _scatter(rows: DataFrame) -> Column:
+    """A hash that spreads the rows of one key. Identical rows are told apart by the partition they come from."""
+    return F.hash(F.spark_partition_id(), *[name for name, kind in rows.dtypes if kind.isalpha() and kind != "variant"])
+
+
 def _hot_keys(key_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     key_counts = materialize(key_counts)
     parts = F.try_divide("count", key_counts.agg(F.sum("count")).scalar()) * _PARTS

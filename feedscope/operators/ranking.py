@@ -10,10 +10,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from feedscope.functions.measures import total
 from feedscope.operators.joins import lookup
-from feedscope.session import materialize
+from feedscope.session import materialize, shuffle_partitions
+
+_SAMPLE_PER_RANGE = 32
 
 
 def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], counters: Sequence[str]) -> DataFrame:
@@ -22,15 +25,24 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], cou
     `order` must leave no ties in a group. Without `by`, all rows are one group.
     """
     groups, grouped = (list(by), rows) if by else (["_group"], rows.withColumn("_group", F.lit(0)))
-    # The ranges come from a sample, so they are fixed before two steps rely on them.
-    ranges = materialize(grouped.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
-    in_range = Window.partitionBy(*groups, "_range")
-    up_to_row = in_range.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _with_other_ranges(ranges, groups, counters).select(
-        *rows.columns,
-        *[(F.col(f"{name}_before") + F.sum(name).over(up_to_row)).alias(f"{name}_so_far") for name in counters],
-        *[(F.col(f"{name}_elsewhere") + F.sum(name).over(in_range)).alias(f"{name}_total") for name in counters],
+    grouped = materialize(grouped)
+    bounds = _range_bounds(grouped, [*groups, *order])
+    ranges = _with_range(grouped, [*groups, *order], bounds)
+    in_range = Window.partitionBy("_range", *groups).orderBy(*order)
+    up_to_row = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summed = ranges.repartitionById(len(bounds) + 1, "_range").select(
+        "*",
+        *[F.sum(name).over(up_to_row).alias(f"{name}_so_far") for name in counters],
+        *[F.sum(name).over(whole).alias(f"{name}_total") for name in counters],
     )
+    added = [f"{name}_{part}" for part in ("so_far", "total") for name in counters]
+    if bounds:
+        # Each bound cuts at most one group in two.
+        offsets = _other_ranges(ranges, groups, counters)
+        summed = lookup(summed, offsets, [*groups, "_range"], how="left", match_nulls=True, table_rows=2 * len(bounds))
+        summed = summed.withColumns({name: F.col(name) + F.zeroifnull(f"{name}_elsewhere") for name in added})
+    return summed.select(*rows.columns, *added)
 
 
 def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -67,19 +79,39 @@ def quantile(value: str, share: float) -> Column:
     return F.when(lower == upper, lower).otherwise((1 - weight) * lower + weight * upper)
 
 
-def _with_other_ranges(ranges: DataFrame, groups: Sequence[str], counters: Sequence[str]) -> DataFrame:
-    """Add each counter's sum over the group's ranges `before` the row's own, and over all those `elsewhere`."""
-    if ranges.rdd.getNumPartitions() <= 1:
-        return ranges.withColumns({f"{name}_{part}": F.lit(0) for name in counters for part in ("before", "elsewhere")})
-    keys = [*groups, "_range"]
+def _range_bounds(rows: DataFrame, key: Sequence[str]) -> list[str]:
+    """Keys, as JSON, that cut the rows into about equal ranges, at most one for each shuffle partition."""
+    if rows.rdd.getNumPartitions() <= 1:
+        return []
+    keys = rows.select(F.struct(*key).alias("key"))
+    sample = keys.orderBy(F.xxhash64("key")).limit(_SAMPLE_PER_RANGE * shuffle_partitions(rows.sparkSession))
+    ordered = sample.agg(F.sort_array(F.collect_list("key")).alias("keys")).select(F.posexplode("keys"))
+    bounds = ordered.where((F.col("pos") > 0) & (F.col("pos") % _SAMPLE_PER_RANGE == 0))
+    return [bound for (bound,) in bounds.select(F.to_json("col")).collect()]
+
+
+def _with_range(rows: DataFrame, key: Sequence[str], bounds: Sequence[str]) -> DataFrame:
+    """Add `_range`, the number of bounds up to the row's key, by a binary search that stays in generated code."""
+    table = F.sort_array(F.from_json(F.lit(f"[{','.join(bounds)}]"), ArrayType(rows.select(*key).schema)))
+    rows = rows.withColumn("_range", F.lit(0))
+    for power in reversed(range(len(bounds).bit_length())):
+        passed = F.get(table, F.col("_range") + (2**power - 1)) <= F.struct(*key)
+        rows = rows.withColumn("_range", F.col("_range") + F.when(passed, 2**power).otherwise(0))
+    return rows
+
+
+def _other_ranges(ranges: DataFrame, groups: Sequence[str], counters: Sequence[str]) -> DataFrame:
+    """For the groups that span several ranges: what the other ranges add to each range's running totals and totals."""
     group = Window.partitionBy(*groups)
-    sums = ranges.groupBy(*keys).agg(*map(total, counters))
-    offsets = sums.select(
-        *keys,
-        *[(F.sum(name).over(group.orderBy("_range")) - F.col(name)).alias(f"{name}_before") for name in counters],
-        *[(F.sum(name).over(group) - F.col(name)).alias(f"{name}_elsewhere") for name in counters],
-    )
-    return lookup(ranges, offsets, keys, match_nulls=True)
+    frames = {"so_far": group.orderBy("_range"), "total": group}
+    elsewhere = [
+        (F.sum(name).over(frame) - F.col(name)).alias(f"{name}_{part}_elsewhere")
+        for part, frame in frames.items()
+        for name in counters
+    ]
+    sums = ranges.groupBy(*groups, "_range").agg(*map(total, counters))
+    offsets = sums.select(*groups, "_range", *elsewhere, F.count("*").over(group).alias("_ranges"))
+    return offsets.where("_ranges > 1").drop("_ranges")
 
 
 def _frequencies(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:

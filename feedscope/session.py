@@ -96,6 +96,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
+    """Compute `rows` once into a Parquet table in the shared folder, and read it back.
+
+    For large tables this is better than `materialize`: it is compressed, and a reader pays only for its columns.
+    """
+    path = new_work_folder(rows.sparkSession, label)
+    rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions inside the block. What a lost executor held is computed again."""
@@ -112,5 +122,9 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
         return [step.result() for step in running]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +27,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    files, location = _resolve(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a file that does not exist yet, and return its full address."""
+    files, location = _resolve(spark, path)
+    with closing(files.create(location, False)) as stream:
+        stream.write(content)
+    return files.makeQualified(location).toUri().toString()
+
+
 def names_in(spark: SparkSession, path: str) -> set[str]:
     """The names of a folder's children; none if the folder is absent."""
     files, location = _resolve(spark, path)

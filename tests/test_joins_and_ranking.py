@@ -49,6 +49,12 @@ def test_lookup_spreads_a_hot_key_when_it_cannot_broadcast(spark, as_if_large, c
     assert sum(sizes) == 60_000 and max(sizes) < 1.2 * 60_000 / 12
 
 
+def test_lookup_spreads_identical_rows(spark, as_if_large):
+    events = spark.range(60_000, numPartitions=30).select(F.lit(7).alias("key"))
+    joined = lookup(events, spark.range(10).select(F.col("id").alias("key")), ["key"])
+    assert max(size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())) <= 30_000
+
+
 def test_complete_adds_missing_keys(spark):
     result = small_table(spark, [(None, 4, 0.5), (9, 9, 9.0)], "key int, n bigint, rate double")
     keys = small_table(spark, [(None,), (1,)], "key int")
@@ -71,6 +77,15 @@ def test_running_totals_over_a_whole_table(table, rows, either_size):
     assert set(tuples(found, "value_total")) == {(sums[-1],)}
 
 
+def test_ranked_rows_are_shuffled_once_and_a_large_tie_spans_several_tasks(spark):
+    tied = spark.range(40_000, numPartitions=5).select("id", F.lit("all").alias("name"), F.lit(0.5).alias("value"))
+    ranked = numbered(tied, ["name"], ["value", "id"])
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("BroadcastExchange")[0].count("Exchange") == 1
+    sizes = [size for _, size in tuples(ranked.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("position") > 0)))]
+    assert len(sizes) == 4 and sum(sizes) == 40_000 and max(sizes) < 16_000
+
+
 @pytest.mark.parametrize("summarize", [distribution, count_distribution])
 def test_quantiles_interpolate_linearly(table, rows, as_if_large, summarize):
     shares = [0, 0.03, 0.25, 0.5, 0.9, 1]

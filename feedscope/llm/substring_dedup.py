@@ -3,7 +3,8 @@
 A *window* is the first `min_length` bytes of a suffix. Equal windows hold the same q-grams, so the q-gram of lowest
 hash names a bucket in which they meet. Neighbouring windows mostly share it and travel together, as a *segment*.
 
-1. Only a few numbers per segment are shuffled at first. A segment that is alone in its bucket is finished.
+1. Only a few numbers per segment are shuffled at first. A segment that is alone in its bucket is finished,
+   unless it is periodic and so might repeat its own windows.
 2. The bytes of the others go to their buckets, where bucket-pointer refinement sorts their suffixes and finds the
    equal windows. Of many identical segments, two are sorted, and the rest share their result.
 3. A bucket with too many different segments, as at the edge of a passage that many documents quote, is not sorted by
@@ -13,6 +14,7 @@ hash names a bucket in which they meet. Neighbouring windows mostly share it and
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +34,10 @@ from feedscope.session import materialize, shuffle_partitions, stored
 # Two hashes name a text, as ids may be null or repeated. Copies of a text under different ids spread over tasks.
 _TEXT = ["id_hash", "text_hash"]
 
+_SEGMENT = pa.struct(
+    {"bucket": pa.int64(), "digest": pa.int64(), "offset": pa.int32(), "size": pa.int32(), "is_periodic": pa.bool_()}
+)
+
 _WINDOWS_AT_ONCE = 1 << 16
 _WINDOWS_PER_SEGMENT = 1024
 _BYTES_PER_SORT = 1 << 16
@@ -84,19 +90,20 @@ def _repeated_spans(texts: DataFrame, length: int, max_bucket_segments: int) ->
 
 
 def _segments(texts: DataFrame, length: int, gram: int) -> DataFrame:
-    """Cut (text, start, bytes) into segments: `bucket`, `digest`, `size`, and the `place` of their bytes."""
+    """Cut (text, start, bytes) into segments: `bucket`, `digest`, `size`, `is_periodic` and their `place`."""
 
-    @F.arrow_udf("array<struct<bucket: long, digest: long, offset: int, size: int>>")
+    @F.arrow_udf("array<struct<bucket: long, digest: long, offset: int, size: int, is_periodic: boolean>>")
     def cut(contents: pa.Array) -> pa.Array:
         return _cut(contents, length, gram)
 
     segments = texts.select(*_TEXT, "start", F.inline_outer(cut("bytes"))).where(F.isnotnull("bucket"))
-    return segments.select("bucket", "digest", "size", F.struct(*_TEXT, "start", "offset").alias("place"))
+    return segments.select("bucket", "digest", "size", "is_periodic", F.struct(*_TEXT, "start", "offset").alias("place"))
 
 
 def _variants(segments: DataFrame) -> DataFrame:
-    """The different segments of the buckets that hold several: their `count`, and up to two `places` of each."""
-    shared = materialize(segments.groupBy("bucket").count().where("count > 1"))
+    """The different segments of the unfinished buckets: their `count`, and up to two `places` of each."""
+    sizes = segments.groupBy("bucket").agg(F.count("*").alias("count"), F.max("is_periodic").alias("is_periodic"))
+    shared = materialize(sizes.where("count > 1 or is_periodic"))
     in_company = lookup(segments, shared.select("bucket"), ["bucket"], table_rows=shared.count(), key_counts=shared)
     places = F.slice(F.array(F.min("place"), F.max("place")), 1, F.least(F.count("*"), F.lit(2)).cast("int"))
     return in_company.groupBy("bucket", "digest", "size").agg(F.count("*").alias("count"), places.alias("places"))
@@ -157,20 +164,22 @@ def _cut(contents: pa.Array, length: int, gram: int) -> pa.ListArray:
         changes.append(first + changed)
         lowest.append(values[changed])
         previous = values[-1]
-    changes, lowest = np.concatenate(changes), np.concatenate(lowest)
+    changes, lowest = np.concatenate(changes).tolist(), np.concatenate(lowest).tolist()
 
     segments, counts = [], []
     for begin, end in zip(offsets.tolist(), offsets[1:].tolist()):
-        start, change, before = begin, changes.searchsorted(begin, "right"), len(segments)
+        start, change, before = begin, bisect_right(changes, begin), len(segments)
         while start <= end - length:
             next_change = changes[change] if change < len(changes) else end
             stop = min(next_change, start + _WINDOWS_PER_SEGMENT, end - length + 1)
-            digest = xxhash.xxh3_64_intdigest(data[start : stop + length - 1]) - 2**63
-            segments.append((lowest[change - 1], digest, start - begin, stop - start + length - 1))
+            content, windows = data[start : stop + length - 1].tobytes(), stop - start
+            # If two of its windows are equal, the bytes that all of them share occur again further on.
+            is_periodic = content.find(content[windows - 1 : length], windows) >= 0
+            digest = xxhash.xxh3_64_intdigest(content) - 2**63
+            segments.append((lowest[change - 1], digest, start - begin, len(content), is_periodic))
             start, change = stop, change + (stop == next_change)
         counts.append(len(segments) - before)
-    kind = pa.struct({"bucket": pa.int64(), "digest": pa.int64(), "offset": pa.int32(), "size": pa.int32()})
-    return as_lists(pa.array(segments, kind), offsets_of(counts))
+    return as_lists(pa.array(segments, _SEGMENT), offsets_of(counts))
 
 
 def _lowest_grams(data: np.ndarray, length: int, gram: int) -> np.ndarray:

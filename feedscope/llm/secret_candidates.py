@@ -30,10 +30,10 @@ PATH_WORDS = {
 _CANDIDATE = re.compile(
     r"""
       ( -----BEGIN[A-Z ]{1,24}PRIVATE\ KEY----- [A-Za-z0-9+/=\s\\]+ -----END[A-Z ]{1,24}PRIVATE\ KEY----- )
-    | :// [^\s/:@]{0,256} : ( [^\s/@]{1,1024} ) @               # the password in a URL
-    | [:=] [ \t]{0,16} ["'] ( [^\s"']{6,} ) ["']                # a quoted value
-    | [:=] [ \t]{0,16} (?!//) ( [^\s"',;:]{8,} ) (?![^\s"',;])  # a bare value
-    | (?<![\w+/-]) ( [\w+/-]{16,} (?:\.[\w+/-]{16,})* =? =? )   # a long run, or the dotted parts of a web token
+    | :// [^\s/:@]{0,256} : ( [^\s/@]{1,1024} ) @                      # the password in a URL
+    | [:=] [ \t]{0,16} ["'] ( [^\s"']{6,} ) ["']                       # a quoted value
+    | [:=] [ \t]{0,16} (?!//) ( [^\s"',;:=]{8,} =? =? ) (?![^\s"',;])  # a bare value
+    | (?<![\w+/-]) ( [\w+/-]{16,} (?:\.[\w+/-]{16,})* =? =? )          # a long run, or the parts of a web token
     """,
     re.ASCII | re.VERBOSE,
 )

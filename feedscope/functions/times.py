@@ -60,6 +60,11 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """The microseconds from one time to another. `timestamp_diff` would pass both through the session's zone."""
+    return ((end - start).cast("decimal(18, 6)") * 1_000_000).cast("long")
+
+
 def slot_window(time: Column | str = "time") -> Column:
     """The quarter hour that holds `time`, as a (start, end) window."""
     return F.window(time, f"{SLOT_MINUTES} minutes")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.functions.hashing import hash_bucket
-from feedscope.functions.measures import count_likes, count_views, ctr, snap_to_zero, total
+from feedscope.functions.measures import count_likes, count_views, ctr, is_like, is_view, snap_to_zero, total
 from feedscope.functions.times import Period
 from feedscope.operators.joins import lookup
 from feedscope.operators.ranking import distribution, quantile
@@ -79,14 +79,32 @@ def units_with_pre_period(feed: DataFrame, period: Period, pre_period: Period, a
 
 
 def registered_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
-    """`experiment_units` of every registered experiment, each over its own dates and arms. `feed` may be a stream."""
+    """`experiment_units` of every registered experiment, each over its own dates and arms."""
+    units = registered_counts(feed, experiments).groupBy("experiment_id", "exp_group", "user_id")
+    return units.agg(total("likes"), total("views")).select("*", ctr())
+
+
+def registered_counts(feed: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Partial `likes` and `views` that add up to `registered_units`. `feed` may be a stream.
+
+    A stored log is reduced to its users' days before they meet the experiments. A stream has only one aggregation,
+    which is left to the caller.
+    """
     registered, first, last = experiments.agg(F.count("*"), F.min("exp_dt_from"), F.max("exp_dt_to")).first()
     arms = experiments.select(
         "experiment_id", "exp_dt_from", "exp_dt_to", F.explode(F.array_distinct(F.array(*PAIR))).alias("exp_group")
     )
-    rows = feed.where(F.col("dt").between(first, last)).select("exp_group", "user_id", "action", "time", "dt")
-    matched = lookup(rows, arms, ["exp_group"], table_rows=2 * registered, key_counts=arms.groupBy("exp_group").count())
-    return unit_counts(matched.where("dt BETWEEN exp_dt_from AND exp_dt_to"), ["experiment_id"])
+    rows, day = experiment_rows(feed).where(F.col("dt").between(first, last)), ["exp_group", "user_id", "dt"]
+    if feed.isStreaming:
+        flags = {"likes": is_like(), "views": is_view()}
+        counts = rows.select(*day, *[F.zeroifnull(flag.cast("long")).alias(name) for name, flag in flags.items()])
+        # Rows that are yet to come cannot be counted, so all arms are taken to be equally hot.
+        key_counts = arms.select("exp_group", F.lit(1).alias("count")).distinct()
+    else:
+        counts, key_counts = rows.groupBy(*day).agg(count_likes(), count_views()), None
+    matched = lookup(counts, arms, ["exp_group"], table_rows=2 * registered, key_counts=key_counts)
+    in_period = matched.where("dt BETWEEN exp_dt_from AND exp_dt_to")
+    return in_period.select("experiment_id", "exp_group", "user_id", "likes", "views")
 
 
 def in_pairs(units: DataFrame, pairs: Sequence[Pair]) -> DataFrame:

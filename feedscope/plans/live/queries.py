@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedscope.session import new_work_folder
 from feedscope.sources.app_data import AppData
-from feedscope.streaming import alerts, daily, slots, users
+from feedscope.streaming import alerts, daily, outages, slots, users
 from feedscope.streaming.closing import send_heartbeat
 
 
@@ -35,6 +35,12 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.stream_alerts(AppData(spark, data_dir), folder).wait().drop("message", "dt", "batch")
 
 
+def stream_slot_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slots in which a usually busy platform had logged nothing by the time they were checked."""
+    live = outages.stream_slot_outages(AppData(spark, data_dir), new_work_folder(spark, "live-outages"))
+    return live.wait().drop("dt", "batch")
+
+
 def stream_daily_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of daily activity by gender, age and os, kept current from both logs."""
     return daily.stream_daily_slices(AppData(spark, data_dir), new_work_folder(spark, "live-slices")).wait()

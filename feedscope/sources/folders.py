@@ -41,6 +41,13 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> str:
     return files.makeQualified(location).toUri().toString()
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file a name that is not in use. Readers of the target's folder see it whole or not at all."""
+    files, location = _resolve(spark, path)
+    if not files.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"Could not move {path} to {target}.")
+
+
 def names_in(spark: SparkSession, path: str) -> set[str]:
     """The names of a folder's children; none if the folder is absent."""
     files, location = _resolve(spark, path)

@@ -24,7 +24,8 @@ class PartitionedTable:
     """A Parquet folder whose parts, such as dates, can be read and replaced alone.
 
     A part is one value of the first partition column. In a table of `summaries`, a partition's size does not
-    depend on the number of users, so it is always written as one file.
+    depend on the number of users, so it is always written as one file. Files are `sorted_by` the columns by which
+    readers should be able to skip most of a file.
     """
 
     spark: SparkSession
@@ -32,11 +33,12 @@ class PartitionedTable:
     schema: StructType
     partition_by: Sequence[str]
     summaries: bool = False
+    sorted_by: Sequence[str] = ()
 
     @classmethod
-    def like(cls, rows: DataFrame, path: str, *partition_by: str, summaries: bool = False) -> PartitionedTable:
+    def like(cls, rows: DataFrame, path: str, *partition_by: str, **layout) -> PartitionedTable:
         """The table at `path` that has the columns of `rows`."""
-        return cls(rows.sparkSession, path, rows.schema, partition_by, summaries)
+        return cls(rows.sparkSession, path, rows.schema, partition_by, **layout)
 
     def create(self) -> None:
         """Create the table if it is absent."""
@@ -51,11 +53,13 @@ class PartitionedTable:
     def read(self, parts: Iterable[Part] | None = None) -> DataFrame:
         """The stored rows; none if the table is absent. If `parts` are named, no other part is even listed."""
         stored = self.parts() if parts is None else self.parts().intersection(map(str, parts))
-        if not stored:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
-        paths = [self.path] if parts is None else map(self._path_of, sorted(stored))
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
-        return rows.select(*self.schema.names)
+        return self._open([self.path] if stored and parts is None else list(map(self._path_of, sorted(stored))))
+
+    def read_since(self, parts: Iterable[Part], first: date) -> DataFrame:
+        """The rows of the parts whose second partition column, a date, is `first` or later. No others are opened."""
+        folders_of_parts = map(self._path_of, sorted(self.parts().intersection(map(str, parts))))
+        dated = [(path, name) for path in folders_of_parts for name in folders.names_in(self.spark, path)]
+        return self._open([f"{path}/{name}" for path, name in dated if name.partition("=")[2] >= str(first)])
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` has rows for. Nothing changes until all new files are written."""
@@ -77,6 +81,12 @@ class PartitionedTable:
             if self._files_of(part) == files:
                 self.replace_part(rows.limit(0), part)
 
+    def _open(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+        return rows.select(*self.schema.names)
+
     def _files_of(self, part: Part) -> set[str]:
         return folders.names_in(self.spark, self._path_of(part))
 
@@ -91,4 +101,6 @@ class PartitionedTable:
         elif rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             # This gives a small partition one file. Only adaptive execution spreads a large one over many tasks.
             rows = rows.hint("rebalance", *partition_by)
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(*partition_by, *self.sorted_by)
         return rows.write.partitionBy(*partition_by)

@@ -7,7 +7,8 @@ releases is added to two tables in the job's folder, which later checks read 30
 - `visitors`: who was active in which slot, so that a late row does not count its user again;
 - `history`: by how much each slot's counts grew at each check.
 
-All tables are written by date and batch, so a replayed batch overwrites exactly what it wrote before.
+Both are filed by time of day first, so a check opens one folder per date and none of other slots. Every table has
+a folder per batch, so a replayed batch overwrites exactly what it wrote before.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.measures import total
-from feedscope.functions.times import DAY, SLOT, Period, slot_of_day, slot_start
+from feedscope.functions.times import DAY, SLOT, slot_of_day, slot_start
 from feedscope.operators.anomalies.alerts import alert_message
 from feedscope.operators.anomalies.detector import IQR_FACTOR, judge, with_quartiles
 from feedscope.operators.anomalies.history import same_time_of_day
@@ -29,8 +30,8 @@ from feedscope.operators.reshape import both_logs, stack
 from feedscope.session import cached
 from feedscope.sources.app_data import AppData
 from feedscope.sources.tables import PartitionedTable
-from feedscope.streaming.closing import closed_counts
-from feedscope.streaming.live_table import LiveTable, batch_table, filed_under, start
+from feedscope.streaming.closing import closed_counts, start_closing
+from feedscope.streaming.live_table import LiveTable, batch_table, filed_under
 
 _SLOT_KEYS = ["log_name", *SLICE, "ts"]
 _VISIT = ["log_name", "ts", "user_id"]
@@ -64,31 +65,36 @@ def stream_alerts(
     alerts = batch_table(data.spark, f"{folder}/table", _ALERTS)
     run_checks = partial(_run_checks, folder=folder, alerts=alerts, dimensions=dimensions, factor=factor)
     released = closed_counts(events, "checked", closes_after, logs, folder)
-    return LiveTable(start(released, run_checks, folder, every), alerts)
+    return LiveTable(start_closing(released, run_checks, folder, every, max_files), alerts)
 
 
 def _run_checks(
     released: DataFrame, batch: int, folder: str, alerts: PartitionedTable, dimensions: Sequence[str], factor: float
 ) -> None:
-    filing = {"slot": slot_of_day("checked"), **filed_under("checked", batch)}
-    with cached(released.withColumns(filing)) as released:
-        first, last, slots = released.agg(F.min("dt"), F.max("dt"), F.collect_set("slot")).first()
+    spark = released.sparkSession
+    with cached(released):
+        day, is_late = F.col("checked").cast("date"), F.col("checked") > F.col("ts")
+        first, last, slots, late_slots, oldest = released.agg(
+            F.min(day),
+            F.max(day),
+            F.collect_set(slot_of_day("checked")),
+            F.collect_set(F.when(is_late, slot_of_day("checked"))),
+            F.min("ts").cast("date"),
+        ).first()
         if not slots:
             return
-        dates = Period(first - HISTORY_DAYS * DAY, last).dates()
-
-        def add_to(name: str, rows: DataFrame, summaries: bool) -> DataFrame:
-            """Store the rows, and return those of earlier batches that these checks can see."""
-            columns = rows.drop("dt", "batch").schema.toDDL()
-            table = batch_table(rows.sparkSession, f"{folder}/{name}", columns, summaries)
-            earlier = table.read(dates).where((F.col("batch") < batch) & F.col("slot").isin(slots))
-            table.overwrite(rows)
-            return earlier
-
-        seen = add_to("visitors", released.select(*_VISIT, *dimensions, "checked", *filing), summaries=False)
-        with cached(_growth(released, seen, batch, dimensions).withColumns(filing)) as growth:
-            history = add_to("history", growth, summaries=True).unionByName(growth)
-            alerts.overwrite(_anomalies(history, batch, factor))
+        # A batch that catches up on many dates is filed under its last, so that it writes one folder per slot.
+        filing = {"slot": slot_of_day("checked"), "until": F.lit(last), "batch": F.lit(batch).cast("long")}
+        filed, is_earlier = released.withColumns(filing), F.col("batch") < batch
+        visits = filed.select(*_VISIT, *dimensions, "checked", *filing)
+        visitors = PartitionedTable.like(visits, f"{folder}/visitors", *filing)
+        seen = visitors.read_since(late_slots, oldest).where(is_earlier)
+        visitors.overwrite(visits)
+        with cached(_growth(filed, seen, batch, dimensions).withColumns(filing)) as growth:
+            history = PartitionedTable.like(growth, f"{folder}/history", *filing, summaries=True)
+            visible = history.read_since(slots, first - HISTORY_DAYS * DAY).where(is_earlier).unionByName(growth)
+            history.overwrite(growth)
+            alerts.overwrite(_anomalies(visible, batch, factor).withColumns(filed_under("ts", batch)))
 
 
 def _growth(released: DataFrame, seen: DataFrame, batch: int, dimensions: Sequence[str]) -> DataFrame:
@@ -113,7 +119,7 @@ def _anomalies(history: DataFrame, batch: int, factor: float) -> DataFrame:
     versions = history.withColumns({"outdated": outdated, **{name: F.sum(name).over(revisions) for name in _COUNTERS}})
     recent = F.collect_list(F.struct("outdated", "value")).over(same_time_of_day([*SLICE, "metric"], "checked"))
     checks = (
-        metric_points(versions, [*SLICE, "ts", "checked", "outdated", "dt", "batch"])
+        metric_points(versions, [*SLICE, "ts", "checked", "outdated", "batch"])
         .withColumn("recent", recent)
         .where((F.col("batch") == batch) & (F.col("checked") == F.col("ts")))
     )

@@ -3,32 +3,77 @@
 A slot closes a fixed time after its start. What counts is the logs' own arrival clock, `loaded_at`, not the
 wall clock, so a replay gives what the live run gave. Logs must be delivered in `loaded_at` order. While a log
 is silent its clock stands still, and after a restart no further slot closes until every log has been heard
-from again. A heartbeat speaks for all logs.
+from again. A heartbeat speaks for all logs. The job holds it back until the files delivered before it are read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import threading
+import uuid
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import datetime, timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feedscope.functions.measures import count_likes, count_views
 from feedscope.functions.times import EPOCH, SLOT, moment, slot_window
 from feedscope.operators.reshape import stack
 from feedscope.sources import folders
+from feedscope.streaming.live_table import finish, start
 
 END_OF_LOGS = datetime(9999, 12, 31)
 
+_SECONDS_BETWEEN_LOOKS = 1
+
 
 def send_heartbeat(spark: SparkSession, folder: str, complete_until: datetime = END_OF_LOGS) -> None:
-    """Tell the job in `folder` that all rows loaded up to a moment have been delivered, or that the logs have ended.
+    """Tell the job in `folder` that all rows loaded up to a moment have been delivered, or that the logs have ended."""
+    if complete_until.tzinfo is not None:
+        raise ValueError(f"The logs carry no time zone, so {complete_until} must not have one either.")
+    name = uuid.uuid4().hex
+    folders.write_file(spark, f"{_held_path(folder)}/_{name}", complete_until.isoformat().encode())
+    folders.move(spark, f"{_held_path(folder)}/_{name}", f"{_held_path(folder)}/{name}")
+
+
+def start_closing(
+    counts: DataFrame, publish: Callable[[DataFrame, int], None], folder: str, every: str | None, max_files: int | None
+) -> StreamingQuery:
+    """`start` for `closed_counts`. No heartbeat gets ahead of the files that were delivered before it.
 
-    A job that limits its files per batch must have caught up first, or it would close slots ahead of its backlog.
+    Without a limit on files, the batch that takes a heartbeat takes those files too. Under a limit, the job first
+    catches up, and this call waits for that if a heartbeat is already there.
     """
-    beat = spark.range(1, numPartitions=1).select(moment(complete_until).alias("loaded_at"))
-    beat.write.mode("append").parquet(_heartbeat_path(folder))
+    spark = counts.sparkSession
+
+    def pass_on_heartbeats(catch_up: Callable[[], bool]) -> None:
+        held = [name for name in folders.names_in(spark, _held_path(folder)) if not name.startswith("_")]
+        if held and (max_files is None or catch_up()):
+            for name in held:
+                folders.move(spark, f"{_held_path(folder)}/{name}", f"{_heartbeat_path(folder)}/{name}")
+
+    def run_once() -> bool:
+        finish(start(counts, publish, folder, every=None))
+        return True
+
+    def wait_until_idle() -> bool:
+        query.processAllAvailable()
+        return query.isActive
+
+    def attend() -> None:
+        # A failure of the query is reported to whoever waits for it.
+        with suppress(StreamingQueryException):
+            while not query.awaitTermination(_SECONDS_BETWEEN_LOOKS):
+                pass_on_heartbeats(wait_until_idle)
+
+    pass_on_heartbeats(run_once)
+    query = start(counts, publish, folder, every)
+    if every is not None:
+        threading.Thread(target=attend, daemon=True).start()
+    return query
 
 
 def closed_counts(
@@ -42,7 +87,7 @@ def closed_counts(
     """
     spark = rows.sparkSession
     folders.make_folder(spark, _heartbeat_path(folder))
-    beats = _ticks(spark.readStream.schema("loaded_at timestamp_ntz").parquet(_heartbeat_path(folder)))
+    beats = _ticks(spark.readStream.schema("loaded_at timestamp_ntz").csv(_heartbeat_path(folder)))
     delay = f"{int((closes_after - SLOT).total_seconds()) + 1} seconds"
     # Ticks are dropped again. Naming the watermark's column keeps Spark from doing so before it has seen them.
     clocks = [_ticks(log).union(beats).withWatermark("_instant", delay).where(F.isnull("_instant")) for log in logs]
@@ -59,6 +104,10 @@ def closed_counts(
     )
 
 
+def _held_path(folder: str) -> str:
+    return f"{folder}/held_heartbeats"
+
+
 def _heartbeat_path(folder: str) -> str:
     return f"{folder}/heartbeats"
 
@@ -68,5 +117,6 @@ def _ticks(log: DataFrame) -> DataFrame:
 
 
 def _instant(local_time: str) -> Column:
-    """Watermarks need zoned timestamps. Counting seconds, unlike a cast, is the same in every session time zone."""
-    return F.timestamp_seconds((F.col(local_time) - moment(EPOCH)).cast("long"))
+    """Watermarks need zoned timestamps. Counting begun seconds, unlike a cast, is the same in every time zone."""
+    almost_a_second = timedelta(seconds=1) - timedelta.resolution
+    return F.timestamp_seconds((F.col(local_time) - moment(EPOCH - almost_a_second)).cast("long"))

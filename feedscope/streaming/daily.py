@@ -1,4 +1,4 @@
-"""Live daily figures. Every row counts, however late, unless `max_days_late` is set to bound the state."""
+"""Live daily figures. Every row counts, however late, so the state remembers every date's distinct keys."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from feedscope.operators.loading.slices import DIMENSIONS, delivered, sum_by_dim
 from feedscope.operators.reporting.kpis import FEED_MESSAGE, ONLY_FEED, ONLY_MESSAGE
 from feedscope.operators.reshape import FEED, MESSAGE, both_logs, stack
 from feedscope.sources.app_data import AppData
-from feedscope.streaming.distinct import first_sightings, thinned_out, timely
+from feedscope.streaming.distinct import thinned_out
 from feedscope.streaming.live_table import LiveTable, mirror
 
 
@@ -20,14 +20,13 @@ def stream_daily_slices(
     data: AppData,
     folder: str,
     dimensions: Sequence[str] = DIMENSIONS,
-    max_days_late: int | None = None,
     every: str | None = None,
     max_files: int | None = None,
 ) -> LiveTable:
     """Keep the table of daily activity by gender, age and os current, instead of loading it nightly."""
-    feed, messages = _timely_logs(data, max_days_late, max_files)
+    feed, messages = data.feed_stream(max_files), data.message_stream(max_files)
     sent = delivered(messages).select("dt", *dimensions, "user_id", "receiver_id")
-    conversations = first_sightings(thinned_out(sent), max_days_late)
+    conversations = thinned_out(sent).dropDuplicates()
     totals = (
         stack([feed, sent.withColumn("messages", F.lit(1)), conversations.withColumn("pairs", F.lit(1))])
         .groupBy("dt", *dimensions)
@@ -37,11 +36,11 @@ def stream_daily_slices(
     def as_slices(rows: DataFrame) -> DataFrame:
         return sum_by_dimension(with_message_counters(rows), dimensions)
 
-    return mirror(totals, folder, "event_date", every, as_slices)
+    return mirror(totals, folder, ["dt", *dimensions], every, as_slices)
 
 
 def stream_dau_by_product(
-    data: AppData, folder: str, max_days_late: int | None = None, every: str | None = None, max_files: int | None = None
+    data: AppData, folder: str, every: str | None = None, max_files: int | None = None
 ) -> LiveTable:
     """Follow each day's users of the feed only, the messenger only and both.
 
@@ -49,11 +48,12 @@ def stream_dau_by_product(
     so nobody has to be taken out of a group.
     """
     either = "either"
-    logs = [thinned_out(log.select("dt", "user_id")) for log in _timely_logs(data, max_days_late, max_files)]
+    streams = data.feed_stream(max_files), data.message_stream(max_files)
+    logs = [thinned_out(log.select("dt", "user_id")) for log in streams]
     visits = both_logs(*logs).select("dt", "user_id", F.explode(F.array("log_name", F.lit(either))).alias("scope"))
     readers, senders, users = (F.count_if(F.col("scope") == scope) for scope in (FEED, MESSAGE, either))
     audience = (
-        first_sightings(visits, max_days_late)
+        visits.dropDuplicates()
         .groupBy("dt")
         .agg(
             (users - senders).alias(ONLY_FEED),
@@ -61,8 +61,4 @@ def stream_dau_by_product(
             (readers + senders - users).alias(FEED_MESSAGE),
         )
     )
-    return mirror(audience, folder, "dt", every)
-
-
-def _timely_logs(data: AppData, max_days_late: int | None, max_files: int | None) -> list[DataFrame]:
-    return [timely(log, max_days_late) for log in (data.feed_stream(max_files), data.message_stream(max_files))]
+    return mirror(audience, folder, ["dt"], every)

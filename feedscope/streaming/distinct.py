@@ -1,51 +1,47 @@
-"""Exact distinct counts on a stream, where Spark has no `count_distinct`: count each key's first sighting.
+"""Reducing a stream's rows within each batch, before they reach the state.
 
-To count every row however late, the state must remember every date's keys. A job that is given
-`max_days_late` instead ignores rows loaded later than that, and forgets a date's keys soon after. Its log must
-then be delivered in `loaded_at` order.
+Spark's streaming operators shuffle every row to the task that owns its key. After these steps, a very busy user
+reaches that owner once per Arrow batch instead of once per event.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from feedscope.functions.times import DAY
 
-# Under a limit on lateness, rows dated further ahead than this are ignored too: they would age the state.
-_MAX_DAYS_EARLY = 1
+def thinned_out(rows: DataFrame, aggregates: Mapping[str, str] | None = None) -> DataFrame:
+    """The stream with most repeats of a key merged inside each task, without state or shuffle.
 
+    `aggregates` maps columns to 'sum', 'min' or 'max'; all other columns are the key.
+    """
 
-def timely(log: DataFrame, max_days_late: int | None) -> DataFrame:
-    """The rows that count under the limit; all of them without one."""
-    if max_days_late is None:
-        return log
-    return log.where(F.datediff("loaded_at", "dt").between(-_MAX_DAYS_EARLY, max_days_late))
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _merged([batch], aggregates or {}).to_batches()
 
+    return rows.mapInArrow(merge, rows.schema.toNullable())
 
-def thinned_out(keys: DataFrame) -> DataFrame:
-    """The stream with most repeats of a row removed inside each task, without state or shuffle.
 
-    Spark's streaming deduplication shuffles every row to the task that owns its key. After this step a very
-    busy user reaches that owner once per Arrow batch instead of once per event.
-    """
+def once_per_batch(rows: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
+    """Like `thinned_out`, but exactly one row per key and `batch`, so the state can tell what its last batch added."""
 
-    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if partition := list(batches):
+            merged, batch = _merged(partition, aggregates), TaskContext.get().getLocalProperty("streaming.sql.batchId")
+            yield from merged.append_column("batch", [np.full(len(merged), int(batch))]).to_batches()
 
-    return keys.mapInArrow(distinct_per_batch, keys.schema)
+    by_key = thinned_out(rows, aggregates).repartition(*rows.drop(*aggregates).columns)
+    return by_key.mapInArrow(merge, StructType([*by_key.schema]).add("batch", "long"))
 
 
-def first_sightings(keys: DataFrame, max_days_late: int | None) -> DataFrame:
-    """Each distinct row of `timely` and `thinned_out` keys, which include `dt`, once: when it first arrives."""
-    if max_days_late is None:
-        return keys.dropDuplicates()
-    midnight = F.timestamp_seconds(F.unix_date("dt") * DAY.total_seconds())
-    kept_for = f"{max_days_late + _MAX_DAYS_EARLY + 1} days"
-    expiring = keys.withColumn("_midnight", midnight).withWatermark("_midnight", kept_for)
-    return expiring.dropDuplicates().drop("_midnight")
+def _merged(batches: Sequence[pa.RecordBatch], aggregates: Mapping[str, str]) -> pa.Table:
+    names = batches[0].schema.names
+    groups = pa.Table.from_batches(batches).group_by([n for n in names if n not in aggregates], use_threads=False)
+    merged = groups.aggregate(list(aggregates.items()))
+    return merged.rename_columns({f"{name}_{how}": name for name, how in aggregates.items()}).select(names)

@@ -6,10 +6,10 @@ on where it stopped.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -37,10 +37,28 @@ class LiveTable:
 
     def wait(self) -> DataFrame:
         """Wait until the query ends, and return the table. Without an interval, it ends when it has caught up."""
-        self.query.awaitTermination()
+        finish(self.query)
         return self.table.read()
 
 
+class LateDeliveryError(RuntimeError):
+    """Rows that were loaded in time were delivered only after their slot had closed."""
+
+
+def finish(query: StreamingQuery) -> None:
+    """Wait until the query ends. Stop it with an error as soon as it has had to leave out rows that should count."""
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(1)
+        for progress in query.recentProgress:
+            if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+                query.stop()
+                raise LateDeliveryError(
+                    f"Batch {progress.batchId} held rows of slots that had closed. Deliver the logs in loaded_at "
+                    "order, and send a heartbeat only after the rows that it speaks for."
+                )
+
+
 def start(
     stream: DataFrame, publish: Callable[[DataFrame, int], None], folder: str, every: str | None, mode: str = "append"
 ) -> StreamingQuery:
@@ -73,28 +91,48 @@ def filed_under(time: str, batch: int) -> dict[str, Column]:
 def mirror(
     state: DataFrame,
     folder: str,
-    part: str,
+    keys: Sequence[str],
     every: str | None,
-    summarize: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    summarize: Callable[[DataFrame], DataFrame] = lambda cells: cells,
+    changes: Callable[[DataFrame, int | None], DataFrame] | None = None,
 ) -> LiveTable:
-    """Keep a table equal to a streaming aggregation, or to a summary of it, rewriting only the parts that differ.
+    """Keep a table equal to the summary of a streaming aggregation's cells, at a cost that follows each batch.
 
-    The table is derived from the checkpointed state and never from its own earlier content. So a batch that
-    is replayed, or was cut off in the middle of a write, leaves nothing doubled or lost.
+    A batch emits only the rows of `state` that it changed. They are the new cells, or else `changes` turns them and
+    the batch's number into amounts to add to the cells. `keys` name a cell, and the first of them its part, which must
+    be the summary's first column. Only the parts that a batch touches are read and written.
     """
-    layout = summarize(small_table(state.sparkSession, [], state.schema.toNullable().toDDL()))
-    table = PartitionedTable.like(layout, f"{folder}/table", part, summaries=True)
+    spark, nothing = state.sparkSession, small_table(state.sparkSession, [], state.schema.toNullable().toDDL())
+    layout = nothing if changes is None else changes(nothing, None)
+    versioned = layout.withColumns({"batch": F.lit(0).cast("long"), "copy": F.lit(0)})
+    cells = PartitionedTable.like(versioned, f"{folder}/cells", keys[0], "copy", summaries=True)
+    summary = summarize(layout).schema
+    table = PartitionedTable(spark, f"{folder}/table", summary, summary.names[:1], summaries=True)
     table.create()
-    query = start(state, lambda rows, _: _synchronize(table, summarize(rows), part), folder, every, "complete")
-    return LiveTable(query, table)
-
-
-def _synchronize(table: PartitionedTable, rows: DataFrame, part: str) -> None:
-    if not table.parts():
-        table.overwrite(rows)
-        return
-    with cached(rows):
-        signed = stack([rows.withColumn("_sign", F.lit(1)), table.read().withColumn("_sign", F.lit(-1))])
-        differences = signed.groupBy(*rows.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0")
-        if changed := differences.agg(F.collect_set(part)).first()[0]:
-            table.replace(rows, changed)
+
+    def publish(updates: DataFrame, batch: int) -> None:
+        with cached(updates), cached(updates if changes is None else changes(updates, batch)) as news:
+            if touched := news.agg(F.collect_set(keys[0])).first()[0]:
+                cells.overwrite(_merged(cells.read(touched), news, keys, batch, adding=changes is not None))
+                current = cells.read(touched).where(F.col("batch") == batch).select(*layout.columns)
+                table.replace(summarize(current), touched)
+
+    return LiveTable(start(state, publish, folder, every, "update"), table)
+
+
+def _merged(stored: DataFrame, news: DataFrame, keys: Sequence[str], batch: int, adding: bool) -> DataFrame:
+    """The touched parts' cells after this batch, bound for the idle one of each part's two copies.
+
+    The copy from before the batch stays intact. So a batch that is replayed, or was cut off in the middle of a write,
+    starts from the same cells again and leaves nothing doubled or lost.
+    """
+    part = Window.partitionBy(keys[0])
+    earlier = stored.where(F.col("batch") < batch).withColumn("newest", F.max("batch").over(part))
+    values = [(F.sum(name) if adding else F.max_by(name, "batch")).alias(name) for name in news.drop(*keys).columns]
+    return (
+        stack([news.withColumn("batch", F.lit(batch)), earlier.where("batch = newest")])
+        .repartition(keys[0])
+        .groupBy(*keys)
+        .agg(*values, F.max("copy").alias("copy"))
+        .withColumns({"batch": F.lit(batch).cast("long"), "copy": F.coalesce(1 - F.max("copy").over(part), F.lit(0))})
+    )

@@ -14,9 +14,9 @@ from feedscope.operators.anomalies.slots import ALERT_DIMENSIONS, SLICE, in_slic
 from feedscope.operators.reporting.stickiness import user_sketch
 from feedscope.operators.reshape import both_logs, each_row, stack
 from feedscope.sources.app_data import AppData
-from feedscope.streaming.closing import closed_counts
-from feedscope.streaming.distinct import first_sightings, thinned_out, timely
-from feedscope.streaming.live_table import LiveTable, batch_table, filed_under, mirror, start
+from feedscope.streaming.closing import closed_counts, start_closing
+from feedscope.streaming.distinct import thinned_out
+from feedscope.streaming.live_table import LiveTable, batch_table, filed_under, mirror
 
 _FEED_SLOTS = (
     "ts timestamp_ntz, dimension string, slice_value string, feed_au bigint, views bigint, likes bigint, ctr double"
@@ -50,28 +50,26 @@ def stream_feed_slots(
         )
 
     closed = closed_counts(in_time, "ts", closes_after, [feed], folder)
-    return LiveTable(start(closed, publish, folder, every), table)
+    return LiveTable(start_closing(closed, publish, folder, every, max_files), table)
 
 
 def stream_message_slots(
     data: AppData,
     folder: str,
     dimensions: Sequence[str] = ALERT_DIMENSIONS,
-    max_days_late: int | None = None,
     every: str | None = None,
     max_files: int | None = None,
 ) -> LiveTable:
     """Keep the messenger's quarter-hourly senders and messages current, correcting slots when late rows come."""
-    messages = timely(data.message_stream(max_files), max_days_late)
-    sent = messages.select("dt", slot_start().alias("ts"), "user_id", *dimensions)
-    senders = first_sightings(in_slices(thinned_out(sent), dimensions), max_days_late)
+    sent = data.message_stream(max_files).select("dt", slot_start().alias("ts"), "user_id", *dimensions)
+    senders = in_slices(thinned_out(sent), dimensions).dropDuplicates()
     counted = in_slices(sent, dimensions).withColumn("num_messages", F.lit(1))
     slots = (
         stack([counted, senders.withColumn("message_au", F.lit(1))])
         .groupBy("dt", "ts", *SLICE)
         .agg(total("message_au"), total("num_messages"))
     )
-    return mirror(slots, folder, "dt", every)
+    return mirror(slots, folder, ["dt", "ts", *SLICE], every)
 
 
 def stream_approx_users(
@@ -86,4 +84,4 @@ def stream_approx_users(
         .groupBy("dt", "grain", "ts")
         .agg(F.count("*").alias("n_rows"), F.hll_sketch_estimate(user_sketch()).alias("active_users"))
     )
-    return mirror(estimates, folder, "dt", every)
+    return mirror(estimates, folder, ["dt", "grain", "ts"], every)

@@ -1,46 +1,111 @@
 """Live figures that a late row can change for a user who was counted already.
 
-The state holds a few numbers per user. After each batch, every task sums up its own share of that state
-afresh, so nothing has to be withdrawn and no error builds up. Only those partial sums are shuffled.
+The state holds a few numbers per user. For the users of a batch, and no others, what they counted for until now is
+withdrawn and what they count for now is added.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.functions.measures import total
-from feedscope.operators.audience.cohorts import first_visits
-from feedscope.operators.experiments.units import registered_units
+from feedscope.functions.measures import CHANNELS, channel, total
+from feedscope.functions.times import EPOCH, micros_between, moment
+from feedscope.operators.experiments.units import registered_counts
+from feedscope.operators.reshape import each_row, stack
 from feedscope.sources.app_data import AppData
-from feedscope.streaming.live_table import LiveTable, mirror
+from feedscope.sources.tables import PartitionedTable
+from feedscope.streaming.distinct import once_per_batch
+from feedscope.streaming.live_table import LiveTable, batch_table, filed_under, mirror
+
+_HOUR = ["dt", "hour_start", "channel"]
+_ARM = ["experiment_id", "exp_group"]
+_ARM_SUMS = ["users", "likes", "views", "viewers", "rates", "squared_rates"]
+
+# Sums of decimals are exact, so withdrawing a rate leaves no rounding error behind.
+_EXACT = "decimal(38, 18)"
 
 
 def stream_new_users(data: AppData, folder: str, every: str | None = None, max_files: int | None = None) -> LiveTable:
     """Count new users per hour and channel. A late row with an earlier time moves its user to that hour."""
-    return mirror(first_visits(data.feed_stream(max_files)), folder, "dt", every, _hourly_new_users)
+    # One number orders visits by time and then by channel.
+    micros = micros_between(moment(EPOCH), F.col("time"))
+    order = micros * len(CHANNELS) + F.array_position(F.lit(list(CHANNELS)), channel()) - 1
+    visits = data.feed_stream(max_files).select("user_id", order.alias("first"), "time", F.col("dt").alias("last_dt"))
+    users = (
+        once_per_batch(visits, {"first": "min", "time": "min", "last_dt": "max"})
+        .groupBy("user_id")
+        .agg(
+            F.min("time").alias("time"),
+            F.lit(list(CHANNELS))[F.pmod(F.min("first"), len(CHANNELS))].alias("channel"),
+            F.max("last_dt").alias("last_dt"),
+            (F.count("*") > 1).alias("is_known"),
+            (F.min_by("batch", "first") == F.max("batch")).alias("is_changed"),
+        )
+    )
+    columns = "user_id bigint, hour_start timestamp_ntz, channel string"
+    arrivals = batch_table(data.spark, f"{folder}/arrivals", columns, summaries=False)
+    changes = partial(_hourly_changes, arrivals)
+    return mirror(users, folder, _HOUR, every, lambda cells: cells.where("new_users > 0"), changes)
 
 
 def stream_experiment_monitor(
     data: AppData, folder: str, every: str | None = None, max_files: int | None = None
 ) -> LiveTable:
     """Keep the per-arm figures that a t-test needs current, for the experiments that are registered at the start."""
-    units = registered_units(data.feed_stream(max_files), data.experiments)
-    return mirror(units, folder, "experiment_id", every, _arm_figures)
+    counts = registered_counts(data.feed_stream(max_files), data.experiments)
+    before = [(F.sum(name) - F.max_by(name, "batch")).alias(f"{name}_before") for name in ("likes", "views")]
+    units = (
+        once_per_batch(counts, {"likes": "sum", "views": "sum"})
+        .groupBy(*_ARM, "user_id")
+        .agg(total("likes"), total("views"), *before, (F.count("*") > 1).alias("is_known"))
+    )
+    return mirror(units, folder, _ARM, every, _arm_figures, lambda updated, _: _arm_changes(updated))
+
+
+def _hourly_changes(arrivals: PartitionedTable, updated: DataFrame, batch: int | None) -> DataFrame:
+    """The users that each hour gains or loses. `arrivals` records where each was counted, for when they move.
+
+    That was between their new first date and their last, so a late row opens only the dates that it is late by.
+    """
+    placed = updated.where("is_changed").withColumn("hour_start", F.window("time", "1 hour")["start"])
+    placed = placed.withColumns(filed_under("time", batch))
+    signed = [placed.withColumn("new_users", F.lit(1))]
+    if batch is not None:
+        moved = placed.where("is_known")
+        first, last = moved.agg(F.min("dt"), F.max("last_dt")).first()
+        if first is not None:
+            earlier = arrivals.read(day for day in arrivals.parts() if str(first) <= day <= str(last))
+            own = earlier.where(F.col("batch") < batch).join(moved, "user_id", "left_semi")
+            left = own.groupBy("user_id").agg(F.max_by(F.struct(*_HOUR), "batch").alias("hour"))
+            signed.append(left.select("hour.*", F.lit(-1).alias("new_users")))
+        arrivals.overwrite(placed)
+    return stack(signed).groupBy(*_HOUR).agg(total("new_users"))
+
 
+def _arm_changes(updated: DataFrame) -> DataFrame:
+    def terms(sign: Column, likes: str, views: str) -> list[Column]:
+        rate = F.zeroifnull(F.try_divide(likes, views))
+        counts = [F.lit(1), F.col(likes), F.col(views), (F.col(views) > 0).cast("int")]
+        return [*[sign * count for count in counts], *[(sign * term).cast(_EXACT) for term in (rate, rate * rate)]]
 
-def _hourly_new_users(visits: DataFrame) -> DataFrame:
-    day, hour_start = F.col("time").cast("date").alias("dt"), F.window("time", "1 hour")["start"].alias("hour_start")
-    return visits.groupBy(day, hour_start, "channel").agg(F.count("*").alias("new_users"))
+    withdrawn = terms(-F.col("is_known").cast("int"), "likes_before", "views_before")
+    signed = updated.select(*_ARM, each_row(_ARM_SUMS, [terms(F.lit(1), "likes", "views"), withdrawn]))
+    return signed.groupBy(*_ARM).agg(*[F.sum(name).alias(name) for name in _ARM_SUMS])
 
 
-def _arm_figures(units: DataFrame) -> DataFrame:
-    return units.groupBy("experiment_id", "exp_group").agg(
-        F.count("*").alias("users"),
-        total("likes"),
-        total("views"),
-        F.try_divide(F.sum("likes"), F.sum("views")).alias("pooled_ctr"),
-        F.count("ctr").alias("viewers"),
-        F.avg("ctr").alias("mean_ctr"),
-        F.var_samp("ctr").alias("var_ctr"),
+def _arm_figures(sums: DataFrame) -> DataFrame:
+    viewers, rates, squares = F.col("viewers"), F.col("rates").cast("double"), F.col("squared_rates").cast("double")
+    variance = F.when(viewers > 1, F.greatest(squares - rates * rates / viewers, F.lit(0.0)) / (viewers - 1))
+    return sums.select(
+        *_ARM,
+        "users",
+        "likes",
+        "views",
+        F.try_divide("likes", "views").alias("pooled_ctr"),
+        "viewers",
+        F.try_divide(rates, viewers).alias("mean_ctr"),
+        variance.alias("var_ctr"),
     )

@@ -1,6 +1,7 @@
 """The streaming jobs across several batches, stops and replays."""
 
-from datetime import datetime
+import time
+from datetime import datetime, timedelta
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -13,6 +14,8 @@ from feedscope.sources.tables import PartitionedTable
 from feedscope.streaming.alerts import stream_alerts
 from feedscope.streaming.closing import send_heartbeat
 from feedscope.streaming.daily import stream_daily_slices, stream_dau_by_product
+from feedscope.streaming.live_table import LateDeliveryError
+from feedscope.streaming.outages import stream_slot_outages
 from feedscope.streaming.slots import stream_approx_users, stream_feed_slots, stream_message_slots
 from feedscope.streaming.users import stream_experiment_monitor, stream_new_users
 from tests.awkward_tables import EXPERIMENTS, write_awkward_tables
@@ -22,6 +25,7 @@ from tests.support import (
     deliver,
     duckdb_over,
     files_in,
+    like,
     message,
     stop_at,
     tuples,
@@ -39,13 +43,30 @@ def catch_up(spark, tmp_path):
     return lambda job, **options: job(AppData(spark, str(tmp_path)), str(tmp_path / "job"), **options).wait()
 
 
+@pytest.fixture
+def opened(monkeypatch, tmp_path) -> list[str]:
+    """The folders below the job's that are opened for reading."""
+    found, original = [], PartitionedTable._open
+
+    def recording(table, paths):
+        found.extend(path.removeprefix(f"{tmp_path}/job/") for path in paths if not path.endswith("/table"))
+        return original(table, paths)
+
+    monkeypatch.setattr(PartitionedTable, "_open", recording)
+    return found
+
+
+def deliver_part(tmp_path, whole, part: int) -> None:
+    arrived = (pc.field("loaded_at") > CUTS[part]) & (pc.field("loaded_at") <= CUTS[part + 1])
+    for log in ("feed_actions", "message_actions"):
+        deliver(tmp_path, log, pq.read_table(f"{whole}/{log}.parquet").filter(arrived))
+
+
 def run_in_three_deliveries(spark, tmp_path, catch_up, job):
     """Deliver awkward logs in order of arrival. The job is restarted for each part, and fails once after a write."""
     whole = write_awkward_tables(tmp_path / "whole", seed=2)
-    for part, (since, until) in enumerate(zip(CUTS, CUTS[1:])):
-        for log in ("feed_actions", "message_actions"):
-            arrived = (pc.field("loaded_at") > since) & (pc.field("loaded_at") <= until)
-            deliver(tmp_path, log, pq.read_table(f"{whole}/{log}.parquet").filter(arrived))
+    for part in range(3):
+        deliver_part(tmp_path, whole, part)
         if part == 1:
             crash = stop_at(PartitionedTable, "overwrite", after=True)
             with crash, pytest.raises(StreamingQueryException, match="Stopped"):
@@ -128,18 +149,117 @@ def test_a_late_row_withdraws_a_new_user_and_other_days_stay_untouched(tmp_path,
     assert files_in(tmp_path / "job/table/dt=2022-11-06") == untouched
 
 
-def test_a_limit_on_lateness_bounds_the_state(spark, tmp_path):
-    data = AppData(spark, write_tables(tmp_path))
-    on_time = [view(user, datetime(2022, 11, day)) for day in range(1, 21) for user in range(5)]
-    from_the_future = view(7, "2023-01-01", loaded_at="2022-11-20")
-    late = [view(user, datetime(2022, 11, day), loaded_at="2022-11-21") for day in (18, 19) for user in (0, 9)]
-    for rows in ([*on_time, from_the_future], late):
-        deliver(tmp_path, "feed_actions", rows)
-        live = stream_dau_by_product(data, str(tmp_path / "job"), max_days_late=2)
-        table = live.wait()
-    assert [users for _, users in tuples(table, "dt", "only_feed")] == [5] * 18 + [6, 5]
-    keys = spark.read.format("statestore").option("operatorId", 1).load(str(tmp_path / "job/checkpoint"))
-    assert min(tuples(keys, "key.dt")) == (at("2022-11-17").date(),)
+@pytest.mark.parametrize("job", [stream_feed_slots, stream_alerts])
+@pytest.mark.parametrize("heartbeat_first", [True, False])
+def test_a_heartbeat_does_not_overtake_a_backlog(spark, tmp_path, catch_up, job, heartbeat_first):
+    whole = write_awkward_tables(tmp_path / "whole", seed=3)
+    for part in range(3):
+        deliver_part(tmp_path, whole, part)
+    if not heartbeat_first:
+        catch_up(job, max_files=1)
+    send_heartbeat(spark, str(tmp_path / "job"))
+    assert_matches_sql(catch_up(job, max_files=1).drop("message", "dt", "batch"), job.__name__, whole)
+
+
+def test_a_running_job_holds_a_heartbeat_until_it_has_caught_up(spark, tmp_path):
+    data, folder = AppData(spark, write_tables(tmp_path)), str(tmp_path / "job")
+    live = stream_feed_slots(data, folder, ["os"], every="100 milliseconds", max_files=1)
+    try:
+        for day in range(1, 5):
+            deliver(tmp_path, "feed_actions", [view(1, datetime(2022, 11, day))])
+            time.sleep(0.02)
+        send_heartbeat(spark, folder)
+        deadline = time.monotonic() + 120
+        while len(live.table.parts()) < 4 and time.monotonic() < deadline:
+            live.query.processAllAvailable()
+        live.query.processAllAvailable()
+        assert tuples(live.table.read(), "views") == [(1,)] * 4
+    finally:
+        live.query.stop()
+
+
+def test_a_timely_row_that_is_delivered_after_its_slot_closed_is_an_error(spark, tmp_path, catch_up):
+    send_heartbeat(spark, str(tmp_path / "job"), at("2022-11-02"))
+    catch_up(stream_feed_slots)
+    deliver(tmp_path, "feed_actions", [view(1, "2022-11-01 10:00")])
+    with pytest.raises(LateDeliveryError):
+        catch_up(stream_feed_slots)
+
+
+@pytest.mark.parametrize(
+    ("job", "counter"),
+    [
+        (stream_dau_by_product, "feed_message"),
+        (stream_daily_slices, "messages_sent"),
+        (stream_message_slots, "num_messages"),
+        (stream_approx_users, "active_users"),
+        (stream_new_users, "new_users"),
+    ],
+)
+def test_a_row_60_days_late_counts_and_only_its_date_is_read_and_written(tmp_path, catch_up, opened, job, counter):
+    def table_after(visits: dict[int, str], loaded_at: str | None = None) -> set[tuple]:
+        deliver(tmp_path, "feed_actions", [view(user, day, loaded_at=loaded_at) for user, day in visits.items()])
+        deliver(tmp_path, "message_actions", [message(u, 9, day, loaded_at=loaded_at) for u, day in visits.items()])
+        table = catch_up(job)
+        return {(str(day), count) for day, count in tuples(table, table.columns[0], counter)}
+
+    assert table_after({1: "2022-11-01", 2: "2022-12-30"}) == {("2022-11-01", 1), ("2022-12-30", 1)}
+    before = files_in(tmp_path / "job")
+    opened.clear()
+    assert table_after({3: "2022-11-01"}, loaded_at="2022-12-31") == {("2022-11-01", 2), ("2022-12-30", 1)}
+    assert set(opened) == {"cells/dt=2022-11-01"}
+    assert all("=2022-11-01/" in name for name in files_in(tmp_path / "job") ^ before)
+
+
+def test_the_monitor_withdraws_a_users_old_rate_and_emits_no_other_user(spark, tmp_path):
+    week = (1, at("2022-11-02").date(), at("2022-11-08").date(), 1, 2, 10)
+    rows = [view(user, "2022-11-03") for user in range(4)] + [like(0, "2022-11-03")]
+    data = AppData(spark, write_tables(tmp_path, feed_actions=rows, experiments=[week]))
+    stream_experiment_monitor(data, str(tmp_path / "job")).wait()
+    deliver(tmp_path, "feed_actions", [view(0, "2022-11-04")])
+    live = stream_experiment_monitor(data, str(tmp_path / "job"))
+    # The rates are now 0.5, 0, 0 and 0.
+    assert tuples(live.wait()) == [(1, 1, 4, 1, 5, 0.2, 4, 0.125, 0.0625)]
+    assert [operator.numRowsUpdated for operator in live.query.lastProgress.stateOperators] == [1]
+
+
+def test_a_check_opens_only_the_recent_history_of_its_own_time_of_day(spark, tmp_path, catch_up, opened):
+    def opened_by_check(slot: str, *late: dict) -> list[str]:
+        deliver(tmp_path, "feed_actions", [*late, view(1, slot)])
+        send_heartbeat(spark, str(tmp_path / "job"), at(slot) + timedelta(minutes=25))
+        opened.clear()
+        catch_up(stream_alerts, dimensions=["os"])
+        return sorted(opened)
+
+    assert opened_by_check("2022-09-01 12:00") == opened_by_check("2022-11-01 12:00") == []
+    assert opened_by_check("2022-11-02 09:00") == []
+    assert opened_by_check("2022-11-02 12:00") == ["history/slot=48/until=2022-11-01"]
+    assert opened_by_check("2022-11-03 12:00", view(2, "2022-11-02 12:01", loaded_at="2022-11-03 11:00")) == [
+        "history/slot=48/until=2022-11-01",
+        "history/slot=48/until=2022-11-02",
+        "visitors/slot=48/until=2022-11-02",
+    ]
+
+
+def test_a_silent_log_is_reported_while_the_other_goes_on_and_a_late_row_withdraws_nothing(tmp_path, catch_up):
+    deliver(tmp_path, "message_actions", [message(1, 2, datetime(2022, 11, day, 12)) for day in (1, 2, 3, 4, 5, 5, 5)])
+    deliver(tmp_path, "feed_actions", [view(1, "2022-11-06 12:20")])
+    assert catch_up(stream_slot_outages).count() == 0
+    deliver(tmp_path, "feed_actions", [view(1, "2022-11-06 12:20:00.000001")])
+    with stop_at(PartitionedTable, "overwrite", after=True), pytest.raises(StreamingQueryException, match="Stopped"):
+        catch_up(stream_slot_outages)
+    outage = [("message", "iOS", at("2022-11-06 12:00"), 5, 1.0, True)]
+    assert tuples(catch_up(stream_slot_outages).drop("dt", "batch")) == outage
+    deliver(tmp_path, "message_actions", [message(1, 2, "2022-11-06 12:00", loaded_at="2022-11-06 13:00")])
+    assert tuples(catch_up(stream_slot_outages).drop("dt", "batch")) == outage
+
+
+def test_outages_do_not_depend_on_a_limit_on_files(sample_data, tmp_path, catch_up):
+    for part in range(3):
+        deliver_part(tmp_path, sample_data / "sf0.01", part)
+    found = catch_up(stream_slot_outages, max_files=1).drop("dt", "batch")
+    assert found.count() > 0
+    assert_matches_sql(found, "stream_slot_outages", sample_data / "sf0.01")
 
 
 def test_a_log_stored_by_date_streams_one_file_at_a_time(spark, tmp_path):

@@ -13,9 +13,9 @@ def within(log: DataFrame, period: Period | None) -> DataFrame:
     return log if period is None else log.where(period.holds())
 
 
-def store_by_date(rows: DataFrame, target: str, period: Period | None, summaries: bool = False) -> DataFrame:
+def store_by_date(rows: DataFrame, target: str, period: Period | None, **layout) -> DataFrame:
     """Replace the period's dates in the target, or without one the dates that have rows. Returns the whole target."""
-    table = PartitionedTable.like(rows, target, "dt", summaries=summaries)
+    table = PartitionedTable.like(rows, target, "dt", **layout)
     if period is None:
         table.overwrite(rows)
     else:

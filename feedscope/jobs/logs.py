@@ -8,14 +8,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.functions.times import Period, moment
+from feedscope.functions.times import Period
 from feedscope.jobs.by_date import store_by_date, within
 from feedscope.operators.loading.export_lines import FIELDS, LAYOUTS, OK, parse_export_lines
 from feedscope.operators.loading.quality import feed_control_totals
 from feedscope.operators.loading.users import latest_user_attributes
 from feedscope.operators.reshape import stack
 from feedscope.session import materialize
-from feedscope.sources.app_data import AppData
+from feedscope.sources.app_data import LOG_ORDER, AppData
 from feedscope.sources.results import save_table
 from feedscope.sources.run_log import Run, RunLog
 from feedscope.sources.tables import PartitionedTable
@@ -24,9 +24,9 @@ from feedscope.sources.tables import PartitionedTable
 def load_feed_log(data: AppData, target: str, period: Period | None = None) -> DataFrame:
     """Copy the raw feed log into a table stored by date, and return that table's control totals.
 
-    Jobs that are pointed at the copy read only the dates they need.
+    Jobs that are pointed at the copy read only the dates, slots and arrivals they need.
     """
-    return feed_control_totals(store_by_date(within(data.feed, period), target, period))
+    return feed_control_totals(store_by_date(within(data.feed, period), target, period, sorted_by=LOG_ORDER))
 
 
 def append_messages(data: AppData, folder: str, loaded_until: datetime | None = None) -> None:
@@ -92,11 +92,12 @@ def _next_run(last: Run, loaded_until: datetime | None, *logs: DataFrame) -> Run
 
 
 def _between(last: Run, run: Run) -> Column:
-    return last.arrived_since() & (F.col("loaded_at") <= moment(run.loaded_until))
+    return last.arrived_since() & run.arrived_by()
 
 
 def _message_table(data: AppData, folder: str) -> PartitionedTable:
-    return PartitionedTable.like(data.messages.withColumn("run_no", F.lit(0)), f"{folder}/messages", "run_no", "dt")
+    rows = data.messages.withColumn("run_no", F.lit(0))
+    return PartitionedTable.like(rows, f"{folder}/messages", "run_no", "dt", sorted_by=LOG_ORDER)
 
 
 def _user_copy(run: Run) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions.measures import count_likes, count_views, ctr, total
-from feedscope.functions.times import DAY, SLOT, WEEK_DAYS, Period, last_complete_slot, slot_start
+from feedscope.functions.times import DAY, SLOT_MINUTES, Period, last_complete_slot, slot_of_day, slot_start
 from feedscope.operators.reshape import both_logs, by_dimension, from_feed
 
 ALERT_DIMENSIONS = ("os", "gender")
@@ -25,10 +25,10 @@ def in_history(now: datetime, same_weekday: bool = False) -> Column:
     """Whether a log row has the time of day of the last complete slot, on one of the 31 dates ending today."""
     target = last_complete_slot(now)
     dates = Period(now.date() - HISTORY_DAYS * DAY, target.date())
-    # Ranges of time, unlike the hour and minute of each row, are cheap to test and are handed to the source.
-    starts = [target - age * DAY for age in range(0, dates.days, WEEK_DAYS if same_weekday else 1)]
-    ranges = [f"time >= TIMESTAMP_NTZ '{start}' AND time < TIMESTAMP_NTZ '{start + SLOT}'" for start in starts]
-    return dates.holds() & F.expr(" OR ".join(ranges))
+    number = (target.hour * 60 + target.minute) // SLOT_MINUTES
+    # Files that were stored without the slot's number have null there, and cannot be skipped.
+    in_slot = (slot_of_day() == number) & ((F.col("slot_no") == number) | F.isnull("slot_no"))
+    return dates.holds() & in_slot & (F.weekday("dt") == target.weekday() if same_weekday else F.lit(True))
 
 
 def in_slices(events: DataFrame, dimensions: Sequence[str]) -> DataFrame:

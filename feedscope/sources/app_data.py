@@ -1,7 +1,8 @@
 """The app's tables, checked against their schemas, as batches or as streams.
 
-Both logs come with one more column, `dt`, the date of `time`. Operators filter on `dt` alone: on a log
-stored by date that prunes partitions, and on a raw log Spark turns it into a range on `time`.
+Both logs come with the `INDEX_COLUMNS`, by which operators filter. A raw log derives them from its times. A stored log
+holds them, so that Spark skips the folders of other dates and the row groups of other slots and earlier arrivals,
+which it cannot do by zoneless timestamps.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedscope.functions.times import slot_of_day
 from feedscope.sources import folders, schemas
 
 CATALOG_PREFIX = "table:"
@@ -25,6 +27,11 @@ TABLE_PROPERTIES = ("feed", "messages", "export_lines", "stored_slices", "experi
 # The messenger writes its receiver column under this spelling.
 SOURCE_RECEIVER_COLUMN = "reciever_id"
 
+# The date of `time`, the date of `loaded_at`, and the quarter hour of `time` within its date. A stored log is
+# partitioned by the first and sorted by the others.
+INDEX_COLUMNS = {"dt": "date", "loaded_on": "date", "slot_no": "int"}
+LOG_ORDER = ("loaded_on", "slot_no")
+
 
 def as_feed(rows: DataFrame) -> DataFrame:
     """Check any DataFrame against the feed schema and return it in the form that operators take."""
@@ -42,8 +49,9 @@ def as_messages(rows: DataFrame) -> DataFrame:
 
 def _as_log(rows: DataFrame, schema: StructType, name: str) -> DataFrame:
     schemas.check_schema(rows, schema, name)
-    stored_by_date = ("dt", "date") in rows.dtypes
-    return rows.select(*schema.names, "dt" if stored_by_date else F.col("time").cast("date").alias("dt"))
+    derived = {"dt": F.col("time").cast("date"), "loaded_on": F.col("loaded_at").cast("date"), "slot_no": slot_of_day()}
+    missing = {name: derived[name] for name, kind in INDEX_COLUMNS.items() if (name, kind) not in rows.dtypes}
+    return rows.withColumns(missing).select(*schema.names, *INDEX_COLUMNS)
 
 
 @dataclass(frozen=True)

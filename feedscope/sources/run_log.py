@@ -27,8 +27,16 @@ class Run:
         return self.loaded_until is not None and loaded_until <= self.loaded_until
 
     def arrived_since(self) -> Column:
-        """Whether a log row was loaded too late for this run."""
-        return F.lit(True) if self.loaded_until is None else F.col("loaded_at") > moment(self.loaded_until)
+        """Whether a log row was loaded too late for this run. The date lets a stored log skip earlier arrivals."""
+        if self.loaded_until is None:
+            return F.lit(True)
+        by_date = F.isnull("loaded_on") | (F.col("loaded_on") >= self.loaded_until.date())
+        return by_date & (F.col("loaded_at") > moment(self.loaded_until))
+
+    def arrived_by(self) -> Column:
+        """Whether a log row was loaded in time for this run, which is not run 0."""
+        by_date = F.isnull("loaded_on") | (F.col("loaded_on") <= self.loaded_until.date())
+        return by_date & (F.col("loaded_at") <= moment(self.loaded_until))
 
     def followed_by(self, loaded_until: datetime) -> Run:
         return Run(self.run_no + 1, loaded_until)

@@ -1,26 +1,48 @@
-"""A user's active dates as the bits of one long, which Spark aggregates as cheaply as a count."""
+"""A user's active dates as the bits of a few longs, which Spark aggregates as cheaply as counts."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedscope.functions.times import Period
 
-MAX_DAYS = 63
+_DAYS_PER_BLOCK = 63
 
 
 def attendance(period: Period, where: Column | None = None) -> Column:
-    """Aggregate rows of the period to a long whose bit n is set if one is dated n days before the period's last."""
-    if period.days > MAX_DAYS:
-        raise ValueError(f"Attendance covers at most {MAX_DAYS} days, not {period.days}.")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.datediff(F.lit(period.last), "dt"))
-    return F.bit_or(bit if where is None else F.when(where, bit).otherwise(0))
+    """Aggregate rows of the period to an array of longs, of 63 bits each.
+
+    Bit n, counted through all of them, is set if a row is dated n days before the period's last.
+    """
+    age = F.datediff(F.lit(period.last), "dt")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), age % _DAYS_PER_BLOCK)
+    counts = F.lit(True) if where is None else where
+    in_block = [age.between(first, first + _DAYS_PER_BLOCK - 1) for first in range(0, period.days, _DAYS_PER_BLOCK)]
+    return F.array(*[F.bit_or(F.when(counts & inside, bit).otherwise(0)) for inside in in_block])
+
+
+def joint_attendance(blocks: Column, period: Period) -> Column:
+    """Aggregate attendances of the period to the dates that are in any of them."""
+    return F.array(*[F.bit_or(blocks[block]) for block in range(math.ceil(period.days / _DAYS_PER_BLOCK))])
+
+
+def days_attended(blocks: Column, period: Period) -> Column:
+    return sum(F.bit_count(blocks[block]) for block in range(math.ceil(period.days / _DAYS_PER_BLOCK)))
+
+
+def last_days(blocks: Column, days: int, skip: int = 0) -> Column:
+    """The few weeks of an attendance that end `skip` days before it does, as the lowest `days` bits of one long."""
+    block, offset = divmod(skip, _DAYS_PER_BLOCK)
+    from_next = F.shiftleft(F.zeroifnull(F.get(blocks, block + 1)), _DAYS_PER_BLOCK - offset)
+    return newest(F.shiftright(blocks[block], offset).bitwiseOR(from_next), days)
 
 
-def last_days(bits: Column | str, days: int, skip: int = 0) -> Column:
-    """The attendance of the last `days` dates, as it stood `skip` days earlier."""
-    return F.shiftright(bits, skip).bitwiseAND(2**days - 1)
+def newest(bits: Column, days: int) -> Column:
+    """The last `days` dates of `last_days`."""
+    return bits.bitwiseAND(2**days - 1)
 
 
 def days_since_last_visit(bits: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.functions.attendance import attendance, days_from_first_visit, days_since_last_visit, last_days
+from feedscope.functions.attendance import attendance, days_from_first_visit, days_since_last_visit, last_days, newest
 from feedscope.functions.measures import channel, total
 from feedscope.functions.times import WEEK_DAYS, Period
 from feedscope.operators.reshape import each_row, small_table
@@ -63,7 +63,8 @@ def churn_scores(feed: DataFrame, as_of: date, model: DataFrame) -> DataFrame:
     log_odds = sum(terms[term] * weight for term, weight in sorted(model.select("term", "weight").collect()))
     return (
         _attendance(feed, Period.before(as_of, _LOOKBACK_DAYS))
-        .withColumn("active_days", F.bit_count(last_days("days", WEEK_DAYS)))
+        .withColumns({name: last_days(F.col(name), _LOOKBACK_DAYS) for name in ("days", "ads_days")})
+        .withColumn("active_days", F.bit_count(newest(F.col("days"), WEEK_DAYS)))
         .where("active_days > 0")
         .select("user_id", "active_days", (1 / (1 + F.exp(-log_odds))).alias("gone_probability"))
     )
@@ -84,16 +85,16 @@ def _past_weeks(feed: DataFrame, as_of: date, weeks: int) -> DataFrame:
         raise ValueError("Train on at least one week.")
     snapshots = [
         (
-            last_days("days", _LOOKBACK_DAYS, skip=days_ago),
-            last_days("ads_days", _LOOKBACK_DAYS, skip=days_ago),
-            (last_days("days", WEEK_DAYS, skip=days_ago - WEEK_DAYS) == 0).cast("double"),
+            last_days(F.col("days"), _LOOKBACK_DAYS, skip=days_ago),
+            last_days(F.col("ads_days"), _LOOKBACK_DAYS, skip=days_ago),
+            (last_days(F.col("days"), WEEK_DAYS, skip=days_ago - WEEK_DAYS) == 0).cast("double"),
         )
         for days_ago in range(WEEK_DAYS, weeks * WEEK_DAYS + 1, WEEK_DAYS)
     ]
     return (
         _attendance(feed, Period.before(as_of, _LOOKBACK_DAYS + weeks * WEEK_DAYS))
         .select(each_row(["days", "ads_days", "gone"], snapshots))
-        .where(last_days("days", WEEK_DAYS) != 0)
+        .where(newest(F.col("days"), WEEK_DAYS) != 0)
     )
 
 
@@ -102,7 +103,7 @@ def _features() -> dict[str, Column]:
     visits, tenure, days_away = F.bit_count(days), days_from_first_visit(days), days_since_last_visit(days)
     from_ads = (F.col("ads_days") != 0).cast("double")
     return {
-        "log_recent_visits": F.log(F.bit_count(last_days(days, WEEK_DAYS))),
+        "log_recent_visits": F.log(F.bit_count(newest(days, WEEK_DAYS))),
         "log_visits": F.log(visits),
         "log_tenure": F.log(tenure),
         "days_away": days_away.cast("double"),

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.functions.attendance import attendance
+from feedscope.functions.attendance import attendance, days_attended, joint_attendance, last_days
 from feedscope.functions.measures import total
 from feedscope.functions.times import Period
 from feedscope.operators.joins import lookup
@@ -30,8 +30,9 @@ def audience_drop(
     baseline_days: int = BASELINE_DAYS,
 ) -> DataFrame:
     """Rank each dimension's segments by the users they lost on `day` against the mean of the days before."""
+    period = _with_baseline(day, baseline_days)
     segments = materialize(
-        _segment_users(_attendance(feed, day, dimensions, baseline_days), dimensions).withColumn(
+        _segment_users(_attendance(feed, period, dimensions), period, dimensions).withColumn(
             "lost_visits", F.col("baseline_visits") - baseline_days * F.col("day_users")
         )
     )
@@ -59,14 +60,15 @@ def drop_drilldown(
     `excess_loss` is the users that a segment would have kept, had it fared like the one around it, less
     those it did keep. Each step is one aggregation whose single best row decides the next.
     """
-    rows = materialize(_attendance(feed, day, dimensions, baseline_days))
-    parent = _count_users(rows, []).first()
+    period = _with_baseline(day, baseline_days)
+    rows = materialize(_attendance(feed, period, dimensions))
+    parent = _count_users(rows, period, []).first()
     unused, steps = list(dimensions), []
     while unused and parent.baseline_visits:
         # Scaled by the parent's baseline, excess losses are whole numbers and compare exactly.
         visits, users = (F.col(name).cast("decimal(19, 0)") for name in ("baseline_visits", "day_users"))
         best = (
-            _segment_users(rows, unused)
+            _segment_users(rows, period, unused)
             .withColumn("excess", visits * parent.day_users - users * parent.baseline_visits)
             .where(F.isnotnull("dimension_value") & (F.col("excess") > 0))
             .orderBy(F.desc("excess"), "dimension", "dimension_value")
@@ -82,22 +84,27 @@ def drop_drilldown(
     return small_table(feed.sparkSession, steps, _STEPS)
 
 
-def _attendance(feed: DataFrame, day: date, dimensions: Sequence[str], baseline_days: int) -> DataFrame:
-    """Per user and combination of attributes, the `days` on which it was seen: bit 0 is `day` itself."""
-    period = Period(Period.before(day, baseline_days).first, day)
+def _with_baseline(day: date, baseline_days: int) -> Period:
+    return Period(Period.before(day, baseline_days).first, day)
+
+
+def _attendance(feed: DataFrame, period: Period, dimensions: Sequence[str]) -> DataFrame:
+    """Per user and combination of attributes, the `days` on which it was seen."""
     return feed.where(period.holds()).groupBy("user_id", *dimensions).agg(attendance(period).alias("days"))
 
 
-def _segment_users(visitors: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    return _count_users(by_dimension(visitors, dimensions, ["user_id", "days"]), ["dimension", "dimension_value"])
+def _segment_users(visitors: DataFrame, period: Period, dimensions: Sequence[str]) -> DataFrame:
+    members = by_dimension(visitors, dimensions, ["user_id", "days"])
+    return _count_users(members, period, ["dimension", "dimension_value"])
 
 
-def _count_users(visitors: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Distinct users on the day, and `baseline_visits`, the sum of the distinct users of each day before."""
-    days = F.bit_or("days")
+def _count_users(visitors: DataFrame, period: Period, by: Sequence[str]) -> DataFrame:
+    """Distinct users on the period's last day, and `baseline_visits`, the sum of those of each day before."""
+    days = joint_attendance(F.col("days"), period)
+    on_the_day = last_days(days, 1)
     return (
         visitors.groupBy(*by, "user_id")
-        .agg(days.bitwiseAND(1).alias("day_users"), F.bit_count(F.shiftright(days, 1)).alias("baseline_visits"))
+        .agg(on_the_day.alias("day_users"), (days_attended(days, period) - on_the_day).alias("baseline_visits"))
         .groupBy(*by)
         .agg(total("day_users"), total("baseline_visits"))
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.functions.attendance import attendance
+from feedscope.functions.attendance import attendance, days_attended
 from feedscope.functions.measures import count_likes, count_views, ctr, total
 from feedscope.functions.times import Period
 from feedscope.operators.experiments.units import Pair, experiment_rows
@@ -29,7 +29,7 @@ def unit_profiles(
     """Samples of the click-through rate of the units with views, with their `CATEGORIES` and `NUMBERS`."""
     coarse = {
         "age": F.when(F.col("age").between(*_PLAUSIBLE_AGES), F.col("age")),
-        "earlier_ctr": F.when(F.col("earlier_ctr") <= 1, F.ceil(F.col("earlier_ctr") * _RATE_STEPS) / _RATE_STEPS),
+        "earlier_ctr": _rounded_up_rate(F.col("earlier_ctr")),
         **{name: _rounded_up_to_one_digit(F.zeroifnull(name)) for name in EARLIER_COUNTS},
     }
     earlier = _behaviour(feed, messages, Period.before(period.first, earlier_days))
@@ -58,7 +58,7 @@ def _behaviour(feed: DataFrame, messages: DataFrame, period: Period) -> DataFram
         .where(period.holds())
         .groupBy("user_id")
         .agg(
-            F.bit_count(attendance(period, where=from_feed())).alias("earlier_active_days"),
+            days_attended(attendance(period, where=from_feed()), period).alias("earlier_active_days"),
             count_views().alias("earlier_views"),
             F.count_if("is_sender").alias("earlier_messages_sent"),
             F.count_if(~F.col("is_sender")).alias("earlier_messages_received"),
@@ -67,6 +67,11 @@ def _behaviour(feed: DataFrame, messages: DataFrame, period: Period) -> DataFram
     )
 
 
+def _rounded_up_rate(rate: Column) -> Column:
+    """Likes without views can take a rate above 1, where the steps grow with it."""
+    return F.when(rate <= 1, F.ceil(rate * _RATE_STEPS) / _RATE_STEPS).otherwise(_rounded_up_to_one_digit(F.ceil(rate)))
+
+
 def _rounded_up_to_one_digit(count: Column) -> Column:
     unit = F.pow(10, F.length(count.cast("string")) - 1)
     return F.ceil(count / unit) * unit

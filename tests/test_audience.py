@@ -5,6 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from feedscope.functions.attendance import attendance, days_attended, last_days
+from feedscope.functions.times import Period
 from feedscope.jobs.churn import score_churn, train_churn_model
 from feedscope.operators.audience import churn, cohorts, contacts, drops, lifecycle
 from feedscope.plans.audience.queries import churn_scores
@@ -100,3 +102,12 @@ def test_without_anyone_who_left_all_users_get_one_low_score(spark):
     feed = feed_of(spark, [view(user, day) for user in range(8) for day in ("2022-11-01", "2022-11-08")])
     scores = churn.churn_scores(feed, WEEK_START, churn.fit_churn_model(feed, WEEK_START))
     assert tuples(scores, "gone_probability") == [(pytest.approx(0.1),)] * 8
+
+
+def test_attendance_reaches_back_any_number_of_days(spark):
+    period, ages = Period.ending(WEEK_START, 200), random.Random(1).sample(range(200), 90)
+    feed = feed_of(spark, [view(1, str(WEEK_START - timedelta(days=age))) for age in ages])
+    days, skips = attendance(period), [0, 35, 36, 62, 63, 120, 172]
+    found = feed.agg(days_attended(days, period), *[last_days(days, 28, skip) for skip in skips]).first()
+    assert list(found) == [90, *[sum(1 << age - skip for age in ages if skip <= age < skip + 28) for skip in skips]]
+    assert churn.fit_churn_model(feed, WEEK_START, training_weeks=12).count() > 0

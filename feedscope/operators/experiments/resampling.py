@@ -161,5 +161,7 @@ def _replicate_totals(cells: DataFrame, replicates: int, seed: int) -> DataFrame
             keys = {"exp_group": np.full(replicates, arm, dtype=np.int32), "replicate": np.arange(replicates)}
             yield pa.record_batch({**keys, "likes": likes, "views": views})
 
-    ordered = cells.select("exp_group", "likes", "views", "users")
-    return ordered.mapInArrow(redraw, "exp_group int, replicate bigint, likes bigint, views bigint")
+    # The cells are few bytes but many draws, so adaptive execution would merge them into one task.
+    key = ["exp_group", "likes", "views"]
+    spread = cells.select(*key, "users").repartition(cells.sparkSession.sparkContext.defaultParallelism, *key)
+    return spread.mapInArrow(redraw, "exp_group int, replicate bigint, likes bigint, views bigint")

@@ -68,15 +68,16 @@ def discover_subgroups(
     depth: int = 2,
     min_units: int = 5,
     min_share: float = 0.05,
-    min_z: float = 2.0,
+    split_alpha: float = 0.05,
     alpha: float = 0.05,
     seed: int = 0,
 ) -> DataFrame:
     """One row per subgroup of the tree, from all users down to its leaves, with its rule and held-out effect.
 
-    A subgroup is split where the effects on the two sides differ most clearly, if by `min_z` standard errors
-    or more, and if each side keeps `min_units` per arm and `min_share` of the subgroup. `verdict` is 'helped'
-    or 'hurt' if the held-out p-value is below `alpha`, divided by the number of subgroups, and else 'unclear'.
+    A subgroup is split where the effects on the two sides differ most clearly, if each side keeps `min_units` per arm
+    and `min_share` of the subgroup. The best of many candidates looks good even in noise, so the chance that any of
+    them would do as well (Šidák, 1967) must be at most `split_alpha`. `verdict` is 'helped' or 'hurt' if the held-out
+    p-value is below `alpha`, divided by the number of subgroups, and else 'unclear'.
     `split_p_value` tests, on the held-out users too, that a subgroup and its sibling respond alike.
     """
     if not 0 <= depth <= 6:
@@ -88,7 +89,8 @@ def discover_subgroups(
     for _ in range(depth):
         candidates = _candidate_splits(_members(profiles.where(searches), level), len(level))
         splits = _best_splits(candidates, min_units, min_share)
-        chosen = {best.node: best for best in splits.where(F.col("z") >= min_z).collect()}
+        by_chance = 1 - F.pow(1 - normal_two_sided(F.col("z")), "candidates")
+        chosen = {best.node: best for best in splits.where(by_chance <= split_alpha).collect()}
         level = [child for parent in level if parent.node in chosen for child in parent.split(chosen[parent.node])]
         tree = [*tree, *level]
         if not level:
@@ -150,7 +152,7 @@ def _candidate_splits(members: DataFrame, nodes: int) -> DataFrame:
 
 
 def _best_splits(candidates: DataFrame, min_units: int, min_share: float) -> DataFrame:
-    """Per node, the allowed split whose two sides' effects lie most standard errors, `z`, apart."""
+    """Per node, the one of its allowed `candidates` whose two sides' effects lie most standard errors, `z`, apart."""
     quarters = [(side, arm) for side in ("passing", "rest") for arm in ("control", "treat")]
     sizes, sums, squares = ([F.col(f"{side}.{figure}_{arm}") for side, arm in quarters] for figure in _POWER_SUMS)
     means = [F.try_divide(summed, size) for summed, size in zip(sums, sizes, strict=True)]
@@ -164,6 +166,6 @@ def _best_splits(candidates: DataFrame, min_units: int, min_share: float) -> Dat
         # Rounded, so that the order of summation cannot decide between equally good splits.
         .withColumn("z", F.round(F.abs(contrast) / error, 6))
         .groupBy("node")
-        .agg(F.max(F.struct("z", *_CONDITION)).alias("best"))
-        .select("node", "best.*")
+        .agg(F.max(F.struct("z", *_CONDITION)).alias("best"), F.count("*").alias("candidates"))
+        .select("node", "best.*", "candidates")
     )

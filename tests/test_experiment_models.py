@@ -8,6 +8,7 @@ import pytest
 from feedscope.functions.times import Period
 from feedscope.jobs.experiments import fit_ctr_mixture
 from feedscope.operators.experiments.mixture import fit_rate_mixture
+from feedscope.operators.experiments.profiles import unit_profiles
 from feedscope.operators.experiments.regression import effect_regression
 from feedscope.operators.experiments.subgroups import discover_subgroups
 from feedscope.operators.experiments.units import Pair
@@ -111,7 +112,7 @@ def experiment_with(spark, lift) -> tuple:
 
 def test_subgroups_recover_a_planted_rule(spark):
     logs = experiment_with(spark, lambda is_young, writes: 0.3 * writes if is_young else -0.15)
-    tree = by_key(discover_subgroups(*logs, WEEK, PAIR, depth=2, min_z=4), "rule")
+    tree = by_key(discover_subgroups(*logs, WEEK, PAIR), "rule")
     assert {rule: row.verdict for rule, row in tree.items() if row.is_leaf} == {
         "age > 30 or unknown": "hurt",
         "age <= 30; earlier_messages_sent <= 0": "unclear",
@@ -123,5 +124,20 @@ def test_subgroups_recover_a_planted_rule(spark):
 
 
 def test_subgroups_found_in_noise_are_not_confirmed(spark):
-    tree = discover_subgroups(*experiment_with(spark, lambda *_: 0), WEEK, PAIR, depth=2, min_z=0)
+    tree = discover_subgroups(*experiment_with(spark, lambda *_: 0), WEEK, PAIR, depth=2, split_alpha=1)
     assert tuples(tree, "verdict") == [("unclear",)] * 7
+
+
+def test_noise_is_not_split_by_default(spark):
+    assert tuples(discover_subgroups(*experiment_with(spark, lambda *_: 0), WEEK, PAIR), "rule") == [("all users",)]
+
+
+def test_the_sample_experiment_has_a_leaf_that_was_helped(spark, sample_data):
+    data = AppData(spark, str(sample_data / "sf0.1"))
+    assert ("helped",) in tuples(discover_subgroups(data.feed, data.messages, WEEK, PAIR).where("is_leaf"), "verdict")
+
+
+def test_profiles_keep_rates_above_one_and_long_histories(spark):
+    rows = [*unit(1, 1, 0, 1), *unit(1, 1, 5, 1, "2022-10-30"), view(1, "2022-07-30")]
+    profiles = unit_profiles(feed_of(spark, rows), messages_of(spark), WEEK, PAIR, earlier_days=100)
+    assert tuples(profiles, "earlier_ctr", "earlier_active_days") == [(3, 2)]

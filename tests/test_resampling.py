@@ -4,6 +4,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedscope.functions.times import Period
 from feedscope.jobs.experiments import aa_test, resample_users
@@ -97,6 +98,20 @@ def test_the_bootstrap_matches_redrawing_users_even_with_a_dominant_one(spark):
     assert tuples(bootstrap_ctr_interval(feed_of(spark, rows[::-1]).repartition(5), WEEK, pairs)) == found
 
 
+def test_the_bootstrap_draws_in_several_tasks_what_it_would_draw_in_one(spark, monkeypatch):
+    feed = feed_of(spark, [*arm(2, random_counts(7, 80)), *arm(3, random_counts(8, 80))])
+    tasks, map_in_arrow = [], type(feed).mapInArrow
+
+    def counting(rows, *arguments):
+        tasks.append(rows.select(F.spark_partition_id()).distinct().count())
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(feed), "mapInArrow", counting)
+    spread = tuples(bootstrap_ctr_interval(feed, WEEK, [PAIR]))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    assert tuples(bootstrap_ctr_interval(feed, WEEK, [PAIR])) == spread and tasks == [4, 1]
+
+
 def test_the_delta_method_agrees_with_the_bootstrap(spark):
     feed = feed_of(spark, [*arm(2, random_counts(5, 300)), *arm(3, random_counts(6, 200)), *NOT_UNITS])
     analytic, redrawn = (method(feed, WEEK, [PAIR]).first() for method in (delta_method_tests, bootstrap_ctr_interval))

@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
-from string import Formatter
 
 from pyspark.sql import DataFrame
 
 from feedscope.sources.app_data import TABLE_PROPERTIES, AppData
 
+_QUOTED_OR_TABLE = re.compile(r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/|\{(\w+)\}""", re.DOTALL)
+
 
 def run_sql(data: AppData, statement: str, values: Mapping[str, object] | None = None) -> DataFrame:
     """Run a statement in which `{feed}`, `{messages}` and so on are the checked tables and `:name` is a value.
 
     Values are bound, not pasted into the text, so they need no quoting and cannot alter the statement.
+    Braces in quotes and comments are left as they are.
     """
-    names = {name for _, name, _, _ in Formatter().parse(statement) if name is not None}
+    names = {name for name in _QUOTED_OR_TABLE.findall(statement) if name}
     if unknown := names.difference(TABLE_PROPERTIES):
         raise ValueError(f"Unknown tables {sorted(unknown)}; there are {', '.join(TABLE_PROPERTIES)}.")
-    return data.spark.sql(statement, args=dict(values or {}), **{name: getattr(data, name) for name in names})
+    # Spark treats the statement as a template only if it is given tables.
+    template = _QUOTED_OR_TABLE.sub(_escaped, statement) if names else statement
+    return data.spark.sql(template, args=dict(values or {}), **{name: getattr(data, name) for name in names})
+
+
+def _escaped(part: re.Match) -> str:
+    return part[0] if part[1] else part[0].replace("{", "{{").replace("}", "}}")

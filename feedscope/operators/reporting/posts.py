@@ -101,11 +101,11 @@ def post_performance(feed: DataFrame) -> DataFrame:
         )
     )
     timed_views = lookup(
-        rows.where(is_view()).select("post_id", "time"),
+        rows.where(is_view()).groupBy("post_id", "time").agg(F.count("*").alias("first_day_views")),
         posts.select("post_id", (F.col("first_time") + F.lit(DAY)).alias("first_day_end")),
         ["post_id"],
         table_rows=posts.count(),
         key_counts=posts.select("post_id", F.col("views").alias("count")),
     )
-    early = timed_views.where("time < first_day_end").groupBy("post_id").agg(F.count("*").alias("first_day_views"))
+    early = timed_views.where("time < first_day_end").groupBy("post_id").agg(total("first_day_views"))
     return posts.select("*", ctr()).join(early, "post_id", "left").fillna(0, subset=["first_day_views"])

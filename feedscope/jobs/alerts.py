@@ -8,9 +8,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.functions.times import Period, last_complete_slot
+from feedscope.functions.times import Period, last_complete_slot, moment
 from feedscope.jobs.by_date import store_by_date, within
-from feedscope.operators.anomalies.alerts import alert_records, anomaly_sweep
+from feedscope.operators.anomalies.alerts import (
+    OwnMetrics,
+    alert_records,
+    anomaly_sweep,
+    rule_alert_records,
+    rule_sweep,
+)
 from feedscope.operators.anomalies.detector import IQR_FACTOR
 from feedscope.operators.anomalies.slots import ALERT_DIMENSIONS, slot_metrics
 from feedscope.sources.app_data import AppData
@@ -29,11 +35,20 @@ def raise_alerts(
 
     The table has one part per checked slot, so a retry replaces its own alerts and no others.
     """
-    run = f"{last_complete_slot(now):%Y-%m-%d_%H%M}"
-    alerts = alert_records(anomaly_sweep(data.feed, data.messages, now, dimensions, factor, same_weekday))
-    table = PartitionedTable.like(alerts.withColumn("run", F.lit(run)), target, "run")
-    table.replace_part(alerts, run)
-    return table.read([run]).drop("run")
+    sweep = anomaly_sweep(data.feed, data.messages, now, dimensions, factor, same_weekday)
+    return _store_run(alert_records(sweep), target, now).read([_run_name(now)]).drop("run")
+
+
+def raise_rule_alerts(
+    data: AppData, alert_rules: DataFrame, target: str, now: datetime, own_metrics: OwnMetrics | None = None
+) -> DataFrame:
+    """Check the last complete quarter hour by every rule and add the alerts to the alert table, which is returned.
+
+    `own_metrics` are watched beside the built-in ones. A retry replaces its own alerts and no others.
+    """
+    alerts = rule_alert_records(rule_sweep(data.feed, data.messages, alert_rules, now, own_metrics))
+    stamped = alerts.select(moment(last_complete_slot(now)).alias("run_slot"), "*")
+    return _store_run(stamped, target, now).read().drop("run")
 
 
 def store_slot_history(
@@ -42,3 +57,13 @@ def store_slot_history(
     """Store both logs' quarter-hourly metrics, sliced by one or several columns together, by date."""
     metrics = slot_metrics(within(data.feed, period), within(data.messages, period), by)
     return store_by_date(metrics.withColumn("dt", F.col("ts").cast("date")), target, period, summaries=True).drop("dt")
+
+
+def _store_run(alerts: DataFrame, target: str, now: datetime) -> PartitionedTable:
+    table = PartitionedTable.like(alerts.withColumn("run", F.lit(_run_name(now))), target, "run")
+    table.replace_part(alerts, _run_name(now))
+    return table
+
+
+def _run_name(now: datetime) -> str:
+    return f"{last_complete_slot(now):%Y-%m-%d_%H%M}"

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedscope.functions.measures import count_likes, count_views, total
 from feedscope.functions.text import decimal_text, signed_percent_text
-from feedscope.functions.times import last_complete_slot, moment
+from feedscope.functions.times import last_complete_slot, moment, slot_start
 from feedscope.operators.anomalies.detector import IQR_FACTOR, judge, newest_points
 from feedscope.operators.anomalies.slots import (
     ALERT_DIMENSIONS,
@@ -21,11 +22,17 @@ from feedscope.operators.anomalies.slots import (
     slot_counts,
 )
 from feedscope.operators.joins import lookup
-from feedscope.operators.reshape import FEED, MESSAGE, both_logs, by_dimension
+from feedscope.operators.reshape import FEED, MESSAGE, both_logs, by_dimension, by_metric, stack
 
 # The log columns that an alert rule may slice by.
 RULE_COLUMNS = ("os", "gender", "source", "city")
 
+# By the name of a log: named aggregates of its rows.
+OwnMetrics = Mapping[str, Sequence[Column]]
+
+# What decides which series a rule watches in its log.
+_FORM = ["same_weekday", *[f"by_{name}" for name in RULE_COLUMNS]]
+
 
 def anomaly_sweep(
     feed: DataFrame,
@@ -45,9 +52,10 @@ def anomaly_sweep(
     return judged.withColumn("is_current", F.col("ts") == moment(last_complete_slot(now)))
 
 
-def alert_message() -> Column:
-    """The sentence that tells people about a judged point."""
-    finding = F.format_string("Metric %s in slice %s: %s is %s", "metric", *SLICE, decimal_text(F.col("value"), 2))
+def alert_message(slice_text: Column | None = None) -> Column:
+    """The sentence that tells people about a judged point, by default in the slice that the `SLICE` columns name."""
+    slice_text = F.concat_ws(": ", *SLICE) if slice_text is None else slice_text
+    finding = F.format_string("Metric %s in slice %s is %s", "metric", slice_text, decimal_text(F.col("value"), 2))
     deviation = F.concat(F.lit("("), signed_percent_text(F.col("deviation")), F.lit(" against the median)"))
     return F.concat_ws(" ", finding, deviation)
 
@@ -59,32 +67,48 @@ def alert_records(sweep: DataFrame) -> DataFrame:
     )
 
 
-def rule_sweep(feed: DataFrame, messages: DataFrame, alert_rules: DataFrame, now: datetime) -> DataFrame:
+def rule_sweep(
+    feed: DataFrame, messages: DataFrame, alert_rules: DataFrame, now: datetime, own_metrics: OwnMetrics | None = None
+) -> DataFrame:
     """Judge the slices of all rules in one pass over the logs. Rules that name an unknown log or column are skipped.
 
-    Rules that differ only in fence width share their series. There are at most 64 ways to form series
-    (2 logs, 16 sets of columns, 2 kinds of history), so the work on the logs does not grow with the rules.
+    `own_metrics` are watched beside the built-in ones. Rules that differ only in fence width share their series.
+    There are at most 64 ways to form series (2 logs, 16 sets of columns, 2 kinds of history), so the work on the logs
+    does not grow with the rules.
     """
-    uses = {f"by_{name}": F.array_contains("slice_columns", name) for name in RULE_COLUMNS}
     known_columns = F.size(F.array_except("slice_columns", F.lit(list(RULE_COLUMNS)))) == 0
-    rules = alert_rules.where(F.col("log_name").isin(FEED, MESSAGE) & known_columns).withColumns(uses)
-    form = ["same_weekday", *uses]
-    forms = rules.select("log_name", *form).distinct()
-
-    events = (
-        both_logs(feed, messages)
-        .where(in_history(now))
-        .join(F.broadcast(forms), "log_name")
-        .where(~F.col("same_weekday") | (F.weekday("dt") == last_complete_slot(now).weekday()))
-        .where(~F.greatest(*[F.col(f"by_{name}") & F.isnull(name) for name in RULE_COLUMNS]))
-        .withColumns({name: F.when(F.col(f"by_{name}"), F.col(name)) for name in RULE_COLUMNS})
-    )
-    series = ["log_name", *form, *RULE_COLUMNS]
-    points = metric_points(slot_counts(events, [*form, *RULE_COLUMNS]), [*series, "ts"])
-    newest = lookup(newest_points(points, [*series, "metric"]), rules.drop("slice_columns"), ["log_name", *form])
-    return judge(newest, F.col("iqr_factor")).select(
-        "rule_id", *RULE_COLUMNS, "metric", "ts", "value", "q25", "q75", "is_anomaly"
+    rules = alert_rules.where(F.col("log_name").isin(FEED, MESSAGE) & known_columns)
+    rules = rules.withColumns({f"by_{name}": F.array_contains("slice_columns", name) for name in RULE_COLUMNS})
+    forms = F.broadcast(rules.select("log_name", *_FORM).distinct())
+
+    def in_series(rows: DataFrame) -> DataFrame:
+        return (
+            rows.join(forms, "log_name")
+            .where(~F.col("same_weekday") | (F.weekday("ts") == last_complete_slot(now).weekday()))
+            .where(~F.greatest(*[F.col(f"by_{name}") & F.isnull(name) for name in RULE_COLUMNS]))
+            .withColumns({name: F.when(F.col(f"by_{name}"), F.col(name)) for name in RULE_COLUMNS})
+        )
+
+    series = ["log_name", *_FORM, *RULE_COLUMNS]
+    events = both_logs(feed, messages).where(in_history(now)).withColumn("ts", slot_start())
+    visits = events.groupBy("log_name", "ts", "user_id", *RULE_COLUMNS).agg(
+        F.count("*").alias("rows"), count_views(), count_likes()
     )
+    counters = [F.count_distinct("user_id").alias("users"), total("rows"), total("views"), total("likes")]
+    points = [metric_points(in_series(visits).groupBy(*series, "ts").agg(*counters), [*series, "ts"])]
+    for log_name, metrics in (own_metrics or {}).items():
+        own = in_series(events.where(F.col("log_name") == log_name)).groupBy(*series, "ts").agg(*metrics)
+        points.append(by_metric(own, [*series, "ts"]).where(F.isnotnull("value")))
+    newest = newest_points(stack(points), [*series, "metric"])
+    judged = judge(lookup(newest, rules.drop("slice_columns"), ["log_name", *_FORM]), F.col("iqr_factor"))
+    return judged.select("rule_id", *RULE_COLUMNS, "metric", "ts", "value", "q25", "q75", "is_anomaly", "deviation", "history")
+
+
+def rule_alert_records(sweep: DataFrame) -> DataFrame:
+    """The anomalies of a `rule_sweep`, each with its history and a message that names all columns of its slice."""
+    parts = F.concat_ws(", ", *[F.concat(F.lit(f"{name}: "), F.col(name).cast("string")) for name in RULE_COLUMNS])
+    message = alert_message(F.when(parts != "", parts).otherwise("all users"))
+    return sweep.where("is_anomaly").drop("q25", "q75", "is_anomaly").withColumn("message", message)
 
 
 def slot_contributors(

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.functions.measures import is_like
-from feedscope.functions.times import Period
+from feedscope.functions.times import SLOT, Period
 from feedscope.jobs import alerts as alert_jobs
 from feedscope.operators.anomalies import alerts, detector, forecast, history
 from feedscope.operators.anomalies.slots import HISTORY_DAYS, SLICE
+from feedscope.operators.reshape import FEED
 from feedscope.plans import study
 from feedscope.session import new_work_folder
 from feedscope.sources.app_data import AppData
@@ -32,7 +33,17 @@ def anomaly_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_rule_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """All configured alert rules, run at once."""
     data = AppData(spark, data_dir)
-    return alerts.rule_sweep(data.feed, data.messages, data.alert_rules, study.EVENING_CHECK)
+    return alerts.rule_sweep(data.feed, data.messages, data.alert_rules, study.EVENING_CHECK).drop("deviation", "history")
+
+
+def rule_alert_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that all rules store in three evening runs and a retry, with the posts seen as a further metric."""
+    data, target = AppData(spark, data_dir), new_work_folder(spark, "rule-alerts")
+    own_metrics = {FEED: [F.count_distinct("post_id").alias("posts_seen")]}
+    for slots_later in (-1, 0, 1, 0):
+        now = study.EVENING_CHECK + slots_later * SLOT
+        stored = alert_jobs.raise_rule_alerts(data, data.alert_rules, target, now, own_metrics)
+    return stored
 
 
 def slot_contributors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from feedscope.jobs import alerts as alert_jobs
 from feedscope.jobs import experiments as experiment_jobs
 from feedscope.jobs import slices as slice_jobs
 from feedscope.operators.anomalies import alerts, forecast, history
-from feedscope.operators.audience import cohorts, contacts, drops, lifecycle
+from feedscope.operators.audience import cohorts, contacts, drops, lifecycle, sessions
 from feedscope.operators.experiments import (
     comparisons,
     pooled,
@@ -29,12 +29,12 @@ from feedscope.operators.experiments import (
     units,
 )
 from feedscope.operators.loading import quality, slices
-from feedscope.operators.reporting import dashboards, kpis, posts, stickiness
+from feedscope.operators.reporting import dashboards, funnel, kpis, posts, stickiness
 from feedscope.session import build_session
 from feedscope.sources.app_data import AppData
 from feedscope.sources.results import save_csv, save_table
 from feedscope.streaming import alerts as live_alerts
-from feedscope.streaming import closing, daily, slots, users
+from feedscope.streaming import closing, daily, outages, slots, users
 from feedscope.streaming.live_table import LiveTable
 
 JOBS = (
@@ -50,9 +50,11 @@ JOBS = (
     reports.feed_report,
     reports.full_report,
     reports.export_top_posts,
+    reports.conversation_report,
     reports.store_feed_dashboard,
     reports.estimate_audience,
     alert_jobs.raise_alerts,
+    alert_jobs.raise_rule_alerts,
     alert_jobs.store_slot_history,
     experiment_jobs.aa_test,
     experiment_jobs.resample_users,
@@ -71,6 +73,7 @@ STREAMS = (
     slots.stream_message_slots,
     slots.stream_approx_users,
     live_alerts.stream_alerts,
+    outages.stream_slot_outages,
     daily.stream_daily_slices,
     daily.stream_dau_by_product,
     users.stream_new_users,
@@ -90,6 +93,7 @@ ANALYSES = (
     posts.top_posts_history,
     posts.frequent_posts,
     posts.post_performance,
+    funnel.view_like_funnel,
     cohorts.retention_by_source,
     cohorts.campaign_effect,
     cohorts.campaign_retention,
@@ -97,6 +101,7 @@ ANALYSES = (
     drops.drop_drilldown,
     lifecycle.audience_lifecycle,
     lifecycle.product_transitions,
+    sessions.user_sessions,
     contacts.message_degrees,
     contacts.contact_components,
     split_checks.pairwise_arm_tests,

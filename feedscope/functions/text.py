@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 DECIMAL_MARK = ","
 
 
-def quotient_text(numerator: Column, denominator: Column, places: int) -> Column:
+def quotient_text(numerator: Column, denominator: Column, places: int, mark: str = DECIMAL_MARK) -> Column:
     """The quotient of two counts, such as '0,21', '0,2' or '1,0'; null if the denominator is 0.
 
     It is rounded half-even in whole numbers, because a double cannot tell 0.215 from its neighbours.
@@ -20,12 +20,17 @@ def quotient_text(numerator: Column, denominator: Column, places: int) -> Column
     digits = floor + (scaled % divisor * 2 + floor % 2 > divisor).cast("long")
     whole = F.call_function("div", digits, F.lit(unit)).cast("string")
     fraction = F.lpad((digits % unit).cast("string"), places, "0")
-    return F.concat(whole, F.lit(DECIMAL_MARK), F.regexp_replace(fraction, r"(?<=\d)0+$", ""))
+    return F.concat(whole, F.lit(mark), _trimmed(fraction))
 
 
-def decimal_text(value: Column, places: int) -> Column:
+def decimal_text(value: Column, places: int, mark: str = DECIMAL_MARK) -> Column:
     """A number with a fixed count of places, such as '118,00'."""
-    return F.translate(F.format_number(value, places), ".,", DECIMAL_MARK)
+    return F.translate(F.format_number(value, places), ".,", mark)
+
+
+def ratio_text(value: Column, places: int, mark: str = DECIMAL_MARK) -> Column:
+    """Like `quotient_text` for a ratio that is already divided. Its shortest decimal form is what gets rounded."""
+    return _trimmed(decimal_text(F.bround(value, places), places, mark))
 
 
 def signed_percent_text(share: Column) -> Column:
@@ -37,3 +42,8 @@ def signed_percent_text(share: Column) -> Column:
 def words(name: Column | str) -> Column:
     """A metric's name with spaces in place of underscores."""
     return F.translate(name, "_", " ")
+
+
+def _trimmed(decimals: Column) -> Column:
+    """Without trailing zeros, down to one place."""
+    return F.regexp_replace(decimals, r"(?<=\d)0+$", "")

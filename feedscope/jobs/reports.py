@@ -2,42 +2,73 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from feedscope.functions.text import DECIMAL_MARK
 from feedscope.functions.times import Period
 from feedscope.jobs.by_date import store_by_date, within
+from feedscope.operators.audience import contacts
+from feedscope.operators.ranking import numbered
 from feedscope.operators.reporting import dashboards, digests, kpis, posts, stickiness
 from feedscope.session import materialize, side_by_side
 from feedscope.sources.app_data import AppData
 from feedscope.sources.results import save_csv, save_table, save_text
 
 
-def feed_report(data: AppData, output: str, report_date: date, days: int = 7) -> DataFrame:
-    """Write the feed's key figures of the last full days, and a digest of the newest."""
+def feed_report(
+    data: AppData, output: str, report_date: date, days: int = 7, decimal_mark: str = DECIMAL_MARK
+) -> DataFrame:
+    """Write the feed's key figures of the last full days in date order, and a digest of the newest."""
     folder = f"{output}/{report_date}"
     figures = materialize(kpis.feed_kpis(within(data.feed, Period.before(report_date, days))))
-    series = save_table(digests.with_feed_digest(figures), folder, "feed_series")
+    series = save_table(digests.with_feed_digest(figures, decimal_mark), folder, "feed_series", order_by=["dt"])
     save_text(series.select("digest").dropna(), folder, "feed_digest")
     return series
 
 
-def full_report(data: AppData, output: str, report_date: date, days: int = kpis.REPORT_DAYS) -> DataFrame:
-    """Write the whole app's key figures of the last full days, a digest of the newest, and the top posts."""
+def full_report(
+    data: AppData, output: str, report_date: date, days: int = kpis.REPORT_DAYS, decimal_mark: str = DECIMAL_MARK
+) -> DataFrame:
+    """Write the whole app's key figures of the last full days in date order, their digest, and the top posts."""
     folder = f"{output}/{report_date}"
-    figures = digests.with_shown_values(kpis.app_kpis(data.feed, data.messages, report_date, days))
+    figures = digests.with_shown_values(kpis.app_kpis(data.feed, data.messages, report_date, days), decimal_mark)
 
     def write_figures() -> DataFrame:
         shown = materialize(figures)
         save_text(digests.app_digest(shown, report_date), folder, "app_digest")
-        return save_table(shown.select("metric", "dt", "value", "shown"), folder, "app_series")
+        return save_table(shown.select("metric", "dt", "value", "shown"), folder, "app_series", ["dt", "metric"])
 
     series, _ = side_by_side(data.spark, write_figures, lambda: export_top_posts(data, output, report_date, days))
     return series
 
 
+def publish_series(
+    series: DataFrame, title: str, output: str, report_date: date, decimal_mark: str = DECIMAL_MARK, day: str = "dt"
+) -> DataFrame:
+    """Export any series with one row per date as CSV in date order, with a digest text of its newest values.
+
+    Every other column is a metric. Returns the report as read back: each row with its `position`, and the `digest`
+    on the newest.
+    """
+    folder, name = f"{output}/{report_date}", re.sub(r"\W+", "_", title.lower()).strip("_") or "report"
+    in_order = numbered(series, [], [day]).select(F.col("position").cast("int"), *series.columns)
+    exported = save_csv(in_order, folder, f"{name}_series", order_by=["position"])
+    digest = digests.digest_text(exported.drop("position"), title, decimal_mark, day).select("digest")
+    text = save_text(digest, folder, f"{name}_digest").agg(F.max("text")).scalar()
+    return exported.withColumn("digest", F.when(F.col(day) == exported.agg(F.max(day)).scalar(), text))
+
+
+def conversation_report(data: AppData, output: str, report_date: date, decimal_mark: str = DECIMAL_MARK) -> DataFrame:
+    """Publish the messenger's conversations of every date before the report's."""
+    series = contacts.daily_conversations(data.messages.where(F.col("dt") < report_date))
+    return publish_series(series, "Conversations", output, report_date, decimal_mark)
+
+
 def export_top_posts(
     data: AppData, output: str, report_date: date, days: int = kpis.REPORT_DAYS, top: int = posts.TOP_POSTS
 ) -> DataFrame:

@@ -13,10 +13,10 @@ from feedscope.operators.reshape import each_row
 from feedscope.session import materialize
 
 
-def _pairs(messages: DataFrame) -> DataFrame:
+def _pairs(messages: DataFrame, *by: str) -> DataFrame:
     """One row per two users a <= b with the messages `from_a` and `from_b`; a = b for those to oneself or to nobody."""
     sender, receiver = F.col("user_id"), F.col("receiver_id")
-    return messages.groupBy(F.least(sender, receiver).alias("a"), F.greatest(sender, receiver).alias("b")).agg(
+    return messages.groupBy(*by, F.least(sender, receiver).alias("a"), F.greatest(sender, receiver).alias("b")).agg(
         F.count_if(sender <= receiver).alias("from_a"), F.count_if(sender >= receiver).alias("from_b")
     )
 
@@ -25,6 +25,19 @@ def _is_mutual() -> Column:
     return (F.col("a") != F.col("b")) & (F.col("from_a") > 0) & (F.col("from_b") > 0)
 
 
+def daily_conversations(messages: DataFrame) -> DataFrame:
+    """Per date: the pairs of different users in contact, the share in which both wrote, and their mean messages."""
+    return (
+        _pairs(messages.where("receiver_id != user_id"), "dt")
+        .groupBy("dt")
+        .agg(
+            F.count("*").alias("conversations"),
+            (F.count_if(_is_mutual()) / F.count("*")).alias("answered_share"),
+            (F.sum(F.col("from_a") + F.col("from_b")) / F.count("*")).alias("messages_per_conversation"),
+        )
+    )
+
+
 def message_degrees(messages: DataFrame) -> DataFrame:
     """Per user: messages sent and received, distinct receivers and senders, and contacts who are both."""
     a, b, from_a, from_b = map(F.col, ("a", "b", "from_a", "from_b"))

@@ -7,9 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from feedscope.functions.measures import relative_change
-from feedscope.functions.text import quotient_text, words
+from feedscope.functions.text import DECIMAL_MARK, quotient_text, ratio_text, words
 from feedscope.operators.reshape import by_metric
 
 NO_VALUE = "n/a"
@@ -18,18 +19,19 @@ NO_VALUE = "n/a"
 CHANGES = {"day_change": 1, "week_change": 7}
 
 
-def with_feed_digest(kpis: DataFrame) -> DataFrame:
+def with_feed_digest(kpis: DataFrame, decimal_mark: str = DECIMAL_MARK) -> DataFrame:
     """Add `digest`, the text of the morning feed report, to the newest row of `feed_kpis`."""
-    rate = F.coalesce(quotient_text(F.col("likes"), F.col("views"), 2), F.lit(NO_VALUE))
+    rate = F.coalesce(quotient_text(F.col("likes"), F.col("views"), 2, decimal_mark), F.lit(NO_VALUE))
     day = F.date_format("dt", "yyyy-MM-dd")
     text = F.format_string("Feed report %s\nDAU: %d\nLikes: %d\nViews: %d\nCTR: %s", day, "dau", "likes", "views", rate)
     return kpis.withColumn("digest", F.when(F.col("dt") == kpis.agg(F.max("dt")).scalar(), text))
 
 
-def with_shown_values(kpis: DataFrame) -> DataFrame:
+def with_shown_values(kpis: DataFrame, decimal_mark: str = DECIMAL_MARK) -> DataFrame:
     """Add `is_newest` to `app_kpis`, and `shown`, the printed value of each metric's newest date."""
     numerator, denominator = F.col("numerator"), F.col("denominator")
-    text = F.when(denominator.isNull(), numerator.cast("string")).otherwise(quotient_text(numerator, denominator, 3))
+    quotient = quotient_text(numerator, denominator, 3, decimal_mark)
+    text = F.when(denominator.isNull(), numerator.cast("string")).otherwise(quotient)
     is_newest = F.col("dt") == F.max("dt").over(Window.partitionBy("metric"))
     return kpis.withColumn("is_newest", is_newest).withColumn("shown", F.when(F.col("is_newest"), text))
 
@@ -43,6 +45,16 @@ def app_digest(shown: DataFrame, report_date: date) -> DataFrame:
     return shown.where("is_newest").agg(F.concat_ws("\n", F.lit(f"App report {report_date}"), lines).alias("digest"))
 
 
+def digest_text(series: DataFrame, title: str, decimal_mark: str = DECIMAL_MARK, day: str = "dt") -> DataFrame:
+    """The newest date of any series with one row per date, and its `digest`: a heading and a line for each metric."""
+    lines = [F.concat(F.lit(f"{title} "), F.date_format(day, "yyyy-MM-dd"))]
+    for metric in series.drop(day).schema:
+        value = F.col(metric.name)
+        shown = ratio_text(value, 3, decimal_mark) if isinstance(metric.dataType, FractionalType) else value.cast("string")
+        lines.append(F.concat(words(F.lit(f"{metric.name}: ")), F.coalesce(shown, F.lit(NO_VALUE))))
+    return series.orderBy(F.desc(day)).limit(1).select(day, F.concat_ws("\n", *lines).alias("digest"))
+
+
 def series_digest(
     series: DataFrame, keys: Sequence[str] = (), day: str = "dt", changes: Mapping[str, int] = CHANGES
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedscope.jobs import churn
-from feedscope.operators.audience import cohorts, contacts, drops, lifecycle
+from feedscope.operators.audience import cohorts, contacts, drops, lifecycle, sessions
 from feedscope.plans import study
 from feedscope.session import new_work_folder
 from feedscope.sources.app_data import AppData
@@ -49,6 +49,12 @@ def product_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.product_transitions(data.feed, data.messages)
 
 
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's visits, with what they did in each product."""
+    data = AppData(spark, data_dir)
+    return sessions.user_sessions(data.feed, data.messages)
+
+
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each of last week's feed users stays away this week."""
     data, model = AppData(spark, data_dir), new_work_folder(spark, "churn-model")

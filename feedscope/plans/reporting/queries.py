@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.jobs import reports
-from feedscope.operators.reporting import dashboards, digests, kpis, posts, stickiness
+from feedscope.operators.reporting import dashboards, digests, funnel, kpis, posts, stickiness
 from feedscope.plans import study
 from feedscope.session import new_work_folder
 from feedscope.sources.app_data import AppData
@@ -84,3 +84,18 @@ def segment_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's newest feed metrics, with their change against the day and the week before."""
     feed = AppData(spark, data_dir).feed.where((F.col("dt") < study.REPORT_DATE) & F.isnotnull("city"))
     return digests.series_digest(kpis.feed_kpis(feed, by=["city"]), keys=["city"])
+
+
+def series_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messenger's daily conversations as a published report, with its digest in both decimal marks."""
+    data = AppData(spark, data_dir)
+    comma = reports.conversation_report(data, new_work_folder(spark, "reports"), study.REPORT_DATE)
+    series = comma.drop("position", "digest")
+    point = reports.publish_series(series, "Conversations", new_work_folder(spark, "reports"), study.REPORT_DATE, ".")
+    digests_by_position = point.select("position", F.col("digest").alias("digest_point"))
+    return comma.withColumnRenamed("digest", "digest_comma").join(digests_by_position, "position").orderBy("position")
+
+
+def view_like_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how fast a seen post gets liked, and how many likes come without a view."""
+    return funnel.view_like_funnel(AppData(spark, data_dir).feed)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedscope.session import side_by_side
 
@@ -18,11 +19,11 @@ _CSV_FORMAT = {
 }
 
 
-def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store rows as Parquet, and read them back."""
+def save_table(rows: DataFrame, folder: str, name: str, order_by: Sequence[str] = ()) -> DataFrame:
+    """Store rows as Parquet, and read them back; both in the given order, if any."""
     path = f"{folder}/{name}"
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _ordered(rows, order_by).write.mode("overwrite").parquet(path)
+    return _ordered(rows.sparkSession.read.schema(rows.schema).parquet(path), order_by)
 
 
 def save_tables(spark: SparkSession, folder: str, **results: Callable[[], DataFrame]) -> dict[str, DataFrame]:
@@ -37,12 +38,18 @@ def save_tables(spark: SparkSession, folder: str, **results: Callable[[], DataFr
 def save_csv(rows: DataFrame, folder: str, name: str, order_by: Sequence[str] = ()) -> DataFrame:
     """Export rows as CSV with a header line, and read them back with their types."""
     path = f"{folder}/{name}"
-    (rows.orderBy(*order_by) if order_by else rows).write.mode("overwrite").options(**_CSV_FORMAT).csv(path)
+    _ordered(rows, order_by).write.mode("overwrite").options(**_CSV_FORMAT).csv(path)
     # An empty field is null in any case. Naming another null value keeps a quoted empty text from becoming one.
     reader = rows.sparkSession.read.options(multiLine=True, mode="FAILFAST", nullValue="\0", **_CSV_FORMAT)
-    return reader.schema(rows.schema).csv(path)
+    return _ordered(reader.schema(rows.schema).csv(path), order_by)
 
 
-def save_text(texts: DataFrame, folder: str, name: str) -> None:
-    """Store a column of texts, such as a digest, as plain text."""
-    texts.hint("rebalance").write.mode("overwrite").text(f"{folder}/{name}")
+def save_text(texts: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store a column of texts, such as a digest, as plain text. Returns the `text` of each file, as read back."""
+    path = f"{folder}/{name}"
+    texts.hint("rebalance").write.mode("overwrite").text(path)
+    return texts.sparkSession.read.text(path, wholetext=True).select(F.rtrim("value", F.lit("\n")).alias("text"))
+
+
+def _ordered(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    return rows.orderBy(*order_by) if order_by else rows

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,3 +119,27 @@ def test_trailing_audiences_come_from_the_stored_sketches_alone(spark, tmp_path)
         for name, days in stickiness.WINDOWS.items():
             users = {user for seen, system, user in visits if system == os and day - timedelta(days) < seen <= day}
             assert row[name] == len(users)
+
+
+def test_any_series_is_exported_in_date_order_with_a_digest_in_either_decimal_mark(spark, tmp_path):
+    rows = [(REPORT_DATE - timedelta(days=ago), 1234 * ago, 17 / 80 * ago, 1000.0, None) for ago in (2, 1, 3)]
+    series = small_table(spark, rows, "dt date, new_users long, share double, mean double, gap double").repartition(3)
+    for mark in ",.":
+        report = reports.publish_series(series, "New users", str(tmp_path), REPORT_DATE, mark)
+        digest = f"New users 2022-11-20\nnew users: 1234\nshare: 0{mark}212\nmean: 1000{mark}0\ngap: n/a"
+        assert [(row.position, row.dt.day, row.digest) for row in report.collect()] == [
+            (1, 18, None),
+            (2, 19, None),
+            (3, 20, digest),
+        ]
+        assert text_in(tmp_path / "2022-11-21/new_users_digest") == digest + "\n"
+    lines = text_in(tmp_path / "2022-11-21/new_users_series").splitlines()
+    assert [line.split(",")[1] for line in lines] == ["dt", "2022-11-18", "2022-11-19", "2022-11-20"]
+
+
+@pytest.mark.parametrize(("job", "name"), [(reports.feed_report, "feed"), (reports.full_report, "app")])
+def test_report_series_ascend_by_date_and_take_a_decimal_point(spark, tmp_path, job, name):
+    series = job(AppData(spark, write_awkward_tables(tmp_path)), str(tmp_path), REPORT_DATE, decimal_mark=".")
+    dates = pq.read_table(tmp_path / f"2022-11-21/{name}_series")["dt"].to_pylist()
+    assert dates == sorted(dates) == [row.dt for row in series.collect()] and len(set(dates)) > 3
+    assert "," not in (digest := text_in(tmp_path / f"2022-11-21/{name}_digest")) and "." in digest

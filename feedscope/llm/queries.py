@@ -5,6 +5,8 @@ The queries report counts and digests. The texts, spans and token ids behind the
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,10 @@ URL_RULES = (
     ("com", "/de/", BLOCK),
 )
 
+# What two of the queries return, as DuckDB statements over views named like the tables.
+URL_VERDICTS_SQL = files(__package__).joinpath("url_verdicts.sql").read_text(encoding="utf-8")
+QUALITY_VERDICTS_SQL = files(__package__).joinpath("quality_verdicts.sql").read_text(encoding="utf-8")
+
 
 def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each vector's links and group at a cosine of 0.95 or more."""

@@ -36,7 +36,7 @@ def audit_logs(feed: DataFrame, messages: DataFrame, load_hour: int = NIGHTLY_LO
     """
     events = both_logs(feed, messages)
     deadline = F.col("dt").cast("timestamp_ntz") + F.lit(DAY + timedelta(hours=load_hour))
-    distinct_rows = events.groupBy(*[name for name in events.columns if name != "loaded_at"]).agg(
+    distinct_rows = events.groupBy(*events.drop("loaded_at", "loaded_on").columns).agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("loaded_at") > deadline).alias("late_rows"),
         F.count_if(F.col("loaded_at") < F.col("time")).alias("early_rows"),

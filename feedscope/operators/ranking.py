@@ -31,7 +31,8 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], cou
     in_range = Window.partitionBy("_range", *groups).orderBy(*order)
     up_to_row = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    summed = ranges.repartitionById(len(bounds) + 1, "_range").select(
+    # Without bounds, the rows are a handful or lie in one partition already.
+    summed = (ranges.repartitionById(len(bounds) + 1, "_range") if bounds else ranges.coalesce(1)).select(
         "*",
         *[F.sum(name).over(up_to_row).alias(f"{name}_so_far") for name in counters],
         *[F.sum(name).over(whole).alias(f"{name}_total") for name in counters],

@@ -42,8 +42,8 @@ def tiles(entries: DataFrame, member: Column, block_size: int, by: Sequence[str]
     placed = placed.select("bucket", tile, *by, "is_home", (own > other).alias("side"), member.alias("member"))
     entry = F.struct("side", "member")
     # Few bytes can mean much work here, so the number of tasks is not left to adaptive execution.
-    gathered = placed.repartition(shuffle_partitions(entries.sparkSession), "bucket", "tile").groupBy("bucket", "tile", *by)
-    lists = gathered.agg(
+    gathered = placed.repartition(shuffle_partitions(entries.sparkSession), "bucket", "tile")
+    lists = gathered.groupBy("bucket", "tile", *by).agg(
         F.collect_list(F.when(F.col("is_home"), entry)).alias("homes"),
         F.collect_list(F.when(~F.col("is_home"), entry)).alias("visitors"),
     )

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.llm.rows import apply_copies, row_key
+from feedscope.llm.rows import ROW_KEY, apply_copies, row_key
 from feedscope.llm.words import word_count
 from feedscope.operators.joins import lookup
 from feedscope.operators.ranking import numbered
@@ -60,7 +60,7 @@ def plan_mix(
 
     ranked = numbered(_with_pareto_rank(designed), _STRATUM, ["pareto", "row_hash", "row_number"])
     copies = F.col("certain") + (F.col("position") <= F.col("sample_size")).cast("long")
-    return ranked.select("doc_id", "row_hash", "source", "size", "source_size", "target", "inclusion", copies.alias("copies"))
+    return ranked.select(*ROW_KEY, "source", "size", "source_size", "target", "inclusion", copies.alias("copies"))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | Sequence[float], **settings) -> DataFrame:

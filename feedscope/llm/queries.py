@@ -99,7 +99,8 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def simhash_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint over four-word shingles, and its group at up to four differing bits."""
-    groups = simhash_groups(read_table(spark, sf_dir, "documents").select("doc_id", "text"), shingle_words=4, max_distance=4)
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    groups = simhash_groups(docs, shingle_words=4, max_distance=4)
     return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id", "kept")
 
 

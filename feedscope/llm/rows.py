@@ -20,9 +20,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Open `<folder>/<name>.parquet`. A small single file is spread over the cores, as work on text is heavy."""
     path = f"{folder}/{name}.parquet"
     rows = spark.read.parquet(path)
-    if folders.is_file(spark, path) and 2 * _BYTES_PER_TASK <= (size := folders.size_of(spark, path)) < _SMALL_FILE_BYTES:
-        return rows.repartition(min(size // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism))
-    return rows
+    size = folders.size_of(spark, path) if folders.is_file(spark, path) else 0
+    tasks = min(size // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 and size < _SMALL_FILE_BYTES else rows
 
 
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -18,8 +18,12 @@ CONTEXT = 48
 PROVIDER_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "github_pat_", "glpat-", "hf_", "sk-", "sk_live_", "xoxb-")
 # Words that announce a credential, words that announce a harmless random string, and words in stand-in values.
 SECRET_WORDS = ("apikey", "auth", "bearer", "credential", "key", "pass", "passwd", "password", "pwd", "secret", "token")
-HARMLESS_WORDS = ("build", "checksum", "commit", "digest", "etag", "hash", "id", "md", "revision", "sha", "uuid", "version")
-PLACEHOLDER_WORDS = ("changeme", "dummy", "example", "here", "placeholder", "redacted", "sample", "todo", "xxxx", "your")
+HARMLESS_WORDS = (
+    "build", "checksum", "commit", "digest", "etag", "hash", "id", "md", "revision", "sha", "uuid", "version"
+)
+PLACEHOLDER_WORDS = (
+    "changeme", "dummy", "example", "here", "placeholder", "redacted", "sample", "todo", "xxxx", "your"
+)
 # Words in the paths of examples, of generated files and of configuration.
 PATH_WORDS = {
     "example_path": ("doc", "docs", "example", "examples", "fixtures", "readme", "sample", "test", "tests"),
@@ -68,7 +72,7 @@ class Describer:
 
     def _of_value(self, value: str) -> dict[str, float]:
         lower, size = value.lower(), max(len(value), 1)
-        kinds = ["digit" if c.isdigit() else "lower" if c.islower() else "upper" if c.isupper() else "other" for c in value]
+        kinds = list(map(_kind_of, value))
         return {
             "length": len(value),
             "entropy": -sum(n / size * math.log2(n / size) for n in Counter(value).values()),
@@ -106,6 +110,12 @@ def _of_neighbours(before: str, after: str) -> dict[str, float]:
     }
 
 
+def _kind_of(character: str) -> str:
+    if character.isalpha():
+        return "upper" if character.isupper() else "lower"
+    return "digit" if character.isdigit() else "other"
+
+
 def _name_parts(text: str) -> list[str]:
     """The lower-cased words of a text, with snake_case and camelCase taken apart."""
     return [part.lower() for part in _NAME_PART.findall(text)]

@@ -125,7 +125,9 @@ def starter_filter(docs: DataFrame, reviewed: DataFrame | None = None, seed: int
     return train_filter(findings, dictionary, seed=seed)
 
 
-def scan_secrets(docs: DataFrame, judge: SecretFilter, path_column: str = "source", threshold: float = 0.5) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, judge: SecretFilter, path_column: str = "source", threshold: float = 0.5
+) -> DataFrame:
     """Add all `findings` (start, end, probability, is_secret) of each whole text, `n_secrets` and `redacted_text`.
 
     Positions count code points from 0. A null text has no findings and stays null, and a null path is empty. Each
@@ -146,8 +148,10 @@ def scan_secrets(docs: DataFrame, judge: SecretFilter, path_column: str = "sourc
     return unpacked(scanned.withColumns(added), *added)
 
 
-def redact_secrets(docs: DataFrame, judge: SecretFilter, path_column: str = "source", threshold: float = 0.5) -> DataFrame:
-    """The same rows and columns, with every secret in `text` replaced by `REDACTED` and `n_chars`, if any, corrected."""
+def redact_secrets(
+    docs: DataFrame, judge: SecretFilter, path_column: str = "source", threshold: float = 0.5
+) -> DataFrame:
+    """The same rows and columns, with every secret in `text` replaced by `REDACTED`, and any `n_chars` corrected."""
     scanned = scan_secrets(packed(docs, text=F.col("text"), path=F.col(path_column)), judge, "path", threshold)
     row = F.col("row").withField("text", F.col("redacted_text"))
     if "n_chars" in docs.columns:
@@ -163,10 +167,7 @@ def _feature_row(describer: Describer, value: str, before: str, after: str, path
 def _scan(texts: list[str], paths: list[str], judge: SecretFilter, threshold: float) -> pa.StructArray:
     """Each text's findings, and the text again only if it had to be redacted."""
     spans = [(row, start, end) for row, text in enumerate(texts) for start, end in find_candidates(text)]
-    candidates = [
-        (texts[row][start:end], texts[row][max(start - CONTEXT, 0) : start], texts[row][end : end + CONTEXT], paths[row])
-        for row, start, end in spans
-    ]
+    candidates = [(*_in_context(texts[row], start, end), paths[row]) for row, start, end in spans]
     findings: list[list[tuple]] = [[] for _ in texts]
     for (row, start, end), probability in zip(spans, judge.probabilities(candidates)):
         findings[row].append((start, end, probability, probability >= threshold))
@@ -174,6 +175,10 @@ def _scan(texts: list[str], paths: list[str], judge: SecretFilter, threshold: fl
     return pa.StructArray.from_arrays([pa.array(findings, pa.list_(_FINDING)), redacted], ["findings", "text"])
 
 
+def _in_context(text: str, start: int, end: int) -> tuple[str, str, str]:
+    return text[start:end], text[max(start - CONTEXT, 0) : start], text[end : end + CONTEXT]
+
+
 def _redacted(text: str, findings: list[tuple]) -> str | None:
     cuts = [0, *[edge for start, end, _, is_secret in findings if is_secret for edge in (start, end)], len(text)]
     return REDACTED.join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2])) if len(cuts) > 2 else None

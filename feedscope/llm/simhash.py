@@ -26,6 +26,7 @@ from feedscope.llm.buckets import bucket_sizes, close_pairs, tiles, with_compone
 from feedscope.llm.rows import apply_copies, row_key
 from feedscope.operators.components import lowest_connected
 from feedscope.operators.joins import lookup
+from feedscope.operators.reshape import stack
 from feedscope.session import materialize, shuffle_partitions
 
 _HASH_SEED = 42
@@ -153,7 +154,7 @@ def fingerprint_links(nodes: DataFrame, max_distance: int, blocks: int = 3, tile
                 yield pa.record_batch({"a": centres[centres != members], "b": members[centres != members]})
 
     distinct = materialize(nodes.distinct().repartition(shuffle_partitions(nodes.sparkSession), "node"))
-    entries = reduce(DataFrame.union, [code.entries(distinct) for code in CoveringCode.for_blocks(blocks, max_distance)])
+    entries = stack(code.entries(distinct) for code in CoveringCode.for_blocks(blocks, max_distance))
     crowded = materialize(bucket_sizes(entries).where(F.col("count") > tile_size))
     sized = lookup(entries, crowded, ["bucket"], how="left", table_rows=crowded.count(), key_counts=crowded)
     return tiles(sized, F.col("node"), tile_size).mapInArrow(compare, "a long, b long").distinct()

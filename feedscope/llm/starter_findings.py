@@ -14,7 +14,13 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from feedscope.llm.secret_candidates import HARMLESS_WORDS, PATH_WORDS, PLACEHOLDER_WORDS, PROVIDER_PREFIXES, SECRET_WORDS
+from feedscope.llm.secret_candidates import (
+    HARMLESS_WORDS,
+    PATH_WORDS,
+    PLACEHOLDER_WORDS,
+    PROVIDER_PREFIXES,
+    SECRET_WORDS,
+)
 
 FINDINGS = "value string, before string, after string, path string, is_secret boolean"
 
@@ -56,7 +62,8 @@ class _Inventor:
         rng = self.rng
         issued = rng.choice(PROVIDER_PREFIXES) + self._random(rng.choice([_BASE62, _BASE62[26:]]), 16, 48)
         web_token = "eyJ" + ".".join(self._random(_BASE62 + "-_", 20, 80) for _ in range(3))
-        private_key = f"\n{self._random(_BASE62 + '+/', 64, 800)}\n".join(f"-----{end} PRIVATE KEY-----" for end in ("BEGIN", "END"))
+        key_body = self._random(_BASE62 + "+/", 64, 800)
+        private_key = f"\n{key_body}\n".join(f"-----{end} PRIVATE KEY-----" for end in ("BEGIN", "END"))
         password = self._random(_BASE62 + "!#%*", 8, 20)
         chosen = rng.choice(self.words).title() + self._random(string.digits, 2, 4) + rng.choice("!#%*")
         return rng.choice(
@@ -75,7 +82,7 @@ class _Inventor:
     def _look_alike(self) -> tuple[str, str, str]:
         rng = self.rng
         parts = rng.choices([*rng.choices(self.words, k=5), *rng.choices(SECRET_WORDS, k=2)], k=rng.randint(2, 4))
-        name = rng.choice(["_".join(parts), "-".join(parts), "/".join(parts), ".".join(parts), "".join(map(str.title, parts))])
+        name = rng.choice([*[joint.join(parts) for joint in "_-/."], "".join(map(str.title, parts))])
         stand_in = rng.choice("_-").join([rng.choice(PLACEHOLDER_WORDS), *parts[: rng.randint(0, 2)]])
         filler = rng.choice(["x", "0", "*", "1234567890", "abcdef123456"]) * 40
         reference = rng.choice(["${%s}", "<%s>", "{{%s}}", "$%s", "%s()", "[%s]"]) % rng.choice([name, name.upper()])

@@ -65,7 +65,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, max_bucket_segments:
     no_hot_keys = runs.limit(0).select(*_TEXT, F.lit(0).alias("count"))
     marked = lookup(texts, runs, _TEXT, how="left", table_rows=n_runs, key_counts=no_hot_keys)
     marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
-    return unpacked(marked.withColumn("kept_bytes", _outside(F.col("bytes"), F.col("removed"))), "removed", "kept_bytes")
+    kept = marked.withColumn("kept_bytes", _outside(F.col("bytes"), F.col("removed")))
+    return unpacked(kept, "removed", "kept_bytes")
 
 
 def kept_text(kept_bytes: Column) -> Column:
@@ -97,7 +98,8 @@ def _segments(texts: DataFrame, length: int, gram: int) -> DataFrame:
         return _cut(contents, length, gram)
 
     segments = texts.select(*_TEXT, "start", F.inline_outer(cut("bytes"))).where(F.isnotnull("bucket"))
-    return segments.select("bucket", "digest", "size", "is_periodic", F.struct(*_TEXT, "start", "offset").alias("place"))
+    place = F.struct(*_TEXT, "start", "offset")
+    return segments.select("bucket", "digest", "size", "is_periodic", place.alias("place"))
 
 
 def _variants(segments: DataFrame) -> DataFrame:
@@ -113,8 +115,8 @@ def _further_copies(segments: DataFrame, variants: DataFrame) -> DataFrame:
     """The spans of the segments that have more copies than are sorted."""
     frequent = variants.where("count > 2").select("bucket", "digest", "count")
     copies = lookup(segments, frequent.drop("count"), ["bucket", "digest"], key_counts=frequent)
-    start = F.col("place.start") + F.col("place.offset")
-    return copies.select(*[f"place.{name}" for name in _TEXT], start.alias("start"), (start + F.col("size")).alias("end"))
+    places = copies.select("place.*", "size")
+    return places.selectExpr(*_TEXT, "start + offset as start", "start + offset + size as end")
 
 
 def _fetch(texts: DataFrame, variants: DataFrame) -> DataFrame:

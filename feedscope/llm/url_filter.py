@@ -78,11 +78,13 @@ def build_index(
     distinct = usable.groupBy(host.alias("host"), path.alias("path")).agg(F.max("verdict").alias("verdict"))
     distinct = materialize(distinct.withColumn("rule", F.concat("host", "path")))
     shape = F.array(F.size(F.split("host", r"\.")), F.length("path"))
-    size, shapes = distinct.agg(F.zeroifnull(F.sum(F.octet_length("rule") + _BYTES_PER_RULE)), F.collect_set(shape)).first()
+    rule_bytes = F.octet_length("rule") + _BYTES_PER_RULE
+    size, shapes = distinct.agg(F.zeroifnull(F.sum(rule_bytes)), F.collect_set(shape)).first()
     if size > max_bytes:
         raise ValueError(f"The index would take {size} bytes on every machine. Raise max_bytes if they have room.")
 
-    entries = distinct.select(digest(F.col("rule")).alias("digest"), "rule", (F.col("verdict") == BLOCK).alias("blocks"))
+    blocks = F.col("verdict") == BLOCK
+    entries = distinct.select(digest(F.col("rule")).alias("digest"), "rule", blocks.alias("blocks"))
     folder, prefix = new_work_folder(spark, "url-rules"), uuid.uuid4().hex
     files = [f"{prefix}-{number}.arrow" for number in range(math.ceil(size / bytes_per_file))]
     for number, name in enumerate(files):

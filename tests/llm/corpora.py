@@ -31,7 +31,9 @@ CLASHING = ("row", "row_hash", "row_number", "count", "copies", "node", "label",
 
 def prose(rng: Random, words: int) -> str:
     """Invented words in lines, of which hardly any three follow each other twice."""
-    made = ("".join(rng.choices(SYLLABLES, k=rng.randint(1, 4))) + rng.choice([" "] * 11 + ["\n"]) for _ in range(words))
+    made = (
+        "".join(rng.choices(SYLLABLES, k=rng.randint(1, 4))) + rng.choice([" "] * 11 + ["\n"]) for _ in range(words)
+    )
     return "".join(made).strip()
 
 

@@ -20,7 +20,9 @@ def at_cosine(rng: np.random.Generator, vector: np.ndarray, cosine: float) -> np
 
 
 def table_of(spark, vectors):
-    return small_table(spark, [(number, vector.tolist()) for number, vector in enumerate(vectors)], SCHEMA).repartition(3)
+    return small_table(spark, [(number, vector.tolist()) for number, vector in enumerate(vectors)], SCHEMA).repartition(
+        3
+    )
 
 
 def test_the_fast_transform_is_the_hadamard_matrix():

@@ -42,7 +42,9 @@ def test_taken_words_come_near_the_targets_with_whole_and_sampled_copies(spark,
 
 
 def test_documents_are_drawn_as_often_as_their_unequal_probabilities_say(spark):
-    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"), F.lit("s").alias("source"))
+    docs = spark.range(30_000).select(
+        F.col("id").alias("doc_id"), F.lit("a b").alias("text"), F.lit("s").alias("source")
+    )
     plan = plan_mix(docs, (1,), share=0.4, priority=F.col("doc_id") % 3)
     found = tuples(plan.groupBy(F.col("doc_id") % 3).agg(F.avg("inclusion"), F.avg("copies"), F.sum("copies")))
     _, inclusion, drawn, copies = np.array(found).T

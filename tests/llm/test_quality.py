@@ -5,7 +5,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedscope.llm.quality import SIGNALS, domain_of, fit_beta_prior, host_verdicts, judge_documents, keep_good_documents
+from feedscope.llm.quality import (
+    SIGNALS,
+    domain_of,
+    fit_beta_prior,
+    host_verdicts,
+    judge_documents,
+    keep_good_documents,
+)
 from feedscope.operators.reshape import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words_in
 from tests.support import by_key, tuples
@@ -23,10 +30,14 @@ def slow_signals(text: str | None) -> tuple:
 
 def test_signals_equal_brute_force(spark):
     rng = Random(1)
-    texts = ["".join(rng.choices(["a", "b", "A", "#", " ", " ", "\n", "\r\n"], k=rng.randint(0, 250))) for _ in range(300)]
+    texts = [
+        "".join(rng.choices(["a", "b", "A", "#", " ", " ", "\n", "\r\n"], k=rng.randint(0, 250))) for _ in range(300)
+    ]
     texts += [*ODD_TEXTS, "a a a", "a a a a", "ab c d a bc d", "x\n \n \nx\nx \n", prose(rng, 100_000), "go " * 100_000]
     judged = judge_documents(with_clashing_columns(documents(spark, enumerate(texts)), "host", "own", "n_words"))
-    assert tuples(judged, "doc_id", *SIGNALS, "base_failed") == [(n, *slow_signals(text)) for n, text in enumerate(texts)]
+    assert tuples(judged, "doc_id", *SIGNALS, "base_failed") == [
+        (n, *slow_signals(text)) for n, text in enumerate(texts)
+    ]
 
 
 def test_the_prior_recovers_the_spread_of_true_rates(spark):
@@ -40,15 +51,23 @@ def test_rates_are_shrunk_as_worked_out_by_hand(spark):
     # The rates 0.1, 0.3, 0.5 and 0.7 have mean 0.4 and variance 1/15, of which 0.024 is noise. So the prior weighs
     # 0.216 / (1/15 - 0.024) - 1 = 4.0625 documents, 1.625 of them failures.
     rows = [(f"host{failures}", n < failures) for failures in (1, 3, 5, 7) for n in range(10)]
-    found = tuples(host_verdicts(small_table(spark, rows, "host string, failed boolean")), "host_failure_rate", "host_rejected")
+    found = tuples(
+        host_verdicts(small_table(spark, rows, "host string, failed boolean")), "host_failure_rate", "host_rejected"
+    )
     assert found == [(pytest.approx((failures + 1.625) / 14.0625), failures == 7) for failures in (1, 3, 5, 7)]
 
 
 def test_a_bad_host_loses_its_passable_pages_and_an_unlucky_small_one_does_not(spark, either_size):
     rng = Random(3)
-    pages = {f"site{n}.test": (18, 2) for n in range(30)} | {"spam.test": (10, 290), "small.test": (1, 2), None: (2, 40)}
+    pages = {f"site{n}.test": (18, 2) for n in range(30)}
+    pages |= {"spam.test": (10, 290), "small.test": (1, 2), None: (2, 40)}
     texts = [
-        (prose(rng, 80) if n < good else rng.choice(["too short", "buy it now " * 40, prose(rng, 80).replace(" ", " | ")]), host)
+        (
+            prose(rng, 80) if n < good else rng.choice(
+                ["too short", "buy it now " * 40, prose(rng, 80).replace(" ", " | ")]
+            ),
+            host,
+        )
         for host, (good, bad) in pages.items()
         for n in range(good + bad)
     ]

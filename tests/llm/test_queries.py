@@ -71,7 +71,9 @@ def test_exact_copies_lose_all_their_bytes_and_share_a_group(spark, tables, text
     removed = by_key(queries.repeated_substrings(spark, tables), "doc_id")
     groups = by_key(queries.simhash_near_duplicates(spark, tables), "doc_id")
     for doc_id, text in texts.items():
-        assert removed[doc_id].n_bytes == len(text.encode()) and re.fullmatch("[0-9a-f]{16}", groups[doc_id].fingerprint)
+        assert removed[doc_id].n_bytes == len(text.encode()) and re.fullmatch(
+            "[0-9a-f]{16}", groups[doc_id].fingerprint
+        )
         if copies[text] > 1 and len(text) >= 400:
             assert (removed[doc_id].n_removed, removed[doc_id].n_spans) == (len(text.encode()), 1)
     assert len({(text, groups[doc_id].component_id) for doc_id, text in texts.items()}) == len(copies)

@@ -9,7 +9,15 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 
 from feedscope.llm.secret_candidates import Describer, find_candidates
-from feedscope.llm.secret_scan import REDACTED, Forest, corpus_dictionary, redact_secrets, scan_secrets, starter_filter, train_filter
+from feedscope.llm.secret_scan import (
+    REDACTED,
+    Forest,
+    corpus_dictionary,
+    redact_secrets,
+    scan_secrets,
+    starter_filter,
+    train_filter,
+)
 from feedscope.llm.starter_findings import FINDINGS, starter_findings
 from feedscope.operators.reshape import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -56,11 +64,16 @@ def judge(corpus):
 
 
 def test_secrets_are_redacted_and_look_alikes_are_found_but_left(spark, judge):
-    cases = [(f"é {prose(Random(n), 20)}\n{line}\n{prose(Random(-n), 20)}", value) for n, (line, value) in enumerate(SECRETS + LOOK_ALIKES)]
+    cases = [
+        (f"é {prose(Random(n), 20)}\n{line}\n{prose(Random(-n), 20)}", value)
+        for n, (line, value) in enumerate(SECRETS + LOOK_ALIKES)
+    ]
     docs = documents(spark, [(n, frame.format(value)) for n, (frame, value) in enumerate(cases)])
     for n, row in by_key(scan_secrets(docs, judge), "doc_id").items():
         frame, value = cases[n]
-        assert [(row.text[found.start : found.end], found.is_secret) for found in row.findings] == [(value, n < len(SECRETS))]
+        assert [(row.text[found.start : found.end], found.is_secret) for found in row.findings] == [
+            (value, n < len(SECRETS))
+        ]
         assert row.redacted_text == frame.format(REDACTED if n < len(SECRETS) else value)
 
 
@@ -73,9 +86,14 @@ def test_held_out_precision_and_recall(spark, corpus, judge):
 
 def test_reviewed_findings_teach_the_forest_where_secrets_are_harmless(spark):
     rng = Random(1)
-    rows = [("".join(rng.choices(HEX, k=32)), "key = ", None, path, path == "deploy/prod.env") for path in ["deploy/prod.env", "tests/data.py"] * 200]
+    rows = [
+        ("".join(rng.choices(HEX, k=32)), "key = ", None, path, path == "deploy/prod.env")
+        for path in ["deploy/prod.env", "tests/data.py"] * 200
+    ]
     judge = train_filter(small_table(spark, [*rows, (None,) * 5], FINDINGS), [], max_findings=300, trees=16)
-    live, fixture = judge.probabilities([(made_up(HEX, 32), "key = ", "", path) for path in ("config/app.yml", "docs/intro.md")])
+    live, fixture = judge.probabilities(
+        [(made_up(HEX, 32), "key = ", "", path) for path in ("config/app.yml", "docs/intro.md")]
+    )
     assert live > 0.9 and fixture < 0.1
     with pytest.raises(ValueError, match="both"):
         train_filter(small_table(spark, rows[:1], FINDINGS), [])
@@ -84,7 +102,9 @@ def test_reviewed_findings_teach_the_forest_where_secrets_are_harmless(spark):
 def test_the_travelling_forest_votes_like_the_trained_one(spark, tmp_path):
     points = np.random.default_rng(2).integers(0, 6, (400, 3)).astype(float)
     rows = [(point.tolist(), float((point[0] > point[1]) != (n % 7 == 0))) for n, point in enumerate(points)]
-    examples = small_table(spark, rows, "point array<double>, label double").withColumn("features", array_to_vector("point"))
+    examples = small_table(spark, rows, "point array<double>, label double").withColumn(
+        "features", array_to_vector("point")
+    )
     model = RandomForestClassifier(numTrees=7, maxDepth=5).fit(examples)
     model.save(str(tmp_path / "forest"))
     predicted = model.transform(examples).collect()
@@ -99,7 +119,9 @@ def test_features_as_worked_out_by_hand():
     assert features["assigned"] and features["quoted"] and not features["config_path"]
 
 
-@pytest.mark.parametrize("unit", ["a", "=", ":", "a=", '="', "://", "a.", "-----BEGIN A PRIVATE KEY-----", "=" * 50 + ":"])
+@pytest.mark.parametrize(
+    "unit", ["a", "=", ":", "a=", '="', "://", "a.", "-----BEGIN A PRIVATE KEY-----", "=" * 50 + ":"]
+)
 def test_the_search_takes_linear_time_on_hostile_text(unit):
     assert len(list(find_candidates(unit * (300_000 // len(unit)) + ":"))) <= 300_000
 

@@ -11,12 +11,16 @@ from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import tuples
 
 KEYS = 40_000
-UNEVEN = {("east", "a", 0): 1.0, ("east", "a", 1): 3.0, ("east", "b", 2): 2.0, ("west", "a", 3): 1.5, ("west", "a", 4): 2.5}
+UNEVEN = {
+    ("east", "a", 0): 1.0, ("east", "a", 1): 3.0, ("east", "b", 2): 2.0, ("west", "a", 3): 1.5, ("west", "a", 4): 2.5
+}
 
 
 def moves(spark, before: ShardTree, after: ShardTree) -> dict[tuple[int, int], float]:
     """The share of keys that go from one shard to another."""
-    shards = spark.range(KEYS).select(before.shard_of(F.col("id")).alias("old"), after.shard_of(F.col("id")).alias("new"))
+    shards = spark.range(KEYS).select(
+        before.shard_of(F.col("id")).alias("old"), after.shard_of(F.col("id")).alias("new")
+    )
     return {(old, new): n / KEYS for old, new, n in tuples(shards.where("old != new").groupBy("old", "new").count())}
 
 
@@ -25,7 +29,9 @@ def test_the_descent_equals_plain_python(spark):
 
     def wait(key: int, path: tuple) -> float:
         seed = xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), 42)
-        return -math.log(((xxhash.xxh64_intdigest(json.dumps(path).encode(), seed) >> 11) + 1) / 2**53) / tree.weights[path]
+        return -math.log(((xxhash.xxh64_intdigest(json.dumps(path).encode(), seed) >> 11) + 1) / 2**53) / tree.weights[
+            path
+        ]
 
     def descend(key: int, path: tuple = ()) -> int:
         children = [child for child in tree.weights if child[:-1] == path]
@@ -40,7 +46,10 @@ def test_shards_fill_by_weight(spark):
     assert [n / KEYS for _, n in counts] == pytest.approx([weight / 10 for weight in UNEVEN.values()], abs=0.01)
 
 
-@pytest.mark.parametrize(("region", "rack", "givers", "share"), [(2, 4, range(16), 1 / 17), (1, 4, range(8, 16), 1 / 18), (0, 1, range(4, 8), 1 / 20)])
+@pytest.mark.parametrize(
+    ("region", "rack", "givers", "share"),
+    [(2, 4, range(16), 1 / 17), (1, 4, range(8, 16), 1 / 18), (0, 1, range(4, 8), 1 / 20)],
+)
 def test_one_more_shard_takes_rows_only_into_itself(spark, region, rack, givers, share):
     tree = ShardTree.regular(16)
     moved = moves(spark, tree, tree.with_shard(region, rack))
@@ -53,7 +62,8 @@ def test_a_change_of_weights_moves_rows_only_within_their_subtree(spark):
 
 
 def test_slots_are_gapless_with_odd_and_repeated_rows(spark, either_size):
-    rows = [(n, "text") for n in range(600)] + [(7, "same")] * 300 + [(None, text) for text in (*ODD_TEXTS, "x" * 10**6)]
+    rows = [(n, "text") for n in range(600)] + [(7, "same")] * 300
+    rows += [(None, text) for text in (*ODD_TEXTS, "x" * 10**6)]
     docs = with_clashing_columns(documents(spark, rows), "Shard", "draw")
     placed = assign_shards(docs, ShardTree.regular(5))
     assert placed.columns == [*[name for name in docs.columns if name != "Shard"], "shard", "slot"]

@@ -55,7 +55,9 @@ def test_no_link_is_lost_at_the_greatest_distance(spark, blocks, distance):
     values += [flipped(values[0], rng.randint(1, distance + 2)) for _ in range(300)]
     nodes = small_table(spark, enumerate(map(signed, values)), "id long, node long")
     found = with_component_id(nodes, fingerprint_links(nodes.select("node"), distance, blocks, tile_size=32), "id")
-    assert tuples(found, "id", "component_id") == list(enumerate(smallest_reachable(range(900), within(values, distance))))
+    assert tuples(found, "id", "component_id") == list(
+        enumerate(smallest_reachable(range(900), within(values, distance)))
+    )
 
 
 def test_a_word_goes_to_exactly_the_anchors_within_radius_plus_threshold(spark):
@@ -69,7 +71,9 @@ def test_a_word_goes_to_exactly_the_anchors_within_radius_plus_threshold(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark, either_size):
     first, second, third = (prose(Random(seed), 80) for seed in range(3))
-    rows = [(5, first), (3, first), (3, first), (None, first), (5, second), (None, third), (None, third), (8, None), (9, "")]
+    rows = [
+        (5, first), (3, first), (3, first), (None, first), (5, second), (None, third), (None, third), (8, None), (9, "")
+    ]
     docs = with_clashing_columns(documents(spark, rows), "kept")
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

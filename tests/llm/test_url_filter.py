@@ -60,7 +60,9 @@ def test_verdicts_equal_brute_force(spark, settings):
     urls = ["https://" + "".join(address(3)) for _ in range(1500)] + list(ODD_URLS)
     index = build_index(small_table(spark, [(*rule, verdict) for rule, verdict in rules.items()], RULES), **settings)
     judged = judge_urls(with_clashing_columns(pages_of(spark, urls), "host", "best"), index)
-    assert Counter(tuples(judged, "url", "host", "path", "rule", "verdict")) == Counter(slow_verdict(u, rules) for u in urls)
+    assert Counter(tuples(judged, "url", "host", "path", "rule", "verdict")) == Counter(
+        slow_verdict(u, rules) for u in urls
+    )
 
 
 def test_odd_rules(spark):
@@ -77,7 +79,9 @@ def test_odd_rules(spark):
 
 def test_no_rules_no_pages_and_too_many_rules(spark):
     nothing, one = (small_table(spark, rules, RULES) for rules in ([], [("test", "/", "allow")]))
-    assert tuples(judge_urls(pages_of(spark, ["http://a.test/"]), build_index(nothing), "block"), "verdict") == [("block",)]
+    assert tuples(judge_urls(pages_of(spark, ["http://a.test/"]), build_index(nothing), "block"), "verdict") == [
+        ("block",)
+    ]
     assert judge_urls(pages_of(spark, []), build_index(one)).collect() == []
     with pytest.raises(ValueError, match="max_bytes"):
         build_index(one, max_bytes=10)

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 
 from feedscope.sources.app_data import TABLE_PROPERTIES, AppData
 
-_QUOTED_OR_TABLE = re.compile(r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/|\{(\w+)\}""", re.DOTALL)
+_QUOTED_OR_TABLE = re.compile(
+    r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/|\{(\w+)\}""", re.DOTALL
+)
 
 
 def run_sql(data: AppData, statement: str, values: Mapping[str, object] | None = None) -> DataFrame:

@@ -101,7 +101,9 @@ def rule_sweep(
         points.append(by_metric(own, [*series, "ts"]).where(F.isnotnull("value")))
     newest = newest_points(stack(points), [*series, "metric"])
     judged = judge(lookup(newest, rules.drop("slice_columns"), ["log_name", *_FORM]), F.col("iqr_factor"))
-    return judged.select("rule_id", *RULE_COLUMNS, "metric", "ts", "value", "q25", "q75", "is_anomaly", "deviation", "history")
+    return judged.select(
+        "rule_id", *RULE_COLUMNS, "metric", "ts", "value", "q25", "q75", "is_anomaly", "deviation", "history"
+    )
 
 
 def rule_alert_records(sweep: DataFrame) -> DataFrame:

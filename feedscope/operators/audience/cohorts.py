@@ -30,7 +30,7 @@ def _first_visit() -> Column:
 
 
 def first_visits(feed: DataFrame) -> DataFrame:
-    """Each user's earliest `time` and its `channel`. Works on a stream too."""
+    """Each user's earliest `time` and its `channel`."""
     return feed.groupBy("user_id").agg(*_first_times()).withColumn("visit", _first_visit()).select("user_id", "visit.*")
 
 

@@ -49,8 +49,8 @@ def digest_text(series: DataFrame, title: str, decimal_mark: str = DECIMAL_MARK,
     """The newest date of any series with one row per date, and its `digest`: a heading and a line for each metric."""
     lines = [F.concat(F.lit(f"{title} "), F.date_format(day, "yyyy-MM-dd"))]
     for metric in series.drop(day).schema:
-        value = F.col(metric.name)
-        shown = ratio_text(value, 3, decimal_mark) if isinstance(metric.dataType, FractionalType) else value.cast("string")
+        value, is_ratio = F.col(metric.name), isinstance(metric.dataType, FractionalType)
+        shown = ratio_text(value, 3, decimal_mark) if is_ratio else value.cast("string")
         lines.append(F.concat(words(F.lit(f"{metric.name}: ")), F.coalesce(shown, F.lit(NO_VALUE))))
     return series.orderBy(F.desc(day)).limit(1).select(day, F.concat_ws("\n", *lines).alias("digest"))
 

@@ -33,7 +33,8 @@ def anomaly_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_rule_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """All configured alert rules, run at once."""
     data = AppData(spark, data_dir)
-    return alerts.rule_sweep(data.feed, data.messages, data.alert_rules, study.EVENING_CHECK).drop("deviation", "history")
+    sweep = alerts.rule_sweep(data.feed, data.messages, data.alert_rules, study.EVENING_CHECK)
+    return sweep.drop("deviation", "history")
 
 
 def rule_alert_log(spark: SparkSession, data_dir: str) -> DataFrame:

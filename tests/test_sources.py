@@ -107,7 +107,9 @@ def test_sql_values_are_bound_not_pasted(spark, tmp_path):
 
 
 def test_braces_in_quotes_and_comments_are_not_tables(spark, tmp_path):
-    data = AppData(spark, write_tables(tmp_path, feed_actions=[view(1, "2022-11-07", city="AB"), view(2, "2022-11-07")]))
+    data = AppData(
+        spark, write_tables(tmp_path, feed_actions=[view(1, "2022-11-07", city="AB"), view(2, "2022-11-07")])
+    )
     statement = "SELECT user_id, '{feed}' /* } */ FROM {feed} WHERE city rlike '^[A-Z]{2}' -- {it's"
     assert tuples(run_sql(data, statement)) == [(1, "{feed}")]
     assert tuples(run_sql(data, "SELECT '{2}'")) == [("{2}",)]

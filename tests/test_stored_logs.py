@@ -30,7 +30,9 @@ def logs(spark, tmp_path_factory) -> tuple[AppData, AppData]:
     def repeat(late_row: DataFrame, name: str) -> None:
         time = F.expr("TIMESTAMP_NTZ '2022-10-22' + n * INTERVAL 8 SECONDS")
         numbered = late_row.withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(31 * ROWS_PER_DAY - 1))))
-        rows = numbered.withColumns({"time": time, "loaded_at": time, "user_id": F.hash("n") % 500}).orderBy(F.hash("n"))
+        rows = numbered.withColumns({"time": time, "loaded_at": time, "user_id": F.hash("n") % 500}).orderBy(
+            F.hash("n")
+        )
         rows = rows.drop("n").union(late_row).drop("dt", "loaded_on", "slot_no")
         rows.withColumnRenamed("receiver_id", "reciever_id").write.mode("append").parquet(f"{folder}/{name}.parquet")
 

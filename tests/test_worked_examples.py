@@ -38,7 +38,9 @@ def about(*rows: tuple) -> list:
 
 def evening_views(views_by_day: dict[int, int], **columns) -> list[dict]:
     """One user's views of different posts at 19:00."""
-    return [view(1, november(day, 19), post_id=n, **columns) for day, views in views_by_day.items() for n in range(views)]
+    return [
+        view(1, november(day, 19), post_id=n, **columns) for day, views in views_by_day.items() for n in range(views)
+    ]
 
 
 def test_detectable_effects(spark):
@@ -76,12 +78,18 @@ def test_rule_sweep(spark):
 
 def test_a_rule_on_two_columns_stores_alerts_for_a_callers_metric_and_a_retry_doubles_nothing(spark, tmp_path):
     rows = evening_views({17: 1, 18: 2, 19: 3, 20: 4, 21: 9}) + evening_views({20: 1, 21: 1}, gender=0)
-    data = AppData(spark, write_tables(tmp_path, feed_actions=rows, alert_rules=[(1, "feed", ["os", "gender"], 1.5, False)]))
+    data = AppData(
+        spark, write_tables(tmp_path, feed_actions=rows, alert_rules=[(1, "feed", ["os", "gender"], 1.5, False)])
+    )
     own = {"feed": [F.count_distinct("post_id").alias("posts_seen")]}
     for now in (NOW, NOW + timedelta(minutes=15), NOW):
         stored = raise_rule_alerts(data, data.alert_rules, str(tmp_path / "alerts"), now, own)
     assert tuples(stored, "run_slot", "message", "history.value") == [
-        (november(21, 19), f"Metric {metric} in slice os: iOS, gender: 1 is 9,00 (+200% against the median)", [1, 2, 3, 4, 9])
+        (
+            november(21, 19),
+            f"Metric {metric} in slice os: iOS, gender: 1 is 9,00 (+200% against the median)",
+            [1, 2, 3, 4, 9],
+        )
         for metric in ("posts_seen", "views")
     ]
 
@@ -122,7 +130,11 @@ def test_adjusted_tests(spark):
     # Earlier rates of 0 are followed by 0.1 and 0.5, and rates of 1 by 0.7 and 0.9: the slope is 0.5. Adjusted, the
     # arms hold 0.35 and 0.45 against 0.75 and 0.65, so t = -0.3 / sqrt(0.005) with two degrees of freedom.
     users = [(1, 1, 0, 1), (1, 2, 1, 7), (2, 3, 0, 5), (2, 4, 1, 9)]
-    rows = [row for arm, user, before, now in users for row in unit(arm, user, before, 1, "2022-10-30") + unit(arm, user, now, 10)]
+    rows = [
+        row
+        for arm, user, before, now in users
+        for row in unit(arm, user, before, 1, "2022-10-30") + unit(arm, user, now, 10)
+    ]
     found = adjusted_tests(feed_of(spark, rows), WEEK, [Pair(1, 2)])
     assert tuples(found) == about((1, 2, 2, 2, 4, 0.5, 0.3, -math.sqrt(18), 1 - math.sqrt(0.9)))
 

@@ -1,6 +1,6 @@
 """Cross-polytope hashing with multiprobe (Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, 2015).
 
-A vector is rotated by three rounds of random sign flips and fast Hadamard transforms. Its hash is the nearest vertex
+A vector is rotated by random sign flips and a fast Hadamard transform, three times. Its hash is the nearest vertex
 of the cross-polytope: the axis and sign of its largest coordinate. Several hashes together name a bucket.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 
 # Only this many rotated coordinates take part, which makes the chance of a collision the same in any dimension.
 _AXES = 64
-_ROTATION_ROUNDS = 3
+_TRANSFORMS_PER_ROTATION = 3
 _VERTICES_PROBED = 4
 _BUCKETS_PER_VECTOR = 32
 _TRIAL_PAIRS = 4000
@@ -56,7 +56,7 @@ class CrossPolytopeHash:
         count, dimensions = vectors.shape
         columns = np.zeros((max(_AXES, 1 << (dimensions - 1).bit_length()), count), np.float32)
         columns[:dimensions] = vectors.T
-        shape = (self.tables, self.hashes, _ROTATION_ROUNDS, len(columns), 1)
+        shape = (self.tables, self.hashes, _TRANSFORMS_PER_ROTATION, len(columns), 1)
         signs = np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape)
         return np.stack([self._probe(columns, rotations) for rotations in signs], axis=1)
 

@@ -85,8 +85,8 @@ class _Inventor:
         name = rng.choice([*[joint.join(parts) for joint in "_-/."], "".join(map(str.title, parts))])
         stand_in = rng.choice("_-").join([rng.choice(PLACEHOLDER_WORDS), *parts[: rng.randint(0, 2)]])
         filler = rng.choice(["x", "0", "*", "1234567890", "abcdef123456"]) * 40
-        reference = rng.choice(["${%s}", "<%s>", "{{%s}}", "$%s", "%s()", "[%s]"]) % rng.choice([name, name.upper()])
-        harmless = rng.choice([name, stand_in, filler[: rng.randint(8, 40)], reference])
+        variable = rng.choice(["${%s}", "<%s>", "{{%s}}", "$%s", "%s()", "[%s]"]) % rng.choice([name, name.upper()])
+        harmless = rng.choice([name, stand_in, filler[: rng.randint(8, 40)], variable])
         number = rng.choice(["", "-", "."]).join(self._random(string.digits, 2, 6) for _ in range(4))
         return rng.choice(
             [

@@ -132,6 +132,9 @@ ANALYSES = (
 )
 COMMANDS = {function.__name__.replace("_", "-"): function for function in (*JOBS, *STREAMS, *ANALYSES)}
 
+# What people read, on the screen or as CSV, is put in the order of these columns.
+_TIME_KEYS = ("dt", "event_date", "cohort_date", "day_n", "week_start", "hour_start", "ts", "position")
+
 
 def period(text: str) -> Period:
     first, _, last = text.partition("..")
@@ -181,10 +184,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = result.wait()
     if result is None:
         return
-    if options.save:
-        result = (save_csv if options.csv else save_table)(result, options.save, function.__name__)
+    by_time = [name for name in _TIME_KEYS if name in result.columns]
+    if options.save and options.csv:
+        result = save_csv(result, options.save, function.__name__, by_time)
+    elif options.save:
+        result = save_table(result, options.save, function.__name__)
     if options.show:
-        result.show(options.show, truncate=60)
+        (result.orderBy(*by_time) if by_time else result).show(options.show, truncate=60)
 
 
 def _add_common_options(command: argparse.ArgumentParser) -> None:

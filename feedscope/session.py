@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -68,7 +69,7 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: the one named in `spark.checkpoint.dir`.
 
-    Where nobody named one, a local session gets a temporary folder and a cluster gets an error.
+    Where nobody named one, a local session gets a folder that lasts until Python exits, and a cluster gets an error.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -76,7 +77,9 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="feedscope-")
+        temporary = tempfile.TemporaryDirectory(prefix="feedscope-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        folder = temporary.name
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder

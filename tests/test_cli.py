@@ -1,4 +1,5 @@
 import inspect
+import re
 
 import pytest
 from pyspark.sql import DataFrame
@@ -53,3 +54,13 @@ def test_a_malformed_option_is_a_usage_error(run, capsys):
     with pytest.raises(SystemExit):
         run("daily-rank-tests", "--pair", "1:1")
     assert "invalid pair value" in capsys.readouterr().err
+
+
+def test_a_series_is_shown_and_exported_in_date_order(spark, tmp_path, capsys):
+    days = [f"2022-11-{day}" for day in range(10, 25)]
+    data = write_tables(tmp_path, feed_actions=[row for day in reversed(days) for row in unit(1, 1, 1, 2, day)])
+    cli.main(["feed-kpis", "--data", data, "--show"])
+    assert re.findall(r"2022-11-\d+", capsys.readouterr().out) == days
+    cli.main(["feed-kpis", "--data", data, "--save", str(tmp_path), "--csv"])
+    exported = "".join(path.read_text() for path in sorted(tmp_path.glob("feed_kpis/part-*")))
+    assert re.findall(r"2022-11-\d+", exported) == days

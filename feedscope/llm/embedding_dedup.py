@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from feedscope.llm.arrays import as_lists, flattened, ranges, slices
 from feedscope.llm.buckets import bucket_sizes, close_pairs, tiles, with_component_id
 from feedscope.llm.cross_polytope import CrossPolytopeHash
+from feedscope.llm.rows import use_small_batches
 from feedscope.operators.components import lowest_connected
 from feedscope.operators.joins import lookup
 from feedscope.session import materialize
@@ -44,6 +45,7 @@ def embedding_groups(
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("min_cosine must be in (0, 1], and recall in (0, 1).")
+    use_small_batches(embeddings.sparkSession)
     rows = embeddings.select("vec_id", "embedding", _digest(F.col("embedding")).alias("digest"))
     distinct = rows.where(F.isnotnull("digest")).groupBy("digest", "embedding").agg(F.count("*").alias("copies"))
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))

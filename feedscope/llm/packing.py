@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.llm.arrays import as_lists, offsets_of, ranges
-from feedscope.llm.rows import packed, unpacked
+from feedscope.llm.rows import packed, unpacked, use_small_batches
 from feedscope.llm.subwords import TextTokenizer, read_vocabulary
 from feedscope.operators.joins import lookup
 from feedscope.operators.ranking import numbered
@@ -43,6 +43,7 @@ def token_sequences(docs: DataFrame, max_length: int = 2048, vocabulary: str | N
         starts = np.repeat(offsets[:-1], counts) + ranges(np.zeros_like(counts), counts) * max_length
         return as_lists(as_lists(np.concatenate(ids), np.append(starts, offsets[-1])), offsets_of(counts))
 
+    use_small_batches(docs.sparkSession)
     cut = docs.select("doc_id", F.posexplode_outer(pieces(F.col("text").cast("binary"))).alias("piece", "token_ids"))
     return cut.select("doc_id", "piece", F.size("token_ids").alias("n_tokens"), "token_ids")
 

@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.operators.joins import lookup
-from feedscope.session import materialize
+from feedscope.session import materialize, undecided
 from feedscope.sources import folders
 
 # What a verdict on a document refers to. Ids may be null or repeated, so a hash of the whole row goes with them.
 ROW_KEY = ("doc_id", "row_hash")
 
+# Work on text takes many times its size, and a Python worker keeps the memory of its largest batch.
+_BATCH_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
+
 _SMALL_FILE_BYTES = 64 << 20
 _BYTES_PER_TASK = 1 << 20
 
@@ -25,6 +28,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < _SMALL_FILE_BYTES else rows
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, hand Python a few megabytes of rows at a time, unless the session has chosen a size itself."""
+    for name, value in undecided(spark, _BATCH_DEFAULTS).items():
+        spark.conf.set(name, value)
+
+
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:
     """The given columns, and all of the caller's in the struct `row`, where no name can clash with an operator's."""
     return rows.select(F.struct("*").alias("row"), *[column.alias(name) for name, column in columns.items()])

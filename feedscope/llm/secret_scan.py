@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.llm.rows import packed, unpacked
+from feedscope.llm.rows import packed, unpacked, use_small_batches
 from feedscope.llm.secret_candidates import CONTEXT, Describer, find_candidates
 from feedscope.llm.starter_findings import starter_findings
 from feedscope.llm.words import most_frequent, word_counts
@@ -138,6 +138,7 @@ def scan_secrets(
     def scan(texts: pa.Array, paths: pa.Array) -> pa.Array:
         return _scan(texts.fill_null("").to_pylist(), paths.fill_null("").to_pylist(), judge, threshold)
 
+    use_small_batches(docs.sparkSession)
     path = F.make_valid_utf8(F.col(path_column).cast("string"))
     scanned = packed(docs, text=F.col("text"), scan=scan(F.make_valid_utf8("text"), path))
     added = {

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.llm.buckets import bucket_sizes, close_pairs, tiles, with_component_id
-from feedscope.llm.rows import apply_copies, row_key
+from feedscope.llm.rows import apply_copies, row_key, use_small_batches
 from feedscope.operators.components import lowest_connected
 from feedscope.operators.joins import lookup
 from feedscope.operators.reshape import stack
@@ -52,6 +52,7 @@ def simhash_groups(
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text.as_py() or b"", shingle_words) for text in texts], pa.int64())
 
+    use_small_batches(docs.sparkSession)
     keys = [column.alias(name) for name, column in row_key().items()]
     rows = docs.select(*keys, fingerprints(F.col("text").cast("binary")).alias("node"))
     rows = materialize(rows.withColumn("row_number", F.monotonically_increasing_id()))

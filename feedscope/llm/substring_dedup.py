@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.llm.arrays import as_lists, flattened, from_binary, offsets_of, row_sums, slices
-from feedscope.llm.rows import packed, unpacked
+from feedscope.llm.rows import packed, unpacked, use_small_batches
 from feedscope.llm.suffix_array import bucket_pointers
 from feedscope.operators.joins import lookup
 from feedscope.operators.reshape import stack
@@ -56,6 +56,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, max_bucket_segments:
     """
     if min_length < 1:
         raise ValueError("min_length must be at least 1.")
+    use_small_batches(docs.sparkSession)
     content = F.coalesce("text", F.lit("")).cast("binary")
     texts = packed(docs, id_hash=F.xxhash64("doc_id"), text_hash=F.xxhash64(content), start=F.lit(0), bytes=content)
     found = _repeated_spans(texts.drop("row"), min_length, max_bucket_segments)

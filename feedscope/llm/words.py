@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.llm.arrays import flattened, offsets_of, slices
+from feedscope.llm.rows import use_small_batches
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -77,6 +78,7 @@ def word_counts(docs: DataFrame, pattern: str | None = None) -> DataFrame:
         if pending:
             yield from added_up(pending)
 
+    use_small_batches(docs.sparkSession)
     partial = docs.select("text").mapInArrow(count, "word string, count long")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 

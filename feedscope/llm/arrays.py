@@ -49,6 +49,12 @@ def from_binary(rows: pa.Array, dtype: np.dtype | type = np.uint8) -> tuple[np.n
     return values, offsets_of(pc.binary_length(rows)) // values.itemsize
 
 
+def interleaved(mask: np.ndarray, where_true: pa.Array, where_false: pa.Array) -> pa.Array:
+    """Put together again what was taken apart by a Boolean mask."""
+    places = np.where(mask, np.cumsum(mask), len(where_true) + np.cumsum(~mask)) - 1
+    return pa.concat_arrays([where_true, where_false]).take(places)
+
+
 def slices(sizes: np.ndarray | pa.Array, budget: int) -> Iterator[slice]:
     """Cut rows into runs that exceed `budget` by at most one row, which bounds the memory of work on a run."""
     run = offsets_of(sizes)[:-1] // budget

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from feedscope.llm import unigram
 from feedscope.llm.arrays import as_binary, from_binary, row_sums, slices
 from feedscope.llm.attention import AttentionModel, Shape
-from feedscope.llm.subwords import WordTokenizer, read_vocabulary
+from feedscope.llm.subwords import Tokenizer, read_vocabulary
 from feedscope.llm.words import split_words
 from feedscope.session import stored
 
@@ -53,7 +53,7 @@ def score_documents(
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(True))
     texts = docs.select("doc_id", "text", held_out.alias("held_out"))
     baseline = unigram.UnigramModel.fit(texts.where("not held_out"), frequent_words)
-    tokenizer = WordTokenizer(read_vocabulary(vocabulary))
+    tokenizer = Tokenizer(read_vocabulary(vocabulary))
     encoded = stored(_encoded(texts, tokenizer, baseline.frequent, seed), "encoded-texts", "step")
     training = encoded.where("not held_out")
 
@@ -95,13 +95,13 @@ def train(model: AttentionModel, texts: DataFrame, id_type: np.dtype, seed: int)
     model.state[:, averaged["place"].to_numpy()] += [averaged["change"].to_numpy(), averaged["squares"].to_numpy()]
 
 
-def _encoded(texts: DataFrame, tokenizer: WordTokenizer, frequent: pa.Table, seed: int) -> DataFrame:
+def _encoded(texts: DataFrame, tokenizer: Tokenizer, frequent: pa.Table, seed: int) -> DataFrame:
     """Each text as its subword `ids` and what the unigram model needs, and the `step` that learns from it."""
 
     @F.arrow_udf(f"ids binary, {unigram.LOOKED_UP}")
     def encode(batch: pa.Array) -> pa.Array:
         runs = [
-            pa.record_batch({"ids": as_binary(*tokenizer.encode(words)), **unigram.look_up(words, frequent)})
+            pa.record_batch({"ids": as_binary(*tokenizer.encode_words(words, tokenizer.spell_words(words.distinct))), **unigram.look_up(words, frequent)})
             for words in split_words(batch)
         ]
         return pa.concat_arrays([run.to_struct_array() for run in runs])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedscope.llm.arrays import as_lists, offsets_of, ranges
 from feedscope.llm.rows import packed, unpacked, use_small_batches
-from feedscope.llm.subwords import TextTokenizer, read_vocabulary
+from feedscope.llm.subwords import Tokenizer, read_vocabulary
 from feedscope.operators.joins import lookup
 from feedscope.operators.ranking import numbered
 from feedscope.operators.reshape import small_table
@@ -33,18 +33,19 @@ def token_sequences(docs: DataFrame, max_length: int = 2048, vocabulary: str | N
     """
     if max_length < 1:
         raise ValueError("max_length must be at least 1.")
-    tokenizer = TextTokenizer(read_vocabulary(vocabulary))
+    tokenizer = Tokenizer(read_vocabulary(vocabulary))
 
-    @F.arrow_udf("array<array<int>>")
-    def pieces(texts: pa.Array) -> pa.Array:
-        ids = [tokenizer.encode((text.as_py() or b"").decode(errors="replace")) for text in texts]
-        offsets = offsets_of([len(each) for each in ids])
+    def in_pieces(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         counts = -(-np.diff(offsets) // max_length)
         starts = np.repeat(offsets[:-1], counts) + ranges(np.zeros_like(counts), counts) * max_length
-        return as_lists(as_lists(np.concatenate(ids), np.append(starts, offsets[-1])), offsets_of(counts))
+        return as_lists(as_lists(ids.astype(np.int32), np.append(starts, offsets[-1])), offsets_of(counts))
+
+    @F.arrow_udf("array<array<int>>")
+    def pieces(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([in_pieces(*run) for run in tokenizer.encode_texts(texts)])
 
     use_small_batches(docs.sparkSession)
-    cut = docs.select("doc_id", F.posexplode_outer(pieces(F.col("text").cast("binary"))).alias("piece", "token_ids"))
+    cut = docs.select("doc_id", F.posexplode_outer(pieces(F.make_valid_utf8("text"))).alias("piece", "token_ids"))
     return cut.select("doc_id", "piece", F.size("token_ids").alias("n_tokens"), "token_ids")
 
 
@@ -81,7 +82,9 @@ def padded_batches(assigned: DataFrame, pad_id: int = 0) -> DataFrame:
     padding = F.array_repeat(F.lit(pad_id), F.col("padded_length") - F.col("n_tokens"))
     sequence = F.struct("slot", "doc_id", "n_tokens", F.concat("token_ids", padding).alias("ids"))
     batches = assigned.groupBy("batch_id", "bucket").agg(F.sort_array(F.collect_list(sequence)).alias("rows"))
-    return batches.selectExpr("batch_id", "bucket", "rows.doc_id doc_ids", "rows.n_tokens lengths", "rows.ids input_ids")
+    return batches.selectExpr(
+        "batch_id", "bucket", "rows.doc_id doc_ids", "rows.n_tokens lengths", "rows.ids input_ids"
+    )
 
 
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -12,19 +13,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 
-from feedscope.llm.arrays import as_lists, offsets_of, ranges
+from feedscope.llm.arrays import as_binary, as_lists, flattened, from_binary, interleaved, offsets_of, slices
 from feedscope.llm.words import Words
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 # How the vocabulary's texts were split before merging.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The same for words that each follow a single space, such that no token reaches into the next word.
-_WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+"""
-# The look-ahead of the first pattern overflows on very long white space, which is therefore encoded in parts.
+# Its look-ahead overflows on very long white space, which is therefore encoded in parts.
 _LONGEST_BLANK = 100_000
 _BLANK = re.compile(r"\s{64,}")
 
+_BYTES_AT_ONCE = 8 << 20
+
 
 def read_vocabulary(path: str | None = None) -> dict[bytes, int]:
     """The ranks in a local file; by default `DEFAULT_VOCABULARY` in the folder that TOKENIZER_DIR names."""
@@ -34,40 +35,64 @@ def read_vocabulary(path: str | None = None) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class TextTokenizer:
-    """Encodes texts without loss. It travels with the tasks, so executors do not need the vocabulary file."""
-
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.encoding = tiktoken.Encoding("texts", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.end = self.encoding.n_vocab
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of the whole text, and then the id `end`."""
-        blanks = _BLANK.finditer(text) if len(text) > _LONGEST_BLANK else ()
-        cuts = [cut for blank in blanks for cut in range(blank.start() + _LONGEST_BLANK, blank.end(), _LONGEST_BLANK)]
-        parts = [text[start:stop] for start, stop in zip([0, *cuts], [*cuts, None])]
-        ids = [self.encoding.encode_to_numpy(part, disallowed_special=()) for part in parts]
-        return np.concatenate([*ids, [self.end]], dtype=np.int32, casting="unsafe")
-
+class Tokenizer:
+    """Gives the ids of texts, each closed by the id `end`. It travels with the tasks, so executors need no file.
 
-class WordTokenizer:
-    """Encodes texts as their words, each after one space. A word that occurs often is encoded once."""
+    No token spans a space that follows a visible character. Texts are cut there, and each distinct part is encoded
+    once, which gives the same ids as encoding every text in a third of the time.
+    """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.encoding = tiktoken.Encoding("words", pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("corpus", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.end = self.encoding.n_vocab
         self.id_type = np.min_scalar_type(self.end)
-        self._begins_word = np.zeros(self.end, bool)
-        self._begins_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
-
-    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each closed by the id `end`, and the offsets of the texts."""
-        distinct = as_lists(words.distinct.cast(pa.binary()), np.array([0, len(words.distinct)]))
-        joined = " " + pc.binary_join(distinct, b" ")[0].as_py().decode(errors="replace")
-        spelling = self.encoding.encode_to_numpy(joined, disallowed_special=())
-        starts = np.append(np.flatnonzero(self._begins_word[spelling]), [len(spelling), len(spelling) + 1])
-        spelling = np.append(spelling, self.end).astype(self.id_type)
-
-        codes = np.insert(words.codes, words.offsets[1:], len(words.distinct))
-        sizes = np.diff(starts)[codes]
-        return spelling[ranges(starts[codes], sizes)], offsets_of(sizes)[words.offsets + np.arange(len(words.offsets))]
+        self._sizes = np.zeros(self.end, np.int32)
+        self._sizes[list(ranks.values())] = list(map(len, ranks))
+
+    def encode_texts(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids and offsets of valid UTF-8 texts, without loss, a bounded run of texts at a time."""
+        texts = texts.fill_null("")
+        for run in slices(pc.binary_length(texts), _BYTES_AT_ONCE):
+            data, offsets = from_binary(texts[run])
+            begins = np.zeros(len(data) + 1, bool)
+            begins[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+            begins[offsets] = True
+            cuts = np.flatnonzero(begins)
+            parts = as_binary(data, cuts).view(pa.string()).dictionary_encode()
+            yield self._in_order(self._spell(parts.dictionary), parts.indices.to_numpy(), cuts.searchsorted(offsets))
+
+    def encode_words(self, words: Words, known: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and offsets of texts as mere words. For each distinct one, `known` has `spell_words` or null."""
+        is_known = np.asarray(known.is_valid())
+        spellings = interleaved(is_known, known.drop_null(), self.spell_words(words.distinct.filter(~is_known)))
+        return self._in_order(spellings, words.codes, words.offsets)
+
+    def spell_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word after one space."""
+        return self._spell(pc.binary_replace_slice(words, 0, 0, " "))
+
+    def _spell(self, parts: pa.Array) -> pa.ListArray:
+        sizes = pc.binary_length(parts).to_numpy()
+        ends_visibly = pc.binary_length(pc.utf8_rtrim_whitespace(parts)).to_numpy() == sizes
+        # Such parts can follow each other without sharing a token, so one call encodes them all.
+        joinable = np.asarray(pc.starts_with(parts, " ")) & ends_visibly & (sizes <= _LONGEST_BLANK)
+        joined = self._encode(from_binary(parts.filter(joinable))[0].tobytes().decode())
+        bounds = offsets_of(self._sizes[joined]).searchsorted(offsets_of(sizes[joinable]))
+        together = as_lists(joined, bounds)
+        alone = pa.array([self._encode_any(part) for part in parts.filter(~joinable).to_pylist()], together.type)
+        return interleaved(joinable, together, alone)
+
+    def _in_order(
+        self, spellings: pa.ListArray, codes: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        with_end = pa.concat_arrays([spellings, pa.array([[self.end]], spellings.type)])
+        ids, part_offsets = flattened(with_end.take(np.insert(codes, offsets[1:], len(spellings))))
+        return ids.to_numpy(), part_offsets[offsets + np.arange(len(offsets))]
+
+    def _encode(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype(self.id_type)
+
+    def _encode_any(self, text: str) -> np.ndarray:
+        blanks = _BLANK.finditer(text) if len(text) > _LONGEST_BLANK else ()
+        cuts = [cut for blank in blanks for cut in range(blank.start() + _LONGEST_BLANK, blank.end(), _LONGEST_BLANK)]
+        return np.concatenate([self._encode(text[start:stop]) for start, stop in zip([0, *cuts], [*cuts, None])])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedscope.llm import attention
 from feedscope.llm.attention import AttentionModel, Shape
 from feedscope.llm.lm_scoring import score_documents
-from feedscope.llm.subwords import WordTokenizer, read_vocabulary
+from feedscope.llm.subwords import Tokenizer, read_vocabulary
 from feedscope.llm.words import split_words
 from tests.llm.corpora import ODD_TEXTS, documents, lowered, prose, with_clashing_columns, words_in
 from tests.support import by_key, tuples
@@ -60,9 +60,9 @@ def test_the_gradient_matches_finite_differences(model, monkeypatch):
 
 
 def test_words_are_encoded_as_if_each_text_were_encoded_alone():
-    tokenizer, texts = WordTokenizer(read_vocabulary()), [*ODD_TEXTS, prose(Random(1), 500), "it's   x 12ab"]
+    tokenizer, texts = Tokenizer(read_vocabulary()), [*ODD_TEXTS, prose(Random(1), 500), "it's   x 12ab"]
     (words,) = split_words(pa.array(texts))
-    ids, offsets = tokenizer.encode(words)
+    ids, offsets = tokenizer.encode_words(words, tokenizer.spell_words(words.distinct))
     for text, own in zip(texts, np.split(ids, offsets[1:-1]), strict=True):
         spaced = "".join(f" {word}" for word in words_in(lowered(text)))
         assert own.tolist() == [*tokenizer.encoding.encode_ordinary(spaced), tokenizer.end]

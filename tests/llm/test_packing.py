@@ -3,12 +3,14 @@ from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedscope.llm.packing import assign_batches, optimal_boundaries, padded_batches, token_sequences
-from feedscope.llm.subwords import TextTokenizer, read_vocabulary
+from feedscope.llm.subwords import Tokenizer, read_vocabulary
 from feedscope.operators.reshape import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import tuples
@@ -30,11 +32,27 @@ def test_no_other_boundaries_pad_less(histogram, buckets):
     assert padded_tokens(histogram, found) == min(padded_tokens(histogram, option) for option in options)
 
 
-def test_the_sequences_decode_to_the_whole_texts(spark):
-    rng, tokenizer = Random(1), TextTokenizer(read_vocabulary())
-    texts = [*[prose(rng, rng.randint(1, 300)) for _ in range(40)], *ODD_TEXTS, prose(rng, 30_000), "x" + " " * 1_500_000]
+@pytest.fixture(scope="module")
+def tokenizer():
+    return Tokenizer(read_vocabulary())
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.text("ab1 's.  \n\té\x1c\x85\xa0\u2028\u3000", max_size=30), min_size=1, max_size=6))
+def test_encoding_distinct_parts_once_gives_the_ids_of_the_whole_texts(tokenizer, texts):
+    ((ids, offsets),) = tokenizer.encode_texts(pa.array(texts))
+    expected = [[*tokenizer.encoding.encode_ordinary(text), tokenizer.end] for text in texts]
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
+
+
+def test_the_sequences_decode_to_the_whole_texts(spark, tokenizer):
+    rng = Random(1)
+    texts = [
+        *[prose(rng, rng.randint(1, 300)) for _ in range(40)], *ODD_TEXTS, prose(rng, 30_000), "x" + " " * 1_500_000
+    ]
     ids = defaultdict(list)
-    for doc_id, piece, n_tokens, own in tuples(token_sequences(with_clashing_columns(documents(spark, enumerate(texts))), 64)):
+    docs = with_clashing_columns(documents(spark, enumerate(texts)))
+    for doc_id, piece, n_tokens, own in tuples(token_sequences(docs, 64)):
         assert n_tokens == len(own) <= 64 and len(ids[doc_id]) == 64 * piece
         ids[doc_id] += own
     assert [tokenizer.encoding.decode(own[:-1]) for own in ids.values()] == [text or "" for text in texts]
@@ -43,7 +61,8 @@ def test_the_sequences_decode_to_the_whole_texts(spark):
 
 def test_batches_are_full_and_within_the_budget(spark, either_size):
     rng = Random(2)
-    rows = [(n, 0, 100 if n % 3 == 0 else rng.randint(1, 100)) for n in range(3000)] + [(None, 0, 7)] * 50 + [(1, 1, None)]
+    rows = [(n, 0, 100 if n % 3 == 0 else rng.randint(1, 100)) for n in range(3000)]
+    rows += [(None, 0, 7)] * 50 + [(1, 1, None)]
     sequences = with_clashing_columns(small_table(spark, rows, SEQUENCES).repartition(3), "slot", "length")
     assigned = assign_batches(sequences, buckets=5, token_budget=1000).collect()
     assert Counter((row.doc_id, row.piece, row.n_tokens) for row in assigned) == Counter(rows)

@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from types import SimpleNamespace
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -20,6 +21,7 @@ from feedscope.llm.arrays import offsets_of, ranges
 
 _MAX_LOGIT = 50.0
 _DAMPING = 1e-8
+_TARGETS_IN_CACHE = 4096
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,18 @@ class Shape:
             raise ValueError("The stride must be between 1 and the context.")
 
 
+class _Activations(NamedTuple):
+    """What the backward pass needs from the forward pass."""
+
+    inputs: np.ndarray
+    keys: np.ndarray
+    queries: np.ndarray
+    odds: np.ndarray
+    scale: np.ndarray
+    mixed: np.ndarray
+    hidden: np.ndarray
+
+
 class AttentionModel:
     """Before training, the model gives each subword its frequency in `counts`, whose last id ends a text.
 
@@ -70,7 +84,8 @@ class AttentionModel:
         weights, rng = self._named(self.parameters), np.random.default_rng(seed)
         for matrix in (weights.embedding, weights.query, weights.own, weights.value):
             matrix[:] = rng.normal(scale=shape.width**-0.5, size=matrix.shape)
-        # The last hidden unit is always 1, so its weights are the biases.
+        # The last feature and the last hidden unit are always 1, so their weights are the biases.
+        weights.embedding[:, -1] = 1
         class_frequency = np.bincount(self.class_of, frequency)
         weights.classes[:, -1] = np.log2(class_frequency)
         weights.symbols[:, -1] = np.log2(frequency / class_frequency[self.class_of])
@@ -118,24 +133,24 @@ class AttentionModel:
         flat = np.zeros_like(self.parameters)
         weights, slopes = self._named(self.parameters), self._named(flat)
         places, targets = self._targets(windows)
-        state = self._forward(weights, windows)
-        hidden = state.hidden.take(places, axis=0)
+        seen = self._forward(weights, windows)
+        hidden = seen.hidden.take(places, axis=0)
         # A last row of zeros serves the places that predict nothing.
         to_hidden = np.zeros((len(places) + 1, self.shape.hidden), flat.dtype)
         for name, options, run, chosen in self._choices(targets):
             error = exp2(getattr(weights, name)[options] @ hidden[run].T)
             error *= 1 / error.sum(axis=0)
             error.ravel()[chosen] -= 1
-            getattr(slopes, name)[options] = error @ hidden[run]
+            getattr(slopes, name)[options] += error @ hidden[run]
             to_hidden[run] += error.T @ getattr(weights, name)[options]
-        rows = np.full(len(state.hidden), len(places))
+        rows = np.full(len(seen.hidden), len(places))
         rows[places] = np.arange(len(places))
-        self._backward(weights, slopes, state, to_hidden.take(rows, axis=0))
+        self._backward(weights, slopes, seen, to_hidden.take(rows, axis=0))
         return flat / len(places)
 
     def _named(self, flat: np.ndarray) -> SimpleNamespace:
         parts = np.split(flat, np.cumsum([math.prod(shape) for shape in self._shapes.values()]))
-        return SimpleNamespace(**{name: part.reshape(shape) for (name, shape), part in zip(self._shapes.items(), parts)})
+        return SimpleNamespace(**{name: part.reshape(self._shapes[name]) for name, part in zip(self._shapes, parts)})
 
     def _targets(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places that predict something and their symbols, sorted by symbol so that each class is one run."""
@@ -145,51 +160,57 @@ class AttentionModel:
 
     def _choices(self, targets: np.ndarray) -> Iterator[tuple[str, slice, slice, np.ndarray]]:
         """Each softmax: its weights' name and rows, its run of targets, and where their logits lie in its matrix."""
-        count, bounds = len(targets), self.class_bounds.tolist()
-        yield "classes", slice(None), slice(0, count), self.class_of[targets] * count + np.arange(count)
+        for start in range(0, len(targets), _TARGETS_IN_CACHE):
+            classes = self.class_of[targets[start : start + _TARGETS_IN_CACHE]]
+            count = len(classes)
+            yield "classes", slice(None), slice(start, start + count), classes * count + np.arange(count)
+        bounds = self.class_bounds.tolist()
         cuts = targets.searchsorted(bounds).tolist()
         for first, end, start, stop in zip(bounds, bounds[1:], cuts, cuts[1:]):
             if stop > start:
                 chosen = (targets[start:stop] - first) * (stop - start) + np.arange(stop - start)
                 yield "symbols", slice(first, end), slice(start, stop), chosen
 
-    def _forward(self, weights: SimpleNamespace, windows: np.ndarray) -> SimpleNamespace:
+    def _forward(self, weights: SimpleNamespace, windows: np.ndarray) -> _Activations:
         """Masked attention over all windows at once. With one head, the key projection folds into the query's."""
-        stride, width = self.shape.stride, self.shape.width
-        inputs = windows[:, :-1].astype(np.intp)
-        keys = weights.embedding.take(inputs, axis=0)
-        own = keys[:, -stride:].reshape(-1, width)
-        queries = (own @ weights.query).reshape(-1, stride, width)
-        attention = exp2(queries @ keys.mT)
-        attention *= np.exp2(weights.distance)[self._distance] * (self._distance >= 0)
-        scale = 1 / (attention.reshape(len(own), -1) @ np.ones((self.shape.context, width), own.dtype))
-        mixed = (attention @ keys).reshape(-1, width) * scale
-        hidden = own @ weights.own
-        hidden += mixed @ weights.value
+        stride, inputs = self.shape.stride, windows[:, :-1].astype(np.intp)
+        keys, own = weights.embedding.take(inputs, axis=0), inputs[:, -stride:].copy()
+        queries = (weights.embedding @ weights.query).take(own, axis=0)
+        odds = exp2(queries @ keys.mT)
+        odds *= np.exp2(weights.distance)[self._distance] * (self._distance >= 0)
+        mixed = (odds @ keys).reshape(-1, self.shape.width)
+        # The keys' last feature is 1, so it has summed the odds.
+        scale = np.repeat(1 / mixed[:, -1], self.shape.width).reshape(mixed.shape)
+        mixed *= scale
+        hidden = mixed @ weights.value
+        hidden += (weights.embedding @ weights.own).take(own.ravel(), axis=0)
         hidden.clip(-1, 1, out=hidden)
         hidden[:, -1] = 1
-        return SimpleNamespace(
-            inputs=inputs, keys=keys, own=own, queries=queries, attention=attention, scale=scale, mixed=mixed, hidden=hidden
-        )
+        return _Activations(inputs, keys, queries, odds, scale, mixed, hidden)
 
-    def _backward(self, weights: SimpleNamespace, slopes: SimpleNamespace, state: SimpleNamespace, to_hidden: np.ndarray) -> None:
+    def _backward(
+        self, weights: SimpleNamespace, slopes: SimpleNamespace, seen: _Activations, to_hidden: np.ndarray
+    ) -> None:
         context, stride, width = self.shape.context, self.shape.stride, self.shape.width
-        to_hidden *= np.abs(state.hidden) < 1
-        slopes.own[:], slopes.value[:] = state.own.T @ to_hidden, state.mixed.T @ to_hidden
-        to_mixed = to_hidden @ weights.value.T * state.scale
-        to_odds, to_mixed = to_mixed * math.log(2), to_mixed.reshape(-1, stride, width)
-        expected = (to_odds * state.mixed) @ np.ones((width, context), to_odds.dtype)
-        to_scores = to_odds.reshape(-1, stride, width) @ state.keys.mT
-        to_scores -= expected.reshape(to_scores.shape)
-        to_scores *= state.attention
+        own = seen.keys[:, -stride:].reshape(-1, width)
+        to_hidden *= np.abs(seen.hidden) < 1
+        slopes.own[:], slopes.value[:] = own.T @ to_hidden, seen.mixed.T @ to_hidden
+        to_mixed = to_hidden @ weights.value.T
+        to_mixed *= seen.scale
+        to_mixed[:, -1] -= np.einsum("ij,ij->i", to_mixed, seen.mixed)
+        to_mixed = to_mixed.reshape(-1, stride, width)
+
+        to_scores = (to_mixed * math.log(2)) @ seen.keys.mT
+        to_scores *= seen.odds
         slopes.distance[:] = np.bincount(self._distance.ravel() % context, to_scores.sum(axis=0).ravel(), context)
-        to_queries = (to_scores @ state.keys).reshape(-1, width)
-        slopes.query[:] = state.own.T @ to_queries
-        to_keys = state.attention.mT @ to_mixed
-        to_keys += to_scores.mT @ state.queries
+        to_queries = (to_scores @ seen.keys).reshape(-1, width)
+        slopes.query[:] = own.T @ to_queries
+
+        to_keys = seen.odds.mT @ to_mixed
+        to_keys += to_scores.mT @ seen.queries
         to_keys[:, -stride:] += (to_hidden @ weights.own.T + to_queries @ weights.query.T).reshape(-1, stride, width)
-        for feature, column in enumerate(to_keys.reshape(-1, width).T):
-            slopes.embedding[:, feature] = np.bincount(state.inputs.ravel(), column, len(slopes.embedding))
+        for feature, column in enumerate(to_keys.reshape(-1, width).T[:-1]):
+            slopes.embedding[:, feature] = np.bincount(seen.inputs.ravel(), column, len(slopes.embedding))
 
 
 def exp2(logits: np.ndarray) -> np.ndarray:

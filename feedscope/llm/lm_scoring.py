@@ -20,14 +20,14 @@ from feedscope.llm import unigram
 from feedscope.llm.arrays import as_binary, from_binary, row_sums, slices
 from feedscope.llm.attention import AttentionModel, Shape
 from feedscope.llm.subwords import Tokenizer, read_vocabulary
-from feedscope.llm.words import split_words
+from feedscope.llm.words import Words, split_words
 from feedscope.session import stored
 
 # The steps of an epoch end after these shares of the texts.
 _STEP_ENDS = (1 / 64, 1 / 8, 1.0)
 _WINDOWS_PER_BATCH = 2048
 _FIRST_BATCH = 32
-_BYTES_AT_ONCE = 8 << 20
+_BYTES_AT_ONCE = 2 << 20
 _LEARNING_RATE = 0.2
 
 
@@ -37,7 +37,7 @@ def score_documents(
     vocabulary: str | None = None,
     shape: Shape = Shape(),
     epochs: int = 1,
-    frequent_words: int = 1_000_000,
+    frequent_words: int = 500_000,
     seed: int = 0,
 ) -> DataFrame:
     """Learn from all documents that are not `held_out`, and score every whole text.
@@ -51,7 +51,7 @@ def score_documents(
     other columns are ignored. The learnt weights depend a little on how the rows are partitioned.
     """
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(True))
-    texts = docs.select("doc_id", "text", held_out.alias("held_out"))
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"), held_out.alias("held_out"))
     baseline = unigram.UnigramModel.fit(texts.where("not held_out"), frequent_words)
     tokenizer = Tokenizer(read_vocabulary(vocabulary))
     encoded = stored(_encoded(texts, tokenizer, baseline.frequent, seed), "encoded-texts", "step")
@@ -97,19 +97,22 @@ def train(model: AttentionModel, texts: DataFrame, id_type: np.dtype, seed: int)
 
 def _encoded(texts: DataFrame, tokenizer: Tokenizer, frequent: pa.Table, seed: int) -> DataFrame:
     """Each text as its subword `ids` and what the unigram model needs, and the `step` that learns from it."""
+    listed, counts = frequent["word"].combine_chunks(), frequent["count"].combine_chunks()
+    spellings = tokenizer.spell_words(listed)
+
+    def describe(words: Words) -> pa.StructArray:
+        places = pc.index_in(words.distinct, value_set=listed)
+        ids = as_binary(*tokenizer.encode_words(words, spellings.take(places)))
+        return pa.record_batch({"ids": ids, **unigram.look_up(words, counts.take(places))}).to_struct_array()
 
     @F.arrow_udf(f"ids binary, {unigram.LOOKED_UP}")
     def encode(batch: pa.Array) -> pa.Array:
-        runs = [
-            pa.record_batch({"ids": as_binary(*tokenizer.encode_words(words, tokenizer.spell_words(words.distinct))), **unigram.look_up(words, frequent)})
-            for words in split_words(batch)
-        ]
-        return pa.concat_arrays([run.to_struct_array() for run in runs])
+        return pa.concat_arrays([describe(words) for words in split_words(batch)])
 
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", F.octet_length("text")), 2**20) / 2**20
     step = sum((draw >= end).cast("int") for end in _STEP_ENDS)
     encoded = texts.select("doc_id", "held_out", step.alias("step"), encode("text").alias("encoded"))
-    return encoded.select("doc_id", "held_out", "step", "encoded.*", F.monotonically_increasing_id().alias("row_number"))
+    return encoded.select("*", "encoded.*").drop("encoded").withColumn("row_number", F.monotonically_increasing_id())
 
 
 def _subword_counts(texts: DataFrame, vocabulary_size: int, id_type: np.dtype) -> np.ndarray:

@@ -23,10 +23,9 @@ SMOOTHING = 0.1
 LOOKED_UP = "n_words long, n_rare long, frequent_logs double, rare_words array<string>"
 
 
-def look_up(words: Words, frequent: pa.Table) -> dict[str, pa.Array]:
-    """Inside a task: the `LOOKED_UP` columns. The logs are the sum over the frequent words of log10 smoothed count."""
-    places = pc.index_in(words.distinct, value_set=frequent["word"]).fill_null(len(frequent)).to_numpy()
-    logs = np.append(np.log10(frequent["count"].to_numpy() + SMOOTHING), 0.0)[places][words.codes]
+def look_up(words: Words, counts: pa.Array) -> dict[str, pa.Array]:
+    """Inside a task: the `LOOKED_UP` columns, from the count of each distinct word, or null if it is not frequent."""
+    logs = pc.log10(pc.add(counts.cast(pa.float64()), SMOOTHING)).fill_null(0.0).to_numpy()[words.codes]
     rare = np.flatnonzero(logs == 0)
     rare_offsets = rare.searchsorted(words.offsets)
     return {
@@ -55,7 +54,7 @@ class UnigramModel:
 
     def with_scores(self, rows: DataFrame, key: str) -> DataFrame:
         """Add `n_tokens`, `n_known` and `base_score` to rows that have a unique `key` and the `LOOKED_UP` columns."""
-        rare = rows.select(key, F.explode("rare_words").alias("word")).join(self.counts.hint("shuffle_hash"), "word")
+        rare = rows.select(key, F.explode("rare_words").alias("word")).join(self.counts, "word")
         known = rare.groupBy(key).agg(
             F.count("*").alias("n_rare_known"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("rare_logs")
         )

@@ -17,8 +17,8 @@ from feedscope.llm.rows import use_small_batches
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_BYTES_AT_ONCE = 16 << 20
-_COUNTS_PER_TASK = 2_000_000
+_BYTES_AT_ONCE = 8 << 20
+_COUNTS_PER_TASK = 1_000_000
 
 
 def words_of(text: Column | str) -> Column:

@@ -21,9 +21,14 @@ COUNTS = np.array([9, 0, 30, 4, 4, 0, 1, 12, 2, 5])
 
 @pytest.fixture
 def model() -> AttentionModel:
-    untrained = AttentionModel(COUNTS, SHAPE)
-    untrained.parameters[:] += np.random.default_rng(1).normal(scale=0.3, size=len(untrained.parameters))
-    return untrained
+    shaken = AttentionModel(COUNTS, SHAPE)
+    shaken.parameters[free(shaken)] += np.random.default_rng(1).normal(scale=0.3, size=len(free(shaken)))
+    return shaken
+
+
+def free(model: AttentionModel) -> np.ndarray:
+    """The places of all parameters but the constant last feature of the embeddings."""
+    return np.flatnonzero(model.parameters != 1)
 
 
 def log_probability(model: AttentionModel, ids: list[int]) -> float:
@@ -42,7 +47,9 @@ def test_overlapping_windows_predict_every_subword_once(model):
 @pytest.mark.parametrize("length", [1, 3, 4, 10])
 def test_the_next_subword_has_a_distribution_and_earlier_ones_do_not_see_it(model, length):
     start = np.random.default_rng(length).integers(0, len(COUNTS), length).tolist()
-    continued = [10 ** (log_probability(model, [*start, n]) - log_probability(model, start)) for n in range(len(COUNTS))]
+    continued = [
+        10 ** (log_probability(model, [*start, n]) - log_probability(model, start)) for n in range(len(COUNTS))
+    ]
     assert sum(continued) == pytest.approx(1, abs=1e-3)
 
 
@@ -51,18 +58,19 @@ def test_the_gradient_matches_finite_differences(model, monkeypatch):
     model.state = model.state.astype(np.float64)
     ids = np.random.default_rng(2).integers(0, len(COUNTS), 14).tolist()
     slopes = []
-    for place in range(len(model.parameters)):
+    for place in free(model):
         before = log_probability(model, ids)
         model.parameters[place] += 1e-7
         slopes.append((before - log_probability(model, ids)) / math.log10(2) / len(ids) / 1e-7)
     windows, _ = model.windows(np.array(ids), np.array([0, len(ids)]))
-    assert model.gradient(windows) == pytest.approx(slopes, abs=1e-5)
+    assert model.gradient(windows)[free(model)] == pytest.approx(slopes, abs=1e-5)
 
 
 def test_words_are_encoded_as_if_each_text_were_encoded_alone():
     tokenizer, texts = Tokenizer(read_vocabulary()), [*ODD_TEXTS, prose(Random(1), 500), "it's   x 12ab"]
     (words,) = split_words(pa.array(texts))
-    ids, offsets = tokenizer.encode_words(words, tokenizer.spell_words(words.distinct))
+    every_other = [place if place % 2 else None for place in range(len(words.distinct))]
+    ids, offsets = tokenizer.encode_words(words, tokenizer.spell_words(words.distinct).take(every_other))
     for text, own in zip(texts, np.split(ids, offsets[1:-1]), strict=True):
         spaced = "".join(f" {word}" for word in words_in(lowered(text)))
         assert own.tolist() == [*tokenizer.encoding.encode_ordinary(spaced), tokenizer.end]
@@ -70,16 +78,18 @@ def test_words_are_encoded_as_if_each_text_were_encoded_alone():
 
 def test_the_baseline_equals_brute_force_on_frequent_and_rare_words(spark, either_size):
     rng = Random(3)
-    texts = [*[prose(rng, rng.randint(1, 200)) for _ in range(40)], *ODD_TEXTS, *ODD_TEXTS, prose(rng, 40_000), "z" * 200_000]
+    texts = [
+        *[prose(rng, rng.randint(1, 200)) for _ in range(40)], *ODD_TEXTS, *ODD_TEXTS, prose(rng, 40_000), "z" * 200_000
+    ]
     rows = [*enumerate(texts), (1, texts[1]), (None, "without an id")]
     tokens = [[*words_in(lowered(text)), None] for _, text in rows]
     held_out = [doc_id is None or doc_id % 3 == 0 for doc_id, _ in rows]
     counts = Counter(token for own, is_held_out in zip(tokens, held_out) if not is_held_out for token in own)
     total = counts.total() + 0.1 * (len(counts) + 1)
-    expected = [
-        (doc_id, out, len(own), sum(t in counts for t in own), counts.total(), sum(math.log10((counts[t] + 0.1) / total) for t in own))
-        for (doc_id, _), own, out in zip(rows, tokens, held_out)
-    ]
+    expected = []
+    for (doc_id, _), own, out in zip(rows, tokens, held_out):
+        score = sum(math.log10((counts[token] + 0.1) / total) for token in own)
+        expected.append((doc_id, out, len(own), sum(token in counts for token in own), counts.total(), score))
     expected.sort(key=lambda row: -1 if row[0] is None else row[0])
     docs = with_clashing_columns(documents(spark, rows), "score", "step", "ids")
     found = tuples(score_documents(docs, F.col("doc_id") % 3 == 0, frequent_words=50))

@@ -19,7 +19,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from feedscope.llm.arrays import offsets_of, ranges
 
-_MAX_LOGIT = 50.0
+# A softmax ignores what is added to all its logits, so the biases start at the offset that `exp2` needs.
+LOGIT_ZERO = 512.0 + 127.0
+
+_MAX_LOGIT = 60.0
 _DAMPING = 1e-8
 _TARGETS_IN_CACHE = 4096
 
@@ -47,6 +50,8 @@ class _Activations(NamedTuple):
     odds: np.ndarray
     scale: np.ndarray
     mixed: np.ndarray
+    own: np.ndarray
+    features: np.ndarray
     hidden: np.ndarray
 
 
@@ -75,20 +80,19 @@ class AttentionModel:
             "embedding": (self.padding + 1, shape.width),
             "query": (shape.width, shape.width),
             "distance": (shape.context,),
-            "own": (shape.width, shape.hidden),
-            "value": (shape.width, shape.hidden),
+            "combine": (shape.hidden, 2 * shape.width),
             "classes": (len(first), shape.hidden),
             "symbols": (len(frequency), shape.hidden),
         }
         self.state = np.zeros((2, sum(map(math.prod, self._shapes.values()))), np.float32)
         weights, rng = self._named(self.parameters), np.random.default_rng(seed)
-        for matrix in (weights.embedding, weights.query, weights.own, weights.value):
+        for matrix in (weights.embedding, weights.query, weights.combine):
             matrix[:] = rng.normal(scale=shape.width**-0.5, size=matrix.shape)
         # The last feature and the last hidden unit are always 1, so their weights are the biases.
-        weights.embedding[:, -1] = 1
+        weights.embedding[:, -1], weights.query[-1, -1] = 1, LOGIT_ZERO
         class_frequency = np.bincount(self.class_of, frequency)
-        weights.classes[:, -1] = np.log2(class_frequency)
-        weights.symbols[:, -1] = np.log2(frequency / class_frequency[self.class_of])
+        weights.classes[:, -1] = LOGIT_ZERO + np.log2(class_frequency)
+        weights.symbols[:, -1] = LOGIT_ZERO + np.log2(frequency / class_frequency[self.class_of])
         self._distance = np.arange(shape.context)[-shape.stride :, None] - np.arange(shape.context)
 
     @property
@@ -119,39 +123,48 @@ class AttentionModel:
 
     def log10_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """For each window, the log probability of its last `stride` subwords given what precedes each."""
-        weights = self._named(self.parameters)
+        weights = self._weights()
         places, targets = self._targets(windows)
-        hidden = self._forward(weights, windows).hidden.take(places, axis=0)
+        hidden = self._forward(weights, windows, places).hidden
         logs = np.where(targets == self.unseen, -math.log10(self.unseen_ids), 0.0)
         for name, options, run, chosen in self._choices(targets):
-            odds = exp2(getattr(weights, name)[options] @ hidden[run].T)
+            odds = exp2(getattr(weights, name)[options] @ hidden[:, run], weights.output_reach)
             logs[run] += np.log2(odds.take(chosen) / odds.sum(axis=0)) * math.log10(2)
         return np.bincount(places // self.shape.stride, logs, len(windows))
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of the bits per predicted subword, laid out like `parameters`."""
         flat = np.zeros_like(self.parameters)
-        weights, slopes = self._named(self.parameters), self._named(flat)
+        weights, slopes = self._weights(), self._named(flat)
         places, targets = self._targets(windows)
-        seen = self._forward(weights, windows)
-        hidden = seen.hidden.take(places, axis=0)
-        # A last row of zeros serves the places that predict nothing.
-        to_hidden = np.zeros((len(places) + 1, self.shape.hidden), flat.dtype)
+        seen = self._forward(weights, windows, places)
+        to_hidden = np.zeros_like(seen.hidden)
         for name, options, run, chosen in self._choices(targets):
-            error = exp2(getattr(weights, name)[options] @ hidden[run].T)
+            error = exp2(getattr(weights, name)[options] @ seen.hidden[:, run], weights.output_reach)
             error *= 1 / error.sum(axis=0)
             error.ravel()[chosen] -= 1
-            getattr(slopes, name)[options] += error @ hidden[run]
-            to_hidden[run] += error.T @ getattr(weights, name)[options]
-        rows = np.full(len(seen.hidden), len(places))
-        rows[places] = np.arange(len(places))
-        self._backward(weights, slopes, seen, to_hidden.take(rows, axis=0))
+            getattr(slopes, name)[options] += error @ seen.hidden[:, run].T
+            to_hidden[:, run] += getattr(weights, name)[options].T @ error
+        self._backward(weights, slopes, seen, to_hidden, places)
         return flat / len(places)
 
     def _named(self, flat: np.ndarray) -> SimpleNamespace:
         parts = np.split(flat, np.cumsum([math.prod(shape) for shape in self._shapes.values()]))
         return SimpleNamespace(**{name: part.reshape(self._shapes[name]) for name, part in zip(self._shapes, parts)})
 
+    def _weights(self) -> SimpleNamespace:
+        """The named parameters, each symbol's query, and bounds on how far any logit can reach from `LOGIT_ZERO`."""
+        weights = self._named(self.parameters)
+        weights.queries = weights.embedding @ weights.query
+
+        def reach(rows: np.ndarray, largest_inputs: np.ndarray) -> float:
+            return (np.abs(rows[:, :-1]) @ largest_inputs[:-1] + np.abs(rows[:, -1] - LOGIT_ZERO)).max()
+
+        ones = np.ones(self.shape.hidden, np.float32)
+        weights.output_reach = max(reach(weights.classes, ones), reach(weights.symbols, ones))
+        weights.attention_reach = reach(weights.queries, np.abs(weights.embedding).max(axis=0))
+        return weights
+
     def _targets(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places that predict something and their symbols, sorted by symbol so that each class is one run."""
         targets = windows[:, -self.shape.stride :].ravel()
@@ -171,56 +184,73 @@ class AttentionModel:
                 chosen = (targets[start:stop] - first) * (stop - start) + np.arange(stop - start)
                 yield "symbols", slice(first, end), slice(start, stop), chosen
 
-    def _forward(self, weights: SimpleNamespace, windows: np.ndarray) -> _Activations:
-        """Masked attention over all windows at once. With one head, the key projection folds into the query's."""
-        stride, inputs = self.shape.stride, windows[:, :-1].astype(np.intp)
-        keys, own = weights.embedding.take(inputs, axis=0), inputs[:, -stride:].copy()
-        queries = (weights.embedding @ weights.query).take(own, axis=0)
-        odds = exp2(queries @ keys.mT)
+    def _forward(self, weights: SimpleNamespace, windows: np.ndarray, places: np.ndarray) -> _Activations:
+        """Masked attention over all windows at once, then a column of hidden units for each of the `places`.
+
+        With one head, the key projection folds into the query's, and the value projection into the next layer.
+        """
+        stride, width, inputs = self.shape.stride, self.shape.width, windows[:, :-1].astype(np.intp)
+        keys, latest = weights.embedding.take(inputs, axis=0), inputs[:, -stride:].copy()
+        queries = weights.queries.take(latest, axis=0)
+        odds = exp2(queries @ keys.mT, weights.attention_reach)
         odds *= np.exp2(weights.distance)[self._distance] * (self._distance >= 0)
-        mixed = (odds @ keys).reshape(-1, self.shape.width)
+        sums = (odds @ keys).reshape(-1, width)
         # The keys' last feature is 1, so it has summed the odds.
-        scale = np.repeat(1 / mixed[:, -1], self.shape.width).reshape(mixed.shape)
-        mixed *= scale
-        hidden = mixed @ weights.value
-        hidden += (weights.embedding @ weights.own).take(own.ravel(), axis=0)
+        scale = np.repeat(1 / sums[:, -1], width).reshape(sums.shape)
+        mixed, own = halves = np.stack([sums * scale, weights.embedding.take(latest.ravel(), axis=0)])
+        rows = np.column_stack([places, places + len(sums)])
+        features = halves.reshape(-1, width).take(rows, axis=0).reshape(len(places), -1)
+        hidden = weights.combine @ features.T
         hidden.clip(-1, 1, out=hidden)
-        hidden[:, -1] = 1
-        return _Activations(inputs, keys, queries, odds, scale, mixed, hidden)
+        hidden[-1] = 1
+        return _Activations(inputs, keys, queries, odds, scale, mixed, own, features, hidden)
 
     def _backward(
-        self, weights: SimpleNamespace, slopes: SimpleNamespace, seen: _Activations, to_hidden: np.ndarray
+        self,
+        weights: SimpleNamespace,
+        slopes: SimpleNamespace,
+        seen: _Activations,
+        to_hidden: np.ndarray,
+        places: np.ndarray,
     ) -> None:
         context, stride, width = self.shape.context, self.shape.stride, self.shape.width
-        own = seen.keys[:, -stride:].reshape(-1, width)
         to_hidden *= np.abs(seen.hidden) < 1
-        slopes.own[:], slopes.value[:] = own.T @ to_hidden, seen.mixed.T @ to_hidden
-        to_mixed = to_hidden @ weights.value.T
+        slopes.combine[:] = to_hidden @ seen.features
+        # A last row of zeros serves the places that predict nothing.
+        to_features = np.zeros((len(places) + 1, 2 * width), to_hidden.dtype)
+        np.matmul(to_hidden.T, weights.combine, out=to_features[:-1])
+        rows = np.full(len(seen.mixed), len(places))
+        rows[places] = np.arange(len(places))
+        to_mixed, to_own = (to_features.reshape(-1, width).take(2 * rows + half, axis=0) for half in (0, 1))
+
         to_mixed *= seen.scale
         to_mixed[:, -1] -= np.einsum("ij,ij->i", to_mixed, seen.mixed)
-        to_mixed = to_mixed.reshape(-1, stride, width)
-
-        to_scores = (to_mixed * math.log(2)) @ seen.keys.mT
+        to_sums = to_mixed.reshape(-1, stride, width)
+        to_scores = (to_sums * math.log(2)) @ seen.keys.mT
         to_scores *= seen.odds
         slopes.distance[:] = np.bincount(self._distance.ravel() % context, to_scores.sum(axis=0).ravel(), context)
         to_queries = (to_scores @ seen.keys).reshape(-1, width)
-        slopes.query[:] = own.T @ to_queries
+        slopes.query[:] = seen.own.T @ to_queries
+        to_own += to_queries @ weights.query.T
 
-        to_keys = seen.odds.mT @ to_mixed
-        to_keys += to_scores.mT @ seen.queries
-        to_keys[:, -stride:] += (to_hidden @ weights.own.T + to_queries @ weights.query.T).reshape(-1, stride, width)
-        for feature, column in enumerate(to_keys.reshape(-1, width).T[:-1]):
-            slopes.embedding[:, feature] = np.bincount(seen.inputs.ravel(), column, len(slopes.embedding))
+        # With features first, the products suit BLAS and each feature can be summed by symbol without a copy.
+        to_keys = np.empty((2, width, len(seen.keys), context), to_own.dtype)
+        np.matmul(to_sums.mT, seen.odds, out=to_keys[0].swapaxes(0, 1))
+        np.matmul(seen.queries.mT, to_scores, out=to_keys[1].swapaxes(0, 1))
+        to_keys = to_keys.sum(axis=0)
+        to_keys[..., -stride:] += to_own.T.reshape(width, -1, stride)
+        for feature, values in enumerate(to_keys[:-1]):
+            slopes.embedding[:, feature] = np.bincount(seen.inputs.ravel(), values.ravel(), len(slopes.embedding))
 
 
-def exp2(logits: np.ndarray) -> np.ndarray:
-    """2 to the power of float32 values, in place, and linear between whole powers (Schraudolph, 1999).
+def exp2(logits: np.ndarray, reach: float) -> np.ndarray:
+    """2 to the power of float32 values less `LOGIT_ZERO`, in place, linear between whole powers (Schraudolph, 1999).
 
-    Adding 512 + 127 leaves the value, with an exponent's bias, in the low bits; the shift moves it into the exponent.
-    This is several times faster than `np.exp2`. Odds are divided by their own sum, so probabilities still add up to 1.
+    At that offset the low bits hold the value plus an exponent's bias, and a shift moves them into the exponent. This
+    is many times faster than `np.exp2`. Odds are divided by their own sum, so probabilities still add up to 1.
     """
-    logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
-    logits += 512 + 127
+    if reach > _MAX_LOGIT:
+        logits.clip(LOGIT_ZERO - _MAX_LOGIT, LOGIT_ZERO + _MAX_LOGIT, out=logits)
     bits = logits.view(np.uint32)
     bits <<= 9
     return logits

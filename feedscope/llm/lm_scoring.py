@@ -101,7 +101,8 @@ def _encoded(texts: DataFrame, tokenizer: Tokenizer, frequent: pa.Table, seed: i
     spellings = tokenizer.spell_words(listed)
 
     def describe(words: Words) -> pa.StructArray:
-        places = pc.index_in(words.distinct, value_set=listed)
+        # Arrow hashes the value set anew in each call, so that is the smaller side.
+        places = pc.inverse_permutation(pc.index_in(listed, value_set=words.distinct), len(words.distinct))[:-1]
         ids = as_binary(*tokenizer.encode_words(words, spellings.take(places)))
         return pa.record_batch({"ids": ids, **unigram.look_up(words, counts.take(places))}).to_struct_array()
 

@@ -47,12 +47,14 @@ def split_words(texts: pa.Array) -> Iterator[Words]:
     texts = texts.fill_null("")
     for run in slices(pc.binary_length(texts), _BYTES_AT_ONCE):
         parts, offsets = flattened(pc.ascii_split_whitespace(pc.ascii_lower(texts[run])))
-        # Arrow reports an empty word where a text is empty, or begins or ends with white space.
-        is_word = pc.binary_length(parts).to_numpy() > 0
-        if not is_word.all():
-            parts, offsets = parts.filter(is_word), offsets_of(is_word)[offsets]
         encoded = parts.dictionary_encode()
-        yield Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
+        distinct, codes = encoded.dictionary, encoded.indices.to_numpy()
+        # Arrow reports an empty word where a text is empty, or begins or ends with white space.
+        if (empty := distinct.index("").as_py()) >= 0:
+            blanks = np.flatnonzero(codes == empty)
+            codes, offsets = np.delete(codes - (codes > empty), blanks), offsets - blanks.searchsorted(offsets)
+            distinct = pa.concat_arrays([distinct[:empty], distinct[empty + 1 :]])
+        yield Words(distinct, codes, offsets)
 
 
 def word_counts(docs: DataFrame, pattern: str | None = None) -> DataFrame:
@@ -80,7 +82,8 @@ def word_counts(docs: DataFrame, pattern: str | None = None) -> DataFrame:
 
     use_small_batches(docs.sparkSession)
     partial = docs.select("text").mapInArrow(count, "word string, count long")
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))
+    # Shuffling first spares Spark a partial aggregation that would find nothing left to add up.
+    return partial.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def most_frequent(counts: DataFrame, limit: int) -> pa.Table:

@@ -53,15 +53,20 @@ def test_the_next_subword_has_a_distribution_and_earlier_ones_do_not_see_it(mode
     assert sum(continued) == pytest.approx(1, abs=1e-3)
 
 
+def test_huge_weights_still_give_finite_log_probabilities(model):
+    model.parameters[free(model)] += np.random.default_rng(3).normal(scale=15, size=len(free(model)))
+    assert -math.inf < log_probability(model, list(range(len(COUNTS))) * 3) < 0
+
+
 def test_the_gradient_matches_finite_differences(model, monkeypatch):
-    monkeypatch.setattr(attention, "exp2", np.exp2)
+    monkeypatch.setattr(attention, "exp2", lambda logits, _: np.exp2(logits - attention.LOGIT_ZERO))
     model.state = model.state.astype(np.float64)
     ids = np.random.default_rng(2).integers(0, len(COUNTS), 14).tolist()
     slopes = []
     for place in free(model):
         before = log_probability(model, ids)
-        model.parameters[place] += 1e-7
-        slopes.append((before - log_probability(model, ids)) / math.log10(2) / len(ids) / 1e-7)
+        model.parameters[place] += 1e-6
+        slopes.append((before - log_probability(model, ids)) / math.log10(2) / len(ids) / 1e-6)
     windows, _ = model.windows(np.array(ids), np.array([0, len(ids)]))
     assert model.gradient(windows)[free(model)] == pytest.approx(slopes, abs=1e-5)
 

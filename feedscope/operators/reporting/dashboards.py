@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedscope.functions.measures import count_likes, count_views, ctr, total
 from feedscope.functions.times import DAY, SLOT_MINUTES, slot_at, slot_of_day
 from feedscope.operators.joins import complete
-from feedscope.operators.reshape import each, each_row
+from feedscope.operators.reshape import each, each_row, stack
 
 FILTERS = ("gender", "os", "source")
 
@@ -20,31 +20,23 @@ FILTERS = ("gender", "os", "source")
 def feed_dashboard(feed: DataFrame, filters: Sequence[str] = FILTERS) -> DataFrame:
     """Daily metrics under every subset of the filters, which `grouped_by` names; 'all' is the empty subset.
 
-    The log is reduced to its distinct users and posts per finest cell. Each one's cells are brought together
-    before they are copied for the subsets, so the copies are counted where they are made and never shuffled.
+    Two narrow branches reduce the log to its distinct users and its distinct posts per finest cell. Each one's cells
+    are brought together before they are copied for the subsets, so the copies are counted where they are made.
     """
-    members = each_row(["is_user", "member"], [(True, F.col("user_id")), (False, F.col("post_id"))])
-    finest = (
-        feed.select("dt", *filters, "action", members)
-        .where(F.isnotnull("member"))
-        .groupBy("dt", *filters, "is_user", "member")
-        .agg(count_views(), count_likes())
-        .repartition("dt", "is_user", "member")
-    )
     subsets = [subset for size in range(len(filters) + 1) for subset in combinations(filters, size)]
     cells = [(",".join(subset) or "all", *[F.col(f) if f in subset else None for f in filters]) for subset in subsets]
-    is_user = F.col("is_user")
+    cell = ["grouped_by", *filters]
+
+    def per_cell(finest: DataFrame, member: str, *counters: str) -> DataFrame:
+        return finest.repartition("dt", member).select("dt", member, *counters, each_row(cell, cells))
+
+    visits = feed.groupBy("dt", *filters, "user_id").agg(count_views(), count_likes())
+    shown = feed.where(F.isnotnull("post_id")).select("dt", *filters, "post_id").distinct()
+    users = per_cell(visits, "user_id", "views", "likes").groupBy("dt", *cell, "user_id")
     return (
-        finest.select("dt", "is_user", "member", "views", "likes", each_row(["grouped_by", *filters], cells))
-        .groupBy("dt", "grouped_by", *filters, "is_user", "member")
-        .agg(total("views"), total("likes"))
-        .groupBy("dt", "grouped_by", *filters)
-        .agg(
-            F.count_if(is_user).alias("dau"),
-            F.count_if(~is_user).alias("posts"),
-            total("views", where=is_user),
-            total("likes", where=is_user),
-        )
+        stack([users.agg(total("views"), total("likes")), per_cell(shown, "post_id").distinct()])
+        .groupBy("dt", *cell)
+        .agg(F.count("user_id").alias("dau"), F.count("post_id").alias("posts"), total("views"), total("likes"))
         .select("*", ctr())
     )
 

@@ -59,12 +59,12 @@ class AttentionModel:
     """Before training, the model gives each subword its frequency in `counts`, whose last id ends a text.
 
     Internally subwords are *symbols*, numbered by falling frequency. Those that were never counted share one symbol,
-    and its probability in equal parts. All that training changes lies in one array, `state`, which makes it easy to
+    and its probability in equal parts. What training learns lies in one array, `state`, which makes it easy to
     average: the weights, and the sums of their squared gradients.
     """
 
     def __init__(self, counts: np.ndarray, shape: Shape = Shape(), seed: int = 0) -> None:
-        self.shape = shape
+        self.shape, self.windows_seen = shape, 0
         counts = np.append(counts[:-1], max(counts[-1], 1))
         seen = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
         self.unseen, self.padding = len(seen), len(seen) + 1
@@ -107,6 +107,7 @@ class AttentionModel:
         gradient, (parameters, squares) = self.gradient(windows), self.state
         squares += np.square(gradient)
         parameters -= rate * gradient / np.sqrt(squares + _DAMPING)
+        self.windows_seen += len(windows)
 
     def windows(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The overlapping windows of the texts, as rows of `context + 1` symbols, and the offsets of each text's rows.
@@ -117,7 +118,8 @@ class AttentionModel:
         counts, lead = -(-sizes // stride), context + 1 - stride
         starts = offsets_of(lead + counts * stride)
         stream = np.full(starts[-1], self.padding, self.symbol_of.dtype)
-        stream[ranges(starts[:-1] + lead, sizes)] = self.symbol_of[ids]
+        stretches = np.column_stack([np.full(len(sizes), lead), sizes, counts * stride - sizes])
+        stream[np.repeat(np.tile([False, True, False], len(sizes)), stretches.ravel())] = self.symbol_of.take(ids)
         firsts = np.repeat(starts[:-1], counts) + ranges(np.zeros_like(counts), counts) * stride
         return sliding_window_view(stream, context + 1)[firsts], offsets_of(counts)
 
@@ -197,7 +199,9 @@ class AttentionModel:
         sums = (odds @ keys).reshape(-1, width)
         # The keys' last feature is 1, so it has summed the odds.
         scale = np.repeat(1 / sums[:, -1], width).reshape(sums.shape)
-        mixed, own = halves = np.stack([sums * scale, weights.embedding.take(latest.ravel(), axis=0)])
+        mixed, own = halves = np.empty((2, *sums.shape), sums.dtype)
+        np.multiply(sums, scale, out=mixed)
+        own.reshape(queries.shape)[:] = keys[:, -stride:]
         rows = np.column_stack([places, places + len(sums)])
         features = halves.reshape(-1, width).take(rows, axis=0).reshape(len(places), -1)
         hidden = weights.combine @ features.T

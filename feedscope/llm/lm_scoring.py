@@ -37,7 +37,7 @@ def score_documents(
     vocabulary: str | None = None,
     shape: Shape = Shape(),
     epochs: int = 1,
-    frequent_words: int = 500_000,
+    frequent_words: int = 1_000_000,
     seed: int = 0,
 ) -> DataFrame:
     """Learn from all documents that are not `held_out`, and score every whole text.
@@ -74,16 +74,16 @@ def train(model: AttentionModel, texts: DataFrame, id_type: np.dtype, seed: int)
     """One step: each task runs AdaGrad over all its `ids`, and the model moves by the mean change per window."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local, rng, seen = model.copy(), np.random.default_rng(seed), 0
+        local, rng = model.copy(), np.random.default_rng(seed)
         for batch in batches:
             for ids, offsets in _id_runs(batch["ids"], id_type):
                 windows = rng.permutation(local.windows(ids, offsets)[0])
                 while len(windows):
-                    # Batches grow, so that a task with few texts still takes many steps.
-                    size = min(_FIRST_BATCH + seen // 32, _WINDOWS_PER_BATCH, len(windows))
+                    # Batches grow with the model's experience, so that a small corpus still gives many steps.
+                    size = min(_FIRST_BATCH + local.windows_seen // 32, _WINDOWS_PER_BATCH)
                     local.learn(windows[:size], _LEARNING_RATE)
-                    windows, seen = windows[size:], seen + size
-        change = local.state - model.state
+                    windows = windows[size:]
+        change, seen = local.state - model.state, local.windows_seen - model.windows_seen
         changed = np.flatnonzero(change[1])
         weighted = {"change": change[0, changed] * float(seen), "squares": change[1, changed] * float(seen)}
         yield pa.record_batch({"place": changed, "windows": np.full(len(changed), seen), **weighted})
@@ -91,7 +91,8 @@ def train(model: AttentionModel, texts: DataFrame, id_type: np.dtype, seed: int)
     changes = texts.select("ids").mapInArrow(learn, "place long, windows long, change float, squares float")
     means = [(F.sum(name) / F.sum("windows")).alias(name) for name in ("change", "squares")]
     # One row per parameter, however large the corpus.
-    averaged = changes.groupBy("place").agg(*means).toArrow()
+    averaged = changes.groupBy("place").agg(*means, F.max("windows").alias("windows")).toArrow()
+    model.windows_seen += int(averaged["windows"].to_numpy().max(initial=0))
     model.state[:, averaged["place"].to_numpy()] += [averaged["change"].to_numpy(), averaged["squares"].to_numpy()]
 
 

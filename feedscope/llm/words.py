@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.llm.arrays import flattened, offsets_of, slices
+from feedscope.llm.arrays import flattened, slices
 from feedscope.llm.rows import use_small_batches
 
 WORD = r"[^\x20\x09-\x0D]+"

@@ -4,7 +4,7 @@ The anchors are the words of a covering code. A fingerprint is sent to every anc
 the threshold. By the triangle inequality, its nearest anchor then receives every fingerprint within the threshold of
 it, so comparing per anchor finds all links.
 
-A single code over all 64 bits would send each fingerprint to over 100,000 anchors. So the bits are cut into blocks
+One Hamming code over all 64 bits would send each fingerprint to over 100,000 anchors. So the bits are cut into blocks
 with a code each, and the threshold is shared out such that two linked fingerprints keep to the share of some block.
 """
 

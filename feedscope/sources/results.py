@@ -23,7 +23,7 @@ def save_table(rows: DataFrame, folder: str, name: str, order_by: Sequence[str]
     """Store rows as Parquet, and read them back; both in the given order, if any."""
     path = f"{folder}/{name}"
     _ordered(rows, order_by).write.mode("overwrite").parquet(path)
-    return _ordered(rows.sparkSession.read.schema(rows.schema).parquet(path), order_by)
+    return _read_in_order(rows.sparkSession.read.schema(rows.schema).parquet(path), order_by)
 
 
 def save_tables(spark: SparkSession, folder: str, **results: Callable[[], DataFrame]) -> dict[str, DataFrame]:
@@ -41,7 +41,7 @@ def save_csv(rows: DataFrame, folder: str, name: str, order_by: Sequence[str] =
     _ordered(rows, order_by).write.mode("overwrite").options(**_CSV_FORMAT).csv(path)
     # An empty field is null in any case. Naming another null value keeps a quoted empty text from becoming one.
     reader = rows.sparkSession.read.options(multiLine=True, mode="FAILFAST", nullValue="\0", **_CSV_FORMAT)
-    return _ordered(reader.schema(rows.schema).csv(path), order_by)
+    return _read_in_order(reader.schema(rows.schema).csv(path), order_by)
 
 
 def save_text(texts: DataFrame, folder: str, name: str) -> DataFrame:
@@ -53,3 +53,8 @@ def save_text(texts: DataFrame, folder: str, name: str) -> DataFrame:
 
 def _ordered(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return rows.orderBy(*order_by) if order_by else rows
+
+
+def _read_in_order(stored: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """A single file is read as it was written, but several are read by size."""
+    return stored.orderBy(*order_by) if order_by and len(stored.inputFiles()) > 1 else stored

@@ -7,6 +7,7 @@ of passes. They go on until no link is left, so the result is exact. A hub's lin
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,8 @@ from feedscope.operators.reshape import each_row
 from feedscope.session import materialize, new_work_folder
 from feedscope.sources.results import save_table
 
+_LINKS_PER_TASK = 100_000
+
 
 def component_labels(links: DataFrame) -> DataFrame:
     """Give each `node` of the links (a, b) a `label`: a node of its component, the same for all of it."""
@@ -31,8 +34,10 @@ def component_labels(links: DataFrame) -> DataFrame:
         if links.isEmpty():
             return _resolve(passes) if passes else links.toDF("node", "label")
         merges = materialize(_merges(links, seed))
-        passes.append((merges, merges.count()))
-        links = _contract(links, *passes[-1])
+        nodes, ends = merges.agg(F.count("*"), F.sum("count")).first()
+        passes.append((merges, nodes))
+        # Shortcuts need links that meet in a task, so a shrinking graph gets fewer tasks.
+        links = _contract(links, merges, nodes).coalesce(math.ceil(ends / 2 / _LINKS_PER_TASK))
 
 
 def lowest_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

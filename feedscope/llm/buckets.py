@@ -7,6 +7,7 @@ visitors are not compared with each other. A crowded bucket is cut into tiles, w
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,15 +29,30 @@ def bucket_sizes(entries: DataFrame) -> DataFrame:
     return sizes.where("has_home and count > 1").drop("has_home")
 
 
-def tiles(entries: DataFrame, member: Column, block_size: int, by: Sequence[str] = ()) -> DataFrame:
+@dataclass(frozen=True)
+class Settled:
+    """Entries of a bucket that need no comparison with each other: their `count`, and whether it `includes` a row."""
+
+    count: Column
+    includes: Column
+
+
+def tiles(
+    entries: DataFrame, member: Column, block_size: int, by: Sequence[str] = (), settled: Settled | None = None
+) -> DataFrame:
     """One row per tile: its `members`, of which the first `n_homes` are at home, and whether it is `across` blocks.
 
     `entries` has `bucket`, `node`, `is_home`, and the bucket's `count` or null if that is within `block_size`.
     A bucket is cut into blocks of about that size by a hash of the node. Each block, and each two blocks, form
-    a tile; `sides` tells from which of the two a member comes.
+    a tile; `sides` tells from which of the two a member comes. The `settled` entries, which must not be all of
+    a bucket's, get blocks of their own, which form tiles only with the other blocks.
     """
-    blocks = F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1)).cast("int")
-    own, other = F.pmod(F.hash("node"), blocks), F.col("other")
+    settled = settled or Settled(F.lit(0), F.lit(False))
+    open_blocks = F.coalesce(F.ceil((F.col("count") - settled.count) / block_size), F.lit(1)).cast("int")
+    settled_blocks = F.ceil(settled.count / block_size).cast("int")
+    draw, other = F.hash("node"), F.col("other")
+    own = F.when(settled.includes, open_blocks + F.pmod(draw, settled_blocks)).otherwise(F.pmod(draw, open_blocks))
+    blocks = F.when(settled.includes, open_blocks).otherwise(open_blocks + settled_blocks)
     tile = (F.shiftleft(F.least(own, other).cast("long"), 32) + F.greatest(own, other)).alias("tile")
     placed = entries.withColumn("other", each_number(0, blocks - 1))
     placed = placed.select("bucket", tile, *by, "is_home", (own > other).alias("side"), member.alias("member"))

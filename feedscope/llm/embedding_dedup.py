@@ -1,7 +1,8 @@
 """Near-duplicate embeddings: cross-polytope buckets propose pairs, and exact cosines decide them.
 
-Equal vectors are compared once. Buckets are counted on ids alone, and a vector is sent only to those in which it has
-company. Tasks turn their pairs into counts and stars, so the pairs of a large group are never shuffled.
+Equal vectors are compared once, and those of a tight crowd, a *ball*, link without being compared. Buckets are counted
+on ids alone, and a vector is sent only to those in which it has other company. Tasks turn their pairs into counts and
+stars, so the pairs of a large group are never shuffled.
 """
 
 from __future__ import annotations
@@ -10,20 +11,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.llm.arrays import as_lists, flattened, ranges, slices
-from feedscope.llm.buckets import bucket_sizes, close_pairs, tiles, with_component_id
+from feedscope.llm.arrays import as_lists, flattened
+from feedscope.llm.buckets import Settled, bucket_sizes, close_pairs, tiles, with_component_id
 from feedscope.llm.cross_polytope import CrossPolytopeHash
 from feedscope.llm.rows import use_small_batches
+from feedscope.llm.vectors import is_usable, unit_matrices, unit_vectors, with_ball
 from feedscope.operators.components import lowest_connected
 from feedscope.operators.joins import lookup
 from feedscope.session import materialize
 
-_COMPONENTS_AT_ONCE = 1 << 16
-
 
 def embedding_groups(
     embeddings: DataFrame,
@@ -56,7 +55,10 @@ def embedding_groups(
         for batch in batches:
             yield from _verified_links(batch, min_cosine, family.tables)
 
-    found = materialize(_tiles(nodes, family, tile_size).mapInArrow(verify, "node long, centre long, links long"))
+    first_home = F.xxhash64(F.size("embedding"), F.col("probed")[0])
+    hashed = with_ball(materialize(_with_probes(nodes.drop("digest"), family)), first_home, min_cosine)
+    verified = _tiles(hashed, family, tile_size).mapInArrow(verify, "node long, centre long, links long")
+    found = materialize(verified.union(_links_within_balls(hashed)))
     gained = found.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
     degrees = nodes.join(gained, "node", "left").select("digest", "node", n_links)
@@ -72,51 +74,48 @@ def embedding_groups(
 
 def _digest(vector: Column) -> Column:
     """128 bits that stand for a usable vector; null for any other."""
-    finite = F.forall(vector, lambda x: F.isnotnull(x) & (F.abs(x) < float("inf")))
     halves = [F.xxhash64(F.lit(half), vector).alias(half) for half in ("high", "low")]
-    return F.when(finite & F.exists(vector, lambda x: x != 0), F.struct(*halves))
-
-
-def _unit_vectors(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The components and offsets of the vectors at length 1. Scaling by the largest first keeps squares finite."""
-    values, offsets = flattened(vectors)
-    values, starts, sizes = np.asarray(values, np.float64), offsets[:-1], np.diff(offsets)
-    values = values / np.repeat(np.maximum.reduceat(np.abs(values), starts), sizes)
-    values /= np.repeat(np.sqrt(np.add.reduceat(np.square(values), starts)), sizes)
-    return values, offsets
+    return F.when(is_usable(vector), F.struct(*halves))
 
 
-def _tiles(nodes: DataFrame, family: CrossPolytopeHash, tile_size: int) -> DataFrame:
-    """The vectors that share a bucket, each with the list of all the buckets it probes."""
+def _with_probes(nodes: DataFrame, family: CrossPolytopeHash) -> DataFrame:
+    """Add the list of all buckets that the vector has `probed`, table after table."""
+    width = family.tables * family.probes
 
     @F.arrow_udf("array<long>")
     def probed(vectors: pa.Array) -> pa.Array:
-        runs = slices(pc.list_value_length(vectors), _COMPONENTS_AT_ONCE)
-        return pa.concat_arrays([_probed_buckets(vectors[run], family) for run in runs])
+        buckets = np.empty((len(vectors), width), np.int64)
+        for places, matrix in unit_matrices(vectors):
+            buckets[places] = family.buckets(matrix).reshape(-1, width)
+        return as_lists(buckets.ravel(), np.arange(len(vectors) + 1) * width)
+
+    return nodes.withColumn("probed", probed("embedding"))
+
 
-    hashed = materialize(nodes.select("node", "copies", "embedding", probed("embedding").alias("probed")))
+def _links_within_balls(hashed: DataFrame) -> DataFrame:
+    members = hashed.where(F.isnotnull("ball")).select("ball", "node", "copies")
+    balls = members.groupBy("ball").agg(F.min("node").alias("centre"), F.sum("copies").alias("rows"))
+    return lookup(members, balls, ["ball"]).select("node", "centre", (F.col("rows") - F.col("copies")).alias("links"))
+
+
+def _tiles(hashed: DataFrame, family: CrossPolytopeHash, tile_size: int) -> DataFrame:
+    """The vectors that share a bucket. Those of a bucket's largest ball meet only the others."""
     table = F.floor(F.col("pos") / family.probes).cast("int").alias("table")
-    entries = hashed.select("node", F.size("embedding").alias("dimensions"), F.posexplode("probed")).select(
+    entries = hashed.select("node", "ball", F.size("embedding").alias("dimensions"), F.posexplode("probed")).select(
         F.xxhash64("dimensions", table, "col").alias("bucket"),
         "node",
+        "ball",
         table,
         (F.col("pos") % family.probes == 0).alias("is_home"),
     )
-    sizes = materialize(bucket_sizes(entries))
-    in_company = lookup(entries, sizes, ["bucket"], table_rows=sizes.count(), key_counts=sizes).join(hashed, "node")
-    member = F.struct("node", "copies", "embedding", "probed")
-    return tiles(in_company.withColumn("dimensions", F.size("embedding")), member, tile_size, ["table", "dimensions"])
-
-
-def _probed_buckets(vectors: pa.ListArray, family: CrossPolytopeHash) -> pa.ListArray:
-    values, offsets = _unit_vectors(vectors)
-    sizes, width = np.diff(offsets), family.tables * family.probes
-    buckets = np.empty((len(sizes), width), np.int64)
-    for size in np.unique(sizes).tolist():
-        chosen = np.flatnonzero(sizes == size)
-        matrix = values[ranges(offsets[chosen], sizes[chosen])].reshape(-1, size)
-        buckets[chosen] = family.buckets(matrix).reshape(-1, width)
-    return as_lists(buckets.ravel(), np.arange(len(sizes) + 1) * width)
+    in_balls = entries.where(F.isnotnull("ball")).groupBy("bucket", "ball").count()
+    largest = in_balls.groupBy("bucket").agg(F.max(F.struct("count", "ball")).alias("largest"))
+    settled = Settled(F.zeroifnull("largest.count"), F.col("ball") == F.col("largest.ball"))
+    sizes = materialize(bucket_sizes(entries).join(largest, "bucket", "left").where(F.col("count") > settled.count))
+    in_company = lookup(entries.drop("ball"), sizes, ["bucket"], table_rows=sizes.count(), key_counts=sizes)
+    placed = in_company.join(hashed, "node").withColumn("dimensions", F.size("embedding"))
+    member = F.struct("node", "copies", "ball", "embedding", "probed")
+    return tiles(placed, member, tile_size, ["table", "dimensions"], settled)
 
 
 def _verified_links(batch: pa.RecordBatch, min_cosine: float, tables: int) -> Iterator[pa.RecordBatch]:
@@ -125,13 +124,15 @@ def _verified_links(batch: pa.RecordBatch, min_cosine: float, tables: int) -> It
     nodes, copies = members.field("node").to_numpy(), members.field("copies").to_numpy()
     probed = members.field("probed").flatten().to_numpy().reshape(len(nodes), tables, -1)
     table = np.repeat(batch["table"].to_numpy(), np.diff(tile_offsets))
-    values, offsets = _unit_vectors(members.field("embedding"))
+    balls = members.field("ball").fill_null(-1).to_numpy()
+    values, offsets = unit_vectors(members.field("embedding"))
 
     def matrix(run: slice) -> np.ndarray:
         return values[offsets[run.start] : offsets[run.stop]].reshape(run.stop - run.start, -1)
 
     for home, other in close_pairs(batch, lambda a, b: matrix(a) @ matrix(b).T >= min_cosine):
-        a, b = _first_meetings(home, other, nodes, table, probed)
+        apart = (balls[home] < 0) | (balls[home] != balls[other])
+        a, b = _first_meetings(home[apart], other[apart], nodes, table, probed)
         links = (np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))).astype(np.int64)
         centres = nodes[lowest_connected(len(nodes), a, b)]
         yield pa.record_batch({"node": nodes, "centre": centres, "links": links}).filter(pa.array(links > 0))

@@ -2,7 +2,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from feedscope.llm import embedding_dedup
 from feedscope.llm.cross_polytope import CrossPolytopeHash, hadamard
 from feedscope.llm.embedding_dedup import embedding_groups
 from feedscope.operators.reshape import small_table
@@ -51,6 +53,25 @@ def test_links_and_groups_equal_brute_force_with_a_hot_group_cut_into_tiles(spar
     assert tuples(embedding_groups(table_of(spark, vectors), tile_size=32)) == expected
 
 
+def test_a_tight_crowd_of_a_third_of_all_rows_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    rng, compared, make_tiles = np.random.default_rng(3), [], embedding_dedup._tiles
+    vectors = list(rng.normal(size=(4000, 64)))
+    vectors += [at_cosine(rng, vectors[0], 0.955 if n < 10 else 0.995) for n in range(2000)]
+
+    def measured(*arguments):
+        tiles = make_tiles(*arguments)
+        compared.extend(tiles.agg(F.sum(F.col("n_homes") * F.size("members")), F.sum(F.size("members"))).first())
+        return tiles
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", measured)
+    found = embedding_groups(table_of(spark, vectors), recall=1 - 1e-7, tile_size=16)
+    units = np.array([vector / np.linalg.norm(vector) for vector in vectors])
+    assert tuples(found, "vec_id", "n_links") == list(enumerate((units @ units.T >= 0.95).sum(axis=1) - 1))
+    # Comparing the crowd in full would take 4 million cosines and 250,000 copies of vectors in every table.
+    cosines, copies = compared
+    assert cosines < 2_000_000 and copies < 250_000
+
+
 @pytest.mark.parametrize("dimensions", [64, 300])
 def test_recall_right_above_the_threshold(spark, dimensions):
     rng = np.random.default_rng(2)

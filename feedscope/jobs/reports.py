@@ -59,7 +59,7 @@ def publish_series(
     in_order = numbered(series, [], [day]).select(F.col("position").cast("int"), *series.columns)
     exported = save_csv(in_order, folder, f"{name}_series", order_by=["position"])
     digest = digests.digest_text(exported.drop("position"), title, decimal_mark, day).select("digest")
-    text = save_text(digest, folder, f"{name}_digest").agg(F.max("text")).scalar()
+    text = save_text(digest, folder, f"{name}_digest").where("text != ''").scalar()
     return exported.withColumn("digest", F.when(F.col(day) == exported.agg(F.max(day)).scalar(), text))
 
 

@@ -24,7 +24,7 @@ _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 _LONGEST_BLANK = 100_000
 _BLANK = re.compile(r"\s{64,}")
 
-_BYTES_AT_ONCE = 8 << 20
+_BYTES_AT_ONCE = 4 << 20
 
 
 def read_vocabulary(path: str | None = None) -> dict[bytes, int]:

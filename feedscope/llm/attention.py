@@ -24,7 +24,8 @@ LOGIT_ZERO = 512.0 + 127.0
 
 _MAX_LOGIT = 60.0
 _DAMPING = 1e-8
-_TARGETS_IN_CACHE = 4096
+_LOGITS_IN_CACHE = 60_000
+_WINDOWS_IN_CACHE = 256
 
 
 @dataclass(frozen=True)
@@ -41,18 +42,31 @@ class Shape:
             raise ValueError("The stride must be between 1 and the context.")
 
 
-class _Activations(NamedTuple):
-    """What the backward pass needs from the forward pass."""
+class _Attention(NamedTuple):
+    """The attention layer's `features`, a column per target, and what its backward pass needs."""
 
+    features: np.ndarray
     inputs: np.ndarray
     keys: np.ndarray
+    own: np.ndarray
     queries: np.ndarray
     odds: np.ndarray
     scale: np.ndarray
-    mixed: np.ndarray
-    own: np.ndarray
-    features: np.ndarray
+
+
+class _Prediction(NamedTuple):
+    """For a `run` of targets of one class: the `odds` of all classes, and below them those of its `symbols`.
+
+    `totals` and `chosen` have a row for each of the two softmaxes: their sums, and the flat places of the targets.
+    """
+
+    run: slice
+    symbols: slice
     hidden: np.ndarray
+    outputs: np.ndarray
+    odds: np.ndarray
+    totals: np.ndarray
+    chosen: np.ndarray
 
 
 class AttentionModel:
@@ -74,7 +88,7 @@ class AttentionModel:
 
         frequency = np.append(counts[seen], 1) / (counts.sum() + 1)
         # Classes with equal sums of root frequency need the fewest logits on average.
-        _, first, self.class_of = np.unique(np.cumsum(np.sqrt(frequency)).astype(int), True, True)
+        _, first, class_of = np.unique(np.cumsum(np.sqrt(frequency)).astype(int), True, True)
         self.class_bounds = np.append(first, len(frequency))
         self._shapes = {
             "embedding": (self.padding + 1, shape.width),
@@ -90,9 +104,9 @@ class AttentionModel:
             matrix[:] = rng.normal(scale=shape.width**-0.5, size=matrix.shape)
         # The last feature and the last hidden unit are always 1, so their weights are the biases.
         weights.embedding[:, -1], weights.query[-1, -1] = 1, LOGIT_ZERO
-        class_frequency = np.bincount(self.class_of, frequency)
+        class_frequency = np.bincount(class_of, frequency)
         weights.classes[:, -1] = LOGIT_ZERO + np.log2(class_frequency)
-        weights.symbols[:, -1] = LOGIT_ZERO + np.log2(frequency / class_frequency[self.class_of])
+        weights.symbols[:, -1] = LOGIT_ZERO + np.log2(frequency / class_frequency[class_of])
         self._distance = np.arange(shape.context)[-shape.stride :, None] - np.arange(shape.context)
 
     @property
@@ -127,27 +141,34 @@ class AttentionModel:
         """For each window, the log probability of its last `stride` subwords given what precedes each."""
         weights = self._weights()
         places, targets = self._targets(windows)
-        hidden = self._forward(weights, windows, places).hidden
-        logs = np.where(targets == self.unseen, -math.log10(self.unseen_ids), 0.0)
-        for name, options, run, chosen in self._choices(targets):
-            odds = exp2(getattr(weights, name)[options] @ hidden[:, run], weights.output_reach)
-            logs[run] += np.log2(odds.take(chosen) / odds.sum(axis=0)) * math.log10(2)
-        return np.bincount(places // self.shape.stride, logs, len(windows))
+        logs = np.where(targets == self.unseen, -math.log2(self.unseen_ids), 0.0)
+        for guess in self._predict(weights, self._attend(weights, windows, places).features, targets):
+            of_class, within_class = np.log2(guess.odds.take(guess.chosen) / guess.totals)
+            logs[guess.run] += of_class + within_class
+        return np.bincount(places // self.shape.stride, logs, len(windows)) * math.log10(2)
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of the bits per predicted subword, laid out like `parameters`."""
         flat = np.zeros_like(self.parameters)
         weights, slopes = self._weights(), self._named(flat)
         places, targets = self._targets(windows)
-        seen = self._forward(weights, windows, places)
-        to_hidden = np.zeros_like(seen.hidden)
-        for name, options, run, chosen in self._choices(targets):
-            error = exp2(getattr(weights, name)[options] @ seen.hidden[:, run], weights.output_reach)
-            error *= 1 / error.sum(axis=0)
-            error.ravel()[chosen] -= 1
-            getattr(slopes, name)[options] += error @ seen.hidden[:, run].T
-            to_hidden[:, run] += getattr(weights, name)[options].T @ error
-        self._backward(weights, slopes, seen, to_hidden, places)
+        seen, n_classes = self._attend(weights, windows, places), len(weights.classes)
+        # A last column of zeros serves the places that predict nothing.
+        to_features = np.empty((len(seen.features), len(places) + 1), flat.dtype)
+        to_features[:, -1] = 0
+        for guess in self._predict(weights, seen.features, targets):
+            error, (class_scale, symbol_scale) = guess.odds, 1 / guess.totals
+            error[:n_classes] *= class_scale
+            error[n_classes:] *= symbol_scale
+            error.ravel()[guess.chosen] -= 1
+            to_outputs = error @ guess.hidden.T
+            slopes.classes += to_outputs[:n_classes]
+            slopes.symbols[guess.symbols] += to_outputs[n_classes:]
+            to_hidden = guess.outputs.T @ error
+            to_hidden *= np.abs(guess.hidden) < 1
+            slopes.combine += to_hidden @ seen.features[:, guess.run].T
+            np.matmul(weights.combine.T, to_hidden, out=to_features[:, guess.run])
+        self._attend_backward(weights, slopes, seen, to_features, places)
         return flat / len(places)
 
     def _named(self, flat: np.ndarray) -> SimpleNamespace:
@@ -173,80 +194,86 @@ class AttentionModel:
         places = np.argsort(targets, kind="stable")[: np.count_nonzero(targets != self.padding)]
         return places, targets[places].astype(np.intp)
 
-    def _choices(self, targets: np.ndarray) -> Iterator[tuple[str, slice, slice, np.ndarray]]:
-        """Each softmax: its weights' name and rows, its run of targets, and where their logits lie in its matrix."""
-        for start in range(0, len(targets), _TARGETS_IN_CACHE):
-            classes = self.class_of[targets[start : start + _TARGETS_IN_CACHE]]
-            count = len(classes)
-            yield "classes", slice(None), slice(start, start + count), classes * count + np.arange(count)
-        bounds = self.class_bounds.tolist()
-        cuts = targets.searchsorted(bounds).tolist()
-        for first, end, start, stop in zip(bounds, bounds[1:], cuts, cuts[1:]):
-            if stop > start:
-                chosen = (targets[start:stop] - first) * (stop - start) + np.arange(stop - start)
-                yield "symbols", slice(first, end), slice(start, stop), chosen
-
-    def _forward(self, weights: SimpleNamespace, windows: np.ndarray, places: np.ndarray) -> _Activations:
-        """Masked attention over all windows at once, then a column of hidden units for each of the `places`.
+    def _attend(self, weights: SimpleNamespace, windows: np.ndarray, places: np.ndarray) -> _Attention:
+        """Masked attention over all windows at once. A place's features are what it gathers, then its own embedding.
 
         With one head, the key projection folds into the query's, and the value projection into the next layer.
         """
         stride, width, inputs = self.shape.stride, self.shape.width, windows[:, :-1].astype(np.intp)
         keys, latest = weights.embedding.take(inputs, axis=0), inputs[:, -stride:].copy()
-        queries = weights.queries.take(latest, axis=0)
-        odds = exp2(queries @ keys.mT, weights.attention_reach)
-        odds *= np.exp2(weights.distance)[self._distance] * (self._distance >= 0)
-        sums = (odds @ keys).reshape(-1, width)
+        own, queries = weights.embedding.take(latest.ravel(), axis=0), weights.queries.take(latest, axis=0)
+        by_distance = np.exp2(weights.distance)[self._distance] * (self._distance >= 0)
+        odds, sums = np.empty((len(keys), *by_distance.shape), own.dtype), np.empty_like(queries)
+        for part in _parts(len(keys)):
+            scores = queries[part] @ keys[part].mT.copy()
+            np.multiply(exp2(scores, weights.attention_reach), by_distance, out=odds[part])
+            np.matmul(odds[part], keys[part], out=sums[part])
+        features = np.empty((2 * width, len(places)), own.dtype)
+        features[:width] = sums.reshape(-1, width).take(places, axis=0).T
+        features[width:] = own.take(places, axis=0).T
         # The keys' last feature is 1, so it has summed the odds.
-        scale = np.repeat(1 / sums[:, -1], width).reshape(sums.shape)
-        mixed, own = halves = np.empty((2, *sums.shape), sums.dtype)
-        np.multiply(sums, scale, out=mixed)
-        own.reshape(queries.shape)[:] = keys[:, -stride:]
-        rows = np.column_stack([places, places + len(sums)])
-        features = halves.reshape(-1, width).take(rows, axis=0).reshape(len(places), -1)
-        hidden = weights.combine @ features.T
-        hidden.clip(-1, 1, out=hidden)
-        hidden[-1] = 1
-        return _Activations(inputs, keys, queries, odds, scale, mixed, own, features, hidden)
-
-    def _backward(
+        scale = 1 / features[width - 1]
+        features[:width] *= scale
+        return _Attention(features, inputs, keys, own, queries, odds, scale)
+
+    def _predict(self, weights: SimpleNamespace, features: np.ndarray, targets: np.ndarray) -> Iterator[_Prediction]:
+        """The hidden layer and both softmaxes, for as many of the sorted targets at a time as the CPU's cache holds."""
+        bounds, n_classes = self.class_bounds.tolist(), len(weights.classes)
+        cuts = targets.searchsorted(bounds).tolist()
+        for number in np.flatnonzero(np.diff(cuts)).tolist():
+            symbols = slice(bounds[number], bounds[number + 1])
+            outputs = np.concatenate([weights.classes, weights.symbols[symbols]])
+            softmaxes = np.zeros((2, len(outputs)), outputs.dtype)
+            softmaxes[0, :n_classes] = softmaxes[1, n_classes:] = 1
+            at_once = max(_LOGITS_IN_CACHE // len(outputs), 1)
+            for start in range(cuts[number], cuts[number + 1], at_once):
+                run = slice(start, min(start + at_once, cuts[number + 1]))
+                hidden = weights.combine @ features[:, run]
+                hidden.clip(-1, 1, out=hidden)
+                hidden[-1] = 1
+                odds, size = exp2(outputs @ hidden, weights.output_reach), run.stop - start
+                rows = np.empty((2, size), np.intp)
+                rows[0], rows[1] = number, targets[run] + (n_classes - symbols.start)
+                yield _Prediction(run, symbols, hidden, outputs, odds, softmaxes @ odds, rows * size + np.arange(size))
+
+    def _attend_backward(
         self,
         weights: SimpleNamespace,
         slopes: SimpleNamespace,
-        seen: _Activations,
-        to_hidden: np.ndarray,
+        seen: _Attention,
+        to_features: np.ndarray,
         places: np.ndarray,
     ) -> None:
         context, stride, width = self.shape.context, self.shape.stride, self.shape.width
-        to_hidden *= np.abs(seen.hidden) < 1
-        slopes.combine[:] = to_hidden @ seen.features
-        # A last row of zeros serves the places that predict nothing.
-        to_features = np.zeros((len(places) + 1, 2 * width), to_hidden.dtype)
-        np.matmul(to_hidden.T, weights.combine, out=to_features[:-1])
-        rows = np.full(len(seen.mixed), len(places))
-        rows[places] = np.arange(len(places))
-        to_mixed, to_own = (to_features.reshape(-1, width).take(2 * rows + half, axis=0) for half in (0, 1))
-
+        to_mixed = to_features[:width, :-1]
         to_mixed *= seen.scale
-        to_mixed[:, -1] -= np.einsum("ij,ij->i", to_mixed, seen.mixed)
-        to_sums = to_mixed.reshape(-1, stride, width)
-        to_scores = (to_sums * math.log(2)) @ seen.keys.mT
-        to_scores *= seen.odds
-        slopes.distance[:] = np.bincount(self._distance.ravel() % context, to_scores.sum(axis=0).ravel(), context)
-        to_queries = (to_scores @ seen.keys).reshape(-1, width)
-        slopes.query[:] = seen.own.T @ to_queries
-        to_own += to_queries @ weights.query.T
+        to_mixed[-1] -= np.einsum("ij,ij->j", to_mixed, seen.features[:width])
+        columns = np.full(len(seen.own), len(places))
+        columns[places] = np.arange(len(places))
 
+        to_sums = to_features[:width].T.take(columns, axis=0).reshape(-1, stride, width)
+        to_queries, to_distance = np.empty_like(to_sums), np.zeros(self._distance.size, to_sums.dtype)
         # With features first, the products suit BLAS and each feature can be summed by symbol without a copy.
-        to_keys = np.empty((2, width, len(seen.keys), context), to_own.dtype)
-        np.matmul(to_sums.mT, seen.odds, out=to_keys[0].swapaxes(0, 1))
-        np.matmul(seen.queries.mT, to_scores, out=to_keys[1].swapaxes(0, 1))
-        to_keys = to_keys.sum(axis=0)
-        to_keys[..., -stride:] += to_own.T.reshape(width, -1, stride)
+        to_keys = np.empty((width, len(seen.keys), context), to_sums.dtype)
+        for part in _parts(len(seen.keys)):
+            keys, odds = seen.keys[part], seen.odds[part]
+            to_scores = (to_sums[part] * math.log(2)) @ keys.mT.copy()
+            to_scores *= odds
+            to_distance += np.ones(len(keys), keys.dtype) @ to_scores.reshape(len(keys), -1)
+            np.matmul(to_scores, keys, out=to_queries[part])
+            to_keys[:, part] = (seen.queries[part].mT @ to_scores + to_sums[part].mT @ odds).swapaxes(0, 1)
+        slopes.distance[:] = np.bincount(self._distance.ravel() % context, to_distance, context)
+        slopes.query[:] = seen.own.T @ to_queries.reshape(-1, width)
+        to_own = to_features[width:].take(columns, axis=1) + weights.query @ to_queries.reshape(-1, width).T
+        to_keys[..., -stride:] += to_own.reshape(width, -1, stride)
         for feature, values in enumerate(to_keys[:-1]):
             slopes.embedding[:, feature] = np.bincount(seen.inputs.ravel(), values.ravel(), len(slopes.embedding))
 
 
+def _parts(windows: int) -> Iterator[slice]:
+    return (slice(start, start + _WINDOWS_IN_CACHE) for start in range(0, windows, _WINDOWS_IN_CACHE))
+
+
 def exp2(logits: np.ndarray, reach: float) -> np.ndarray:
     """2 to the power of float32 values less `LOGIT_ZERO`, in place, linear between whole powers (Schraudolph, 1999).
 

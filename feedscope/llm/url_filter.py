@@ -1,14 +1,14 @@
 """Allow and block lists for URLs, held as sorted arrays of 64-bit digests that executors map into memory.
 
-All workers of a machine share the mapped pages, so a list of many millions of rules costs no heap and no shuffle of
-the pages. A digest that is found is confirmed against the rule's stored text, so a collision never decides a verdict.
+Spark sorts the rules by digest, and each task writes its range of the array as one file. All workers of an executor
+share the mapped pages, so a list of many millions of rules costs no heap and no shuffle of the pages. A digest that is
+found is confirmed against the rule's stored text, so a collision never decides a verdict.
 """
 
 from __future__ import annotations
 
 import math
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,14 +63,14 @@ class RuleIndex:
 def build_index(
     rules: DataFrame,
     max_bytes: int = 16 << 30,
-    bytes_per_file: int = 64 << 20,
+    bytes_per_file: int = 32 << 20,
     digest: Callable[[Column], Column] = F.xxhash64,
 ) -> RuleIndex:
     """Index rules (host, path, verdict) and hand the files to all executors, also to those that start later.
 
     A null path is empty and so fits every URL of the host. Rules without a host or a known verdict are ignored, and
-    a rule that is listed both ways blocks. Spark sorts one file's share at a time, which bounds the memory that
-    writing takes. Every machine stores the whole index, so one of more than `max_bytes` is refused.
+    a rule that is listed both ways blocks. `bytes_per_file` is about what one task holds in memory while writing.
+    Every machine stores the whole index on disk, so one of more than `max_bytes` is refused.
     """
     spark, host, path = rules.sparkSession, ascii_lower("host"), F.coalesce("path", F.lit(""))
     path = F.when(path.startswith("/") | (path == ""), path).otherwise(F.concat(F.lit("/"), path))
@@ -85,12 +85,10 @@ def build_index(
 
     blocks = F.col("verdict") == BLOCK
     entries = distinct.select(digest(F.col("rule")).alias("digest"), "rule", blocks.alias("blocks"))
-    folder, prefix = new_work_folder(spark, "url-rules"), uuid.uuid4().hex
-    files = [f"{prefix}-{number}.arrow" for number in range(math.ceil(size / bytes_per_file))]
-    for number, name in enumerate(files):
-        share = entries.where(F.pmod("digest", len(files)) == number).orderBy("digest").toArrow().combine_chunks()
-        spark.sparkContext.addFile(folders.write_file(spark, f"{folder}/{name}", _as_file(share)))
-    return RuleIndex(files, sorted(shapes), digest)
+    addresses = _write_ranges(entries, math.ceil(size / bytes_per_file)) if size else []
+    for address in addresses:
+        spark.sparkContext.addFile(address)
+    return RuleIndex([address.rpartition("/")[2] for address in addresses], sorted(shapes), digest)
 
 
 def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> DataFrame:
@@ -108,12 +106,25 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> Data
     return unpacked(judged, "host", "path", "rule", "verdict")
 
 
-def _as_file(table: pa.Table) -> bytes:
-    """Arrow's uncompressed file format, whose columns can be used where they are mapped."""
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_file(sink, table.schema) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
+def _write_ranges(entries: DataFrame, files: int) -> list[str]:
+    """Write the entries in order of `digest` to the shared folder, and return the addresses of the files.
+
+    A file is an uncompressed Arrow stream, whose columns can be used where they are mapped. Spark's text writer stores
+    it byte for byte on any file system and commits one attempt of each task. Arrow ignores the newline that it adds.
+    """
+
+    def as_stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, parts[0].schema) as writer:
+                writer.write_batch(pa.concat_batches(parts))
+            yield pa.record_batch({"content": [sink.getvalue().to_pybytes()]})
+
+    spark, folder = entries.sparkSession, new_work_folder(entries.sparkSession, "url-rules")
+    in_order = entries.repartitionByRange(files, "digest").sortWithinPartitions("digest")
+    streams = in_order.mapInArrow(as_stream, "content binary")
+    streams.select(F.col("content").cast("string")).write.text(folder, compression="none")
+    return sorted(spark.read.text(folder).inputFiles())
 
 
 def _longest_listed(probe_lists: pa.ListArray, paths: list[str]) -> pa.StructArray:
@@ -121,11 +132,14 @@ def _longest_listed(probe_lists: pa.ListArray, paths: list[str]) -> pa.StructArr
     probes, offsets = flattened(probe_lists)
     digests, texts = probes.field("digest").to_numpy(), probes.field("rule")
     is_rule, blocks = np.zeros((2, len(probes)), bool)
-    for number, path in enumerate(paths):
+    by_digest = np.argsort(digests)
+    ascending = digests[by_digest]
+    for path in paths:
         with pa.memory_map(path) as mapped:
-            share = pa.ipc.open_file(mapped).read_all()
+            share = pa.ipc.open_stream(mapped).read_all()
             sorted_digests = share["digest"].to_numpy()
-            asked = np.flatnonzero(digests % len(paths) == number)
+            lowest, highest = sorted_digests[[0, -1]]
+            asked = by_digest[ascending.searchsorted(lowest) : ascending.searchsorted(highest, "right")]
             first, end = (np.searchsorted(sorted_digests, digests[asked], side) for side in ("left", "right"))
             asked, hits = np.repeat(asked, end - first), share.take(ranges(first, end - first))
             same = pc.equal(hits["rule"], texts.take(asked)).to_numpy()

@@ -2,7 +2,9 @@ import re
 from collections import Counter
 from random import Random
 
+import pyarrow as pa
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from feedscope.llm.url_filter import build_index, judge_urls
@@ -65,6 +67,22 @@ def test_verdicts_equal_brute_force(spark, settings):
     )
 
 
+def test_tasks_write_a_long_list_as_one_sorted_array_that_is_mapped_without_a_copy(spark):
+    numbers = spark.range(200_000)
+    rules = numbers.where("id % 2 = 0").selectExpr("concat('h', id, '.test') host", "'/' path", "'block' verdict")
+    index = build_index(rules, bytes_per_file=400_000)
+
+    allocated = pa.total_allocated_bytes()
+    shares = [pa.ipc.open_stream(pa.memory_map(SparkFiles.get(name))).read_all() for name in index.files]
+    digests = [digest for share in shares for digest in share["digest"].to_numpy()]
+    assert pa.total_allocated_bytes() <= allocated
+    assert len(digests) == 100_000 and digests == sorted(digests)
+    assert max(share.nbytes for share in shares) < 800_000
+
+    judged = judge_urls(numbers.selectExpr("id", "concat('https://www.h', id, '.test/page') url"), index)
+    assert tuples(judged.groupBy(F.col("id") % 2, "verdict").count()) == [(0, "block", 100_000), (1, "allow", 100_000)]
+
+
 def test_odd_rules(spark):
     rules = [("A.test", None, "block"), ("b.test", "x", "allow"), ("b.test", "/x", "block")]
     rules += [(None, "/", "block"), ("", "/", "block"), ("c.test", "/", None), ("c.test", "/", "maybe")]

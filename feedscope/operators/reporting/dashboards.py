@@ -6,38 +6,36 @@ from collections.abc import Sequence
 from datetime import datetime
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.measures import count_likes, count_views, ctr, total
 from feedscope.functions.times import DAY, SLOT_MINUTES, slot_at, slot_of_day
-from feedscope.operators.joins import complete
+from feedscope.operators.joins import complete, lookup
 from feedscope.operators.reshape import each, each_row, stack
+from feedscope.session import materialize
 
 FILTERS = ("gender", "os", "source")
 
+_WORD_BITS = 64
+
 
 def feed_dashboard(feed: DataFrame, filters: Sequence[str] = FILTERS) -> DataFrame:
     """Daily metrics under every subset of the filters, which `grouped_by` names; 'all' is the empty subset.
 
-    Two narrow branches reduce the log to its distinct users and its distinct posts per finest cell. Each one's cells
-    are brought together before they are copied for the subsets, so the copies are counted where they are made.
+    Each row of a date's result, a *cell*, has a bit of its own in one of as many 64-bit words as the date needs. Users
+    and posts gather the bits of their cells, so they are counted exactly without being copied for every subset.
     """
-    subsets = [subset for size in range(len(filters) + 1) for subset in combinations(filters, size)]
-    cells = [(",".join(subset) or "all", *[F.col(f) if f in subset else None for f in filters]) for subset in subsets]
-    cell = ["grouped_by", *filters]
-
-    def per_cell(finest: DataFrame, member: str, *counters: str) -> DataFrame:
-        return finest.repartition("dt", member).select("dt", member, *counters, each_row(cell, cells))
-
-    visits = feed.groupBy("dt", *filters, "user_id").agg(count_views(), count_likes())
-    shown = feed.where(F.isnotnull("post_id")).select("dt", *filters, "post_id").distinct()
-    users = per_cell(visits, "user_id", "views", "likes").groupBy("dt", *cell, "user_id")
+    keys, counters = ["dt", *filters], ["dau", "posts", "views", "likes"]
+    cells = materialize(_numbered_cells(feed, filters))
+    word, bit = F.expr(f"_number div {_WORD_BITS}"), F.expr(f"shiftleft(1L, _number % {_WORD_BITS})")
+    masks = cells.groupBy(*keys, word.alias("_word")).agg(F.bit_or(bit).alias("_mask"))
+    marked = lookup(feed.select(*keys, "user_id", "post_id"), masks, keys, match_nulls=True, table_rows=cells.count())
     return (
-        stack([users.agg(total("views"), total("likes")), per_cell(shown, "post_id").distinct()])
-        .groupBy("dt", *cell)
-        .agg(F.count("user_id").alias("dau"), F.count("post_id").alias("posts"), total("views"), total("likes"))
-        .select("*", ctr())
+        stack([cells.drop(*filters), _distinct_per_cell(marked)])
+        .groupBy("dt", "_number")
+        .agg(F.first("_cell", ignorenulls=True).alias("_cell"), *map(total, counters))
+        .select("dt", "_cell.*", *counters, ctr())
     )
 
 
@@ -64,3 +62,42 @@ def feed_today(feed: DataFrame, now: datetime, days_back: Sequence[int] = (0, 1,
         ctr(),
         F.sum("arrivals").over(Window.partitionBy("dt").orderBy("slot")).alias("users_so_far"),
     )
+
+
+def _numbered_cells(feed: DataFrame, filters: Sequence[str]) -> DataFrame:
+    """Views and likes per date and values of all filters, once for each `_cell` in which they count.
+
+    A date's busiest cells get the lowest `_number`, so that most log rows have all their bits in one word.
+    """
+
+    def cell(subset: Sequence[str]) -> Column:
+        values = [(F.col(name) if name in subset else F.lit(None)).alias(name) for name in filters]
+        return F.struct(F.lit(",".join(subset) or "all").alias("grouped_by"), *values)
+
+    cells = [cell(subset) for size in range(len(filters) + 1) for subset in combinations(filters, size)]
+    return (
+        feed.groupBy("dt", *filters)
+        .agg(F.count("*").alias("_rows"), count_views(), count_likes())
+        .repartition("dt")
+        .withColumn("_cell", F.explode(F.array(*cells)))
+        .withColumn("_rows", F.sum("_rows").over(Window.partitionBy("dt", "_cell")))
+        .withColumn("_number", F.dense_rank().over(Window.partitionBy("dt").orderBy(F.desc("_rows"), "_cell")) - 1)
+        .drop("_rows")
+    )
+
+
+def _distinct_per_cell(marked: DataFrame) -> DataFrame:
+    """`dau` and `posts` per date and cell `_number`, from log rows with the `_mask` of their cells in each `_word`."""
+    ids = each_row(["is_user", "id"], [(True, F.col("user_id")), (False, F.col("post_id"))])
+    return (
+        marked.select("dt", "_word", "_mask", ids)
+        .where(F.isnotnull("id"))
+        .groupBy("dt", "_word", "is_user", "id")
+        .agg(F.bit_or("_mask").alias("_mask"))
+        .groupBy("dt", "_word", "_mask")
+        .agg(F.count_if("is_user").alias("dau"), F.count_if(~F.col("is_user")).alias("posts"))
+        .withColumn("bit", each(range(_WORD_BITS)))
+        .where(F.getbit("_mask", "bit") == 1)
+        .groupBy("dt", (F.col("_word") * _WORD_BITS + F.col("bit")).alias("_number"))
+        .agg(total("dau"), total("posts"))
+    )

@@ -1,6 +1,8 @@
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import combinations, product
 
 import pyarrow.parquet as pq
 import pytest
@@ -77,6 +79,56 @@ def test_just_after_midnight_today_has_no_slots_yet(spark):
     assert dashboards.feed_today(feed_of(spark, [view(1, "2022-11-21")]), at("2022-11-21 00:14")).count() == 0
 
 
+def slow_dashboard(rows: list[dict], filters: tuple[str, ...]) -> Counter:
+    cells, expected = defaultdict(list), Counter()
+    for row, size in product(rows, range(len(filters) + 1)):
+        for subset in combinations(filters, size):
+            values = [row[name] if name in subset else None for name in filters]
+            cells[(row["time"].date(), ",".join(subset) or "all", *values)].append(row)
+    for cell, inside in cells.items():
+        distinct = [len({row[name] for row in inside} - {None}) for name in ("user_id", "post_id")]
+        views, likes = (sum(row["action"] == action for row in inside) for action in ("view", "like"))
+        expected[(*cell, *distinct, views, likes, likes / views if views else None)] += 1
+    return expected
+
+
+@pytest.mark.parametrize(("filters", "large"), [(dashboards.FILTERS, False), (dashboards.FILTERS, True), ((), False)])
+def test_the_dashboard_is_exact_however_many_cells_a_date_has(spark, request, filters, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    rng = random.Random(4)
+    choices = {
+        "user_id": range(40),
+        "time": ["2022-11-03", "2022-11-04"],
+        "post_id": [None, *range(30)],
+        "action": ["view", "view", "like", "View", None],
+        "gender": [0, 1, None],
+        "os": ["iOS", "ios", " iOS", "", None],
+        "source": [None, *[f"partner {n}" for n in range(15)]],
+    }
+    rows = [view(**{name: rng.choice(values) for name, values in choices.items()}) for _ in range(1500)]
+    rows += [*rows[:100], like(1, "2022-11-05", post_id=None)]
+    found = dashboards.feed_dashboard(feed_of(spark, rows).repartition(3), filters)
+    assert Counter(tuples(found)) == slow_dashboard(rows, filters)
+
+
+def test_the_dashboard_shuffles_a_post_once_and_not_once_per_filter_combination(spark, event_log):
+    (log,) = event_log.glob("local-*")
+
+    def logged_bytes() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return log.stat().st_size
+
+    ids, attributes = range(2000), list(product([0, 1], ["Android", "iOS"], ["ads", "organic"]))
+    rows = [view(n, "2022-11-03", post_id=n, **dict(zip(dashboards.FILTERS, own))) for n in ids for own in attributes]
+    start = logged_bytes()
+    assert tuples(dashboards.feed_dashboard(feed_of(spark, rows)), "dau", "posts") == [(len(ids), len(ids))] * 27
+    with log.open("rb") as events:
+        events.seek(start)
+        shuffled = re.findall(rb'"Shuffle Records Written":(\d+)', events.read(logged_bytes() - start))
+    assert 2 * len(ids) <= sum(map(int, shuffled)) < 2.2 * len(ids)
+
+
 def test_any_dated_series_can_be_digested(spark):
     rows = [(date(2022, 1, 1), 10, 0.0), (date(2022, 1, 7), 40, None), (date(2022, 1, 8), 20, 2.5)]
     digest = digests.series_digest(small_table(spark, rows, "day date, orders int, refunds double"), day="day")

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions.measures import count_likes, count_views, is_like, is_view, total
 from feedscope.functions.times import DAY
 from feedscope.operators.loading.slices import DIMENSIONS
-from feedscope.operators.reshape import both_logs, from_feed
+from feedscope.operators.reshape import both_logs, from_feed, stack
+from feedscope.session import shuffle_partitions
 
 NIGHTLY_LOAD_HOUR = 3
 
+# To find repeats, a task holds each of its distinct rows in memory, at some 250 bytes a row.
+_ROWS_PER_TASK = 200_000
+
 
 def feed_control_totals(feed: DataFrame) -> DataFrame:
     """Per date, figures by which a copy of the feed log can be checked against its source."""
@@ -36,10 +42,18 @@ def audit_logs(feed: DataFrame, messages: DataFrame, load_hour: int = NIGHTLY_LO
     """
     events = both_logs(feed, messages)
     deadline = F.col("dt").cast("timestamp_ntz") + F.lit(DAY + timedelta(hours=load_hour))
-    distinct_rows = events.groupBy(*events.drop("loaded_at", "loaded_on").columns).agg(
+    content = events.drop("loaded_at", "loaded_on").columns
+    flagged = events.select(
+        *content,
+        (F.col("loaded_at") > deadline).alias("is_late"),
+        (F.col("loaded_at") < F.col("time")).alias("is_early"),
+    )
+    distinct_rows = _group_repeats(
+        flagged,
+        content,
         F.count("*").alias("n_rows"),
-        F.count_if(F.col("loaded_at") > deadline).alias("late_rows"),
-        F.count_if(F.col("loaded_at") < F.col("time")).alias("early_rows"),
+        F.count_if("is_late").alias("late_rows"),
+        F.count_if("is_early").alias("early_rows"),
     )
     defects = {
         "null_attribute_rows": F.greatest(*map(F.isnull, [*DIMENSIONS, "exp_group"])),
@@ -60,3 +74,20 @@ def audit_logs(feed: DataFrame, messages: DataFrame, load_hour: int = NIGHTLY_LO
         .groupBy("log_name", "dt")
         .agg(*counters, F.count_if(F.col("profiles") > 1).alias("split_users"))
     )
+
+
+def _group_repeats(rows: DataFrame, content: Sequence[str], *counts: Column) -> DataFrame:
+    """Group log rows by their whole `content`, in as many tasks as their number calls for.
+
+    Most rows are distinct, so grouping before the shuffle would hold a task's whole input and save little. They are
+    shuffled first, by user and quarter hour, which also lets a user's rows be summed before the next shuffle. Only
+    where that would overfill a task, as a flood of copies does, are they grouped first and spread by their content.
+    """
+    together = ("user_id", "dt", "slot_no")
+    route = F.hash(*together)
+    sizes = rows.groupBy(route.alias("route")).count()
+    overfull = F.when(F.col("count") > _ROWS_PER_TASK, F.col("route"))
+    n_rows, crowded = sizes.agg(total("count"), F.collect_list(overfull)).first()
+    tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(n_rows / _ROWS_PER_TASK))
+    parts = [rows.where(~route.isin(crowded)).repartition(tasks, *together), rows.where(route.isin(crowded))]
+    return stack(part.groupBy(*content).agg(*counts) for part in parts)

@@ -1,3 +1,4 @@
+import json
 import os
 from contextlib import ExitStack
 from pathlib import Path
@@ -54,3 +55,22 @@ def configure(spark):
 @pytest.fixture
 def as_if_large(configure):
     configure(AS_IF_LARGE)
+
+
+@pytest.fixture
+def finished_tasks(spark, event_log):
+    """A function that returns the event log's record of each task that has ended since the test began."""
+    (log,) = event_log.glob("local-*")
+
+    def flush() -> None:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+
+    def read() -> list[dict]:
+        flush()
+        with log.open() as events:
+            events.seek(start)
+            return [json.loads(event) for event in events if event.startswith('{"Event":"SparkListenerTaskEnd"')]
+
+    flush()
+    start = log.stat().st_size
+    return read

@@ -1,12 +1,12 @@
 import shutil
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from feedscope.functions.times import Period
 from feedscope.jobs import logs
 from feedscope.jobs.slices import adopt_slices, backfill_slices, load_slices, refresh_slices, store_user_activity
-from feedscope.operators.loading import slices
+from feedscope.operators.loading import quality, slices
 from feedscope.sources.app_data import AppData
 from feedscope.sources.run_log import RunLog
 from feedscope.sources.schemas import SchemaError
@@ -177,3 +177,44 @@ def test_files_that_a_killed_ingest_left_uncommitted_are_never_picked_up(spark,
     # This is where a finished task's files wait for their job to commit.
     shutil.copytree(tmp_path / "killed/feed", f"{target}/feed/_temporary/0/task_0_0000_m_000000")
     assert tuples(logs.ingest_exports(data, target), "line_id") == [(1,)]
+
+
+@pytest.mark.parametrize("rows_per_task", [2, 1_000])
+def test_the_audit_matches_nulls_compares_text_exactly_and_counts_every_repeat(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(quality, "_ROWS_PER_TASK", rows_per_task)
+    # The rows are made up, with their defects put in on purpose.
+    noon = "2022-11-07 12:00"
+    blank = dict.fromkeys(["post_id", "action", "gender", "age", "os", "exp_group", "source", "city"])
+    arrivals = ["2022-11-07 11:59", noon, "2022-11-08 03:00", "2022-11-08 03:00:00.000001"]
+    feed = [
+        *[view(1, noon, loaded_at=arrival) for arrival in arrivals],
+        *[view(2, noon, city=city) for city in (None, "", "Alder", "alder", "Alder ")],
+        *[view(3, noon, **blank)] * 2,
+        view(4, noon, gender=None, age=1),
+        view(4, "2022-11-07 23:59", gender=1, age=None),
+        view(4, "2022-11-08 00:00", action="View"),
+    ]
+    messages = [message(1, 1, noon, os=""), *[message(1, None, noon, os="")] * 3]
+    assert tuples(quality.audit_logs(feed_of(spark, feed), messages_of(spark, messages))) == [
+        ("feed", MONDAY, 13, 4, 1, 1, 4, 2, 2, 1),
+        ("feed", TUESDAY, 1, 0, 0, 0, 0, 0, 1, 0),
+        ("message", MONDAY, 4, 2, 0, 0, 0, 3, 0, 0),
+    ]
+    assert quality.audit_logs(feed_of(spark), messages_of(spark)).isEmpty()
+
+
+@pytest.mark.parametrize("copies", [0, 5_000])
+def test_the_audit_gives_no_task_many_rows_of_a_busy_user(spark, tmp_path, monkeypatch, finished_tasks, copies):
+    monkeypatch.setattr(quality, "_ROWS_PER_TASK", 500)
+    rows = [view(1, at("2022-11-07") + timedelta(minutes=minute)) for minute in range(10_000)]
+    data = AppData(spark, write_tables(tmp_path, feed_actions=rows + rows[:1] * copies))
+    days = tuples(quality.audit_logs(data.feed, data.messages), "n_rows", "repeated_rows")
+    assert [sum(column) for column in zip(*days)] == [len(rows) + copies, copies]
+    assert max(task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for task in finished_tasks()) < 1_000
+
+
+def test_the_audit_holds_no_ordinary_rows_while_it_reads_them(spark, tmp_path):
+    data = AppData(spark, write_tables(tmp_path, feed_actions=[view(1, "2022-11-07")]))
+    plan = quality.audit_logs(data.feed, data.messages)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]

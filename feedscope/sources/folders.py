Count each row once in stream_slot_outages

Symptom: stream_slot_outages took 728 CPU seconds per GB just to count rows per slot.
Evidence: On 0.11 GB, 72 of 77 JVM seconds went to the stage that copied every row for eight daily checks and then dated and counted each copy.
Fix: Count a row for the first check that sees it, store closed counts in <folder>/history, and repeat only those counts for later checks. The state has a new layout, so a job with an older checkpoint must start in a new folder.
Effect: at 1 GB of input CPU 923 -> 489 s, shuffle 0.12 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 36 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4140 -> 1113 s, shuffle 0.49 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.07 GB, longest task 41 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 994 -> 441 s, shuffle 0.12 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 40 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -33,6 +33,13 @@ def size_of(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    files, location = _resolve(spark, path)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_file(spark: SparkSession, path: str, content: bytes) -> str:
     """Create a file that does not exist yet, and return its full address."""
     files, location = _resolve(spark, path)

@@ -8,6 +8,7 @@ from again. A heartbeat speaks for all logs. The job holds it back until the fil
 
 from __future__ import annotations
 
+import json
 import threading
 import uuid
 from collections.abc import Callable, Sequence
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedscope.functions.measures import count_likes, count_views
-from feedscope.functions.times import EPOCH, SLOT, moment, slot_window
+from feedscope.functions.times import EPOCH, SLOT, last_complete_slot, moment, slot_window
 from feedscope.operators.reshape import stack
 from feedscope.sources import folders
 from feedscope.streaming.live_table import finish, start
@@ -104,6 +105,17 @@ def closed_counts(
     )
 
 
+def last_closed_slot(spark: SparkSession, folder: str, batch: int) -> datetime:
+    """The newest slot that is closed after a batch of `closed_counts`, whether or not it had any counts.
+
+    Spark tells a sink no watermark. It notes it in the checkpoint before the batch runs, and a replay uses the same.
+    """
+    if batch < 0:
+        return last_complete_slot(EPOCH)
+    metadata = folders.read_file(spark, f"{folder}/checkpoint/offsets/{batch}").splitlines()[1]
+    return last_complete_slot(EPOCH + timedelta(milliseconds=json.loads(metadata)["batchWatermarkMs"]))
+
+
 def _held_path(folder: str) -> str:
     return f"{folder}/held_heartbeats"
 

@@ -1,7 +1,8 @@
 """Live reports of silence, which the quartile alerts cannot see because an empty slot gives them no point.
 
-Each row is counted for its own slot's check and, as history, for the same time of day on the following dates. So a
-slot in which nothing happens still has counts waiting for it, and closing it brings them out.
+Each row is counted once, for the first check that sees it. When that slot closes, its counts go to the table `history`
+in the job's folder, and also serve the checks at the same time of day on the following dates. So a slot in which
+nothing happens still has counts waiting for it.
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedscope.functions.times import DAY, SLOT, slot_start
+from feedscope.functions.times import DAY, SLOT, moment, slot_start
 from feedscope.operators.reshape import both_logs, each
 from feedscope.sources.app_data import AppData
-from feedscope.streaming.closing import closed_counts, send_heartbeat, start_closing
+from feedscope.streaming.closing import END_OF_LOGS, closed_counts, last_closed_slot, send_heartbeat, start_closing
 from feedscope.streaming.live_table import LiveTable, batch_table, filed_under
 
 
@@ -38,29 +39,58 @@ def stream_slot_outages(
     closes_after = SLOT + timedelta(minutes=grace_minutes)
     logs = [data.feed_stream(max_files), data.message_stream(max_files)]
     events = both_logs(*logs)
-    visible = (
-        events.withColumn("own_slot", slot_start())
-        .withColumn("days_ago", each(range(days + 1)))
-        .withColumn("ts", F.col("own_slot") + F.col("days_ago") * F.lit(DAY))
-        .where(F.col("loaded_at") <= F.col("ts") + F.lit(closes_after))
-        .select("log_name", dimension, "ts", "days_ago", "action")
-    )
-    columns = f"{visible.select('log_name', dimension, 'ts').schema.toNullable().toDDL()}, "
+    arrivals = _first_checks(events, days, closes_after).select("log_name", dimension, "days_late", "ts", "action")
+    columns = f"{arrivals.select('log_name', dimension, 'ts').schema.toNullable().toDDL()}, "
     table = batch_table(data.spark, f"{folder}/table", columns + "busy_days int, usual_rows double, whole_log boolean")
+    history = batch_table(data.spark, f"{folder}/history", columns + "days_late int, rows bigint")
 
     def report(counts: DataFrame, batch: int) -> None:
-        table.overwrite(_silences(counts, dimension, days, min_busy_days).withColumns(filed_under("ts", batch)))
+        history.overwrite(counts.withColumns(filed_under("ts", batch)))
+        first = last_closed_slot(data.spark, folder, batch - 1) + SLOT
+        last = last_closed_slot(data.spark, folder, batch)
+        if first <= last:
+            oldest = str(first.date() - days * DAY)
+            recent = history.read(day for day in history.parts() if day >= oldest)
+            due = _for_each_check(recent, days).where(F.col("ts").between(moment(first), moment(last)))
+            table.overwrite(_silences(due, dimension, days, min_busy_days).withColumns(filed_under("ts", batch)))
 
     if max_files is not None and (newest := both_logs(data.feed, data.messages).agg(F.max("loaded_at")).first()[0]):
         send_heartbeat(data.spark, folder, newest)
-    closed = closed_counts(visible, "ts", closes_after, [events] if max_files is None else logs, folder)
+    closed = closed_counts(arrivals, "ts", closes_after, [events] if max_files is None else logs, folder)
     return LiveTable(start_closing(closed, report, folder, every, max_files), table)
 
 
+def _first_checks(events: DataFrame, days: int, closes_after: timedelta) -> DataFrame:
+    """Add `ts`, the slot of the first check that sees the row, which is `days_late` dates after the row's own slot.
+
+    A row that no check sees is put off to the end of the logs. If it were left out, its arrival could close no slot.
+    """
+    never, own_slot, days_late = moment(END_OF_LOGS), F.col("own_slot"), F.col("days_late")
+    overdue = F.col("loaded_at") - own_slot - F.lit(closes_after)
+    begun_days = F.extract(F.lit("DAY"), overdue + F.lit(DAY - timedelta.resolution))
+    first_check = F.when(days_late == 0, own_slot).when(days_late <= days, own_slot + days_late * F.lit(DAY))
+    return (
+        events.where(F.isnotnull("loaded_at"))
+        .withColumn("own_slot", slot_start(F.coalesce("time", never)))
+        .withColumn("days_late", F.least(F.greatest(begun_days, F.lit(0)), F.lit(days + 1)))
+        .withColumn("ts", first_check.otherwise(never))
+    )
+
+
+def _for_each_check(counts: DataFrame, days: int) -> DataFrame:
+    """Repeat each count for every check that sees it: that of slot `ts`, `days_ago` dates after the rows' own slot."""
+    return (
+        counts.withColumn("days_ago", each(range(days + 1)))
+        .where("days_ago >= days_late")
+        .withColumn("ts", F.col("ts") + (F.col("days_ago") - F.col("days_late")) * F.lit(DAY))
+    )
+
+
 def _silences(counts: DataFrame, dimension: str, days: int, min_busy_days: int) -> DataFrame:
     slices = counts.groupBy("log_name", dimension, "ts").agg(
         (F.min("days_ago") > 0).alias("is_silent"),
-        F.count("*").cast("int").alias("busy_days"),
+        # Late rows give a date several counts. Counting distinct dates would take one more shuffle.
+        sum(F.bool_or(F.col("days_ago") == day).cast("int") for day in range(days + 1)).alias("busy_days"),
         (F.sum("rows") / days).alias("usual_rows"),
     )
     judged = slices.withColumn("whole_log", F.min("is_silent").over(Window.partitionBy("log_name", "ts")))

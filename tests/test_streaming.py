@@ -254,6 +254,64 @@ def test_a_silent_log_is_reported_while_the_other_goes_on_and_a_late_row_withdra
     assert tuples(catch_up(stream_slot_outages).drop("dt", "batch")) == outage
 
 
+def test_a_late_row_is_history_from_the_first_check_that_sees_it_until_a_week_after_its_slot(tmp_path, catch_up):
+    busy = [view(1, datetime(2022, 11, day, 12)) for day in range(1, 6)]
+    arrivals = ["2022-11-06 12:20", "2022-11-06 12:20:00.000001", "2022-11-08 12:20", "2022-11-08 12:20:00.000001"]
+    late = [view(2, "2022-11-01 12:14", loaded_at=arrival) for arrival in arrivals]
+    deliver(tmp_path, "feed_actions", [*busy, *late, view(3, "2022-11-07 12:00", os=None), view(1, "2022-12-01")])
+    found = catch_up(stream_slot_outages, min_busy_days=0).where("hour(ts) = 12")
+    expected = [(6, 5, 6), (7, 5, 7), (8, 5, 8), (9, 4, 4), (10, 3, 3), (11, 2, 2), (12, 1, 1)]
+    assert tuples(found, "ts", "busy_days", "usual_rows", "whole_log") == [
+        (datetime(2022, 11, day, 12), busy_days, rows / 7, day != 7) for day, busy_days, rows in expected
+    ]
+
+
+@pytest.mark.parametrize("own_time", [None, at("2022-01-01")])
+def test_a_row_that_no_outage_check_sees_moves_the_clock_and_never_stops_the_job(tmp_path, catch_up, own_time):
+    # These rows are made up, and their times are damaged on purpose.
+    unseen = [view(1, arrival) | {"time": own_time} for arrival in ("2022-11-06 12:21", "2022-11-02")]
+    never_loaded = view(1, "2022-11-06 12:00") | {"loaded_at": None}
+    busy = [view(1, datetime(2022, 11, day, 12)) for day in range(1, 6)]
+    for rows in ([*busy, never_loaded, unseen[0]], [unseen[1]]):
+        deliver(tmp_path, "feed_actions", rows)
+        assert tuples(catch_up(stream_slot_outages), "ts", "busy_days") == [(at("2022-11-06 12:00"), 5)]
+
+
+@pytest.mark.parametrize(("dimension", "value"), [("os", ""), ("gender", 0)])
+def test_an_empty_value_has_outages_and_a_missing_one_has_none(tmp_path, catch_up, dimension, value):
+    busy = [view(1, datetime(2022, 11, day, 12), **{dimension: own}) for day in range(1, 6) for own in (value, None)]
+    later = [view(1, "2022-11-06 12:00", **{dimension: None}), view(1, "2022-11-07 13:00")]
+    deliver(tmp_path, "feed_actions", busy + later)
+    assert tuples(catch_up(stream_slot_outages, dimension=dimension), dimension, "ts", "whole_log") == [
+        (value, at("2022-11-06 12:00"), False),
+        (value, at("2022-11-07 12:00"), True),
+    ]
+
+
+def test_outage_checks_are_given_copies_of_counts_and_not_of_rows(tmp_path, catch_up, finished_tasks):
+    rows = [view(user, datetime(2022, 11, day, 12)) for day in range(1, 6) for user in range(700)]
+    deliver(tmp_path, "feed_actions", [*rows, view(1, "2022-11-06 13:00")])
+    assert tuples(catch_up(stream_slot_outages), "ts", "usual_rows") == [(at("2022-11-06 12:00"), 500.0)]
+    metrics = [metric for task in finished_tasks() for metric in task["Task Info"]["Accumulables"]]
+    assert max(int(metric["Update"]) for metric in metrics if metric["Name"] == "number of output rows") < 2 * len(rows)
+
+
+def test_an_outage_check_opens_only_a_week_of_history_and_survives_a_stop_after_its_report(tmp_path, catch_up, opened):
+    deliver(tmp_path, "feed_actions", [view(1, datetime(2022, 11, day, 12)) for day in range(1, 21)])
+    assert catch_up(stream_slot_outages).count() == 0
+    deliver(tmp_path, "feed_actions", [view(1, "2022-11-21 13:00")])
+    opened.clear()
+    outage = [(at("2022-11-21 12:00"), 7, 1.0)]
+    assert tuples(catch_up(stream_slot_outages), "ts", "busy_days", "usual_rows") == outage
+    assert opened == [f"history/dt=2022-11-{day}" for day in range(13, 21)]
+    # Without its commit, the last batch is run again.
+    commits = tmp_path / "job/checkpoint/commits"
+    last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink()
+    assert tuples(catch_up(stream_slot_outages), "ts", "busy_days", "usual_rows") == outage
+
+
 def test_outages_do_not_depend_on_a_limit_on_files(sample_data, tmp_path, catch_up):
     for part in range(3):
         deliver_part(tmp_path, sample_data / "sf0.01", part)

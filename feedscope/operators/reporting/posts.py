Shuffle fewer and narrower rows in post_performance

Symptom: post_performance wrote and read 269 MB of shuffle for 0.09 GB of input.
Evidence: 153 MB were 6.5 million post and user pairs that each carried two times and two counts; 79 MB came from grouping views by post and time, which still left 7.3 million rows.
Fix: Sum times and counts per post directly, send only two flags with each pair, and look up a view's first day without grouping views beforehand. Nothing more is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 710 -> 513 s, shuffle 3.91 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.36 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 570 -> 738 MB; at 6 GB of input CPU 3022 -> 2086 s, shuffle 27.45 -> 12.15 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 8.16 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 537 -> 604 MB; with hot keys, at 1 GB of input CPU 608 -> 553 s, shuffle 3.31 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.32 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 570 -> 671 MB.

@@ -9,11 +9,11 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedscope.functions.measures import count_likes, count_views, ctr, is_view, total
+from feedscope.functions.measures import count_likes, count_views, ctr, is_like, is_view, total
 from feedscope.functions.times import DAY, Period, moment
 from feedscope.operators.joins import lookup
 from feedscope.operators.reporting.kpis import REPORT_DAYS
-from feedscope.operators.reshape import each
+from feedscope.operators.reshape import each, stack
 from feedscope.session import materialize
 
 TOP_POSTS = 15
@@ -87,25 +87,30 @@ def frequent_posts(feed: DataFrame, share: float = 0.005) -> DataFrame:
 def post_performance(feed: DataFrame) -> DataFrame:
     """Lifetime views, likes, reach and click-through rate of every post, and the views of its first 24 hours."""
     rows = _with_post(feed)
-    posts = materialize(
-        rows.groupBy("post_id", "user_id")
-        .agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"), count_views(), count_likes())
-        .groupBy("post_id")
-        .agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            total("views"),
-            total("likes"),
-            F.count_if(F.col("views") > 0).alias("viewers"),
-            F.count_if(F.col("likes") > 0).alias("likers"),
-        )
+    lifetime = [F.min("time").alias("first_time"), F.max("time").alias("last_time"), count_views(), count_likes()]
+    posts = materialize(rows.groupBy("post_id").agg(*lifetime))
+    # There are nearly as many pairs of post and user as rows, so they carry only what reach needs.
+    audience = (
+        rows.where(is_view() | is_like())
+        .groupBy("post_id", "user_id")
+        .agg(F.bool_or(is_view()).alias("viewed"), F.bool_or(is_like()).alias("liked"))
     )
     timed_views = lookup(
-        rows.where(is_view()).groupBy("post_id", "time").agg(F.count("*").alias("first_day_views")),
+        # Salts are not drawn from zoneless times, so a hash stands in to spread a hot post. It is not shuffled.
+        rows.where(is_view()).select("post_id", "time", F.hash("time").alias("spread")),
         posts.select("post_id", (F.col("first_time") + F.lit(DAY)).alias("first_day_end")),
         ["post_id"],
         table_rows=posts.count(),
         key_counts=posts.select("post_id", F.col("views").alias("count")),
     )
-    early = timed_views.where("time < first_day_end").groupBy("post_id").agg(total("first_day_views"))
-    return posts.select("*", ctr()).join(early, "post_id", "left").fillna(0, subset=["first_day_views"])
+    early_views = timed_views.where("time < first_day_end").select("post_id", F.lit(1).alias("first_day_views"))
+    counts = (
+        stack([audience, early_views])
+        .groupBy("post_id")
+        .agg(F.count_if("viewed").alias("viewers"), F.count_if("liked").alias("likers"), total("first_day_views"))
+    )
+    return (
+        posts.join(counts, "post_id", "left")
+        .fillna(0, subset=["viewers", "likers", "first_day_views"])
+        .select(*posts.columns, "viewers", "likers", ctr(), "first_day_views")
+    )

@@ -14,7 +14,7 @@ from feedscope.operators.reporting import dashboards, digests, kpis, posts, stic
 from feedscope.operators.reshape import small_table
 from feedscope.sources.app_data import AppData
 from tests.awkward_tables import write_awkward_tables
-from tests.support import at, by_key, feed_of, like, message, messages_of, tuples, unit, view, write_tables
+from tests.support import AS_IF_LARGE, at, by_key, feed_of, like, message, messages_of, tuples, unit, view, write_tables
 
 REPORT_DATE = date(2022, 11, 21)
 
@@ -129,6 +129,37 @@ def test_the_dashboard_shuffles_a_post_once_and_not_once_per_filter_combination(
     assert 2 * len(ids) <= sum(map(int, shuffled)) < 2.2 * len(ids)
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_post_performance_counts_repeats_and_keeps_posts_without_views(spark, configure, settings):
+    # The rows are made up, with their defects put in on purpose.
+    configure(settings)
+    start, just_in, end = at("2022-11-03 12:00"), at("2022-11-04 11:59:59.999999"), at("2022-11-04 12:00")
+    rows = [view(9, start, action=None), *[view(0, just_in)] * 2, view(0, end), view(None, end), *[like(0, end)] * 5]
+    rows += [like(1, start, post_id=0), view(1, start, post_id=2, action="View"), view(1, start, post_id=None)]
+    assert tuples(posts.post_performance(feed_of(spark, rows))) == [
+        (0, start, start, 0, 1, 0, 1, None, 0),
+        (1, start, end, 4, 5, 2, 1, 1.25, 2),
+        (2, start, start, 0, 0, 0, 0, None, 0),
+    ]
+    assert posts.post_performance(feed_of(spark)).isEmpty()
+
+
+@pytest.mark.parametrize(("settings", "moves"), [({}, 1), (AS_IF_LARGE, 2)])
+def test_post_performance_moves_views_only_for_reach_and_large_joins(spark, configure, finished_tasks, settings, moves):
+    configure(settings)
+    rows = [view(user, at("2022-11-03") + timedelta(minutes=user), post_id=user % 2) for user in range(40_000)]
+    assert tuples(posts.post_performance(feed_of(spark, rows)), "viewers", "first_day_views") == [(20_000, 720)] * 2
+    written = [task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"] for task in finished_tasks()]
+    assert sum(written) < (moves + 0.5) * len(rows)
+
+
+def test_post_performance_spreads_a_hot_post_over_all_tasks(spark, tmp_path, as_if_large, finished_tasks):
+    rows = [view(1, at("2022-11-03") + timedelta(minutes=minute)) for minute in range(20_000)]
+    feed = AppData(spark, write_tables(tmp_path, feed_actions=rows)).feed
+    assert tuples(posts.post_performance(feed), "views", "viewers", "first_day_views") == [(20_000, 1, 1_440)]
+    assert max(task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for task in finished_tasks()) < 10_000
+
+
 def test_any_dated_series_can_be_digested(spark):
     rows = [(date(2022, 1, 1), 10, 0.0), (date(2022, 1, 7), 40, None), (date(2022, 1, 8), 20, 2.5)]
     digest = digests.series_digest(small_table(spark, rows, "day date, orders int, refunds double"), day="day")
